@@ -90,9 +90,10 @@ def totals_with_reviews(
     )
     for key, values in (spread or {}).items():
         per_id = per_id.withColumn(key, values)
+    away_ids = F.count_distinct("away_id") if spread else F.count("away_id")
     # A group that holds the home order already has every id that it also meets elsewhere.
     per_home = per_id.groupBy(*keys, "home").agg(
-        *sums(*additive), F.coalesce(F.sum("home_ids"), F.count("away_id")).alias("repeat_ids")
+        *sums(*additive), F.coalesce(F.sum("home_ids"), away_ids).alias("repeat_ids")
     )
     review_rows = sum_or_zero("review_rows")
     return per_home.groupBy(*keys).agg(
