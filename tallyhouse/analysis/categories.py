@@ -7,30 +7,31 @@ from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import month_label, within
 from tallyhouse.functions.numbers import money, percentage, ratio, rounded_ratio
 from tallyhouse.operators.ranking import top_k_per_group
-from tallyhouse.operators.totals import grand_totals
+from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period, month_of
 from tallyhouse.rules import THRESHOLDS, Thresholds
-from tallyhouse.warehouse.model import PRODUCT, Warehouse
+from tallyhouse.warehouse.dimensions import AMOUNTS, PRODUCT
+from tallyhouse.warehouse.model import Warehouse
 
 
 def mix(warehouse: Warehouse, period: Period) -> DataFrame:
     """Revenue, volume, share and freight ratio per category, over the listed products."""
-    categories = (
+    return (
         warehouse.sold_baskets(period, "category")
         .where("category IS NOT NULL")
         .groupBy("category")
-        .agg(*sums("revenue", "units", "freight"), row_count("orders"))
+        .agg(*sums(*AMOUNTS), row_count("orders"))
+        .select(
+            "category",
+            money("revenue").alias("revenue"),
+            F.col("units").alias("units_sold"),
+            "orders",
+            rounded_ratio("revenue", "orders", 2).alias("average_order_value"),
+            percentage("revenue", column_total("revenue")).alias("revenue_share_pct"),
+            percentage("freight", "revenue").alias("freight_cost_ratio_pct"),
+        )
+        .orderBy(F.desc("revenue"), "category")
     )
-    overall = grand_totals(categories, "revenue", "units", "freight", "orders")
-    return categories.select(
-        "category",
-        money("revenue").alias("revenue"),
-        F.col("units").alias("units_sold"),
-        "orders",
-        rounded_ratio("revenue", "orders", 2).alias("average_order_value"),
-        percentage("revenue", overall["revenue"]).alias("revenue_share_pct"),
-        percentage("freight", "revenue").alias("freight_cost_ratio_pct"),
-    ).orderBy(F.desc("revenue"), "category")
 
 
 def material_change(
@@ -46,17 +47,16 @@ def material_change(
         warehouse.sold_lines(Period(earlier.start, period.end), "category")
         .groupBy("category")
         .agg(_revenue_in(period).alias("revenue"), _revenue_in(earlier).alias("prior"))
-        .withColumn("listed_revenue", F.when(F.col("category").isNotNull(), F.col("revenue")))
     )
-    overall = grand_totals(categories, "listed_revenue", "prior")
     change = percentage(F.col("revenue") - F.col("prior"), "prior")
     is_material = F.col("revenue") >= thresholds.material_revenue
-    rows = categories.where("listed_revenue IS NOT NULL").select(
+    # A test of the category alone would move below the aggregate, which the total then repeats.
+    rows = categories.dropna(subset=["category", "revenue"]).select(
         F.lit(False).alias("is_total"),
         "category",
         money("revenue").alias("revenue"),
         F.when(is_material, change).alias("revenue_mom_pct_material"),
-        percentage("revenue", overall["listed_revenue"]).alias("revenue_share_pct"),
+        percentage("revenue", column_total("revenue")).alias("revenue_share_pct"),
     )
     total = categories.agg(*sums("revenue", "prior")).select(
         F.lit(True), F.lit("Total"), money("revenue"), change, F.expr("100.0")
@@ -78,7 +78,7 @@ def monthly_mix(warehouse: Warehouse, period: Period) -> DataFrame:
     return (
         warehouse.sold_lines(period, "category")
         .groupBy("month", "category")
-        .agg(money(F.sum("price")).alias("revenue"))
+        .agg(money(F.sum("revenue")).alias("revenue"))
         .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(month)))
         .withColumn("share_change", F.when(F.col("month") > month_of(period.start), change))
         .select(month_label(), "category", "revenue", "revenue_share", "share_change")
@@ -87,10 +87,10 @@ def monthly_mix(warehouse: Warehouse, period: Period) -> DataFrame:
 
 def movers(warehouse: Warehouse, period: Period, per_direction: int = 5) -> DataFrame:
     """Each category's products that gained and lost the most in the period's last month."""
-    month = month_of(period.end)
-    this_month, month_before = Period.of_months(month, month), Period.of_months(month - 1, month - 1)
+    last = month_of(period.end)
+    this_month, month_before = Period.of_months(last, last), Period.of_months(last - 1, last - 1)
     changes = (
-        warehouse.sold_lines(Period(month_before.start, this_month.end))
+        warehouse.sold_lines(Period(month_before.start, this_month.end), "product_id")
         .groupBy("product_id")
         .agg(
             money(F.zeroifnull(_revenue_in(this_month))).alias("revenue"),
@@ -115,14 +115,15 @@ def freight_by_state(warehouse: Warehouse, period: Period) -> DataFrame:
     """
     category = Window.partitionBy("category")
     category_ratio = ratio(F.sum("freight").over(category), F.sum("revenue").over(category))
+    weighed_units = "sum(units) FILTER (WHERE product_weight_g IS NOT NULL)"
     return (
         warehouse.sold_lines(period, "category", "product_weight_g", "customer_state")
         .where("category IS NOT NULL")
         .groupBy("category", "customer_state")
         .agg(
-            money(F.sum("price")).alias("revenue"),
-            money(F.sum("freight_value")).alias("freight"),
-            F.avg("product_weight_g").alias("avg_weight_g"),
+            money(F.sum("revenue")).alias("revenue"),
+            money(F.sum("freight")).alias("freight"),
+            ratio("sum(units * product_weight_g)", weighed_units).alias("avg_weight_g"),
         )
         .select(
             "category",
@@ -137,4 +138,4 @@ def freight_by_state(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _revenue_in(period: Period) -> Column:
-    return F.sum(F.when(within(period), F.col("price")))
+    return F.sum(F.when(within(period), F.col("revenue")))

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import month_index, month_label, month_start, within
-from tallyhouse.functions.numbers import money, percentage, ratio, rounded_ratio
+from tallyhouse.functions.numbers import band, money, percentage, ratio, rounded_ratio
+from tallyhouse.operators.ranking import top_k_per_group
+from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period
-from tallyhouse.warehouse.model import CUSTOMER, Warehouse
+from tallyhouse.warehouse.buyers import active_persons, repeat_buyer, repeat_persons
+from tallyhouse.warehouse.dimensions import CUSTOMER
+from tallyhouse.warehouse.model import Warehouse
 
 PERSON = CUSTOMER.key
 
@@ -33,64 +37,106 @@ def rolling_repeat_rate(warehouse: Warehouse, period: Period, window_months: int
     months, reach = period.months, window_months - 1
     if not months:
         raise ValueError(f"the period {period} has no months")
-    orders = warehouse.sold_baskets(Period.of_months(months[0] - reach, months[-1]))
-    windows = {month: F.expr(f"month BETWEEN {month - reach} AND {month}") for month in months}
+    orders = warehouse.sold_baskets(period.whole_months(earlier=reach))
+    windows = {last: F.expr(f"month >= {last - reach} AND month <= {last}") for last in months}
     return _repeat_counts(orders, windows).select(
         month_label("scope"),
-        month_start(F.col("scope") - reach).alias("window_start"),
+        month_start(f"scope - {reach}").alias("window_start"),
         F.last_day(month_start("scope")).alias("window_end"),
         "active_customers",
         "repeat_customers",
-        ratio("repeat_customers", "active_customers").alias("repeat_purchase_rate"),
+        _repeat_rate(),
     )
 
 
 def monthly_repeat_rate(warehouse: Warehouse, period: Period) -> DataFrame:
     """Active customers per month, and how many of them ordered twice within that month."""
-    rates = _repeat_rate_by(warehouse.sold_baskets(period), "month")
-    return rates.select(month_label(), *rates.columns[1:])
+    return (
+        warehouse.sold_baskets(period)
+        .groupBy("month", PERSON)
+        .agg(row_count("orders"))
+        .groupBy("month")
+        .agg(row_count("active_customers"), F.expr("count_if(orders > 1) AS repeat_customers"))
+        .select(month_label(), "active_customers", "repeat_customers", _repeat_rate())
+    )
 
 
 def repeat_rate_by_segment(warehouse: Warehouse) -> DataFrame:
-    """The lifetime share of customers who bought again in the same category, state or price band."""
-    bands = sorted(PRICE_BANDS.items(), reverse=True)
-    band = F.coalesce(*(F.when(F.col("price") >= bound, name) for bound, name in bands))
-    orders = (
-        warehouse.sold_lines(None, "category", "customer_state")
-        .withColumns({"state": F.col("customer_state"), "price_band": band})
-        .unpivot([PERSON, "order_id"], ["category", "state", "price_band"], "segment_type", "segment")
-        .distinct()
+    """The lifetime share of customers who bought again in the same category, state or price band.
+
+    An order travels as one row with its few segments, and is only repeated for the final count.
+    """
+    of_lines = (
+        warehouse.described_lines(None, "category")
+        .groupBy("order_id")
+        .agg(
+            F.collect_set(_segment("category", F.col("category"))).alias("categories"),
+            F.collect_set(_segment("price_band", band("revenue", PRICE_BANDS))).alias("bands"),
+        )
+    )
+    segments = F.concat("categories", "bands", F.array(_segment("state", F.col("customer_state"))))
+    return (
+        warehouse.delivered_orders(None, "customer_state", "has_reordered")
+        .join(of_lines, "order_id")
+        .select(repeat_buyer(), F.inline(segments))
+        .groupBy("segment_type", "segment", "repeat_buyer")
+        .agg(row_count("orders"))
+        .groupBy("segment_type", "segment")
+        .agg(
+            active_persons("orders").alias("active_customers"),
+            repeat_persons("orders").alias("repeat_customers"),
+        )
+        .select("*", _repeat_rate())
+    )
+
+
+def time_to_second_order(warehouse: Warehouse, band_days: int = 30) -> DataFrame:
+    """How long repeat customers took to come back, in bands that start at ``from_days``.
+
+    The cumulative share says how much of all repeat buying a window of that length can see.
+    """
+    first_two = top_k_per_group(warehouse.sold_baskets(), [PERSON], 2, "purchase_date")
+    wait = F.datediff(F.max("purchase_date"), F.min("purchase_date"))
+    so_far = F.sum("customers").over(Window.orderBy("from_days"))
+    return (
+        first_two.groupBy(PERSON)
+        .agg(row_count("orders"), (wait - wait % band_days).alias("from_days"))
+        .where("orders = 2")
+        .groupBy("from_days")
+        .agg(row_count("customers"))
+        .withColumn("cumulative_share", ratio(so_far, column_total("customers")))
     )
-    return _repeat_rate_by(orders, "segment_type", "segment")
 
 
 def new_and_returning(warehouse: Warehouse, period: Period) -> DataFrame:
     """Split the period's active customers by whether their first delivered order lies in it."""
-    active = warehouse.sold_baskets(period).select(PERSON).distinct()
-    return active.join(warehouse.dimension(CUSTOMER, "first_order_date"), PERSON).agg(
-        *_new_and_returning(within(period, "first_order_date"))
+    return (
+        warehouse.persons(period, {"orders": "count(revenue)"}, "revenue", "first_order_date")
+        .where("orders > 0")
+        .agg(*_new_and_returning(within(period, "first_order_date")))
     )
 
 
 def monthly_new_and_returning(warehouse: Warehouse, period: Period) -> DataFrame:
     """Split each month's active customers by whether their first delivered order lies in it."""
-    orders = warehouse.sold_baskets(period.overlap(warehouse.calendar))
+    totals = {"months": "collect_set(if(revenue IS NULL, NULL, month))"}
     return (
-        orders.select("month", PERSON)
-        .distinct()
-        .join(warehouse.dimension(CUSTOMER, "first_order_date"), PERSON)
-        .groupBy(month_label())
+        warehouse.persons(period.overlap(warehouse.calendar), totals, "revenue", "first_order_date")
+        .withColumn("month", F.explode("months"))
+        .groupBy("month")
         .agg(*_new_and_returning(month_index("first_order_date") == F.col("month")))
+        .select(month_label(), "active_customers", "new_customers", "returning_customers")
         .orderBy("year_month")
     )
 
 
 def revenue_by_state(warehouse: Warehouse, period: Period) -> DataFrame:
     """Revenue, customers and order value by the state of each person's most recent order."""
-    persons = warehouse.sold_baskets(period).groupBy(PERSON).agg(*sums("revenue"), row_count("orders"))
-    revenue = F.sum("revenue")
+    totals = {"spent": "sum(revenue)", "orders": "count(revenue)"}
+    revenue = F.sum("spent")
     return (
-        persons.join(warehouse.dimension(CUSTOMER, "customer_state"), PERSON)
+        warehouse.persons(period, totals, "revenue", "customer_state")
+        .where("orders > 0")
         .groupBy("customer_state")
         .agg(
             money(revenue).alias("revenue"),
@@ -103,31 +149,43 @@ def revenue_by_state(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def cohorts(warehouse: Warehouse) -> DataFrame:
-    """Follow the people who first bought in each month through the months in which they buy."""
-    members = (
-        warehouse.dimension(CUSTOMER, "first_order_date")
-        .where("first_order_date IS NOT NULL")
-        .select(PERSON, month_index("first_order_date").alias("cohort"))
-    )
-    activity = (
-        warehouse.sold_baskets()
+    """Follow the people who first bought in each month through the months in which they buy.
+
+    Orders are first summed per person and month, so even the busiest person's window is short.
+    """
+    persons = (
+        warehouse.delivered_orders(None, "revenue")
         .groupBy(PERSON, "month")
         .agg(*sums("revenue"))
-        .join(members, PERSON)
-        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
-        .agg(row_count("active_customers"), money(F.sum("revenue")).alias("revenue"))
+        .withColumn("cohort", F.expr(f"min(month) OVER (PARTITION BY {PERSON})"))
     )
-    sizes = members.groupBy("cohort").agg(row_count("cohort_size"))
-    return activity.join(sizes, "cohort").select(
-        month_label("cohort", "cohort_month"),
-        "months_since",
-        "cohort_size",
-        "active_customers",
-        "revenue",
-        ratio("active_customers", "cohort_size").alias("retention_rate"),
+    # Every member of a cohort has a delivered order in its first month, if only without lines.
+    cohort_size = F.expr("max(persons) OVER (PARTITION BY cohort)")
+    return (
+        persons.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+        .agg(row_count("persons"), F.count("revenue").alias("active_customers"), *sums("revenue"))
+        .withColumn("cohort_size", cohort_size)
+        .where("active_customers > 0")
+        .select(
+            month_label("cohort", "cohort_month"),
+            "months_since",
+            "cohort_size",
+            "active_customers",
+            money("revenue").alias("revenue"),
+            ratio("active_customers", "cohort_size").alias("retention_rate"),
+        )
     )
 
 
+def _segment(kind: str, value: Column) -> Column:
+    """A struct, so that a set of segments keeps a null value."""
+    return F.struct(F.lit(kind).alias("segment_type"), value.alias("segment"))
+
+
+def _repeat_rate() -> Column:
+    return ratio("repeat_customers", "active_customers").alias("repeat_purchase_rate")
+
+
 def _new_and_returning(is_new: Column) -> list[Column]:
     return [
         row_count("active_customers"),
@@ -136,17 +194,6 @@ def _new_and_returning(is_new: Column) -> list[Column]:
     ]
 
 
-def _repeat_rate_by(orders: DataFrame, *keys: str) -> DataFrame:
-    """The repeat rate per group, from one row per group and order."""
-    return (
-        orders.groupBy(*keys, PERSON)
-        .agg(row_count("orders"))
-        .groupBy(*keys)
-        .agg(row_count("active_customers"), F.expr("count_if(orders > 1) AS repeat_customers"))
-        .withColumn("repeat_purchase_rate", ratio("repeat_customers", "active_customers"))
-    )
-
-
 def _repeat_counts(orders: DataFrame, scopes: Mapping[str | int, Column]) -> DataFrame:
     """Active and repeat customers in each of several overlapping scopes, even an empty one.
 

@@ -3,27 +3,40 @@
 An order is delivered and reviewed once, so these figures are per order and do not need its lines.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, sums
+from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.geo import great_circle_km
-from tallyhouse.functions.numbers import percentage, ratio, rounded_ratio
+from tallyhouse.functions.numbers import band, percentage, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.totals import grand_totals
+from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period
-from tallyhouse.warehouse.figures import review_figures, summed
-from tallyhouse.warehouse.model import REVIEW_TOTALS, Warehouse
+from tallyhouse.warehouse.dimensions import REVIEW_TOTALS
+from tallyhouse.warehouse.figures import ORDER_FIGURES, REVIEW_FIGURES
+from tallyhouse.warehouse.model import Warehouse
+
+# Bands of arrival, by the fewest days after the estimated date that each takes in.
+ARRIVALS = {
+    -math.inf: "over_a_week_early",
+    -7: "up_to_a_week_early",
+    0: "on_the_day",
+    1: "1_to_3_days_late",
+    4: "4_to_7_days_late",
+    8: "over_a_week_late",
+}
 
 
 def headline(warehouse: Warehouse, period: Period) -> DataFrame:
     """Delivery time, on-time and late rates, and the mean score over all review rows."""
-    return warehouse.delivered_orders(period, *REVIEW_TOTALS).agg(
-        _average_days(),
-        _on_time_rate(),
-        _late_rate(),
-        rounded_ratio(F.sum("score_sum"), F.sum("review_rows"), 2).alias("average_review_score"),
+    score = rounded_ratio("score_sum", "review_rows", 2).alias("average_review_score")
+    return (
+        warehouse.delivered_orders(period, *REVIEW_TOTALS)
+        .agg(*summed(ORDER_FIGURES), *sums(*REVIEW_TOTALS))
+        .select(_average_days(), _on_time_rate(), _late_rate(), score)
     )
 
 
@@ -47,7 +60,7 @@ def score_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     gap = rounded_ratio(on_time_sum * late - late_sum * on_time, on_time * late, 2)
     return (
         warehouse.delivered_orders(period, *REVIEW_TOTALS)
-        .agg(*summed(review_figures()))
+        .agg(*summed(REVIEW_FIGURES))
         .select(
             F.zeroifnull("on_time_reviews").alias("on_time_reviews"),
             rounded_ratio(on_time_sum, on_time, 2).alias("avg_review_score_on_time"),
@@ -58,12 +71,32 @@ def score_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
+def score_by_delay(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The mean score by how many days before or after its estimate an order arrived.
+
+    This shows whether any delay costs the same, or whether the long ones do most of the harm.
+    """
+    dates = ["delivered_customer_date", "estimated_delivery_date"]
+    return (
+        warehouse.delivered_orders(period, *dates, *REVIEW_TOTALS)
+        .dropna(subset=dates)
+        .withColumn("delay", F.datediff(*dates))
+        .groupBy(band("delay", ARRIVALS).alias("arrival"))
+        .agg(
+            F.avg("delay").alias("avg_days_after_estimate"),
+            row_count("orders"),
+            sum_or_zero("review_rows").alias("review_rows"),
+            ratio("sum(score_sum)", "sum(review_rows)").alias("avg_review_score"),
+        )
+        .orderBy("avg_days_after_estimate")
+    )
+
+
 def by_state(warehouse: Warehouse, period: Period) -> DataFrame:
     """Delivery time and late rate by each customer's most recent state, worst first."""
     return (
-        warehouse.delivered_orders(period, "customer_state")
-        .groupBy("customer_state")
-        .agg(row_count("delivered_orders"), _average_days(), _late_rate())
+        _state_totals(warehouse, period)
+        .select("customer_state", "delivered_orders", _average_days(), _late_rate())
         .orderBy(F.desc("late_delivery_rate_pct"), "customer_state")
     )
 
@@ -73,18 +106,14 @@ def late_hotspots(warehouse: Warehouse, period: Period) -> DataFrame:
 
     The highest rates belong to small states; this shows where a fix would reach most orders.
     """
-    states = (
-        warehouse.delivered_orders(period, "customer_state")
-        .groupBy("customer_state")
-        .agg(row_count("delivered_orders"), F.sum("is_late").alias("late_orders"))
-    )
-    overall = grand_totals(states, "delivered_orders", "late_orders")
-    expected = F.col("delivered_orders") * ratio("overall.late_orders", "overall.delivered_orders")
-    return (
-        states.withColumn("overall", overall)
-        .withColumn("share_of_late_orders", ratio("late_orders", "overall.late_orders"))
-        .withColumn("excess_late_orders", F.col("late_orders") - expected)
-        .drop("overall")
+    all_late = column_total("late_orders")
+    expected = F.col("delivered_orders") * ratio(all_late, column_total("delivered_orders"))
+    return _state_totals(warehouse, period).select(
+        "customer_state",
+        "delivered_orders",
+        "late_orders",
+        ratio("late_orders", all_late).alias("share_of_late_orders"),
+        (F.col("late_orders") - expected).alias("excess_late_orders"),
     )
 
 
@@ -92,8 +121,9 @@ def monthly_trend(warehouse: Warehouse, period: Period) -> DataFrame:
     """Delivery time beside the on-time rate, which a generous estimate alone can raise."""
     return (
         warehouse.delivered_orders(period.overlap(warehouse.calendar))
-        .groupBy(month_label())
-        .agg(row_count("delivered_orders"), _average_days(), _on_time_rate())
+        .groupBy("month")
+        .agg(*summed(ORDER_FIGURES))
+        .select(month_label(), "delivered_orders", _average_days(), _on_time_rate())
         .orderBy("year_month")
     )
 
@@ -104,9 +134,10 @@ def estimate_accuracy(warehouse: Warehouse, period: Period) -> DataFrame:
     Orders are first counted per number of days, so the exact 90th percentile needs a window over
     a state's distinct durations only.
     """
+    dates = ["delivered_customer_date", "estimated_delivery_date"]
     durations = (
-        warehouse.delivered_orders(period, "customer_state")
-        .where("delivered_customer_date IS NOT NULL AND estimated_delivery_date IS NOT NULL")
+        warehouse.delivered_orders(period, "customer_state", *dates)
+        .dropna(subset=dates)
         .groupBy("customer_state", "delivery_days")
         .agg(
             row_count("orders"),
@@ -134,7 +165,7 @@ def estimate_accuracy(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def postcode_centres(geolocation: DataFrame) -> DataFrame:
-    """Each ``postcode`` with the mean of its plausible surveyed points, as ``point``."""
+    """Each ``postcode`` with the mean of its plausible coordinates, as ``point``."""
     centre = F.struct(F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
     return (
         geolocation.where("abs(geolocation_lat) <= 90 AND abs(geolocation_lng) <= 180")
@@ -157,12 +188,17 @@ def by_distance(
     The warehouse keeps no postcodes, so they come from the raw or staged ``customers`` and
     ``sellers``. Shipments with an end that cannot be placed form a null band.
     """
-    shipments = warehouse.sold_baskets(period, "seller_id")
     centres = postcode_centres(geolocation)
-    for party, addresses in (("customer", customers), ("seller", sellers)):
-        postcodes = addresses.selectExpr(f"{party}_id", f"{party}_zip_code_prefix AS postcode")
-        placed = lookup(postcodes, centres, "postcode").selectExpr(f"{party}_id", f"point AS {party}")
-        shipments = lookup(shipments, placed, f"{party}_id")
+
+    def place(rows: DataFrame, party: str, addresses: DataFrame) -> DataFrame:
+        key = f"{party}_id"
+        postcodes = addresses.selectExpr(key, f"{party}_zip_code_prefix AS postcode")
+        points = lookup(postcodes, centres, "postcode").selectExpr(key, f"point AS {party}")
+        return lookup(rows, points, key)
+
+    orders = place(warehouse.delivered_orders(period, "customer_id"), "customer", customers)
+    senders = warehouse.described_lines(period).select("order_id", "seller_id").distinct()
+    shipments = place(lookup(senders, orders, "order_id", "inner"), "seller", sellers)
     distance = great_circle_km("seller.lat", "seller.lng", "customer.lat", "customer.lng")
     band = (F.floor(distance / band_km) * band_km).cast("int")
     return shipments.groupBy(band.alias("band_km")).agg(
@@ -172,14 +208,20 @@ def by_distance(
     )
 
 
+def _state_totals(warehouse: Warehouse, period: Period) -> DataFrame:
+    totals = {name: f"sum({value})" for name, value in ORDER_FIGURES.items()}
+    persons = warehouse.persons(period, totals, "customer_state")
+    return persons.groupBy("customer_state").agg(*sums(*totals))
+
+
 def _average_days() -> Column:
-    mean = rounded_ratio(F.sum("delivery_days"), F.count("delivery_days"), 1)
-    return mean.alias("average_delivery_days")
+    return rounded_ratio("days_sum", "timed_orders", 1).alias("average_delivery_days")
 
 
 def _on_time_rate() -> Column:
-    return percentage(F.sum(1 - F.col("is_late")), F.count("*")).alias("on_time_delivery_rate_pct")
+    on_time = F.col("delivered_orders") - F.col("late_orders")
+    return percentage(on_time, "delivered_orders").alias("on_time_delivery_rate_pct")
 
 
 def _late_rate() -> Column:
-    return percentage(F.sum("is_late"), F.count("*")).alias("late_delivery_rate_pct")
+    return percentage("late_orders", "delivered_orders").alias("late_delivery_rate_pct")

@@ -28,6 +28,13 @@ def monthly_revenue_mom_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.calendar_trend(open_warehouse(spark, data_dir))
 
 
+def monthly_revenue_per_day(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Monthly revenue per day, so that a short month is not taken for a decline."""
+    return revenue.daily_rate_trend(open_warehouse(spark, data_dir), period)
+
+
 def revenue_growth_split(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
@@ -117,6 +124,11 @@ def monthly_customer_repeat(
     return customers.monthly_repeat_rate(open_warehouse(spark, data_dir), period)
 
 
+def days_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long repeat customers took to order again, in bands of thirty days."""
+    return customers.time_to_second_order(open_warehouse(spark, data_dir))
+
+
 def new_vs_returning_period(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
@@ -150,6 +162,13 @@ def seller_concentration(
     return sellers.concentration(open_warehouse(spark, data_dir), period)
 
 
+def seller_size_bands(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The number of sellers of each size, and the share of revenue that they bring."""
+    return sellers.size_bands(open_warehouse(spark, data_dir), period)
+
+
 def top_sellers(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
     """The fifteen sellers with the highest revenue."""
     return sellers.largest(open_warehouse(spark, data_dir), period)
@@ -176,6 +195,13 @@ def seller_watchlist_monthly(
     return sellers.monthly_watchlist(open_warehouse(spark, data_dir), period)
 
 
+def seller_intervention_thresholds(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The sellers and revenue that each limit on score and review count would flag."""
+    return sellers.intervention_options(open_warehouse(spark, data_dir), period)
+
+
 def cancellation_rates(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
@@ -200,6 +226,13 @@ def review_gap(spark: SparkSession, data_dir: str, period: Period = REPORTING_PE
     return delivery.score_gap(open_warehouse(spark, data_dir), period)
 
 
+def review_score_by_delay(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The review score by how early or late an order arrived."""
+    return delivery.score_by_delay(open_warehouse(spark, data_dir), period)
+
+
 def late_rate_by_state(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:

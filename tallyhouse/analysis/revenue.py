@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import (
     rounded_ratio,
     sum_or_zero,
 )
+from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.quantiles import exact_median
 from tallyhouse.operators.totals import with_total_copy
 from tallyhouse.period import Period
@@ -87,30 +88,58 @@ def monthly_trend(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def calendar_trend(warehouse: Warehouse) -> DataFrame:
-    """Every complete month against the calendar month before it and the same month a year ago."""
+    """Every complete month against the calendar month before it and the same month a year ago.
+
+    A month is complete once an order of any status was placed on its last day or later.
+    """
+    sold = F.when(is_delivered() & within(warehouse.calendar), F.col("revenue"))
     return (
-        monthly_sales(warehouse, warehouse.calendar)
+        warehouse.orders(None, "revenue")
+        .groupBy("month")
+        .agg(
+            money(F.sum(sold)).alias("revenue"),
+            F.count(sold).alias("orders"),
+            F.max("purchase_date").alias("last_purchase"),
+        )
         .withColumn("mom_change", relative_change("revenue", _months_ago("revenue", 1)))
         .withColumn("yoy_change", relative_change("revenue", _months_ago("revenue", 12)))
-        .where(F.col("month") < warehouse.open_month)
+        .withColumn("is_complete", F.expr("max(last_purchase) OVER () >= last_day(last_purchase)"))
+        .where("is_complete AND orders > 0")
         .select(month_label(), "revenue", "orders", "mom_change", "yoy_change")
     )
 
 
+def daily_rate_trend(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Each month's change beside the change in revenue per day, as months differ in length."""
+    return (
+        monthly_sales(warehouse, period.whole_months(earlier=1))
+        .withColumn("days", F.dayofmonth(F.last_day("first_sale")))
+        .withColumn("revenue_per_day", ratio("revenue", "days"))
+        .withColumn("mom_change", relative_change("revenue", _months_ago("revenue", 1)))
+        .withColumn(
+            "mom_change_per_day",
+            relative_change("revenue_per_day", _months_ago("revenue_per_day", 1)),
+        )
+        .where(F.col("month") >= period.months.start)
+        .select(
+            month_label(), "days", "revenue", "revenue_per_day", "mom_change", "mom_change_per_day"
+        )
+    )
+
+
 def growth_split(warehouse: Warehouse, period: Period) -> DataFrame:
     """Split each month's revenue change into the effects of more orders and of larger orders.
 
     The volume effect prices the change in orders at the previous month's order value; the value
     effect is the remainder. Both are null where the month before had no sales.
     """
-    months = period.months
     before, orders_before = _months_ago("revenue", 1), _months_ago("orders", 1)
     extra_orders = (F.col("orders") - orders_before).cast("decimal(13,0)")
     return (
-        monthly_sales(warehouse, Period.of_months(months.start - 1, months.stop - 1))
+        monthly_sales(warehouse, period.whole_months(earlier=1))
         .withColumn("revenue_change", money(F.col("revenue") - before))
         .withColumn("volume_effect", rounded_ratio(extra_orders * before, orders_before, 2))
-        .where(F.col("month") >= months.start)
+        .where(F.col("month") >= period.months.start)
         .select(
             month_label(),
             "revenue",
@@ -129,7 +158,7 @@ def state_growth(warehouse: Warehouse, period: Period) -> DataFrame:
     """
     months = period.months
     monthly = (
-        warehouse.sold_baskets(Period.of_months(months.start - 1, months.stop - 1), "customer_state")
+        warehouse.sold_lines(period.whole_months(earlier=1), "customer_state")
         .groupBy("customer_state", "month")
         .agg(*sums("revenue"))
     )

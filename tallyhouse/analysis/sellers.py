@@ -4,34 +4,38 @@ Reviews and deliveries belong to whole orders, so a seller is judged by the orde
 lines. An order shared by several sellers counts in full for each of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, sums
+from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.functions.dates import month_label
-from tallyhouse.functions.numbers import money, percentage, rounded_ratio
+from tallyhouse.functions.numbers import money, percentage, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.functions.orders import is_cancelled
 from tallyhouse.operators.joins import side_by_side
 from tallyhouse.operators.ranking import top_k, top_k_per_group
+from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period, month_of
 from tallyhouse.rules import CONCENTRATION_SELLERS, THRESHOLDS, WATCHLIST_SELLERS, Thresholds
-from tallyhouse.warehouse.figures import basket_figures, order_figures, summed
-from tallyhouse.warehouse.model import REVIEW_TOTALS, SELLER, Warehouse
-from tallyhouse.warehouse.reviews import mean_score, totals_with_reviews
+from tallyhouse.warehouse.dimensions import REVIEW_TOTALS, SELLER
+from tallyhouse.warehouse.figures import BASKET_FIGURES, ORDER_FIGURES
+from tallyhouse.warehouse.model import Warehouse
+from tallyhouse.warehouse.reviews import mean_score, review_totals, sum_bundles, with_bundles
 
 LOWEST_SCORE_FIRST = ("avg_review_score", "seller_id")
 
 
 def concentration(warehouse: Warehouse, period: Period) -> DataFrame:
     """The number of active sellers, and the revenue share of exactly the ten largest."""
-    sellers = warehouse.sold_lines(period).groupBy("seller_id").agg(F.sum("price").alias("revenue"))
+    sellers = _revenue_by_seller(warehouse, period)
     top = sellers.orderBy(F.desc("revenue")).limit(CONCENTRATION_SELLERS)
     totals = [
         sellers.agg(row_count("total_sellers"), *sums("revenue")),
         top.agg(F.sum("revenue").alias("top_revenue")),
     ]
-    share = percentage("top_revenue", "revenue")
-    return side_by_side(totals).select("total_sellers", share.alias("top_10_seller_revenue_share_pct"))
+    share = percentage("top_revenue", "revenue").alias("top_10_seller_revenue_share_pct")
+    return side_by_side(totals).select("total_sellers", share)
 
 
 def largest(warehouse: Warehouse, period: Period, count: int = 15) -> DataFrame:
@@ -47,10 +51,23 @@ def largest(warehouse: Warehouse, period: Period, count: int = 15) -> DataFrame:
     )
 
 
+def size_bands(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Sellers by the power of ten of their revenue, to set the long tail against the few large."""
+    digits = F.length(F.floor("revenue").cast("string"))
+    lower_bound = F.when(F.col("revenue") >= 1, F.pow(F.lit(10), digits - 1)).otherwise(0)
+    return (
+        _revenue_by_seller(warehouse, period)
+        .groupBy(money(lower_bound).alias("from_revenue"))
+        .agg(row_count("sellers"), money(F.sum("revenue")).alias("revenue"))
+        .withColumn("seller_share", ratio("sellers", column_total("sellers")))
+        .withColumn("revenue_share", ratio("revenue", column_total("revenue")))
+    )
+
+
 def scorecards(warehouse: Warehouse, period: Period) -> DataFrame:
     """Every seller with a line in the period: its sales, order outcomes and review totals."""
-    held = warehouse.baskets(period, "seller_id")
-    totals = totals_with_reviews(held, warehouse.review_bundles, ["seller_id"], basket_figures())
+    held = with_bundles(warehouse.baskets(period, "seller_id"), warehouse.review_bundles)
+    totals = review_totals(held, ["seller_id"], BASKET_FIGURES)
     return totals.withColumn("avg_review_score", mean_score())
 
 
@@ -90,7 +107,7 @@ def lowest_rated_listings(
         warehouse.baskets(period, "seller_id", "product_id", *REVIEW_TOTALS)
         .join(F.broadcast(watchlist), "seller_id", "left_semi")
         .groupBy("seller_id", "product_id")
-        .agg(*summed(order_figures()), *sums(*REVIEW_TOTALS))
+        .agg(*summed(ORDER_FIGURES), *sums(*REVIEW_TOTALS))
         .select(
             "seller_id",
             "product_id",
@@ -109,12 +126,12 @@ def monthly_watchlist(
     count: int = WATCHLIST_SELLERS,
 ) -> DataFrame:
     """The lowest-rated sellers as of each month's end, counting from the start of the period."""
+    keys = ["seller_id", "month"]
+    held = with_bundles(warehouse.baskets(period, "seller_id"), warehouse.review_bundles)
+    # A month's sums, not its orders, are repeated for all later months.
     later_months = F.explode(F.sequence("month", F.lit(month_of(period.end))))
-    held = warehouse.baskets(period, "seller_id")
     standings = (
-        totals_with_reviews(
-            held, warehouse.review_bundles, ["seller_id", "month"], spread={"month": later_months}
-        )
+        review_totals(sum_bundles(held, keys).withColumn("month", later_months), keys)
         .where(F.col("review_count") >= max(thresholds.seller_reviews, 1))
         .join(warehouse.dimension(SELLER), "seller_id")
         .withColumn("avg_review_score", mean_score())
@@ -130,12 +147,39 @@ def monthly_watchlist(
     )
 
 
+def intervention_options(
+    warehouse: Warehouse,
+    period: Period,
+    review_minimums: Sequence[int] = (10, 20, 50, 100),
+    score_limits: Sequence[float] = (3.0, 3.5, 4.0),
+) -> DataFrame:
+    """How many sellers, and how much revenue, each candidate performance standard would flag."""
+    flagged = F.expr("review_count >= min_reviews AND avg_review_score < score_below")
+    flagged_revenue = sum_or_zero(F.when(flagged, F.col("revenue")))
+    return (
+        scorecards(warehouse, period)
+        .withColumn("min_reviews", F.explode(F.lit(list(review_minimums))))
+        .withColumn("score_below", F.explode(F.lit(list(score_limits))))
+        .groupBy("min_reviews", "score_below")
+        .agg(
+            F.expr("count_if(review_count >= min_reviews) AS rated_sellers"),
+            F.count_if(flagged).alias("flagged_sellers"),
+            money(flagged_revenue).alias("flagged_revenue"),
+            ratio(flagged_revenue, "sum(revenue)").alias("revenue_share"),
+        )
+    )
+
+
 def cancellation(warehouse: Warehouse, period: Period) -> DataFrame:
     """The cancellation rate of all orders, and of those with a line and therefore a seller."""
-    cancelled, has_seller = is_cancelled(), F.col("lines").isNotNull()
+    cancelled, has_seller = is_cancelled(), F.col("units").isNotNull()
     marketplace = percentage(F.count_if(cancelled), F.count("*"))
     seller_scoped = percentage(F.count_if(cancelled & has_seller), F.count_if(has_seller))
-    return warehouse.line_counts(period).agg(
+    return warehouse.orders(period, "units").agg(
         marketplace.alias("marketplace_cancellation_rate_pct"),
         seller_scoped.alias("seller_scoped_cancellation_rate_pct"),
     )
+
+
+def _revenue_by_seller(warehouse: Warehouse, period: Period) -> DataFrame:
+    return warehouse.sold_lines(period, "seller_id").groupBy("seller_id").agg(*sums("revenue"))

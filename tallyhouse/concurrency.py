@@ -1,25 +1,22 @@
-"""Submit independent Spark jobs together, so that a small one does not leave the cluster idle."""
+"""Submitting independent Spark jobs together, so that a small one leaves no executor idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
-
 CONCURRENT_JOBS = 8
 
 
-def for_each(
-    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
-) -> dict[str, Result]:
-    """Run ``job`` once per name and return the results by name.
+class JobPool(ThreadPoolExecutor):
+    """A thread pool whose Spark jobs inherit the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(CONCURRENT_JOBS)
+        self._spark = spark
 
-    The jobs inherit the caller's job group and scheduler pool. If one fails, the others still
-    finish before its error is raised, so nothing keeps writing behind the caller's back.
-    """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+    def submit(self, job: Callable[..., Any], /, *args: Any, **kwargs: Any) -> Future:
+        """Start ``job`` as soon as a thread is free."""
+        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)

@@ -1,5 +1,7 @@
 """Conventions for passing columns around."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,15 +9,20 @@ ColumnOrName = Column | str
 
 
 def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(value) if isinstance(value, str) else value
+    """Accept a column, its name or a SQL expression."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def sums(*names: str) -> list[Column]:
     """Sum each column under its own name, to carry additive figures to a coarser grain."""
-    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
+    return summed({name: name for name in names})
+
+
+def summed(figures: Mapping[str, str]) -> list[Column]:
+    """Sum SQL expressions under their names. Spark leaves out those that nothing goes on to use."""
+    return [F.expr(f"sum({value}) AS {name}") for name, value in figures.items()]
 
 
 def row_count(name: str) -> Column:
     """The number of rows in the group, under the given name."""
-    return F.expr(f"count(*) AS `{name}`")
+    return F.expr(f"count(*) AS {name}")

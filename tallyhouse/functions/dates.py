@@ -7,17 +7,17 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.period import Period
 
 
-def month_index(day: ColumnOrName) -> Column:
+def month_index(day: str) -> Column:
     """Number a day's month as :func:`tallyhouse.period.month_of` does.
 
     Jobs group and shift by this small integer and only label the few result rows.
     """
-    return F.year(day) * 12 + F.month(day) - 1
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
-def month_start(month: ColumnOrName) -> Column:
+def month_start(month: str) -> Column:
     """The first day of a numbered month."""
-    return F.add_months(F.expr("DATE '2000-01-01'"), as_column(month) - 2000 * 12)
+    return F.expr(f"add_months(DATE '2000-01-01', {month} - 2000 * 12)")
 
 
 def year_month(day: ColumnOrName) -> Column:
@@ -25,18 +25,18 @@ def year_month(day: ColumnOrName) -> Column:
     return F.substring(as_column(day).cast("string"), 1, 7)
 
 
-def month_label(month: ColumnOrName = "month", name: str = "year_month") -> Column:
+def month_label(month: str = "month", name: str = "year_month") -> Column:
     """A numbered month as a named text column, such as ``2017-03``."""
     return year_month(month_start(month)).alias(name)
 
 
-def date_key(day: ColumnOrName) -> Column:
+def date_key(day: str) -> Column:
     """A day as the number YYYYMMDD."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def within(period: Period | None, day: ColumnOrName = "purchase_date") -> Column:
+def within(period: Period | None, day: str = "purchase_date") -> Column:
     """Whether a day lies in the period. No period stands for all of history."""
     if period is None:
         return F.lit(True)
-    return as_column(day).between(F.expr(f"DATE '{period.start}'"), F.expr(f"DATE '{period.end}'"))
+    return F.expr(f"{day} >= DATE '{period.start}' AND {day} <= DATE '{period.end}'")

@@ -1,5 +1,6 @@
 """Money, ratios and exact rounding. A ratio over nothing is null, never an error."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -17,17 +18,24 @@ def money(amount: ColumnOrName) -> Column:
 
 def sum_or_zero(amount: ColumnOrName) -> Column:
     """The sum of a group, or 0 if it has no values."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+    return F.coalesce(F.sum(as_column(amount)), F.lit(0))
+
+
+def band(value: ColumnOrName, names: Mapping[float, str]) -> Column:
+    """The name of a value's band, given the bands by their lower bound, which is included."""
+    number = as_column(value)
+    highest_first = sorted(names.items(), reverse=True)
+    return F.coalesce(*(F.when(number >= bound, name) for bound, name in highest_first))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The unrounded quotient as a double."""
-    return F.try_divide(as_column(numerator).cast("double"), denominator)
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator))
 
 
 def relative_change(current: ColumnOrName, previous: ColumnOrName) -> Column:
     """The change as a fraction of ``previous``. A missing current value counts as 0."""
-    return ratio(F.coalesce(current, F.lit(0)) - as_column(previous), previous)
+    return ratio(F.zeroifnull(as_column(current)) - as_column(previous), previous)
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int) -> Column:
@@ -38,7 +46,7 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int
     """
     digits = scale + 1
     scaled = as_column(numerator).cast("decimal(32,2)") * 10**digits
-    truncated = F.call_function("div", scaled, F.nullifzero(denominator))
+    truncated = F.call_function("div", scaled, F.nullifzero(as_column(denominator)))
     return (truncated * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(18,{scale})")
 
 

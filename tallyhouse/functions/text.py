@@ -19,9 +19,9 @@ def trimmed_or_null(text: ColumnOrName) -> Column:
 def clauses(text: ColumnOrName) -> Column:
     """The distinct clauses of a whole text, as lower-case words with single spaces between.
 
-    Clauses end at punctuation or a line break, and lose a leading "and" or "but".
+    Clauses end at punctuation, a symbol or a line break, and lose a leading "and" or "but".
     """
-    marked = F.regexp_replace(F.lower(text), r"[.,;:!?…\r\n]+", ".")
-    words = F.regexp_replace(marked, r"[^\p{L}\p{M}\p{N}'.]+", " ")
-    parts = F.split(F.concat(F.lit("."), words, F.lit(".")), r" ?\.[ .]*(?:(?:and|but) )?")
+    spaced = F.regexp_replace(F.lower(text), r"[\h-]+", " ")
+    marked = F.regexp_replace(spaced, r"[^\p{L}\p{M}\p{N}'’ ]+", ".")
+    parts = F.split(F.concat(F.lit("."), marked, F.lit(".")), r" ?\.[ .]*(?:(?:and|but) )?")
     return F.array_distinct(F.array_remove(parts, ""))

@@ -51,7 +51,7 @@ class Measure:
 
     def value(self) -> Column:
         """The measure over a row of its inputs."""
-        return self.formula(*map(F.col, self.inputs))
+        return self.formula(*map(F.expr, self.inputs))
 
     def is_blank(self) -> Column:
         """Whether there is nothing to show: no value, or a count of nothing."""
@@ -263,6 +263,9 @@ SELLER_MEASURES = (
     ),
 )
 
+_ON_TIME_SCORES = ("whole_on_time_score_sum", "whole_on_time_reviews")
+_LATE_SCORES = ("whole_late_score_sum", "whole_late_reviews")
+
 DELIVERY_MEASURES = (
     Measure(
         "average_delivery_days",
@@ -292,7 +295,7 @@ DELIVERY_MEASURES = (
         "average_review_score",
         "The mean over all review rows of delivered orders.",
         ratio,
-        ("whole_score_sum", "whole_review_rows"),
+        ("whole_delivered_score_sum", "whole_delivered_reviews"),
         Format.TWO_DECIMALS,
         Scope.ORDER,
     ),
@@ -314,7 +317,7 @@ DELIVERY_MEASURES = (
         "avg_score_on_time",
         "The mean review score of orders delivered on time.",
         ratio,
-        ("on_time_score_sum", "on_time_reviews"),
+        _ON_TIME_SCORES,
         Format.TWO_DECIMALS,
         Scope.ORDER,
         helper=True,
@@ -323,7 +326,7 @@ DELIVERY_MEASURES = (
         "avg_score_late",
         "The mean review score of orders delivered late.",
         ratio,
-        ("late_score_sum", "late_reviews"),
+        _LATE_SCORES,
         Format.TWO_DECIMALS,
         Scope.ORDER,
         helper=True,
@@ -332,7 +335,7 @@ DELIVERY_MEASURES = (
         "review_gap",
         "The on-time score minus the late score. An association, not a proven cause.",
         _gap,
-        ("on_time_score_sum", "on_time_reviews", "late_score_sum", "late_reviews"),
+        (*_ON_TIME_SCORES, *_LATE_SCORES),
         Format.TWO_DECIMALS,
         Scope.ORDER,
     ),

@@ -1,4 +1,4 @@
-"""The cells of a result, and how warehouse rows are dealt into them."""
+"""The cells of a result, and which warehouse rows fall into each."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import sums
 from tallyhouse.measures.selection import AnySelection
 from tallyhouse.operators.joins import lookup
+from tallyhouse.warehouse.dimensions import AMOUNTS, LINE_COLUMNS, SELLER
 from tallyhouse.warehouse.model import Warehouse
 
 
@@ -18,21 +20,21 @@ class Cells:
     """One cell per slicer setting and combination of the ``by`` columns, and one per total.
 
     A cell's value of a column is held in ``by_<column>``, which is null in a total over that
-    column, so the rows keep their own value for counting. As in SQL's ``GROUPING_ID``,
-    ``rolled_up`` has a bit set for each column that a cell totals over.
+    column. As in SQL's ``GROUPING_ID``, ``rolled_up`` has a bit set for each column that a cell
+    totals over. The ``ignored`` columns neither filter nor split the rows.
     """
 
     warehouse: Warehouse
     selection: AnySelection
     by: tuple[str, ...] = ()
     totals: bool = False
-    only: DataFrame | None = None
-    ungrouped: tuple[str, ...] = ()
+    sellers: DataFrame | None = None
+    ignored: tuple[str, ...] = ()
 
     @property
     def grouped(self) -> list[str]:
         """The ``by`` columns that tell these cells apart."""
-        return [name for name in self.by if name not in self.ungrouped]
+        return [name for name in self.by if name not in self.ignored]
 
     @property
     def keys(self) -> list[str]:
@@ -40,11 +42,16 @@ class Cells:
         level = ["rolled_up"] if self.by else []
         return [*self.selection.keys, *level, *(f"by_{name}" for name in self.grouped)]
 
+    @property
+    def mentioned(self) -> list[str]:
+        """Every dimension column that is filtered on or grouped by, even if it is ignored."""
+        listed = [] if self.sellers is None else [SELLER.key]
+        return list(dict.fromkeys([*self.selection.slicers, *self.by, *listed]))
+
     @property
     def attributes(self) -> list[str]:
         """The dimension columns that a row needs to find its cells."""
-        listed = self.only.columns if self.only is not None else []
-        return list(dict.fromkeys([*self.selection.slicers, *self.grouped, *listed]))
+        return [name for name in self.mentioned if name not in self.ignored]
 
     @property
     def grand_total(self) -> int:
@@ -53,47 +60,76 @@ class Cells:
 
     def ignoring(self, columns: Collection[str]) -> Cells:
         """The wider cells that result when ``columns`` neither filter nor split the rows."""
-        still_listed = self.only is not None and set(self.only.columns).isdisjoint(columns)
-        return replace(
-            self,
-            selection=self.selection.without(columns),
-            only=self.only if still_listed else None,
-            ungrouped=(*self.ungrouped, *columns),
-        )
+        return replace(self, ignored=(*self.ignored, *columns))
 
-    def split_by(self, columns: Collection[str]) -> Column:
+    def is_split_by(self, columns: Collection[str]) -> Column:
         """Whether a cell stands for a single value of any of ``columns``."""
         bits = [2 ** self.by[::-1].index(name) for name in self.grouped if name in columns]
-        return F.col("rolled_up") < max(bits) if bits else F.lit(False)
+        return F.expr(f"rolled_up < {max(bits)}" if bits else "false")
+
+    def keep_lines(self, lines: DataFrame) -> DataFrame:
+        """Apply the filters on products and sellers."""
+        if self.sellers is not None and SELLER.key not in self.ignored:
+            lines = lookup(lines, self.sellers.select(SELLER.key), SELLER.key, "left_semi")
+        return self._filters.keep_lines(lines)
 
-    def keep(self, rows: DataFrame, on_days: Column | None = None) -> DataFrame:
-        """The rows that pass the filters, once per slicer setting."""
+    def keep_orders(self, rows: DataFrame, on_days: Column | None = None) -> DataFrame:
+        """Apply the filters on customers and days, which repeats a row for each of its settings."""
         if on_days is None:
-            on_days = F.expr("purchase_date BETWEEN start_date AND end_date")
-        if self.only is not None:
-            rows = lookup(rows, self.only, self.only.columns, "left_semi")
-        return self.selection.keep(rows, on_days)
+            on_days = F.expr("purchase_date >= start_date AND purchase_date <= end_date")
+        return self._filters.keep_orders(rows, on_days)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Each row once for its own cell and once for each total above it."""
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for the totals above it, and add the keys that its columns determine."""
         if not self.by:
             return rows
-        levels = [2**depth - 1 for depth in range(len(self.by) + 1)] if self.totals else [0]
-        return rows.withColumn("rolled_up", F.explode(F.lit(levels))).withColumns(
-            {f"by_{name}": F.when(self.split_by([name]), F.col(name)) for name in self.grouped}
+        present = rows.columns
+        if "rolled_up" not in present:
+            levels = F.lit([2**depth - 1 for depth in range(len(self.by) + 1)])
+            rows = rows.withColumn("rolled_up", F.explode(levels) if self.totals else F.lit(0))
+        known = [name for name in self.grouped if name in present]
+        return rows.withColumns(
+            {f"by_{name}": F.when(self.is_split_by([name]), F.col(name)) for name in known}
         )
 
-    def sold_lines(self) -> DataFrame:
-        """The delivered order lines of each cell."""
-        lines = self.warehouse.sold_lines(self.selection.period, *self.attributes)
-        return self.spread(self.keep(lines))
-
-    def baskets(self, *attributes: str) -> DataFrame:
-        """The baskets of each cell, of any status. An order can have several in one cell."""
-        baskets = self.warehouse.baskets(self.selection.period, *self.attributes, *attributes)
-        return self.spread(self.keep(baskets))
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Each of the :meth:`orders`, :meth:`held_orders` or :meth:`sales` once per cell."""
+        return self.label(self.keep_orders(rows))
 
     def orders(self, *attributes: str) -> DataFrame:
-        """The orders of each cell, for cells that involve no product or seller."""
-        orders = self.warehouse.orders(self.selection.period, *self.attributes, *attributes)
-        return self.spread(self.keep(orders))
+        """All orders, with or without lines, for cells that ignore products and sellers."""
+        return self.warehouse.orders(self.selection.period, *self.attributes, *attributes)
+
+    def held_orders(self, *attributes: str) -> DataFrame:
+        """The distinct orders that hold the selected lines, with the amounts of just those lines.
+
+        This is how a filter on products or sellers, which only reaches lines, is carried over to
+        orders and their reviews. Orders are made distinct before they are repeated per setting.
+        """
+        period, wanted = self.selection.period, [*self.attributes, *attributes]
+        of_lines = [name for name in wanted if name in LINE_COLUMNS]
+        if not of_lines:
+            return self.warehouse.baskets(period, *wanted)
+        lines = self.keep_lines(self.warehouse.described_lines(period, *of_lines))
+        split_by = list(self._filters.line_keys)
+        if line_groups := [f"by_{name}" for name in self.grouped if name in LINE_COLUMNS]:
+            lines = self.label(lines)
+            split_by += ["rolled_up", *line_groups]
+        return self.warehouse.to_baskets(lines, split_by, period, *wanted)
+
+    def sales(self, *attributes: str) -> DataFrame:
+        """The selected lines of delivered orders.
+
+        For many settings they are first summed per day. That step also keeps the ignored columns,
+        so that it is the same for these cells and any wider ones, and Spark runs it only once.
+        """
+        period = self.selection.period
+        if not self.selection.keys:
+            return self.keep_lines(self.warehouse.sold_lines(period, *self.attributes, *attributes))
+        keys = dict.fromkeys(["purchase_date", "month", *self.mentioned, *attributes])
+        daily = self.warehouse.sold_lines(period, *keys).groupBy(*keys).agg(*sums(*AMOUNTS))
+        return self.keep_lines(daily)
+
+    @property
+    def _filters(self) -> AnySelection:
+        return self.selection.without(self.ignored)

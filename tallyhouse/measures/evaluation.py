@@ -12,13 +12,14 @@ from tallyhouse.measures.selection import AnySelection
 from tallyhouse.measures.tallies import SALES, tallies_for
 from tallyhouse.operators.joins import lookup, side_by_side
 from tallyhouse.rules import THRESHOLDS, Thresholds
-from tallyhouse.warehouse.model import CUSTOMER, DATE, LINE_COLUMNS, Warehouse
+from tallyhouse.warehouse.dimensions import CUSTOMER, DATE, LINE_COLUMNS
+from tallyhouse.warehouse.model import Warehouse
 
 GROUPING_COLUMNS = (*DATE.columns, *CUSTOMER.columns, *LINE_COLUMNS)
 
 
 class ScopeError(ValueError):
-    """An order-level measure was filtered or grouped by product or seller, which cannot reach it."""
+    """A product or seller column was used with an order-level measure, which it cannot reach."""
 
 
 def evaluate(
@@ -28,7 +29,7 @@ def evaluate(
     by: Sequence[str] = (),
     *,
     totals: bool = False,
-    only: DataFrame | None = None,
+    sellers: DataFrame | None = None,
     strict: bool = True,
     thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
@@ -44,15 +45,15 @@ def evaluate(
         by: Any of ``GROUPING_COLUMNS``.
         totals: Add subtotals from right to left and a grand total, marked by ``rolled_up``.
             They are evaluated from the rows, since distinct counts and means do not add up.
-        only: Keep just the rows whose dimension columns match a row of this frame, as when
-            a table shows certain sellers and its total must cover only them.
+        sellers: Keep just the lines of these ``seller_id`` values, as when a table shows certain
+            sellers and its total must cover only them.
         strict: Whether to refuse a product or seller column with an order-level measure, which
             would show one plausible figure everywhere. Otherwise such a measure ignores the
             column, and ``filters_ignored`` marks the settings whose filters it has ignored.
         thresholds: The volumes below which changes and seller scores are hidden.
     """
     chosen = [_measure(measure) for measure in measures]
-    cells = Cells(warehouse, selection, tuple(by), totals, only)
+    cells = Cells(warehouse, selection, tuple(by), totals, sellers)
     _validate(chosen, cells, strict)
 
     constants = {name: F.lit(value) for name, value in asdict(thresholds).items()}

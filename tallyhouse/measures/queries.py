@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money
 from tallyhouse.measures.catalog import MEASURES, Measure
 from tallyhouse.measures.evaluation import evaluate
-from tallyhouse.measures.selection import SavedSelections
+from tallyhouse.measures.selection import SLICERS, SavedSelections
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import output_area, workspace
+from tallyhouse.warehouse.dimensions import CUSTOMER_HISTORY
 from tallyhouse.warehouse.model import Warehouse, open_warehouse
 
+REVENUE = MEASURES["total_revenue"].named("revenue")
+
 
 def measures_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, orders, order value and freight ratio."""
@@ -42,10 +46,7 @@ def measures_period_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of the revenue of all categories, marking the eight largest."""
-    measures = [
-        MEASURES["total_revenue"].named("revenue"),
-        MEASURES["category_revenue_share"].named("revenue_share"),
-    ]
+    measures = [REVENUE, MEASURES["category_revenue_share"].named("revenue_share")]
     shares = evaluate(*_inputs(spark, data_dir), measures, ["category"])
     ranking = Window.partitionBy("selection_id").orderBy(
         F.desc("revenue"), F.asc_nulls_last("category")
@@ -113,7 +114,7 @@ def measures_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_states_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customer states with the highest revenue, with customers and order value."""
-    measures = [MEASURES["total_revenue"].named("revenue"), "active_customers", "average_order_value"]
+    measures = [REVENUE, "active_customers", "average_order_value"]
     states = evaluate(*_inputs(spark, data_dir), measures, ["customer_state"])
     order = F.desc("revenue"), F.asc_nulls_last("customer_state")
     ranked = top_k_per_group(states, ["selection_id"], 10, *order)
@@ -123,11 +124,17 @@ def top_states_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def measures_all_by_any_grouping(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     measures: Sequence[str] = tuple(MEASURES),
     by: Sequence[str] = ("customer_state",),
 ) -> DataFrame:
-    """Any measures by any dimension columns, with totals; by default all 35 by customer state."""
-    return evaluate(*_inputs(spark, data_dir), measures, by, totals=True, strict=False)
+    """Store and return any measures by any columns, with totals; by default all 35 by state."""
+    warehouse, selections = _inputs(spark, data_dir)
+    attributes = [*SLICERS, *by, *CUSTOMER_HISTORY]
+    with workspace(spark) as folder:
+        joined = warehouse.prejoined(folder, attributes, attributes)
+        result = evaluate(joined, selections, measures, by, totals=True, strict=False)
+        return output_area(spark, output_dir).area("summaries").replace("measures", result)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, SavedSelections]:

@@ -1,5 +1,6 @@
 """Settings of the report's four slicers: period, category, customer state and seller state.
 
+Category and seller state choose among order lines; period and customer state choose among orders.
 A :class:`Selection` is one setting and becomes plain filters that reach the file scans.
 :class:`SavedSelections` is a table of settings, all of which are answered in the same pass.
 """
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import month_index
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.totals import single_row
 from tallyhouse.period import Period
 from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
+from tallyhouse.warehouse.dimensions import LINE_COLUMNS
 
 SLICERS = ("category", "customer_state", "seller_state")
 
@@ -31,7 +34,9 @@ class Selection:
     customer_state: str | None = None
     seller_state: str | None = None
 
+    # With a single setting, no column is needed to tell rows of different settings apart.
     keys: ClassVar[tuple[str, ...]] = ()
+    line_keys: ClassVar[tuple[str, ...]] = ()
 
     @property
     def slicers(self) -> tuple[str, ...]:
@@ -42,13 +47,20 @@ class Selection:
         """The same setting with any filters on ``columns`` cleared."""
         return replace(self, **{name: None for name in self.slicers if name in columns})
 
-    def keep(self, rows: DataFrame, on_days: Column) -> DataFrame:
-        """The rows that match the filters and ``on_days``.
+    def keep_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines of the chosen category and seller state."""
+        for name in self.slicers:
+            if name in LINE_COLUMNS:
+                lines = lines.where(F.col(name) == getattr(self, name))
+        return lines
+
+    def keep_orders(self, rows: DataFrame, on_days: Column) -> DataFrame:
+        """The rows of the chosen customer state that meet ``on_days``.
 
         That condition and the result can use the selection's ``start_date`` and ``end_date``.
         """
-        for name in self.slicers:
-            rows = rows.where(F.col(name) == getattr(self, name))
+        if self.customer_state is not None:
+            rows = rows.where(F.col("customer_state") == self.customer_state)
         dates = {
             "start_date": F.expr(f"DATE '{self.period.start}'"),
             "end_date": F.expr(f"DATE '{self.period.end}'"),
@@ -66,7 +78,10 @@ class Selection:
 
 @dataclass(frozen=True)
 class SavedSelections:
-    """Many settings, one per ``selection_id``, with the same methods as :class:`Selection`."""
+    """Many settings, one per ``selection_id``, with the same methods as :class:`Selection`.
+
+    Rows meet their settings in equi-joins, so the table of settings may be of any size.
+    """
 
     settings: DataFrame
     slicers: tuple[str, ...] = SLICERS
@@ -74,26 +89,47 @@ class SavedSelections:
     keys: ClassVar[tuple[str, ...]] = ("selection_id",)
     period: ClassVar[None] = None
 
+    @property
+    def line_keys(self) -> tuple[str, ...]:
+        """The columns that name a line filter, which many settings can have in common."""
+        return tuple(f"chosen_{name}" for name in self.slicers if name in LINE_COLUMNS)
+
     def without(self, columns: Collection[str]) -> SavedSelections:
         """The same settings with any filters on ``columns`` cleared."""
         return replace(self, slicers=tuple(name for name in self.slicers if name not in columns))
 
-    def keep(self, rows: DataFrame, on_days: Column) -> DataFrame:
-        """Each row once for every setting whose filters and ``on_days`` it matches.
-
-        Settings are listed under each of their months, so a row meets only those of its own
-        ``month`` in an ordinary equi-join, however many settings there are.
+    def keep_lines(self, lines: DataFrame) -> DataFrame:
+        """Each line once for every line filter that it passes, of which there are four at most."""
+        if not self.line_keys:
+            return lines
+        names = {key: key.removeprefix("chosen_") for key in self.line_keys}
+        for key, name in names.items():
+            own_or_any = f"if({name} IS NULL, array({name}), array({name}, NULL))"
+            lines = lines.withColumn(key, F.explode(F.expr(own_or_any)))
+        filters = self.settings.selectExpr(*(f"{name} AS {key}" for key, name in names.items()))
+        return lookup(lines, filters, self.line_keys, "left_semi")
+
+    def keep_orders(self, rows: DataFrame, on_days: Column) -> DataFrame:
+        """Each row once for every setting with its line filter, customer state and ``on_days``.
+
+        Settings are listed under each of their months, so a row meets only those of its own.
         """
         first, last = (_join_month(month_index(day)) for day in ("start_date", "end_date"))
         by_month = self.settings.where(first <= last).select(
             "selection_id",
             "start_date",
             "end_date",
-            *(F.expr(f"{name} AS chosen_{name}") for name in self.slicers),
-            F.explode(F.sequence(first, last)).alias("chosen_month"),
+            *(F.expr(f"{name} AS saved_{name}") for name in self.slicers),
+            F.explode(F.sequence(first, last)).alias("saved_month"),
         )
-        filters = [F.expr(f"chosen_{name} IS NULL OR chosen_{name} = {name}") for name in self.slicers]
-        return rows.join(by_month, [_join_month("month") == F.col("chosen_month"), on_days, *filters])
+        filters = [
+            f"saved_{name} <=> chosen_{name}"
+            if name in LINE_COLUMNS
+            else f"saved_{name} IS NULL OR saved_{name} = {name}"
+            for name in self.slicers
+        ]
+        same_month = _join_month("month") == F.col("saved_month")
+        return rows.join(by_month, [same_month, on_days, *map(F.expr, filters)])
 
     def one_row_each(self, spark: SparkSession) -> DataFrame:
         """A row for every setting, even one that matches nothing."""
@@ -102,8 +138,8 @@ class SavedSelections:
     def flag(self, result: DataFrame, name: str, columns: Collection[str]) -> DataFrame:
         """Add a column that says whether each row's setting filters on any of ``columns``."""
         tests = [f"{slicer} IS NOT NULL" for slicer in self.slicers if slicer in columns]
-        flags = self.settings.selectExpr("selection_id", f"{' OR '.join(tests) or 'false'} AS {name}")
-        return result.join(flags, "selection_id")
+        is_set = F.expr(" OR ".join(tests) or "false").alias(name)
+        return result.join(self.settings.select("selection_id", is_set), "selection_id")
 
 
 AnySelection = Selection | SavedSelections
@@ -113,5 +149,5 @@ OPENING_SELECTION = Selection()
 
 
 def _join_month(month: ColumnOrName) -> Column:
-    """Months beyond the calendar share its edge months, which bounds an open-ended setting's rows."""
+    """Months beyond the calendar join as its edge months, which bounds an open-ended setting."""
     return F.least(F.greatest(month, F.lit(CALENDAR.months[0])), F.lit(CALENDAR.months[-1]))

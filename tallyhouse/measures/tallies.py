@@ -4,79 +4,101 @@ A tally is one pass over the warehouse that yields a few named figures per cell.
 only arithmetic on those figures, so any number of them can share a pass.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, sums
+from tallyhouse.functions.columns import summed, sums
 from tallyhouse.functions.dates import month_index
-from tallyhouse.functions.orders import is_delivered
 from tallyhouse.measures.cells import Cells
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.period import Period
 from tallyhouse.rules import CONCENTRATION_SELLERS
-from tallyhouse.warehouse.figures import basket_figures, order_figures, review_figures, summed
-from tallyhouse.warehouse.model import CUSTOMER, DATE, LINE_COLUMNS, PRODUCT, REVIEW_TOTALS, SELLER
-from tallyhouse.warehouse.reviews import totals_with_reviews
+from tallyhouse.warehouse.buyers import active_persons, repeat_buyer, repeat_persons
+from tallyhouse.warehouse.dimensions import (
+    AMOUNTS,
+    CUSTOMER_HISTORY,
+    DATE,
+    LINE_COLUMNS,
+    PRODUCT,
+    REVIEW_TOTALS,
+    SELLER,
+)
+from tallyhouse.warehouse.figures import BASKET_FIGURES, ORDER_FIGURES, REVIEW_FIGURES
+from tallyhouse.warehouse.reviews import review_totals, with_bundles
 
 # The revenue figures of the time comparisons, by how many months they look back.
 SHIFTS = {"calendar_revenue": 0, "month_ago_revenue": 1, "year_ago_revenue": 12}
 
+# Figures over the orders that hold the selected lines, and over whole orders whatever their lines.
+COVERAGE_FIGURES = BASKET_FIGURES | {"reviewed_orders": REVIEW_FIGURES["reviewed_orders"]}
+WHOLE_ORDER_FIGURES = {f"whole_{name}": value for name, value in ORDER_FIGURES.items()}
+WHOLE_REVIEW_FIGURES = WHOLE_ORDER_FIGURES | {
+    f"whole_{name}": value for name, value in REVIEW_FIGURES.items()
+}
 
-def _sales(cells: Cells) -> DataFrame:
-    amounts = F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")
-    return cells.sold_lines().groupBy(*cells.keys).agg(*amounts, row_count("units"))
 
+def _per_cell(cells: Cells, rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+    return cells.place(rows).groupBy(*cells.keys).agg(*summed(figures))
 
-def _revenue_as(name: str) -> Callable[[Cells], DataFrame]:
-    return lambda cells: _sales(cells).withColumnRenamed("revenue", name)
 
+def _sales(cells: Cells) -> DataFrame:
+    return _per_cell(cells, cells.sales(), {name: name for name in AMOUNTS})
 
-def _held_orders(cells: Cells, *carry: str) -> DataFrame:
-    """One row per cell and distinct order that holds its lines.
 
-    This is how a filter on products or sellers, which only reaches lines, is carried over to
-    orders and their reviews.
-    """
-    baskets = cells.baskets(*carry)
-    if set(cells.attributes).isdisjoint(LINE_COLUMNS):
-        return baskets
-    order = ["order_id", "order_status", "is_late", "delivery_days", *carry]
-    return baskets.groupBy(*cells.keys, *order).agg(*sums("revenue", "freight", "units"))
+def _all_products(cells: Cells) -> DataFrame:
+    return _per_cell(cells, cells.sales(), {"all_products_revenue": "revenue"})
 
 
 def _order_outcomes(cells: Cells) -> DataFrame:
-    return _held_orders(cells).groupBy(*cells.keys).agg(*summed(basket_figures()))
+    return _per_cell(cells, cells.held_orders(), BASKET_FIGURES)
+
+
+def _coverage(cells: Cells) -> DataFrame:
+    return _per_cell(cells, cells.held_orders(*REVIEW_TOTALS), COVERAGE_FIGURES)
+
+
+def _seller_reviews(cells: Cells) -> DataFrame:
+    held = with_bundles(cells.held_orders(), cells.warehouse.review_bundles)
+    return review_totals(cells.place(held), cells.keys, COVERAGE_FIGURES)
+
+
+def _whole_orders(cells: Cells) -> DataFrame:
+    return _per_cell(cells, cells.orders(), WHOLE_ORDER_FIGURES)
+
+
+def _whole_order_reviews(cells: Cells) -> DataFrame:
+    return _per_cell(cells, cells.orders(*REVIEW_TOTALS), WHOLE_REVIEW_FIGURES)
 
 
 def _customers(cells: Cells) -> DataFrame:
-    person = [CUSTOMER.key, "first_order_date", "start_date"]
-    persons = _held_orders(cells, *person).groupBy(*cells.keys, *person).agg(*summed(basket_figures()))
-    active = F.col("delivered_orders") > 0
+    orders = cells.place(cells.held_orders(*CUSTOMER_HISTORY))
     return (
-        _with_first_day(cells, persons)
+        _with_first_day(cells, orders)
+        .groupBy(*cells.keys, repeat_buyer(), F.expr("first_order_date >= first_day AS is_new"))
+        .agg(*summed(BASKET_FIGURES))
         .groupBy(*cells.keys)
         .agg(
             *sums(*BASKET_FIGURES),
-            F.count_if(active).alias("active_persons"),
-            F.count_if(active & F.expr("first_order_date >= first_day")).alias("new_persons"),
-            F.count_if(F.col("delivered_orders") > 1).alias("repeat_persons"),
+            active_persons("delivered_orders").alias("active_persons"),
+            active_persons("delivered_orders", "is_new").alias("new_persons"),
+            repeat_persons("delivered_orders").alias("repeat_persons"),
         )
     )
 
 
 def _with_first_day(cells: Cells, rows: DataFrame) -> DataFrame:
-    """Add the ``first_day`` of each cell: the first selected day of its month, quarter and so on."""
+    """Add each cell's ``first_day``: the first selected day of its month, quarter and so on."""
     if set(cells.grouped).isdisjoint(DATE.columns):
         return rows.withColumn("first_day", F.col("start_date"))
     dates = cells.ignoring([name for name in cells.attributes if name not in DATE.columns])
-    days = cells.warehouse.dimension(DATE, *DATE.attributes).withColumn("month", month_index(DATE.key))
+    days = cells.warehouse.dimension(DATE, *DATE.attributes)
     first_days = (
-        dates.spread(dates.keep(days))
-        .where(dates.split_by(DATE.columns))
+        dates.place(days.withColumn("month", month_index(DATE.key)))
+        .where(dates.is_split_by(DATE.columns))
         .groupBy(*dates.keys)
         .agg(F.min(DATE.key).alias("first_day"))
     )
@@ -85,16 +107,9 @@ def _with_first_day(cells: Cells, rows: DataFrame) -> DataFrame:
     )
 
 
-def _seller_reviews(cells: Cells) -> DataFrame:
-    reviewed = (is_delivered() & F.col("review_rows").isNotNull()).cast("int")
-    figures = basket_figures() | {"reviewed_orders": reviewed}
-    return totals_with_reviews(
-        _held_orders(cells), cells.warehouse.review_bundles, cells.keys, figures
-    )
-
-
 def _seller_revenue(cells: Cells) -> DataFrame:
-    return cells.sold_lines().groupBy(*cells.keys, SELLER.key).agg(F.sum("price").alias("revenue"))
+    sales = cells.place(cells.sales(SELLER.key))
+    return sales.groupBy(*cells.keys, SELLER.key).agg(*sums("revenue"))
 
 
 def _sellers(cells: Cells) -> DataFrame:
@@ -107,6 +122,10 @@ def _largest_sellers(cells: Cells) -> DataFrame:
     return largest.groupBy(*cells.keys).agg(F.sum("revenue").alias("largest_sellers_revenue"))
 
 
+def _all_sellers(cells: Cells) -> DataFrame:
+    return _per_cell(cells, cells.sales(SELLER.key), {"all_sellers_revenue": "revenue"})
+
+
 def _shifted_revenue(cells: Cells) -> DataFrame:
     """Revenue within the calendar on the selected days, and on those days a month and a year ago.
 
@@ -118,85 +137,63 @@ def _shifted_revenue(cells: Cells) -> DataFrame:
     if period is not None:
         span = span.overlap(Period(period.shifted(-max(SHIFTS.values())).start, period.end))
     labels = [name for name in cells.attributes if name not in DATE.columns]
-    moved = (
+    daily = (
         warehouse.sold_lines(span, *labels)
         .groupBy(F.col("purchase_date").alias("sold_on"), *labels)
-        .agg(*sums("price"))
+        .agg(*sums("revenue"))
+    )
+    moved = (
+        cells.keep_lines(daily)
         .withColumn("back", F.explode(F.lit(list(SHIFTS.values()))))
         .withColumn("month", month_index("sold_on") + F.col("back"))
     )
     first, last = F.expr("add_months(start_date, -back)"), F.expr("add_months(end_date, -back)")
     stretched = F.when(F.expr("end_date = last_day(end_date)"), F.last_day(last)).otherwise(last)
-    kept = cells.keep(moved, F.col("sold_on").between(first, stretched)).withColumn(
+    kept = cells.keep_orders(moved, F.col("sold_on").between(first, stretched)).withColumn(
         DATE.key, F.expr("greatest(add_months(sold_on, back), start_date)")
     )
-    revenue = (F.expr(f"sum(if(back = {back}, price, NULL)) AS {name}") for name, back in SHIFTS.items())
+    figures = {name: f"if(back = {back}, revenue, NULL)" for name, back in SHIFTS.items()}
     return (
-        cells.spread(warehouse.describe(kept, [DATE], cells.attributes))
-        .where(cells.split_by(DATE.columns) | (F.col("sold_on") <= last))
+        cells.label(warehouse.describe(kept, cells.attributes))
+        .where(cells.is_split_by(DATE.columns) | (F.col("sold_on") <= last))
         .groupBy(*cells.keys)
-        .agg(*revenue)
+        .agg(*summed(figures))
     )
 
 
-def _whole_orders(cells: Cells) -> DataFrame:
-    figures = {f"whole_{name}": value for name, value in order_figures().items()}
-    return cells.orders().groupBy(*cells.keys).agg(*summed(figures))
-
-
-def _whole_order_reviews(cells: Cells) -> DataFrame:
-    delivered = cells.orders(*REVIEW_TOTALS).where(is_delivered())
-    return delivered.groupBy(*cells.keys).agg(
-        *summed(review_figures()),
-        F.sum("review_rows").alias("whole_review_rows"),
-        F.sum("score_sum").alias("whole_score_sum"),
-    )
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Tally:
     """A pass over the warehouse, its figures, and the columns that neither filter nor split it."""
 
     compute: Callable[[Cells], DataFrame]
-    figures: tuple[str, ...]
+    figures: Collection[str]
     blind_to: tuple[str, ...] = ()
 
 
-ORDER_FIGURES = (
-    "orders",
-    "delivered_orders",
-    "cancelled_orders",
-    "late_orders",
-    "timed_orders",
-    "days_sum",
-)
-BASKET_FIGURES = (*ORDER_FIGURES, "revenue", "freight", "units")
-OUTCOME_REVIEW_FIGURES = ("on_time_reviews", "on_time_score_sum", "late_reviews", "late_score_sum")
-
-SALES = Tally(_sales, ("revenue", "freight", "units"))
+SALES = Tally(_sales, AMOUNTS)
 
 # Where several tallies yield a figure, the cheaper one comes first.
 TALLIES = (
     SALES,
     Tally(_order_outcomes, BASKET_FIGURES),
+    Tally(_coverage, COVERAGE_FIGURES),
     Tally(_customers, (*BASKET_FIGURES, "active_persons", "new_persons", "repeat_persons")),
-    Tally(_seller_reviews, (*BASKET_FIGURES, *REVIEW_TOTALS, "review_count", "reviewed_orders")),
+    Tally(_seller_reviews, (*COVERAGE_FIGURES, *REVIEW_TOTALS, "review_count")),
     Tally(_sellers, ("sellers",)),
     Tally(_largest_sellers, ("largest_sellers_revenue",), (SELLER.key,)),
-    Tally(_revenue_as("all_sellers_revenue"), ("all_sellers_revenue",), SELLER.columns),
-    Tally(_revenue_as("all_products_revenue"), ("all_products_revenue",), PRODUCT.columns),
-    Tally(_shifted_revenue, tuple(SHIFTS)),
-    Tally(_whole_orders, tuple(f"whole_{name}" for name in ORDER_FIGURES), LINE_COLUMNS),
-    Tally(
-        _whole_order_reviews,
-        (*OUTCOME_REVIEW_FIGURES, "whole_review_rows", "whole_score_sum"),
-        LINE_COLUMNS,
-    ),
+    Tally(_all_sellers, ("all_sellers_revenue",), SELLER.columns),
+    Tally(_all_products, ("all_products_revenue",), PRODUCT.columns),
+    Tally(_shifted_revenue, SHIFTS),
+    Tally(_whole_orders, WHOLE_ORDER_FIGURES, LINE_COLUMNS),
+    Tally(_whole_order_reviews, WHOLE_REVIEW_FIGURES, LINE_COLUMNS),
 )
 
 
 def tallies_for(figures: Collection[str]) -> dict[Tally, list[str]]:
-    """The fewest and cheapest tallies that yield the figures, each with those to take from it."""
+    """The tallies to run, each with the figures to take from it.
+
+    A dearer tally runs only for a figure that no cheaper one has, and then supplies all it can.
+    """
     missing = list(dict.fromkeys(figures))
     chosen = {}
     for position, tally in reversed(list(enumerate(TALLIES))):

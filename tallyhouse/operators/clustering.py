@@ -68,7 +68,7 @@ def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
 def _refine(
     points: DataFrame, axes: Sequence[Column], centres: np.ndarray, earlier: np.ndarray
 ) -> tuple[np.ndarray, int]:
-    """The mean of each centre's points, and how many points the ``earlier`` centres placed apart."""
+    """The mean of each centre's points, and how many have moved since the ``earlier`` centres."""
     nearest = _nearest(axes, centres)
     mean = F.array(*(F.avg(axis) for axis in axes))
     clusters = points.groupBy(nearest).agg(mean, F.count_if(nearest != _nearest(axes, earlier)))

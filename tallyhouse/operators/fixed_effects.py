@@ -77,7 +77,8 @@ def shrunk_group_means(cells: DataFrame, penalty: float) -> DataFrame:
     between = _between_groups(cells, levels, ["outcome"], penalty)
     overlap = between[:size, :size]
     system = np.diag(totals["weight"] + penalty) - overlap
-    residuals = totals["outcome"] - between[:size, size] - mean * (totals["weight"] - overlap.sum(1))
+    own_weight = totals["weight"] - overlap.sum(axis=1)
+    residuals = totals["outcome"] - between[:size, size] - mean * own_weight
     effects = pa.table(
         {"level": pa.array(levels, pa.string()), "effect": np.linalg.solve(system, residuals)}
     )

@@ -1,4 +1,4 @@
-"""Grand totals, total rows and rows that must appear even without data."""
+"""Shares of a total, total rows and rows that must appear even without data."""
 
 from collections.abc import Iterable, Mapping
 
@@ -14,8 +14,17 @@ def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*columns)
 
 
+def column_total(figure: str) -> Column:
+    """A figure's sum over a finished table with one row per month, state or category.
+
+    The whole table passes through one task, so use :func:`grand_totals` for any that grows with
+    the data.
+    """
+    return F.expr(f"sum({figure}) OVER ()")
+
+
 def grand_totals(groups: DataFrame, *figures: str) -> Column:
-    """A struct of the figures' sums over all groups, to use as a constant beside each group.
+    """A struct of the figures' sums over any number of groups, to use as a constant beside each.
 
     Name every figure that the caller goes on to use. Both readers of ``groups`` then need the
     same columns, and Spark reuses its shuffle instead of computing it twice.

@@ -47,6 +47,10 @@ class Period:
         first = month_of(self.start)
         return range(first, month_of(self.end) + 1 if self.start <= self.end else first)
 
+    def whole_months(self, earlier: int = 0) -> Period:
+        """All days of the months that the period touches, and of some ``earlier`` months."""
+        return Period.of_months(self.months.start - earlier, self.months.stop - 1)
+
     def shifted(self, months: int) -> Period:
         """Move both ends by whole months; a negative number moves into the past."""
         return Period(add_months(self.start, months), add_months(self.end, months))

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import for_each
 from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import within
 from tallyhouse.operators.keys import require_key
@@ -14,9 +13,10 @@ from tallyhouse.operators.totals import row_counts
 from tallyhouse.period import Period
 from tallyhouse.quality.reconciliation import build_figures
 from tallyhouse.rules import CALENDAR
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
-from tallyhouse.sources.tables import TableArea, Tables
+from tallyhouse.sources.tables import TableArea, Update
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import (
@@ -32,84 +32,101 @@ WAREHOUSE = "warehouse"
 
 
 def write_staging(
-    raw: Tables,
-    output: TableArea,
-    options: CleaningOptions = STANDARD_CLEANING,
-    only: Collection[str] | None = None,
+    staged: Tables, output: TableArea, only: Collection[str] = (), run_id: str | None = None
 ) -> Tables:
-    """Replace the staging tables, or ``only`` some of them, and return them as stored."""
-    staged = stage(raw, options)
-    return output.area(STAGING).replace_all({name: staged[name] for name in only or staged})
-
-
-def write_star_table(output: TableArea, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one warehouse table. A null or repeated key fails and leaves the old one in place."""
+    """Replace the staging tables, or ``only`` some of them, and return them as stored.
+
+    Nothing is written if the run ``run_id`` has already done so.
+    """
+    area = output.area(STAGING)
+    if not area.published_by(run_id):
+        with area.update(run_id) as update:
+            for name in only or staged:
+                # Without rebalancing, every task would leave a tiny file of its few rejections.
+                rows = staged[name].hint("rebalance") if name in REJECTION_TABLES else staged[name]
+                update.replace(name, rows)
+    return area.tables()
+
+
+def write_star_table(update: Update, name: str, rows: DataFrame) -> None:
+    """Replace a warehouse table. A null or repeated key fails the whole update."""
     audit = partial(require_key, key=star.KEYS[name]) if name in star.KEYS else None
-    area = output.area(WAREHOUSE)
-    return area.replace(name, rows, partition_by=star.PARTITIONS.get(name), audit=audit)
+    if name in star.STORED_BY_MONTH:
+        update.replace(name, star.with_purchase_month(rows), star.PURCHASE_MONTH, audit)
+    else:
+        update.replace(name, rows, audit=audit)
 
 
-def write_warehouse(staged: Tables, output: TableArea, calendar: Period = CALENDAR) -> Warehouse:
-    """Replace all seven warehouse tables, and return the stored warehouse."""
-    planned = star.star_tables(output.spark, staged, calendar)
+def write_warehouse(
+    staged: Tables, output: TableArea, calendar: Period = CALENDAR, run_id: str | None = None
+) -> Warehouse:
+    """Replace all seven warehouse tables in one step, and return the stored warehouse.
 
-    def write(name: str) -> None:
-        stored = write_star_table(output, name, planned[name])
-        if name == "fact_orders":
-            # The lines join the checked, stored orders rather than deriving them a second time.
-            lines = star.fact_order_items(staged["order_items"], stored)
-            write_star_table(output, "fact_order_items", lines)
-
-    for_each(output.spark, [name for name in star.TABLES if name != "fact_order_items"], write)
-    return Warehouse.read(output.area(WAREHOUSE))
+    Nothing is written if the run ``run_id`` has already done so.
+    """
+    area = output.area(WAREHOUSE)
+    if not area.published_by(run_id):
+        planned = star.star_tables(area.spark, staged, calendar)
+        with area.update(run_id) as update:
+            write_star_table(update, "fact_orders", planned["fact_orders"])
+            for name in ("dim_customer", "dim_product", "dim_seller", "dim_date", "fact_reviews"):
+                write_star_table(update, name, planned[name])
+            # The lines join the written, checked orders rather than deriving them a second time.
+            lines = star.fact_order_items(staged["order_items"], update.read("fact_orders"))
+            write_star_table(update, "fact_order_items", lines)
+    return Warehouse(area.spark, area.tables())
 
 
 def build_staging(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    options: CleaningOptions = STANDARD_CLEANING,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
 ) -> DataFrame:
     """Rebuild the six clean and three rejection tables, and return their row counts."""
-    raw = read_raw(spark, data_dir)
-    return row_counts(write_staging(raw, output_area(spark, output_dir), options))
+    staged = stage(read_raw(spark, data_dir), cleaning)
+    return row_counts(write_staging(staged, output_area(spark, output_dir)))
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Period = CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Period = CALENDAR,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
 ) -> DataFrame:
-    """Rebuild staging and, from it, the star schema. Returns the figures that validate the build."""
+    """Rebuild staging and, from it, the star schema, and return the figures that validate it."""
     output = output_area(spark, output_dir)
-    staged = write_staging(read_raw(spark, data_dir), output)
+    staged = write_staging(stage(read_raw(spark, data_dir), cleaning), output)
     return build_figures(staged, write_warehouse(staged, output, calendar))
 
 
 def stg_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the clean orders, quarantining those delivered before their purchase."""
-    return _rebuild(spark, data_dir, output_dir, "orders", "orders_rejected")
+    return _restage(spark, data_dir, output_dir, "orders", "orders_rejected")["orders"]
 
 
 def stg_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the clean order lines, quarantining those priced at zero or less."""
-    return _rebuild(spark, data_dir, output_dir, "order_items", "order_items_rejected")
+    staged = _restage(spark, data_dir, output_dir, "order_items", "order_items_rejected")
+    return staged["order_items"]
 
 
 def stg_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the order-level customer rows with standardised cities and states."""
-    return _rebuild(spark, data_dir, output_dir, "customers")
+    return _restage(spark, data_dir, output_dir, "customers")["customers"]
 
 
 def rejected_rows_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the three rejection tables, and list all their rows with source and reason."""
-    output = output_area(spark, output_dir)
-    return rejection_log(write_staging(read_raw(spark, data_dir), output, only=REJECTION_TABLES))
+    return rejection_log(_restage(spark, data_dir, output_dir, *REJECTION_TABLES))
 
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the persons, each with their latest address and first delivered order's date."""
-    return _rebuild(spark, data_dir, output_dir, "dim_customer")
+    return _rebuild(spark, data_dir, output_dir, "dim_customer").drop("has_reordered")
 
 
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,14 +141,15 @@ def dim_seller(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the orders of every status, with their person, date key and delivery outcome."""
-    return _rebuild(spark, data_dir, output_dir, "fact_orders")
+    return _rebuild(spark, data_dir, output_dir, "fact_orders").drop(star.PURCHASE_MONTH)
 
 
 def fact_order_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the lines of valid orders, quarantining those priced at zero or less."""
-    return _rebuild(spark, data_dir, output_dir, "fact_order_items", "order_items_rejected")
+    lines = _rebuild(spark, data_dir, output_dir, "fact_order_items", "order_items_rejected")
+    return lines.drop(*star.ORDER_OUTCOME, star.PURCHASE_MONTH)
 
 
 def fact_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,23 +162,34 @@ def daily_order_calendar(
 ) -> DataFrame:
     """Rebuild the date dimension, and return it with the orders placed on each day, if any."""
     planned = star.star_tables(spark, stage(read_raw(spark, data_dir)), calendar)
-    days = write_star_table(output_area(spark, output_dir), "dim_date", planned["dim_date"])
-    placed = planned["fact_orders"].where(within(calendar)).groupBy("purchase_date_key")
-    counts = placed.agg(row_count("orders")).withColumnRenamed("purchase_date_key", "date_key")
-    return days.join(F.broadcast(counts), "date_key", "left").select(
+    days = output_area(spark, output_dir).area(WAREHOUSE).replace("dim_date", planned["dim_date"])
+    per_calendar_day = (
+        planned["fact_orders"]
+        .where(within(calendar))
+        .groupBy(F.col("purchase_date").alias("date"))
+        .agg(row_count("orders"))
+    )
+    return days.join(F.broadcast(per_calendar_day), "date", "left").select(
         *days.columns, F.zeroifnull("orders").alias("orders_placed")
     )
 
 
-def _rebuild(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> DataFrame:
-    """Write some staging or warehouse tables straight from the raw ones, and return the first."""
-    output = output_area(spark, output_dir)
-    staged = stage(read_raw(spark, data_dir))
-    planned = star.star_tables(spark, staged)
+def _restage(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> Tables:
+    return write_staging(stage(read_raw(spark, data_dir)), output_area(spark, output_dir), names)
 
-    def write(name: str) -> DataFrame:
-        if name in star.TABLES:
-            return write_star_table(output, name, planned[name])
-        return output.area(STAGING).replace(name, staged[name])
 
-    return for_each(spark, names, write)[names[0]].drop(star.PURCHASE_MONTH)
+def _rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    name: str,
+    rejection_table: str | None = None,
+) -> DataFrame:
+    """Write one warehouse table straight from the raw ones, and the rows that it rejects."""
+    output = output_area(spark, output_dir)
+    staged = stage(read_raw(spark, data_dir))
+    with output.area(WAREHOUSE).update() as update:
+        write_star_table(update, name, star.star_tables(spark, staged)[name])
+        if rejection_table is not None:
+            write_staging(staged, output, [rejection_table])
+    return update.read(name)

@@ -1,48 +1,50 @@
 """Loading exports into typed tables, without cleaning anything."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import for_each
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.reconciliation import ReconciliationError
-from tallyhouse.sources.csv_exports import read_export, write_export
+from tallyhouse.sources.csv_exports import STANDARD_LAYOUT, CsvLayout, read_export
 from tallyhouse.sources.item_text import FIELDS, LOADED, POSITION, parse_item_lines
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import EXPORTS
-from tallyhouse.sources.scratch import output_area, workspace
-from tallyhouse.sources.tables import TableArea, Tables
+from tallyhouse.sources.scratch import output_area
+from tallyhouse.sources.tables import TableArea
 
+RAW = "raw"
 LOADED_LINES = "order_lines"
 QUARANTINED_LINES = "order_lines_quarantined"
 
 
 def load_csv_exports(
+    spark: SparkSession,
     export_dir: str,
-    area: TableArea,
-    expected_rows: Mapping[str, int] | None = None,
-    line_end: str = "\n",
-) -> Tables:
-    """Load ``<export_dir>/<name>.csv`` into each of the nine raw tables.
-
-    A table replaces the earlier load only if it has as many rows as its export: the control total
-    in ``expected_rows``, or without one, the number of records in the files.
-    """
-
-    def load(name: str) -> DataFrame:
-        export = read_export(area.spark, f"{export_dir}/{name}.csv", EXPORTS[name], line_end)
+    output_dir: str | None = None,
+    control_totals: Mapping[str, int] | None = None,
+    layout: CsvLayout = STANDARD_LAYOUT,
+) -> DataFrame:
+    """Load ``<export_dir>/<name>.csv`` into the nine raw tables, and profile their columns.
 
-        def reconcile(table: DataFrame) -> None:
-            expected = export.count() if expected_rows is None else expected_rows[name]
-            loaded = table.count()
-            if loaded != expected:
-                raise ReconciliationError(f"{name}: loaded {loaded} rows of {expected} exported")
+    The tables replace the earlier load together, and only if each has as many rows as its export:
+    its entry in ``control_totals``, or without one, the number of records in its files.
+    """
+    stated = control_totals or {}
 
-        return area.replace(name, export, audit=reconcile)
+    def reconcile(name: str, export: DataFrame, table: DataFrame) -> None:
+        loaded, exported = table.count(), stated[name] if name in stated else export.count()
+        if loaded != exported:
+            raise ReconciliationError(f"{name}: loaded {loaded} rows of {exported} exported")
 
-    return for_each(area.spark, EXPORTS, load)
+    area = output_area(spark, output_dir).area(RAW)
+    with area.update() as update:
+        for name, schema in EXPORTS.items():
+            export = read_export(spark, f"{export_dir}/{name}.csv", schema, layout)
+            update.replace(name, export, audit=partial(reconcile, name, export))
+    return union_all(column_profile(name, update.read(name)) for name in EXPORTS)
 
 
 def column_profile(name: str, table: DataFrame) -> DataFrame:
@@ -60,43 +62,25 @@ def column_profile(name: str, table: DataFrame) -> DataFrame:
     return profile.select(F.lit(name).alias("table_name"), F.inline("profile"))
 
 
-def load_raw_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Copy the nine tables of ``data_dir`` by way of CSV, and profile what arrives.
-
-    This proves on real data that the CSV load keeps every row and character.
-    """
-    source = read_raw(spark, data_dir)
-    with workspace(spark) as export_dir:
-
-        def export(name: str) -> int:
-            write_export(source[name], f"{export_dir}/{name}.csv")
-            return source[name].count()
-
-        control_totals = for_each(spark, EXPORTS, export)
-        area = output_area(spark, output_dir).area("raw")
-        loaded = load_csv_exports(export_dir, area, control_totals)
-    return union_all(column_profile(name, table) for name, table in loaded.items())
-
-
 def load_item_lines(lines: DataFrame, area: TableArea) -> DataFrame:
     """Add text lines to the typed table or the quarantine, and return the outcome of all so far.
 
     A line is known by its file and number, so loading a file again adds nothing.
     """
-    fresh = parse_item_lines(lines)
+    stored = area.tables()
     for name in (LOADED_LINES, QUARANTINED_LINES):
-        if area.exists(name):
-            fresh = fresh.join(area.read(name), POSITION, "left_anti")
+        if name in stored:
+            lines = lines.join(stored[name], POSITION, "left_anti")
 
+    fresh = parse_item_lines(lines)
     is_loaded = F.col("outcome") == LOADED
-    additions = {
-        LOADED_LINES: fresh.where(is_loaded).select(*POSITION, *FIELDS),
-        QUARANTINED_LINES: fresh.where(~is_loaded).withColumnRenamed("outcome", "reason"),
-    }
-    stored = for_each(area.spark, additions, lambda name: area.append(name, additions[name]))
+    with area.update() as update:
+        update.append(LOADED_LINES, fresh.where(is_loaded).select(*POSITION, *FIELDS))
+        refused = fresh.where(~is_loaded).withColumnRenamed("outcome", "reason")
+        update.append(QUARANTINED_LINES, refused)
     outcomes = [
-        stored[LOADED_LINES].withColumn("outcome", F.lit(LOADED)),
-        stored[QUARANTINED_LINES].withColumnRenamed("reason", "outcome"),
+        update.read(LOADED_LINES).withColumn("outcome", F.lit(LOADED)),
+        update.read(QUARANTINED_LINES).withColumnRenamed("reason", "outcome"),
     ]
     return union_all(outcomes).select(*POSITION, "outcome", *FIELDS)
 
@@ -106,4 +90,4 @@ def load_item_export_text(
 ) -> DataFrame:
     """Load the good lines of ``item_export_lines`` and quarantine every other with its reason."""
     lines = read_raw(spark, data_dir)["item_export_lines"]
-    return load_item_lines(lines, output_area(spark, output_dir).area("raw"))
+    return load_item_lines(lines, output_area(spark, output_dir).area(RAW))

@@ -1,7 +1,6 @@
 """Publishing the answers to the business questions and the data behind the report pages."""
 
 from collections.abc import Callable
-from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,14 @@ from tallyhouse.plans.build import write_warehouse
 from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.report.pages import VISUALS
 from tallyhouse.rules import REPORTING_PERIOD
+from tallyhouse.sources.lazy import LazyTables, Tables
 from tallyhouse.sources.scratch import output_area, workspace
-from tallyhouse.sources.tables import LazyTables, TableArea, Tables
-from tallyhouse.warehouse.model import FlatWarehouse, LiveWarehouse, Warehouse, open_warehouse
+from tallyhouse.sources.tables import TableArea
+from tallyhouse.warehouse.dimensions import CUSTOMER_HISTORY
+from tallyhouse.warehouse.model import LiveWarehouse, Warehouse, open_warehouse
+
+ANSWERS = "answers"
+REPORT = "report"
 
 QUESTIONS: dict[str, Callable[[Warehouse, Period], DataFrame]] = {
     "headline_figures": revenue.headline,
@@ -53,32 +57,50 @@ REVENUE_ANSWERS = (
 
 def write_answers(warehouse: Warehouse, output: TableArea, period: Period) -> Tables:
     """Answer every business question for the period, and store one table each."""
-    with workspace(warehouse.spark) as folder:
-        flat = FlatWarehouse(warehouse, folder)
-        answers = {name: partial(answer, flat, period) for name, answer in QUESTIONS.items()}
-        return output.area("answers").replace_all(LazyTables(answers))
-
+    area = output.area(ANSWERS)
+    with workspace(warehouse.spark) as folder, area.update() as update:
+        joined = warehouse.prejoined(folder, order_attributes=(), line_attributes=["category"])
+        answers = {name: partial(answer, joined, period) for name, answer in QUESTIONS.items()}
+        update.replace_all(LazyTables(answers))
+    return area.tables()
 
-def write_report(warehouse: Warehouse, output: TableArea, selection: Selection) -> Tables:
-    """Store one table per visual. None is published unless the report's revenue reconciles."""
-    with workspace(warehouse.spark) as folder:
-        flat = FlatWarehouse(warehouse, folder)
-        visuals = {name: partial(visual, flat, selection) for name, visual in VISUALS.items()}
-        audit = partial(reconcile_report, warehouse, selection)
-        return output.area("report").replace_all(LazyTables(visuals), audit)
 
+def write_report(
+    warehouse: Warehouse, output: TableArea, selection: Selection, run_id: str | None = None
+) -> Tables:
+    """Store one table per visual. None is published unless the report's revenue reconciles.
 
-def reconcile_report(warehouse: Warehouse, selection: Selection, report: Tables) -> None:
+    Nothing is written if the run ``run_id`` has already done so.
+    """
+    area = output.area(REPORT)
+    if area.published_by(run_id):
+        return area.tables()
+    with workspace(warehouse.spark) as folder, area.update(run_id) as update:
+        joined = warehouse.prejoined(
+            folder,
+            order_attributes=["year_month", "customer_state", *CUSTOMER_HISTORY],
+            line_attributes=["year_month", "category", *selection.slicers],
+        )
+        visuals = {name: partial(visual, joined, selection) for name, visual in VISUALS.items()}
+        update.replace_all(LazyTables(visuals))
+        cards, matrix = update.read("executive_cards"), update.read("category_matrix")
+        reconcile_report(warehouse, selection, cards, matrix)
+    return area.tables()
+
+
+def reconcile_report(
+    warehouse: Warehouse, selection: Selection, cards: DataFrame, matrix: DataFrame
+) -> None:
     """Require the warehouse, the revenue card and the category matrix to show the same revenue."""
     sources = [
         evaluate(warehouse, selection, ["total_revenue"]).toDF("warehouse"),
-        report["executive_cards"].selectExpr("total_revenue AS revenue_card"),
-        report["category_matrix"].selectExpr(
+        cards.selectExpr("total_revenue AS revenue_card"),
+        matrix.selectExpr(
             "sum(revenue) FILTER (WHERE is_total) AS matrix_total",
             "sum(revenue) FILTER (WHERE NOT is_total) AS matrix_rows",
         ),
     ]
-    amounts: dict[str, Decimal | None] = side_by_side(sources).first().asDict()
+    amounts = side_by_side(sources).first().asDict()
     if len(set(amounts.values())) > 1:
         found = ", ".join(f"{source} {amount}" for source, amount in amounts.items())
         raise ReconciliationError(f"the report's revenue does not reconcile: {found}")
@@ -101,7 +123,7 @@ def business_query_pack(
     results |= {name: saved[name] for name in REVENUE_ANSWERS}
     covered = row_count("row_count"), money(F.sum("revenue")).alias("revenue")
     return union_all(
-        result.select(F.lit(name).alias("result_name"), *covered) for name, result in results.items()
+        rows.select(F.lit(name).alias("result_name"), *covered) for name, rows in results.items()
     )
 
 

@@ -11,12 +11,12 @@ from tallyhouse.operators.joins import side_by_side
 from tallyhouse.period import Period
 from tallyhouse.plans.build import write_staging, write_warehouse
 from tallyhouse.plans.publish import write_report
-from tallyhouse.quality.monitoring import compare_runs, core_figures, record_run
-from tallyhouse.quality.reconciliation import build_figures
+from tallyhouse.quality.reconciliation import build_figures, core_figures
+from tallyhouse.quality.runs import compare_runs, record_runs, recorded_figures
 from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
+from tallyhouse.sources.lazy import Tables, with_tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
-from tallyhouse.sources.tables import Tables, with_tables
 from tallyhouse.warehouse.model import LiveWarehouse, Warehouse
 from tallyhouse.warehouse.staging import REJECTION_TABLES, STANDARD_CLEANING, CleaningOptions, stage
 from tallyhouse.warehouse.versions import current_orders
@@ -34,7 +34,7 @@ def monthly_refresh(
     period: Period = REPORTING_PERIOD,
     *,
     calendar: Period = CALENDAR,
-    options: CleaningOptions = STANDARD_CLEANING,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
     run_id: str | None = None,
 ) -> DataFrame:
     """Stage the raw tables, rebuild the warehouse, record its figures and publish the report.
@@ -43,25 +43,25 @@ def monthly_refresh(
     reconcile does, and leaves the previous report in place. Returns one row with the rejection
     counts, the full-history headline and the published report's revenue.
 
-    After a stop, simply run it again. With the same ``run_id`` it keeps the tables that were
+    After a stop, simply run it again. With the same ``run_id`` it keeps the layers that were
     already finished, so use a new id whenever the inputs or parameters change.
     """
-    output = output_area(spark, output_dir, run_id)
+    output = output_area(spark, output_dir)
     log.info("staging %s into %s", data_dir, output.root)
-    staged = write_staging(read_raw(spark, data_dir), output, options)
+    staged = write_staging(stage(read_raw(spark, data_dir), cleaning), output, run_id=run_id)
 
     log.info("building the warehouse")
-    warehouse = write_warehouse(staged, output, calendar)
+    warehouse = write_warehouse(staged, output, calendar, run_id)
 
     log.info("recording the run's figures")
-    checks = output.area(CHECKS)
-    figures = checks.replace("latest_run", _run_figures(staged, warehouse, period))
-    record_run(checks, run_id or str(period), figures)
+    run, figures = run_id or str(period), _run_figures(staged, warehouse, period)
+    history = record_runs(output.area(CHECKS), {run: figures})
 
     log.info("publishing the report for %s", period)
-    report = write_report(warehouse, output, Selection(period))
+    report = write_report(warehouse, output, Selection(period), run_id)
+    shown = figures.select(*REJECTION_TABLES, *HEADLINE_FIGURES).schema
     published = report["executive_cards"].selectExpr("total_revenue AS report_revenue")
-    return side_by_side([figures.select(*REJECTION_TABLES, *HEADLINE_FIGURES), published])
+    return side_by_side([recorded_figures(history, run, shown), published])
 
 
 def refresh_run_comparison(
@@ -70,11 +70,9 @@ def refresh_run_comparison(
     """Record the warehouse's figures without and with the later order exports, and compare them."""
     raw = read_raw(spark, data_dir)
     updated = current_orders(raw["raw_orders"], raw["raw_order_updates"])
-    runs = {"previous": raw, "current": with_tables(raw, raw_orders=updated)}
-    checks = output_area(spark, output_dir).area(CHECKS)
-    for run, tables in runs.items():
-        history = record_run(checks, run, core_figures(LiveWarehouse(spark, stage(tables))))
-    return compare_runs(history, *runs)
+    loads = {"previous": raw, "current": with_tables(raw, raw_orders=updated)}
+    runs = {run: core_figures(LiveWarehouse(spark, stage(load))) for run, load in loads.items()}
+    return compare_runs(record_runs(output_area(spark, output_dir).area(CHECKS), runs), *runs)
 
 
 def _run_figures(staged: Tables, warehouse: Warehouse, period: Period) -> DataFrame:

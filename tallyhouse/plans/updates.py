@@ -1,38 +1,39 @@
 """Merging later order exports into the stored order fact and the tables derived from it.
 
-A ledger remembers the latest export applied to each order, including orders that it removed, so a
-resent or overtaken row changes nothing. A merge publishes the derived tables first, then the
-orders, and the ledger last. Every step can be repeated, so a stopped merge is simply run again.
+Every stored order remembers the export that it came from, and so does every order that an export
+removed, so a resent or overtaken row changes nothing. A merge publishes all its tables in one
+step; one that was stopped is simply run again.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import for_each
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.orders import is_delivered
-from tallyhouse.operators.joins import lookup, side_by_side
-from tallyhouse.operators.keys import require_key
+from tallyhouse.operators.joins import lookup, side_by_side, union_all
 from tallyhouse.operators.merging import replace_keys
+from tallyhouse.plans.build import write_star_table
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import materialise, output_area, workspace
-from tallyhouse.sources.tables import TableArea, Tables
+from tallyhouse.sources.tables import TableArea
 from tallyhouse.sources.upserts import upsert
 from tallyhouse.warehouse import star
+from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.staging import clean_orders, rejected_orders, stage
 from tallyhouse.warehouse.versions import latest_versions
 
 AREA = "current"
 ORDERS = "fact_orders"
 QUARANTINE = "orders_rejected"
-LEDGER = "applied_exports"
+REMOVED = "orders_removed"
 CUSTOMERS = "dim_customer"
 MONTHLY_REVENUE = "monthly_revenue"
+FIRST_PUBLISHED_REVENUE = "monthly_revenue_first_published"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class DerivedTable:
 
 
 def _persons(orders: DataFrame, staged: Tables) -> DataFrame:
-    return star.dim_customer(orders.drop("customer_unique_id"), staged["customers"])
+    return star.dim_customer(orders.drop(CUSTOMER.key), staged["customers"])
 
 
 def _monthly_revenue(orders: DataFrame, staged: Tables) -> DataFrame:
@@ -58,54 +59,58 @@ def _monthly_revenue(orders: DataFrame, staged: Tables) -> DataFrame:
 
 
 DERIVED_TABLES = {
-    CUSTOMERS: DerivedTable("customer_unique_id", _persons),
+    CUSTOMERS: DerivedTable(CUSTOMER.key, _persons),
     MONTHLY_REVENUE: DerivedTable(star.PURCHASE_MONTH, _monthly_revenue),
 }
 
 
-def start_tables(raw: Tables, area: TableArea, derived: Collection[str] = ()) -> None:
-    """Write the order fact from the first export, and the ``derived`` tables, where still missing."""
-    staged = stage(raw)
-    first_export = raw["raw_orders"].withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
-    if not area.exists(ORDERS):
-        area.replace(QUARANTINE, rejected_orders(first_export))
-        area.replace(
-            ORDERS,
-            _valid_orders(first_export, staged),
-            partition_by=star.PURCHASE_MONTH,
-            audit=partial(require_key, key="order_id"),
-        )
-    for name in derived:
-        if not area.exists(name):
-            area.replace(name, DERIVED_TABLES[name].build(area.read(ORDERS), staged))
-
-
-def merge_exports(updates: DataFrame, staged: Tables, area: TableArea) -> None:
+def start_tables(staged: Tables, area: TableArea, derived: Collection[str] = ()) -> None:
+    """Write the order fact from the first export, and the ``derived`` tables, if still missing."""
+    stored = area.tables()
+    missing = [name for name in derived if name not in stored]
+    if ORDERS in stored and not missing:
+        return
+    with area.update() as update:
+        if ORDERS not in stored:
+            orders = staged["orders"].withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+            write_star_table(update, ORDERS, _order_fact(orders, staged))
+            update.replace(QUARANTINE, staged[QUARANTINE].hint("rebalance"))
+            update.replace(REMOVED, orders.select("order_id", "exported_at").limit(0))
+        for name in missing:
+            update.replace(name, DERIVED_TABLES[name].build(update.read(ORDERS), staged))
+        if MONTHLY_REVENUE in missing:
+            update.replace(FIRST_PUBLISHED_REVENUE, update.read(MONTHLY_REVENUE))
+
+
+def merge_exports(exports: DataFrame, staged: Tables, area: TableArea) -> None:
     """Apply later exports to the stored orders and to every derived table in the area.
 
     An order whose latest version is rejected or has no customer is removed. Only the months of
     changed orders are rewritten, and only the persons and months they touch are computed again.
     """
+    stored = area.tables()
     with workspace(area.spark) as folder:
-        changes = materialise(_not_yet_applied(latest_versions(updates), area), folder)
+        changes = materialise(_newer_than_stored(latest_versions(exports), stored), folder)
         if changes.isEmpty():
             return
         changed = changes.select("order_id")
-        stored = area.read(ORDERS)
-        arriving = materialise(_valid_orders(changes, staged), folder)
-        before_and_after = stored.join(changed, "order_id", "left_semi").unionByName(arriving)
-        merged = replace_keys(stored, changed, arriving)
+        cleaned = clean_orders(changes, carry=("exported_at",))
+        arriving = materialise(star.with_purchase_month(_order_fact(cleaned, staged)), folder)
+        removed = changes.join(arriving, "order_id", "left_anti").select("order_id", "exported_at")
 
-        for name, table in DERIVED_TABLES.items():
-            if area.exists(name):
-                affected = materialise(before_and_after.select(table.key).distinct(), folder)
-                rows = table.build(lookup(merged, affected, table.key, "left_semi"), staged)
-                area.replace(name, replace_keys(area.read(name), affected, rows))
+        def touched(key: str) -> DataFrame:
+            return changes.select(f"replaces.{key}").union(arriving.select(key)).distinct()
 
-        upsert(area, ORDERS, changed, arriving, star.PURCHASE_MONTH)
-        rejected = replace_keys(area.read(QUARANTINE), changed, rejected_orders(changes))
-        area.replace(QUARANTINE, rejected)
-        area.append(LEDGER, changes.select("order_id", "exported_at"))
+        with area.update() as update:
+            merged = replace_keys(stored[ORDERS], changed, arriving)
+            for name, table in DERIVED_TABLES.items():
+                if name in stored:
+                    keys = touched(table.key)
+                    rows = table.build(lookup(merged, keys, table.key, "left_semi"), staged)
+                    update.replace(name, replace_keys(stored[name], keys, rows))
+            for name, rows in ((QUARANTINE, rejected_orders(changes)), (REMOVED, removed)):
+                update.replace(name, replace_keys(stored[name], changed, rows))
+            upsert(update, ORDERS, changed, arriving, touched(star.PURCHASE_MONTH))
 
 
 def keep_current(
@@ -113,20 +118,20 @@ def keep_current(
     data_dir: str,
     output_dir: str | None = None,
     derived: Collection[str] = tuple(DERIVED_TABLES),
-) -> TableArea:
-    """Start the tables if need be, merge ``raw_order_updates`` into them, and return their area."""
+) -> Tables:
+    """Start the tables if need be, merge ``raw_order_updates`` into them, and return them."""
     raw = read_raw(spark, data_dir)
-    area = output_area(spark, output_dir).area(AREA)
-    start_tables(raw, area, derived)
-    merge_exports(raw["raw_order_updates"], stage(raw), area)
-    return area
+    staged, area = stage(raw), output_area(spark, output_dir).area(AREA)
+    start_tables(staged, area, derived)
+    merge_exports(raw["raw_order_updates"], staged, area)
+    return area.tables()
 
 
 def fact_orders_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The order fact after merging the later exports, with the export that each row came from."""
-    orders = keep_current(spark, data_dir, output_dir, derived=()).read(ORDERS)
+    """Merge later exports into the order fact, and return it with the export behind each row."""
+    orders = keep_current(spark, data_dir, output_dir, derived=())[ORDERS]
     return orders.select(
         "order_id",
         "customer_unique_id",
@@ -141,18 +146,18 @@ def fact_orders_upsert(
 def dim_customer_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The person dimension after the later exports have added, moved or removed orders."""
-    return keep_current(spark, data_dir, output_dir, [CUSTOMERS]).read(CUSTOMERS)
+    """Update the persons whose orders later exports have added, moved or removed."""
+    return keep_current(spark, data_dir, output_dir, [CUSTOMERS])[CUSTOMERS].drop("has_reordered")
 
 
 def monthly_revenue_restatement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each month's revenue and orders as first published, and after the later exports."""
-    area = keep_current(spark, data_dir, output_dir, [MONTHLY_REVENUE])
+    """Restate monthly revenue after later exports, and set it against the first publication."""
+    tables = keep_current(spark, data_dir, output_dir, [MONTHLY_REVENUE])
     views = [
-        area.read(MONTHLY_REVENUE, version=1).toDF("year_month", "revenue_before", "orders_before"),
-        area.read(MONTHLY_REVENUE).toDF("year_month", "revenue_after", "orders_after"),
+        tables[FIRST_PUBLISHED_REVENUE].toDF("year_month", "revenue_before", "orders_before"),
+        tables[MONTHLY_REVENUE].toDF("year_month", "revenue_after", "orders_after"),
     ]
     return (
         side_by_side(views, ["year_month"])
@@ -168,17 +173,14 @@ def monthly_revenue_restatement(
     )
 
 
-def _valid_orders(versions: DataFrame, staged: Tables) -> DataFrame:
-    cleaned = clean_orders(versions, carry=("exported_at",))
-    return star.fact_orders(cleaned, staged["customers"], carry=("exported_at",))
+def _order_fact(orders: DataFrame, staged: Tables) -> DataFrame:
+    return star.fact_orders(orders, staged["customers"], carry=("exported_at",))
 
 
-def _not_yet_applied(versions: DataFrame, area: TableArea) -> DataFrame:
-    if not area.exists(LEDGER):
-        return versions
-    applied = area.read(LEDGER).groupBy("order_id").agg(F.max("exported_at").alias("applied_at"))
-    return (
-        versions.join(applied, "order_id", "left")
-        .where("applied_at IS NULL OR exported_at > applied_at")
-        .drop("applied_at")
+def _newer_than_stored(versions: DataFrame, stored: Tables) -> DataFrame:
+    """The versions still to be applied, each with the keys of the row that it ``replaces``."""
+    earlier = F.struct("exported_at", CUSTOMER.key, star.PURCHASE_MONTH).alias("replaces")
+    known = union_all([stored[ORDERS], stored[REMOVED]]).select("order_id", earlier)
+    return versions.join(known, "order_id", "left").where(
+        "replaces.exported_at IS NULL OR exported_at > replaces.exported_at"
     )

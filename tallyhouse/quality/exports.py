@@ -16,7 +16,7 @@ from tallyhouse.functions.orders import (
     normalised_status,
 )
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.lazy import Tables
 
 # The stated grain of each export. The word before the point names the table.
 STATED_KEYS = {

@@ -8,7 +8,7 @@ from tallyhouse.analysis import delivery
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money, sum_or_zero
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import categorise
 
@@ -52,16 +52,16 @@ def coverage_by_month(warehouse: Warehouse) -> DataFrame:
 
 
 def category_gaps(raw: Tables, warehouse: Warehouse) -> DataFrame:
-    """Products and revenue per category, by whether its name is translated, untranslated or missing."""
-    sales = warehouse.sold_lines().groupBy("product_id").agg(*sums("price"))
+    """Products and revenue per category, and whether it is translated, untranslated or missing."""
+    sales = warehouse.sold_lines(None, "product_id").groupBy("product_id").agg(*sums("revenue"))
     return (
         categorise(raw["raw_products"], raw["raw_translation"])
         .join(sales, "product_id", "left")
         .groupBy("kind", "category")
         .agg(
             row_count("products"),
-            F.count("price").alias("products_sold"),
-            money(sum_or_zero("price")).alias("revenue"),
+            F.count("revenue").alias("products_sold"),
+            money(sum_or_zero("revenue")).alias("revenue"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Verdicts after a load, and the comparison of each run's figures with those of an earlier run."""
+"""The checks to run after every load, each with a verdict."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,89 +7,47 @@ from tallyhouse import rules
 from tallyhouse.analysis import delivery
 from tallyhouse.functions.columns import ColumnOrName, row_count
 from tallyhouse.functions.numbers import money, sum_or_zero
-from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import side_by_side, union_all
-from tallyhouse.sources.tables import TableArea, Tables
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import REJECTION_TABLES
 
-RUN_HISTORY = "run_figures"
 
+def load_checks(raw: Tables, staged: Tables, warehouse: Warehouse) -> DataFrame:
+    """One row per check with its ``observed`` and ``expected`` value and whether it ``passed``.
 
-def load_checks(staged: Tables, warehouse: Warehouse) -> DataFrame:
-    """One row per check with its ``observed`` and ``expected`` value and whether it ``passed``."""
+    No row should be rejected, all revenue should have a category, review coverage should hold its
+    baseline, and there should be fewer persons than order-level customer keys.
+    """
     rejections = [
         _verdict(staged[name].agg(row_count("rows")), name, "rows", "=", F.lit(0))
         for name in REJECTION_TABLES
     ]
-    listed = warehouse.tables["dim_product"].selectExpr("product_id", "true AS listed")
     revenue = (
-        warehouse.sold_lines()
-        .join(listed, "product_id", "left")
+        warehouse.sold_lines(None, "product_id")
+        .join(raw["raw_products"].selectExpr("product_id", "true AS listed"), "product_id", "left")
         .agg(
-            sum_or_zero(F.when(F.col("listed"), F.col("price"))).alias("in_categories"),
-            sum_or_zero("price").alias("headline"),
+            sum_or_zero(F.when(F.col("listed"), F.col("revenue"))).alias("in_categories"),
+            sum_or_zero("revenue").alias("headline"),
         )
     )
+    coverage, baseline = delivery.coverage(warehouse), F.lit(rules.COVERAGE_BASELINE_PCT)
     customers = side_by_side(
         [
             warehouse.tables["dim_customer"].agg(row_count("persons")),
             staged["customers"].agg(row_count("order_level_keys")),
         ]
     )
-    baseline = F.lit(rules.COVERAGE_BASELINE_PCT)
     return union_all(
         [
             *rejections,
             _verdict(revenue, "category_revenue", "in_categories", "=", "headline"),
-            _verdict(delivery.coverage(warehouse), "review_coverage_pct", "coverage_pct", ">=", baseline),
+            _verdict(coverage, "review_coverage_pct", "coverage_pct", ">=", baseline),
             _verdict(customers, "persons", "persons", "<", "order_level_keys"),
         ]
     )
 
 
-def core_figures(warehouse: Warehouse) -> DataFrame:
-    """One row with the sizes of the tables that every load should grow, and delivered revenue."""
-    revenue = sum_or_zero(F.when(is_delivered(), F.col("price")))
-    return side_by_side(
-        [
-            warehouse.orders().agg(
-                row_count("fact_orders"), F.count_distinct("customer_unique_id").alias("dim_customer")
-            ),
-            warehouse.lines().agg(row_count("fact_order_items"), revenue.alias("delivered_revenue")),
-        ]
-    )
-
-
-def record_run(area: TableArea, run: str, figures: DataFrame) -> DataFrame:
-    """Keep a row of figures in the run history, in place of any that the same run left before.
-
-    Returns the history: one row per ``run`` and ``figure`` with its ``value``.
-    """
-    amounts = figures.select(*(money(name).alias(name) for name in figures.columns))
-    rows = amounts.unpivot([], None, "figure", "value").withColumn("run", F.lit(run))
-    if area.exists(RUN_HISTORY):
-        return area.replace_partitions(RUN_HISTORY, rows, [run])
-    return area.replace(RUN_HISTORY, rows, partition_by="run")
-
-
-def compare_runs(history: DataFrame, previous: str, current: str) -> DataFrame:
-    """The stored figures of two runs side by side. History only grows, so a drop needs a reason."""
-    previous_value, current_value = (
-        F.max(F.when(F.col("run") == run, F.col("value"))) for run in (previous, current)
-    )
-    return (
-        history.where(F.col("run").isin(previous, current))
-        .groupBy("figure")
-        .agg(
-            previous_value.alias("previous_value"),
-            current_value.alias("current_value"),
-            money(current_value - previous_value).alias("change"),
-            (current_value < previous_value).alias("has_dropped"),
-        )
-    )
-
-
 def _verdict(
     figures: DataFrame, name: str, observed: str, comparison: str, expected: ColumnOrName
 ) -> DataFrame:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.quality import exports, gaps, monitoring, reconciliation
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.warehouse.model import LiveWarehouse, open_warehouse
+from tallyhouse.warehouse.model import LiveWarehouse, Warehouse, open_warehouse
 from tallyhouse.warehouse.staging import stage
 
 
 def post_load_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on rejections, category revenue, review coverage and the person key."""
-    staged = stage(read_raw(spark, data_dir))
-    return monitoring.load_checks(staged, LiveWarehouse(spark, staged))
+    return monitoring.load_checks(*_layers(spark, data_dir))
 
 
 def dq_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,8 @@ def dq_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_load_recon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's rows from raw through staging to the warehouse, with those lost unlogged."""
-    raw = read_raw(spark, data_dir)
-    staged = stage(raw)
-    return reconciliation.load_counts(raw, staged, LiveWarehouse(spark, staged))
+    raw, _, warehouse = _layers(spark, data_dir)
+    return reconciliation.load_counts(raw, warehouse)
 
 
 def dq_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,7 @@ def dq_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows without a target, for each relationship of the star schema."""
-    staged = stage(read_raw(spark, data_dir))
-    return reconciliation.orphans(staged, LiveWarehouse(spark, staged))
+    return reconciliation.orphans(*_layers(spark, data_dir))
 
 
 def dq_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +72,17 @@ def dq_coverage_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_category_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products, and how much revenue, have a missing or untranslated category."""
-    return gaps.category_gaps(read_raw(spark, data_dir), open_warehouse(spark, data_dir))
+    raw, _, warehouse = _layers(spark, data_dir)
+    return gaps.category_gaps(raw, warehouse)
 
 
 def dq_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """By state, persons against order-level keys, and persons who ordered from several states."""
     return gaps.location_conflicts(stage(read_raw(spark, data_dir)))
+
+
+def _layers(spark: SparkSession, data_dir: str) -> tuple[Tables, Tables, Warehouse]:
+    """The raw tables, and the staging tables and warehouse that they would give."""
+    raw = read_raw(spark, data_dir)
+    staged = stage(raw)
+    return raw, staged, LiveWarehouse(spark, staged)

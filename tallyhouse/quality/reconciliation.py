@@ -8,25 +8,23 @@ from tallyhouse.functions.numbers import money, sum_or_zero
 from tallyhouse.functions.orders import (
     delivered_before_purchase,
     has_valid_price,
+    has_valid_score,
     is_cancelled,
     is_delivered,
 )
 from tallyhouse.operators.joins import side_by_side, union_all
 from tallyhouse.operators.keys import key_violations
 from tallyhouse.operators.totals import with_empty_groups
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.warehouse import star
-from tallyhouse.warehouse.model import DATE, Warehouse
-from tallyhouse.warehouse.staging import REJECTION_TABLES
+from tallyhouse.warehouse.dimensions import AMOUNTS, CUSTOMER, DATE
+from tallyhouse.warehouse.model import Warehouse
 
-# The warehouse table in which the rows of each export end up.
-DESTINATIONS = {
+# The exports that can lose rows after staging, and the warehouse tables that they are joined into.
+JOINED_INTO = {
     "orders": "fact_orders",
     "order_items": "fact_order_items",
-    "reviews": "fact_reviews",
     "customers": "dim_customer",
-    "products": "dim_product",
-    "sellers": "dim_seller",
 }
 
 
@@ -34,39 +32,34 @@ class ReconciliationError(ValueError):
     """Two figures that must agree do not, so the table at hand must not be published."""
 
 
-def load_counts(raw: Tables, staged: Tables, warehouse: Warehouse) -> DataFrame:
-    """Each export's rows in every layer.
+def load_counts(raw: Tables, warehouse: Warehouse) -> DataFrame:
+    """Each export's rows in every layer, in one pass over each export.
 
-    ``unlogged_rows`` were neither staged nor rejected, as happens to a missing price or score.
+    ``unlogged_rows`` are neither staged nor rejected, as happens to a missing price or score.
     """
-    layers = ("raw_rows", "rejected_rows", "staged_rows", "warehouse_rows")
-    tagged = []
-    for name, destination in DESTINATIONS.items():
-        rejected = f"{name}_rejected"
-        tables = (
-            raw[f"raw_{name}"],
-            staged[rejected] if rejected in REJECTION_TABLES else None,
-            staged[name],
-            warehouse.tables[destination],
-        )
-        tagged += [
-            table.selectExpr(f"'{name}' AS table_name", f"'{layer}' AS layer")
-            for layer, table in zip(layers, tables)
-            if table is not None
-        ]
-    counts = (F.expr(f"count_if(layer = '{layer}') AS {layer}") for layer in layers)
-    return (
-        union_all(tagged)
-        .groupBy("table_name")
-        .agg(*counts)
-        .selectExpr(
-            "table_name",
-            "raw_rows",
-            "rejected_rows",
-            "raw_rows - rejected_rows - staged_rows AS unlogged_rows",
-            "staged_rows",
-            "warehouse_rows",
+    is_staged = {
+        "orders": ~delivered_before_purchase(),
+        "order_items": has_valid_price(),
+        "reviews": has_valid_score(),
+        **dict.fromkeys(("customers", "products", "sellers"), F.lit(True)),
+    }
+    staging = union_all(
+        raw[f"raw_{name}"].select(
+            F.lit(name).alias("table_name"),
+            row_count("raw_rows"),
+            F.count_if(~valid).alias("rejected_rows"),
+            F.count_if(valid.isNull()).alias("unlogged_rows"),
+            F.count_if(valid).alias("staged_rows"),
         )
+        for name, valid in is_staged.items()
+    )
+    joined = (
+        core_figures(warehouse)
+        .withColumnsRenamed({table: name for name, table in JOINED_INTO.items()})
+        .unpivot([], list(JOINED_INTO), "table_name", "warehouse_rows")
+    )
+    return side_by_side([staging, joined], ["table_name"]).withColumn(
+        "warehouse_rows", F.coalesce("warehouse_rows", "staged_rows")
     )
 
 
@@ -83,7 +76,11 @@ def revenue_bridge(raw: Tables) -> DataFrame:
         .agg(row_count("lines"), *sums("price"))
     )
     customers = raw["raw_customers"].selectExpr("customer_id", "true AS has_customer")
-    orders = raw["raw_orders"].withColumn("has_order", F.lit(True)).join(customers, "customer_id", "left")
+    orders = (
+        raw["raw_orders"]
+        .withColumn("has_order", F.lit(True))
+        .join(customers, "customer_id", "left")
+    )
     buckets = {
         "missing_price": F.isnull("priced"),
         "non_positive_price": ~F.col("priced"),
@@ -104,17 +101,19 @@ def revenue_bridge(raw: Tables) -> DataFrame:
     )
 
 
-def orphans(staged: Tables, warehouse: Warehouse) -> DataFrame:
-    """For each relationship of the star, the rows whose key finds nothing on the other side."""
-    tables = warehouse.tables
-    orders, lines = tables["fact_orders"], tables["fact_order_items"]
+def orphans(raw: Tables, staged: Tables, warehouse: Warehouse) -> DataFrame:
+    """For each relationship of the star, the rows whose key finds nothing on the other side.
+
+    Rows are counted per key before the join, so a hot key arrives as a single row.
+    """
+    orders, lines = warehouse.tables["fact_orders"], warehouse.tables["fact_order_items"]
     relationships = {
-        "order_customer": (staged["orders"], "customer_id", staged["customers"]),
+        "order_customer": (staged["orders"], "customer_id", raw["raw_customers"]),
         "order_date": (orders, DATE.key, warehouse.dimension(DATE)),
         "line_order": (staged["order_items"], "order_id", orders),
-        "line_product": (lines, "product_id", tables["dim_product"]),
-        "line_seller": (lines, "seller_id", tables["dim_seller"]),
-        "review_order": (tables["fact_reviews"], "order_id", orders),
+        "line_product": (lines, "product_id", raw["raw_products"]),
+        "line_seller": (lines, "seller_id", raw["raw_sellers"]),
+        "review_order": (staged["reviews"], "order_id", orders),
     }
     return union_all(
         rows.groupBy(key)
@@ -143,12 +142,22 @@ def warehouse_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def core_figures(warehouse: Warehouse) -> DataFrame:
+    """One row with the sizes of the tables that every load should grow, and delivered revenue."""
+    return warehouse.orders(None, *AMOUNTS).agg(
+        row_count("fact_orders"),
+        F.count_distinct(CUSTOMER.key).alias("dim_customer"),
+        sum_or_zero("units").alias("fact_order_items"),
+        sum_or_zero(F.when(is_delivered(), F.col("revenue"))).alias("delivered_revenue"),
+    )
+
+
 def build_figures(staged: Tables, warehouse: Warehouse) -> DataFrame:
     """One row that validates a build: table sizes, delivered revenue and order-level keys.
 
     There should be fewer persons than order-level keys; otherwise nobody can ever buy twice.
     """
     counts = [warehouse.tables[name].agg(row_count(f"{name}_rows")) for name in star.TABLES]
-    revenue = warehouse.sold_lines().agg(money(F.sum("price")).alias("delivered_revenue"))
+    revenue = warehouse.sold_lines().agg(money(F.sum("revenue")).alias("delivered_revenue"))
     keys = staged["customers"].agg(F.count_distinct("customer_id").alias("distinct_customer_id"))
     return side_by_side([*counts, revenue, keys])

@@ -1,18 +1,19 @@
 """One function per visual, each a choice of measures and a grouping. Nothing is defined here."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sums
-from tallyhouse.functions.dates import month_start, year_month
 from tallyhouse.measures import MEASURES, Selection, evaluate
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.rules import THRESHOLDS
 from tallyhouse.sources.scratch import materialise
-from tallyhouse.warehouse.model import LINE_COLUMNS, SELLER, Warehouse
+from tallyhouse.warehouse.dimensions import LINE_COLUMNS, SELLER
+from tallyhouse.warehouse.model import Warehouse
 
 Visual = Callable[[Warehouse, Selection], DataFrame]
 
@@ -38,7 +39,8 @@ def executive_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
 def revenue_and_orders_trend(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Revenue beside order volume by month."""
-    return complete_months(warehouse, evaluate(warehouse, selection, [REVENUE, ORDERS], ["year_month"]))
+    months = evaluate(warehouse, selection, [REVENUE, ORDERS], ["year_month"])
+    return complete_months(warehouse, months)
 
 
 def top_categories(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -149,11 +151,12 @@ def seller_watchlist(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
     That total counts a shared order once, and is deliberately less than the revenue card.
     """
-    measures = [REVIEW_COUNT, SELLER_SCORE, MEASURES["seller_late_rate"].named("late_rate"), REVENUE]
+    late_rate = MEASURES["seller_late_rate"].named("late_rate")
+    measures = [REVIEW_COUNT, SELLER_SCORE, late_rate, REVENUE]
     sellers = evaluate(warehouse, selection, measures, ["seller_id"])
     rated = sellers.where(F.col("review_count") >= THRESHOLDS.seller_reviews)
     shown = materialise(_listed(warehouse, rated, "seller_state"))
-    return union_all([shown, evaluate(warehouse, selection, measures, only=shown.select("seller_id"))])
+    return union_all([shown, evaluate(warehouse, selection, measures, sellers=shown)])
 
 
 def delivery_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -202,7 +205,10 @@ VISUALS: dict[str, Visual] = {visual.__name__: visual for page in PAGES.values()
 
 def complete_months(warehouse: Warehouse, trend: DataFrame) -> DataFrame:
     """Leave out the latest month while it is partial, as it would read as a collapse."""
-    return trend.where(F.col("year_month") < year_month(month_start(warehouse.open_month)))
+    if warehouse.last_purchase is None:
+        return trend
+    open_month = (warehouse.last_purchase + timedelta(days=1)).isoformat()[:7]
+    return trend.where(F.col("year_month") < open_month)
 
 
 def _largest(groups: DataFrame, key: str, count: int) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql.group import GroupedData
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
+from tallyhouse.measures.selection import SLICERS
 from tallyhouse.period import Period, month_of
-from tallyhouse.warehouse.model import CUSTOMER, Warehouse
+from tallyhouse.warehouse.buyers import active_persons, repeat_buyer
+from tallyhouse.warehouse.dimensions import CUSTOMER
+from tallyhouse.warehouse.model import Warehouse
 
 # A sketch keeps 2**14 hashes, at most 128 KB. It is exact up to that many persons, and beyond
 # them has a standard error of 0.8%.
@@ -23,10 +26,10 @@ def cube(warehouse: Warehouse, period: Period) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 where month, category, customer state and seller state are
     totalled over. A plain cube with two distinct counts would shuffle each line 48 times. But an
     order has one month and a person one state, so each total is opened only at the step that
-    needs it: orders are shuffled 4 times, persons 8 times, and only finished cells 16 times.
+    needs it: orders are shuffled 4 times, repeat buyers 8 times, and only finished cells 16 times.
     """
-    person = CUSTOMER.key
-    baskets = warehouse.sold_baskets(period, "category", "customer_state", "seller_state")
+    person = "repeat_buyer"
+    baskets = warehouse.sold_baskets(period, *SLICERS, "has_reordered").select("*", repeat_buyer())
     orders = _cube_within(
         baskets, ["order_id", person, "month", "customer_state"], ["category", "seller_state"]
     ).agg(
@@ -44,7 +47,7 @@ def cube(warehouse: Warehouse, period: Period) -> DataFrame:
         persons, ["month", "category", "seller_state", "order_bits"], ["customer_state"]
     ).agg(
         *sums("revenue", "units", "orders"),
-        row_count("active_customers"),
+        active_persons("orders").alias("active_customers"),
         F.expr("2 * grouping(customer_state) + order_bits AS rolled_up"),
     )
     return cells.select(
@@ -65,8 +68,8 @@ def monthly_customer_sketches(warehouse: Warehouse, period: Period) -> DataFrame
 
     A theta sketch keeps the smallest hashes, so it does not depend on the order of the rows.
     """
-    customers = F.theta_sketch_agg(CUSTOMER.key, SKETCH_SIZE_LOG2)
-    return warehouse.sold_baskets(period).groupBy("month").agg(*sums("revenue"), customers.alias("customers"))
+    customers = F.theta_sketch_agg(CUSTOMER.key, SKETCH_SIZE_LOG2).alias("customers")
+    return warehouse.sold_baskets(period).groupBy("month").agg(*sums("revenue"), customers)
 
 
 def customers_per_run_of_months(sketches: DataFrame, period: Period) -> DataFrame:

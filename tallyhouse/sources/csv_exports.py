@@ -4,6 +4,7 @@ The dialect is RFC 4180 in UTF-8 with a header. An empty field is null and ``""`
 Quoted fields may span lines, so a file cannot be split: a large export should come in many files.
 """
 
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,27 +23,45 @@ DIALECT = {
 RECORDS_PER_FILE = 1_000_000
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """What varies between the systems that write the exports.
+
+    Attributes:
+        line_end: What ends a record. It is never guessed, as that would alter quoted line breaks.
+        extra_columns: Find the declared columns by name and pass over all others. Without this,
+            the header must list exactly the declared columns in order.
+    """
+
+    line_end: str = "\n"
+    extra_columns: bool = False
+
+
+STANDARD_LAYOUT = CsvLayout()
+
+
 def write_export(table: DataFrame, path: str) -> None:
-    """Write a table as a new folder of CSV files."""
+    """Write a table as a new folder of CSV files in the standard layout."""
     table.write.options(
         **DIALECT,
-        lineSep="\n",
+        lineSep=STANDARD_LAYOUT.line_end,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: str, layout: CsvLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """Read a CSV file or folder against a declared schema.
 
-    Reading fails on a header that names other columns, on a record with too few or too many
-    fields, and on a value that is not of its column's type.
+    Reading fails on a header that does not fit, on a record with too few or too many fields, and
+    on a value that is not of its column's type.
     """
     fields = StructType.fromDDL(schema).fields
-    text = spark.read.schema(StructType([StructField(f.name, StringType()) for f in fields]))
-    text = text.options(
+    reader = spark.read.options(
         **DIALECT,
-        lineSep=line_end,
+        lineSep=layout.line_end,
         multiLine=True,
         mode="FAILFAST",
         enforceSchema=False,
@@ -50,7 +69,9 @@ def read_export(spark: SparkSession, path: str, schema: str, line_end: str = "\n
         # it would take quoted empty text with it.
         nullValue=uuid4().hex,
     )
-    return text.csv(path).select(*map(_typed, fields))
+    header = reader.csv(path).columns if layout.extra_columns else [field.name for field in fields]
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    return reader.schema(as_text).csv(path).select(*map(_typed, fields))
 
 
 def _typed(field: StructField) -> Column:

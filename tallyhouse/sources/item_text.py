@@ -30,7 +30,7 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
     A file that was sent twice yields each line once. No line is guessed at or silently skipped.
     """
     line = F.col("line")
-    fields = F.when(line.rlike(WELL_FORMED), F.split(F.translate(line, '"\r', ""), ","))
+    fields = F.when(line.rlike(WELL_FORMED), F.split(F.regexp_replace(line, '["\r]', ""), ","))
     values = {
         name: F.nullif(F.get("fields", index), F.lit("")).cast(kind)
         for index, (name, (_, kind)) in enumerate(FIELDS.items())
@@ -45,7 +45,8 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
         lines.where("line_no != 1")
         .select(*POSITION, "line")
         .distinct()
-        .withColumn("fields", fields)
+        # As a plain column, a filter on the outcome would repeat the pattern match for each use.
+        .withColumn("fields", F.explode(F.array(fields)))
         .withColumns(values)
         .select(*POSITION, "line", outcome.alias("outcome"), *FIELDS)
     )

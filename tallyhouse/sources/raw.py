@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.lazy import LazyTables, Tables
 from tallyhouse.sources.schemas import INPUTS
-from tallyhouse.sources.tables import LazyTables, TableArea, Tables
+from tallyhouse.sources.tables import TableArea
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> Tables:
@@ -14,12 +16,13 @@ def read_raw(spark: SparkSession, data_dir: str) -> Tables:
     Each is either a table that the CSV load published in ``data_dir``, or a Parquet file or
     folder called ``<name>.parquet``. Only the tables that a job uses need to be there.
     """
-    loaded = TableArea(spark, data_dir)
+    area = TableArea(spark, data_dir)
+    loaded = area.tables()
 
     def read(name: str) -> DataFrame:
-        if loaded.exists(name):
-            return loaded.read(name)
-        return spark.read.schema(INPUTS[name]).parquet(f"{loaded.root}/{name}.parquet")
+        if name in loaded:
+            return loaded[name]
+        return spark.read.schema(INPUTS[name]).parquet(f"{area.root}/{name}.parquet")
 
     return LazyTables({name: partial(read, name) for name in INPUTS})
 
@@ -28,6 +31,8 @@ def stream_raw(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of ``<name>.parquet`` as a stream, to which each new file in that folder adds."""
+    if not Files(spark, data_dir).exists(data_dir):
+        raise FileNotFoundError(f"there is no input folder {data_dir}")
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -29,11 +29,9 @@ def workspace(spark: SparkSession) -> AbstractContextManager[str]:
     return Files(spark, shared_folder(spark)).temporary_folder()
 
 
-def output_area(
-    spark: SparkSession, output_dir: str | None, run_id: str | None = None
-) -> TableArea:
+def output_area(spark: SparkSession, output_dir: str | None) -> TableArea:
     """Where a job writes: ``output_dir``, or else a new place in the shared folder."""
-    return TableArea(spark, output_dir or _new_path(shared_folder(spark)), run_id)
+    return TableArea(spark, output_dir or _new_path(shared_folder(spark)))
 
 
 def materialise(frame: DataFrame, folder: str | None = None) -> DataFrame:

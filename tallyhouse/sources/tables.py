@@ -1,211 +1,202 @@
-"""Named Parquet tables that change all at once or not at all.
+"""Write, audit, publish: folders of Parquet tables that change together or not at all.
 
-Overwriting a folder in place destroys the old table before the new one is complete or checked,
-and cannot be done at all while reading from it. Here each write goes to a new folder and takes
-effect when a small note names it as current::
+Overwriting a table in place destroys it before its successor is complete or checked, and cannot be
+done while reading from it. So every write goes to a new folder, and takes effect only when the
+area's next manifest lists that folder::
 
-    <area>/<table>/data-<id>/part-*.parquet
-    <area>/<table>/_published/00000007.json
+    <area>/<table>/write=<id>/part-*.parquet
+    <area>/_manifests/00000007.json
 
-A job that stops or fails a check therefore leaves the previous table readable. Nothing is ever
-removed: :meth:`TableArea.superseded` lists the folders that a retention policy may expire.
-A table must have only one writer at a time.
+A job that stops or fails a check leaves the previous tables as they were. Nothing is ever removed:
+:meth:`TableArea.unused_folders` lists what a retention policy may expire.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterator, Mapping
-from dataclasses import asdict, dataclass, replace
-from functools import cache, partial
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import Future
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.concurrency import for_each
-from tallyhouse.operators.joins import union_all
+from tallyhouse.concurrency import JobPool
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.lazy import LazyTables, Tables
 
-Tables = Mapping[str, DataFrame]
+Audit = Callable[[DataFrame], None]
 
 
-class LazyTables(Tables):
-    """Tables by name, each planned on first use, so that a job pays only for those it reads."""
-
-    def __init__(self, builders: Mapping[str, Callable[[], DataFrame]]):
-        self._builders = {name: cache(build) for name, build in builders.items()}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._builders[name]()
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._builders)
-
-    def __len__(self) -> int:
-        return len(self._builders)
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's schema and the folders, one per write or partition, that hold its rows."""
 
+    schema: dict
+    partition_column: str | None
+    folders: list[str]
 
-def with_tables(tables: Tables, **changed: DataFrame) -> Tables:
-    """The same tables with some of them swapped for others."""
-    builders = {name: partial(tables.__getitem__, name) for name in tables}
-    return LazyTables(builders | {name: partial(changed.get, name) for name in changed})
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """One scan over all the folders below the table's ``path``."""
+        schema = StructType.fromJson(self.schema)
+        reader = spark.read.schema(schema).option("basePath", path)
+        rows = reader.parquet(*(f"{path}/{folder}" for folder in self.folders))
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 @dataclass(frozen=True)
-class _Version:
-    """What a table consists of: its data folders, each with the partitions that count in it."""
+class Manifest:
+    """The tables of an area after its ``number``-th update, and the run that made that update."""
 
-    schema: dict
-    partition_column: str | None
-    folders: dict[str, list[str]]
-    run_id: str | None
+    number: int = 0
+    run_id: str | None = None
+    tables: dict[str, StoredTable] = field(default_factory=dict)
 
 
 class TableArea:
-    """A folder of named tables, created on the first write.
+    """A folder of named tables, created on the first write."""
 
-    With a ``run_id``, a table that the same run has already published is not written again.
-    That lets a stopped job resume and makes a replayed streaming batch harmless.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run_id = run_id
-        self._files = Files(spark, root)
+        self.files = Files(spark, root)
 
     def area(self, name: str) -> TableArea:
-        """The area in a sub-folder, for the same run."""
-        return TableArea(self.spark, f"{self.root}/{name}", self.run_id)
-
-    def exists(self, name: str) -> bool:
-        """Whether the table has been published."""
-        return self._latest(name) > 0
-
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The table as it is now, or in a ``version`` counted from 1.
-
-        Later writes do not change what the frame returns.
+        """The area in a sub-folder."""
+        return TableArea(self.spark, f"{self.root}/{name}")
+
+    def tables(self) -> Tables:
+        """The tables as published now. Later updates do not change what they return."""
+        stored = self._manifest().tables
+        return LazyTables(
+            {name: partial(stored[name].read, self.spark, f"{self.root}/{name}") for name in stored}
+        )
+
+    def published_by(self, run_id: str | None) -> bool:
+        """Whether the latest update came from this run, which then need not repeat it."""
+        return run_id is not None and self._manifest().run_id == run_id
+
+    @contextmanager
+    def update(self, run_id: str | None = None) -> Iterator[Update]:
+        """Publish all that the block writes in one step, unless the block or a write fails.
+
+        Raises:
+            FileExistsError: Another job updated the area first. Nothing was published.
         """
-        found = self._required(name) if version is None else self._load(name, version)
-        return self._frame(name, found)
+        before = self._manifest()
+        with JobPool(self.spark) as pool:
+            update = Update(self, before, pool)
+            yield update
+        after = Manifest(before.number + 1, run_id, before.tables | update.wait())
+        path = f"{self.root}/_manifests/{after.number:08d}.json"
+        self.files.create_text(path, json.dumps(asdict(after)))
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as a single table, and return it as stored."""
+        with self.update() as update:
+            update.replace(name, rows)
+        return update.read(name)
 
-    def read_all(self, names: Collection[str]) -> Tables:
-        """Several tables, each as it is on first use."""
-        return LazyTables({name: partial(self.read, name) for name in names})
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's current files, for other tools that read Parquet."""
+        return [f"{self.root}/{name}/{folder}" for folder in self._manifest().tables[name].folders]
+
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's writes that were superseded, were never published or are still under way."""
+        in_use = {folder.split("/")[0] for folder in self._manifest().tables[name].folders}
+        writes = self.files.names_in(f"{self.root}/{name}")
+        return [f"{self.root}/{name}/{write}" for write in writes if write not in in_use]
+
+    def _manifest(self) -> Manifest:
+        folder = f"{self.root}/_manifests"
+        names = [name for name in self.files.names_in(folder) if name.endswith(".json")]
+        if not names:
+            return Manifest()
+        latest = json.loads(self.files.read_text(f"{folder}/{max(names)}"))
+        tables = {name: StoredTable(**table) for name, table in latest["tables"].items()}
+        return Manifest(latest["number"], latest["run_id"], tables)
+
+
+class Update:
+    """Changes to an area's tables, at most one each. They are written side by side."""
+
+    def __init__(self, area: TableArea, before: Manifest, pool: JobPool):
+        self._area = area
+        self._before = before.tables
+        self._pool = pool
+        self._writes: dict[str, Future[StoredTable]] = {}
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
-        *,
         partition_by: str | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Make ``rows`` the table and return it.
+        audit: Audit | None = None,
+    ) -> None:
+        """Make ``rows`` the table.
 
         ``partition_by`` names a text column that is never null or empty. ``audit`` sees the
-        written rows first and can keep the previous table in place by raising.
+        written rows and can call off the whole update by raising.
         """
-        if not self._done(name):
-            version = self._write(name, rows, partition_by)
+        self._start(name, lambda: rows, partition_by, audit)
+
+    def replace_all(self, tables: Tables) -> None:
+        """Replace several tables, planning them side by side as well."""
+        for name in tables:
+            self._start(name, partial(tables.__getitem__, name))
+
+    def append(self, name: str, rows: DataFrame, dropped: Collection[str] = ()) -> None:
+        """Add rows to a table, created if need be, in place of any ``dropped`` partitions.
+
+        The table's other files stay as they are.
+        """
+        if name not in self._before:
+            self.replace(name, rows)
+            return
+        table = self._before[name]
+        kept = [path for path in table.folders if unquote(path.rpartition("=")[2]) not in dropped]
+        fitted = partial(rows.to, StructType.fromJson(table.schema))
+        self._start(name, fitted, table.partition_column, kept=kept)
+
+    def read(self, name: str) -> DataFrame:
+        """A table as this update will publish it, waiting for its write if need be."""
+        table = self._writes[name].result() if name in self._writes else self._before[name]
+        return table.read(self._area.spark, f"{self._area.root}/{name}")
+
+    def wait(self) -> dict[str, StoredTable]:
+        """Wait for all writes and return their tables, or raise the first one's error."""
+        return {name: write.result() for name, write in self._writes.items()}
+
+    def _start(
+        self,
+        name: str,
+        plan: Callable[[], DataFrame],
+        partition_by: str | None = None,
+        audit: Audit | None = None,
+        kept: Collection[str] = (),
+    ) -> None:
+        if name in self._writes:
+            raise ValueError(f"{name} is written twice in one update")
+        path, folder = f"{self._area.root}/{name}", f"write={uuid4()}"
+
+        def write() -> StoredTable:
+            rows = plan()
+            if partition_by is None:
+                rows.write.parquet(f"{path}/{folder}")
+                added = [folder]
+            else:
+                # Rebalancing gives each partition few files, yet splits a large one across tasks.
+                writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+                writer.parquet(f"{path}/{folder}")
+                entries = self._area.files.names_in(f"{path}/{folder}")
+                added = [f"{folder}/{entry}" for entry in entries if "=" in entry]
+            table = StoredTable(rows.schema.toNullable().jsonValue(), partition_by, [*kept, *added])
             if audit is not None:
-                audit(self._frame(name, version))
-            self._publish(name, version)
-        return self.read(name)
-
-    def replace_all(self, tables: Tables, audit: Callable[[Tables], None] | None = None) -> Tables:
-        """Write several tables at once, and publish none until all are written and audited."""
-        due = [name for name in tables if not self._done(name)]
-        written = for_each(self.spark, due, lambda name: self._write(name, tables[name], None))
-
-        def draft(name: str) -> DataFrame:
-            return self._frame(name, written.get(name) or self._required(name))
-
-        if audit is not None:
-            audit(LazyTables({name: partial(draft, name) for name in tables}))
-        for name, version in written.items():
-            self._publish(name, version)
-        return self.read_all(tables)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, creating it if need be, and return it."""
-        if not self.exists(name):
-            return self.replace(name, rows)
-        return self.replace_partitions(name, rows, ())
-
-    def replace_partitions(self, name: str, rows: DataFrame, dropped: Collection[str]) -> DataFrame:
-        """Drop some partitions and add ``rows`` in one step, leaving all other files as they are."""
-        if not self._done(name):
-            current = self._required(name)
-            fitted = rows.to(StructType.fromJson(current.schema))
-            added = self._write(name, fitted, current.partition_column)
-            kept = {}
-            for folder, partitions in current.folders.items():
-                remaining = [value for value in partitions if value not in dropped]
-                if remaining or current.partition_column is None:
-                    kept[folder] = remaining
-            self._publish(name, replace(added, folders=kept | added.folders))
-        return self.read(name)
+                audit(table.read(self._area.spark, path))
+            return table
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's current files, for tools that read Parquet."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._required(name).folders]
-
-    def superseded(self, name: str) -> list[str]:
-        """The table's other data folders: earlier versions and writes that were never published."""
-        entries = self._files.names_in(f"{self.root}/{name}")
-        written = {f"{self.root}/{name}/{entry}" for entry in entries if entry.startswith("data-")}
-        return sorted(written - set(self.folders(name)))
-
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> _Version:
-        folder = f"data-{uuid4().hex}"
-        path = f"{self.root}/{name}/{folder}"
-        partitions = []
-        if partition_by is None:
-            rows.write.parquet(path)
-        else:
-            # Rebalancing gives each partition few files, yet splits a large one across tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-            entries = self._files.names_in(path)
-            partitions = [unquote(entry.split("=", 1)[1]) for entry in entries if "=" in entry]
-        schema = rows.schema.toNullable().jsonValue()
-        return _Version(schema, partition_by, {folder: partitions}, self.run_id)
-
-    def _frame(self, name: str, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        paths = {f"{self.root}/{name}/{folder}": live for folder, live in version.folders.items()}
-        if version.partition_column is None:
-            return reader.parquet(*paths)
-        partition = F.col(version.partition_column)
-        parts = (reader.parquet(path).where(partition.isin(live)) for path, live in paths.items())
-        return union_all(parts).select(*schema.names)
-
-    def _note(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/_published/{number:08d}.json"
-
-    def _latest(self, name: str) -> int:
-        entries = self._files.names_in(f"{self.root}/{name}/_published")
-        return max((int(entry[:-5]) for entry in entries if entry.endswith(".json")), default=0)
-
-    def _load(self, name: str, number: int) -> _Version:
-        return _Version(**json.loads(self._files.read_text(self._note(name, number))))
-
-    def _required(self, name: str) -> _Version:
-        latest = self._latest(name)
-        if not latest:
-            raise FileNotFoundError(f"no table {name} has been published in {self.root}")
-        return self._load(name, latest)
-
-    def _done(self, name: str) -> bool:
-        if self.run_id is None or not self.exists(name):
-            return False
-        return self._required(name).run_id == self.run_id
-
-    def _publish(self, name: str, version: _Version) -> None:
-        note = self._note(name, self._latest(name) + 1)
-        self._files.create_text(note, json.dumps(asdict(version)))
+        self._writes[name] = self._pool.submit(write)

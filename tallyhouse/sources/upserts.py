@@ -4,22 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import replace_keys
-from tallyhouse.sources.tables import TableArea
+from tallyhouse.sources.tables import Update
 
 
-def upsert(
-    area: TableArea, name: str, keys: DataFrame, rows: DataFrame, partition_column: str
-) -> DataFrame:
-    """Replace the rows of ``keys`` by ``rows`` in one step, and return the table.
+def upsert(update: Update, name: str, keys: DataFrame, rows: DataFrame, touched: DataFrame) -> None:
+    """Replace a table's rows for ``keys`` by ``rows``, rewriting only the ``touched`` partitions.
 
-    Only the partitions that lose or gain a row are rewritten, so a row may move between them.
-    ``keys`` and ``rows`` are read twice and should be cheap or materialised.
+    ``touched`` has just the partition column, with its value for every row that leaves or arrives,
+    so a row may move between partitions.
     """
-    stored = area.read(name)
-    leaving = stored.join(keys, keys.columns, "left_semi")
-    partitions = leaving.select(partition_column).union(rows.select(partition_column)).distinct()
-    touched = [row[0] for row in partitions.collect()]
-    if not touched:
-        return stored
-    affected = stored.where(F.col(partition_column).isin(touched))
-    return area.replace_partitions(name, replace_keys(affected, keys, rows), touched)
+    (column,) = touched.columns
+    partitions = [value for (value,) in touched.dropna().distinct().collect()]
+    if partitions:
+        affected = update.read(name).where(F.col(column).isin(partitions))
+        update.append(name, replace_keys(affected, keys, rows), dropped=partitions)

@@ -5,23 +5,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import sums
-from tallyhouse.sources.tables import TableArea
+from tallyhouse.sources.lazy import Tables
+from tallyhouse.sources.tables import TableArea, Update
 
-BatchStep = Callable[[DataFrame, TableArea], None]
+# Takes a batch and the tables as they were before it, and makes the batch's changes.
+BatchStep = Callable[[DataFrame, Tables, Update], None]
 
 
-def catch_up(stream: DataFrame, area: TableArea, step: BatchStep, result: str) -> DataFrame:
-    """Feed everything that has arrived since the last call to ``step``, and return ``result``.
+def catch_up(stream: DataFrame, area: TableArea, step: BatchStep) -> Tables:
+    """Feed everything that has arrived since the last call to ``step``, and return the tables.
 
-    Spark's checkpoint, kept in the area, fixes which files belong to which batch. After a stop it
-    replays the last batch, and the tables which that batch had already published skip it.
+    Spark's checkpoint, kept in the area, fixes which files belong to which batch, and replays the
+    last batch after a stop. A batch publishes all its tables and its number in one step, so the
+    replay either finds nothing of it or skips it.
     """
 
-    def run_batch(batch: DataFrame, number: int) -> None:
-        step(batch, TableArea(area.spark, area.root, run_id=f"batch-{number}"))
+    def apply(batch: DataFrame, run_id: str | None = None) -> None:
+        if not area.published_by(run_id):
+            with area.update(run_id) as update:
+                step(batch, area.tables(), update)
 
     query = (
-        stream.writeStream.foreachBatch(run_batch)
+        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
         .option("checkpointLocation", f"{area.root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -30,16 +35,15 @@ def catch_up(stream: DataFrame, area: TableArea, step: BatchStep, result: str) -
         query.awaitTermination()
     finally:
         query.stop()
-    if not area.exists(result):
+    if not area.tables():
         # No file has arrived yet. Readers should find empty tables rather than none.
-        step(area.spark.createDataFrame([], stream.schema), area)
-    return area.read(result)
+        apply(area.spark.createDataFrame([], stream.schema))
+    return area.tables()
 
 
-def accumulate(area: TableArea, name: str, additions: DataFrame, keys: Sequence[str]) -> None:
-    """Add a batch's figures, one row per ``keys``, to the running totals in a stored table."""
-    totals = additions
-    if area.exists(name):
-        figures = [column for column in additions.columns if column not in keys]
-        totals = area.read(name).unionByName(additions).groupBy(*keys).agg(*sums(*figures))
-    area.replace(name, totals.to(additions.schema.toNullable()))
+def add_up(totals: DataFrame | None, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The running ``totals``, if there are any yet, plus a batch's figures; one row per key."""
+    if totals is None:
+        return additions
+    figures = [column for column in additions.columns if column not in keys]
+    return totals.unionByName(additions).groupBy(*keys).agg(*sums(*figures)).to(totals.schema)

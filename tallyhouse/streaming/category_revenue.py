@@ -5,13 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
+from tallyhouse.sources.lazy import Tables, with_tables
 from tallyhouse.sources.raw import read_raw, stream_raw
 from tallyhouse.sources.scratch import output_area
-from tallyhouse.sources.tables import TableArea, Tables, with_tables
-from tallyhouse.streaming.batches import accumulate, catch_up
+from tallyhouse.sources.tables import Update
+from tallyhouse.streaming.batches import add_up, catch_up
 from tallyhouse.warehouse.model import LiveWarehouse
 from tallyhouse.warehouse.staging import stage
 
@@ -19,25 +19,25 @@ TOTALS = "category_revenue"
 QUARANTINE = "order_items_rejected"
 
 
-def apply_lines(raw: Tables, batch: DataFrame, area: TableArea) -> None:
+def apply_lines(raw: Tables, batch: DataFrame, stored: Tables, update: Update) -> None:
     """Quarantine a batch's badly priced lines and add its sales to the stored totals.
 
     A line is judged by its order and product as ``raw`` has them when it arrives.
     """
     staged = stage(with_tables(raw, raw_order_items=batch))
     sales = (
-        LiveWarehouse(area.spark, staged)
+        LiveWarehouse(batch.sparkSession, staged)
         .sold_lines(None, "category")
         .groupBy("month", "category")
         .agg(
-            money(F.sum("price")).alias("revenue"),
-            row_count("units_sold"),
-            money(F.sum("freight_value")).alias("freight"),
+            money(F.sum("revenue")).alias("revenue"),
+            F.sum("units").alias("units_sold"),
+            money(F.sum("freight")).alias("freight"),
         )
         .select(month_label(), "category", "revenue", "units_sold", "freight")
     )
-    area.append(QUARANTINE, staged[QUARANTINE])
-    accumulate(area, TOTALS, sales, ["year_month", "category"])
+    update.replace(TOTALS, add_up(stored.get(TOTALS), sales, ["year_month", "category"]))
+    update.append(QUARANTINE, staged[QUARANTINE].hint("rebalance"))
 
 
 def stream_category_revenue(
@@ -49,4 +49,4 @@ def stream_category_revenue(
     """Take in the new files of ``raw_order_items``, and return revenue by month and category."""
     lines = stream_raw(spark, data_dir, "raw_order_items", files_per_batch)
     area = output_area(spark, output_dir).area("streams/category_revenue")
-    return catch_up(lines, area, partial(apply_lines, read_raw(spark, data_dir)), TOTALS)
+    return catch_up(lines, area, partial(apply_lines, read_raw(spark, data_dir)))[TOTALS]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.orders import delivered_before_purchase, delivery_days, late_flag
 from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import materialise, output_area, workspace
-from tallyhouse.sources.tables import TableArea
+from tallyhouse.sources.tables import Update
 from tallyhouse.sources.upserts import upsert
 from tallyhouse.streaming.batches import catch_up
 from tallyhouse.warehouse.star import PURCHASE_MONTH
@@ -18,24 +19,21 @@ SEEN = "exports_seen"
 EXPORT = ["order_id", "exported_at"]
 
 
-def apply_exports(batch: DataFrame, area: TableArea) -> None:
-    """Fold a batch into the table of one row per order.
-
-    The list of exports already seen is extended last, so a replay finds the same rows to be new.
-    """
-    unseen = batch.distinct()
-    if area.exists(SEEN):
-        unseen = unseen.join(area.read(SEEN), EXPORT, "left_anti")
-    with workspace(area.spark) as folder:
-        arrivals = materialise(_outcomes(unseen), folder)
-        if area.exists(STATUS):
-            orders = arrivals.select("order_id").distinct()
-            known = area.read(STATUS).join(orders, "order_id", "left_semi")
-            rows = materialise(_latest(known.unionByName(arrivals)), folder)
-            upsert(area, STATUS, rows.select("order_id"), rows, PURCHASE_MONTH)
-        else:
-            area.replace(STATUS, _latest(arrivals), partition_by=PURCHASE_MONTH)
-        area.append(SEEN, arrivals.select(*EXPORT))
+def apply_exports(batch: DataFrame, stored: Tables, update: Update) -> None:
+    """Fold a batch into the table of one row per order, rewriting only the months it touches."""
+    arrivals = _outcomes(batch).distinct()
+    if STATUS not in stored:
+        update.replace(SEEN, arrivals.select(*EXPORT))
+        update.replace(STATUS, _latest(arrivals), partition_by=PURCHASE_MONTH)
+        return
+    arrivals = arrivals.join(stored[SEEN], EXPORT, "left_anti")
+    update.append(SEEN, arrivals.select(*EXPORT))
+    known = stored[STATUS].join(arrivals.select("order_id").distinct(), "order_id", "left_semi")
+    with workspace(batch.sparkSession) as folder:
+        states = materialise(known.unionByName(arrivals), folder)
+        orders = states.select("order_id").distinct()
+        upsert(update, STATUS, orders, _latest(states), states.select(PURCHASE_MONTH))
+        update.wait()
 
 
 def stream_order_status(
@@ -47,7 +45,7 @@ def stream_order_status(
     """Take in the new files of ``raw_order_updates``, and return every order's latest state."""
     exports = stream_raw(spark, data_dir, "raw_order_updates", files_per_batch)
     area = output_area(spark, output_dir).area("streams/order_status")
-    return catch_up(exports, area, apply_exports, STATUS).drop(PURCHASE_MONTH)
+    return catch_up(exports, area, apply_exports)[STATUS].drop(PURCHASE_MONTH)
 
 
 def _outcomes(exports: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import sums
 from tallyhouse.operators.joins import lookup
 from tallyhouse.rules import THRESHOLDS
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import output_area
-from tallyhouse.sources.tables import TableArea
-from tallyhouse.streaming.batches import accumulate, catch_up
+from tallyhouse.sources.tables import Update
+from tallyhouse.streaming.batches import add_up, catch_up
 from tallyhouse.warehouse.model import open_warehouse
-from tallyhouse.warehouse.reviews import mean_score, review_bundles, totals_with_reviews
+from tallyhouse.warehouse.reviews import mean_score, review_bundles, review_totals, with_bundles
 from tallyhouse.warehouse.staging import clean_reviews, rejected_reviews
 
 SCORES = "seller_scores"
@@ -22,31 +22,30 @@ QUARANTINE = "reviews_rejected"
 FIGURES = ("review_rows", "score_sum", "review_count")
 
 
-def apply_reviews(seller_orders: DataFrame, batch: DataFrame, area: TableArea) -> None:
+def apply_reviews(
+    seller_orders: DataFrame, batch: DataFrame, stored: Tables, update: Update
+) -> None:
     """Quarantine a batch's invalid scores and add its reviews to the stored seller figures.
 
     A review id may have been counted in an earlier batch. The batch therefore adds the figures of
     itself together with the earlier rows of its ids, less the figures of those earlier rows alone.
-    Its own rows join the history last, so that a replay does not take them for earlier ones.
     """
 
     def figures(reviews: DataFrame) -> DataFrame:
-        totals = totals_with_reviews(seller_orders, review_bundles(reviews), ["seller_id"])
+        totals = review_totals(with_bundles(seller_orders, review_bundles(reviews)), ["seller_id"])
         return totals.where("review_rows > 0").select("seller_id", *FIGURES)
 
     arrivals = clean_reviews(batch)
-    if area.exists(ACCEPTED):
-        ids = arrivals.select("review_id").distinct()
-        earlier = lookup(area.read(ACCEPTED), ids, "review_id", "left_semi")
-        counted = figures(earlier).withColumns({name: -F.col(name) for name in FIGURES})
-        together = figures(earlier.unionByName(arrivals))
-        additions = together.unionByName(counted).groupBy("seller_id").agg(*sums(*FIGURES))
-    else:
-        additions = figures(arrivals)
-
-    area.append(QUARANTINE, rejected_reviews(batch))
-    accumulate(area, SCORES, additions, ["seller_id"])
-    area.append(ACCEPTED, arrivals)
+    update.append(ACCEPTED, arrivals)
+    update.append(QUARANTINE, rejected_reviews(batch).hint("rebalance"))
+    if SCORES not in stored:
+        update.replace(SCORES, figures(arrivals))
+        return
+    ids = arrivals.select("review_id").distinct()
+    earlier = lookup(stored[ACCEPTED], ids, "review_id", "left_semi")
+    counted = figures(earlier).withColumns({name: -F.col(name) for name in FIGURES})
+    additions = figures(earlier.unionByName(arrivals)).unionByName(counted)
+    update.replace(SCORES, add_up(stored[SCORES], additions, ["seller_id"]))
 
 
 def stream_seller_scores(
@@ -63,6 +62,6 @@ def stream_seller_scores(
     seller_orders = open_warehouse(spark, data_dir).baskets(None, "seller_id")
     area = output_area(spark, output_dir).area("streams/seller_scores")
     step = partial(apply_reviews, seller_orders)
-    scores = catch_up(reviews.drop("review_comment_message"), area, step, SCORES)
+    scores = catch_up(reviews.drop("review_comment_message"), area, step)[SCORES]
     score = mean_score(THRESHOLDS.seller_reviews).alias("avg_review_score")
     return scores.select("seller_id", "review_rows", "review_count", score)

@@ -1,8 +1,9 @@
 """What the buyers of low-rated sellers complain about.
 
-The reviews themselves show which clauses are complaints: those that recur, and do so far more in
-poor reviews than in good ones. Greetings and filler occur in both and drop out. Cue words then
-only sort the complaints into failures that call for different remedies.
+The reviews themselves show which clauses are complaints: those that are far more common in poor
+reviews than in good ones. Greetings and filler occur in both and drop out. Cue words then sort the
+complaints into failures that call for different remedies. A complaint without any cue is reported
+too if it recurs, so that a new kind of failure does not go unseen.
 """
 
 import re
@@ -38,10 +39,12 @@ OTHER_THEME = "other"
 # Scores up to the first are poor, and scores from the second are good.
 POOR_SCORE, GOOD_SCORE = 2, 4
 
-# A complaint occurs in this many poor reviews, and is this many times as common there as in good.
-FEWEST_MENTIONS = 2
+# A complaint is this many times as common in poor reviews as in good ones.
 LEAST_LIFT = 3
 
+# Without a cue word, it must also occur in this many poor reviews.
+FEWEST_UNCUED_MENTIONS = 3
+
 
 def review_clauses(raw_reviews: DataFrame) -> DataFrame:
     """One row per validly scored review and distinct ``clause`` of its whole text."""
@@ -59,9 +62,9 @@ def recurring_complaints(mentions: DataFrame, cues: Mapping[str, str] = THEME_CU
     in_good = F.zeroifnull(ratio("good", "overall.good"))
     return (
         counts.withColumn("overall", grand_totals(counts, "poor", "good"))
-        .where(F.col("poor") >= FEWEST_MENTIONS)
-        .where(ratio("poor", "overall.poor") >= LEAST_LIFT * in_good)
+        .where((F.col("poor") > 0) & (ratio("poor", "overall.poor") >= LEAST_LIFT * in_good))
         .select("clause", "poor", _theme(F.col("clause"), cues).alias("theme"))
+        .where((F.col("theme") != OTHER_THEME) | (F.col("poor") >= FEWEST_UNCUED_MENTIONS))
     )
 
 

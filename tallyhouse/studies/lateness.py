@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count
+from tallyhouse.functions.columns import row_count, summed
 from tallyhouse.functions.numbers import ratio, sum_or_zero
 from tallyhouse.operators.fixed_effects import flag_effects
 from tallyhouse.operators.totals import single_row
 from tallyhouse.period import Period
 from tallyhouse.sources.scratch import materialise, workspace
-from tallyhouse.warehouse.figures import review_figures, summed
-from tallyhouse.warehouse.model import REVIEW_TOTALS, Warehouse
+from tallyhouse.warehouse.dimensions import REVIEW_TOTALS
+from tallyhouse.warehouse.figures import REVIEW_FIGURES
+from tallyhouse.warehouse.model import Warehouse
 
 
 def matched_gap(warehouse: Warehouse, period: Period) -> DataFrame:
@@ -23,7 +24,7 @@ def matched_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     return (
         warehouse.sold_baskets(period, *stratum, *REVIEW_TOTALS)
         .groupBy(*stratum)
-        .agg(*summed(review_figures()))
+        .agg(*summed(REVIEW_FIGURES))
         .where("on_time_reviews > 0 AND late_reviews > 0")
         .agg(
             row_count("strata"),

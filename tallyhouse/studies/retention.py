@@ -5,16 +5,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import within
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.design import term_totals
 from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.operators.sampling import deal
 from tallyhouse.period import Period
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.scratch import materialise, workspace
-from tallyhouse.sources.tables import Tables
-from tallyhouse.warehouse.model import CUSTOMER, Warehouse
+from tallyhouse.warehouse.dimensions import CUSTOMER
+from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import clean_orders, stage
 
 ARMS = ("test", "control")
@@ -93,12 +93,10 @@ def trial_arms(warehouse: Warehouse, recent: Period, seed: str) -> DataFrame:
 
     The same ``seed`` always gives the same arms; another trial should use another seed.
     """
+    totals = {"orders": "count(revenue)", "bought": "max(if(revenue IS NULL, NULL, purchase_date))"}
     one_time_buyers = (
-        warehouse.sold_baskets()
-        .groupBy(CUSTOMER.key)
-        .agg(row_count("orders"), F.max("purchase_date").alias("purchase_date"))
-        .where((F.col("orders") == 1) & within(recent))
-        .join(warehouse.dimension(CUSTOMER, "customer_state"), CUSTOMER.key)
+        warehouse.persons(None, totals, "revenue", "customer_state")
+        .where((F.col("orders") == 1) & within(recent, "bought"))
         .select(CUSTOMER.key, "customer_state")
     )
     return deal(one_time_buyers, ["customer_state"], CUSTOMER.key, ARMS, seed)

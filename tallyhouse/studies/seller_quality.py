@@ -14,7 +14,9 @@ from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse.model import Warehouse
 
 
-def adjusted_delivery_days(warehouse: Warehouse, period: Period, shrinkage: float = 20) -> DataFrame:
+def adjusted_delivery_days(
+    warehouse: Warehouse, period: Period, shrinkage: float = 20
+) -> DataFrame:
     """Each seller's delivery time with the effect of the states that it ships to taken out.
 
     A seller with ``shrinkage`` orders is credited with half of its own deviation from the mean.

@@ -1,44 +1,30 @@
-"""What one order adds to a total. Every rate and mean is a quotient of sums of these."""
-
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.orders import is_cancelled, is_delivered
-
-
-def order_figures() -> dict[str, Column]:
-    """Counts by outcome, and the delivery days of delivered orders that have a timestamp."""
-    delivered = is_delivered()
-    days = F.when(delivered, F.col("delivery_days"))
-    return {
-        "orders": F.lit(1),
-        "delivered_orders": delivered.cast("int"),
-        "cancelled_orders": is_cancelled().cast("int"),
-        "late_orders": F.when(delivered, F.col("is_late")).otherwise(0),
-        "timed_orders": days.isNotNull().cast("int"),
-        "days_sum": days,
-    }
-
-
-def basket_figures() -> dict[str, Column]:
-    """The :func:`order_figures`, and the basket's amounts if its order was delivered."""
-    delivered = is_delivered()
-    sold = {name: F.when(delivered, F.col(name)) for name in ("revenue", "freight", "units")}
-    return order_figures() | sold
-
-
-def review_figures() -> dict[str, Column]:
-    """An order's review totals, filed under whether it arrived on time or late."""
-    return {
-        "on_time_reviews": F.expr("if(is_late = 0, review_rows, NULL)"),
-        "on_time_score_sum": F.expr("if(is_late = 0, score_sum, NULL)"),
-        "late_reviews": F.expr("if(is_late = 1, review_rows, NULL)"),
-        "late_score_sum": F.expr("if(is_late = 1, score_sum, NULL)"),
-    }
-
-
-def summed(figures: Mapping[str, Column]) -> list[Column]:
-    """Sum the figures under their names. Spark leaves out those that nothing goes on to use."""
-    return [F.sum(value).alias(name) for name, value in figures.items()]
+"""What one order adds to a total, in SQL. Every rate and mean is a quotient of sums of these."""
+
+from tallyhouse import rules
+from tallyhouse.warehouse.dimensions import AMOUNTS
+
+_DELIVERED = f"order_status = '{rules.DELIVERED}'"
+
+# Counts by outcome, and the delivery days of the delivered orders that have a timestamp.
+ORDER_FIGURES = {
+    "orders": "1",
+    "delivered_orders": f"if({_DELIVERED}, 1, 0)",
+    "cancelled_orders": f"if(order_status IN {rules.CANCELLED_STATUSES}, 1, 0)",
+    "late_orders": f"if({_DELIVERED}, is_late, 0)",
+    "timed_orders": f"if({_DELIVERED} AND delivery_days IS NOT NULL, 1, 0)",
+    "days_sum": f"if({_DELIVERED}, delivery_days, NULL)",
+}
+
+# The same for a basket, and its amounts if its order was delivered.
+BASKET_FIGURES = ORDER_FIGURES | {name: f"if({_DELIVERED}, {name}, NULL)" for name in AMOUNTS}
+
+# A delivered order's review totals, also filed under whether it arrived on time or late.
+REVIEW_FIGURES = {
+    "reviewed_orders": f"if({_DELIVERED} AND review_rows IS NOT NULL, 1, 0)",
+    "delivered_reviews": f"if({_DELIVERED}, review_rows, NULL)",
+    "delivered_score_sum": f"if({_DELIVERED}, score_sum, NULL)",
+    "on_time_reviews": f"if({_DELIVERED} AND is_late = 0, review_rows, NULL)",
+    "on_time_score_sum": f"if({_DELIVERED} AND is_late = 0, score_sum, NULL)",
+    "late_reviews": f"if({_DELIVERED} AND is_late = 1, review_rows, NULL)",
+    "late_score_sum": f"if({_DELIVERED} AND is_late = 1, score_sum, NULL)",
+}

@@ -1,145 +1,110 @@
-"""Reading the star schema: orders, lines and baskets with the dimension columns a job asks for."""
+"""Reading the star schema: the orders, lines, baskets and persons that questions start from."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
-from tallyhouse.concurrency import for_each
-from tallyhouse.functions.columns import row_count
+from tallyhouse.concurrency import JobPool
+from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import month_index, within
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import lookup
 from tallyhouse.period import Period
+from tallyhouse.sources.lazy import Tables, with_tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.tables import TableArea, Tables
+from tallyhouse.sources.tables import TableArea
 from tallyhouse.warehouse import star
+from tallyhouse.warehouse.dimensions import (
+    AMOUNTS,
+    CUSTOMER,
+    DIMENSIONS,
+    LINE_COLUMNS,
+    ORDER_COLUMNS,
+    REVIEW_TOTALS,
+    Dimension,
+)
 from tallyhouse.warehouse.reviews import review_bundles, reviews_per_order
 from tallyhouse.warehouse.staging import stage
 
 
-@dataclass(frozen=True)
-class Dimension:
-    """How a dimension hangs on a fact: the shared ``key`` and the ``attributes`` that it adds."""
-
-    table: str
-    key: str
-    attributes: tuple[str, ...]
-    renamed: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def columns(self) -> tuple[str, ...]:
-        """Everything by which this dimension can group a result."""
-        return (self.key, *self.attributes)
-
-
-DATE = Dimension(
-    "dim_date",
-    "purchase_date",
-    ("year", "quarter", "month_number", "month_name", "year_month", "day_of_week", "is_weekend"),
-    {"date": "purchase_date"},
-)
-CUSTOMER = Dimension(
-    "dim_customer",
-    "customer_unique_id",
-    ("customer_city", "customer_state", "first_order_date"),
-    {"most_recent_customer_city": "customer_city", "most_recent_customer_state": "customer_state"},
-)
-PRODUCT = Dimension(
-    "dim_product",
-    "product_id",
-    ("category", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"),
-)
-SELLER = Dimension("dim_seller", "seller_id", ("seller_city", "seller_state"))
-
-# Dates and customers describe whole orders, and so also their lines and reviews.
-# Products and sellers describe single lines, and say nothing about an order as a whole.
-ORDER_DIMENSIONS = (DATE, CUSTOMER)
-LINE_DIMENSIONS = (PRODUCT, SELLER)
-LINE_COLUMNS = (*PRODUCT.columns, *SELLER.columns)
-REVIEW_TOTALS = ("review_rows", "score_sum")
-
-
 class Warehouse:
-    """The seven tables, and the row sets from which every business question starts.
+    """The seven tables, and the row sets that are made of them.
 
-    Each method takes a period, or ``None`` for all of history, and the names of the dimension
-    attributes or review totals to add. Only the tables needed for those are joined. A product
-    or seller that its dimension lacks keeps its rows and gets null attributes.
+    Each row set takes a period, or ``None`` for all of history, and the ``attributes`` to return
+    beside the ``ORDER_COLUMNS``: any dimension column, and for orders and baskets the
+    ``REVIEW_TOTALS``. Only the tables needed for those are joined. A product or seller that its
+    dimension lacks keeps its rows and gets null attributes.
     """
 
     def __init__(self, spark: SparkSession, tables: Tables):
         self.spark = spark
         self.tables = tables
 
-    @classmethod
-    def read(cls, area: TableArea) -> Warehouse:
-        """The warehouse stored in an area."""
-        return cls(area.spark, area.read_all(star.TABLES))
-
     @cached_property
     def calendar(self) -> Period:
         """The days of the date dimension. Monthly trends leave out orders beyond them."""
         return Period(*self.tables["dim_date"].agg(F.min("date"), F.max("date")).first())
 
+    @cached_property
+    def last_purchase(self) -> date | None:
+        """The day of the latest order of any status, if there is one."""
+        return self.tables["fact_orders"].agg(F.max("purchase_date")).first()[0]
+
     @cached_property
     def review_bundles(self) -> DataFrame:
         """The reviews in the form in which they are carried over to sellers."""
         return review_bundles(self.tables["fact_reviews"])
 
-    @cached_property
-    def open_month(self) -> Column:
-        """The number of the first month that the orders do not yet cover to its last day."""
-        return self.orders().agg(month_index(F.date_add(F.max("purchase_date"), 1))).scalar()
+    def create_views(self) -> None:
+        """Make the seven tables available to ``spark.sql`` under their own names."""
+        for name in star.TABLES:
+            self.tables[name].createOrReplaceTempView(name)
 
     def dimension(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """A dimension's key and some of its attributes, under the names that results use."""
-        table = self.tables[dimension.table].withColumnsRenamed(dict(dimension.renamed))
-        return table.select(dimension.key, *attributes)
-
-    def describe(
-        self, rows: DataFrame, dimensions: Collection[Dimension], attributes: Collection[str]
-    ) -> DataFrame:
-        """Add to each row those of ``attributes`` that the given dimensions hold."""
-        for dimension in dimensions:
-            wanted = [name for name in dimension.attributes if name in attributes]
-            if wanted:
+        stored = {name: column for column, name in dimension.renamed.items()}
+        columns = (f"{stored.get(name, name)} AS {name}" for name in (dimension.key, *attributes))
+        return self.tables[dimension.table].selectExpr(*columns)
+
+    def describe(self, rows: DataFrame, attributes: Collection[str]) -> DataFrame:
+        """Add the dimension attributes that the rows lack, as far as the rows have their keys."""
+        present = rows.columns
+        missing = set(attributes).difference(present)
+        for dimension in DIMENSIONS:
+            wanted = [name for name in dimension.attributes if name in missing]
+            if wanted and dimension.key in present:
                 rows = lookup(rows, self.dimension(dimension, *wanted), dimension.key)
         return rows
 
     def orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
-        """One row per order of any status, with or without lines, and its ``month`` number."""
-        orders = self._order_rows(period).withColumn("month", month_index("purchase_date"))
-        orders = self.describe(orders, ORDER_DIMENSIONS, attributes)
-        if any(name in attributes for name in REVIEW_TOTALS):
-            orders = orders.join(reviews_per_order(self.tables["fact_reviews"]), "order_id", "left")
-        return orders
+        """One row per order of any status. Its ``AMOUNTS``, if named, are null without lines."""
+        orders = self.describe(self._fact("fact_orders", period), attributes)
+        return _pick(self._with_totals(orders, period, attributes), attributes)
 
     def lines(self, period: Period | None = None, *attributes: str) -> DataFrame:
-        """One row per order line of any status, with the columns of its order."""
-        lines = lookup(self._line_rows(period), self.orders(period, *attributes), "order_id", "inner")
-        return self.describe(lines, LINE_DIMENSIONS, attributes)
+        """The ``AMOUNTS`` of the lines of orders of any status.
+
+        Lines of one order that no attribute tells apart may share a row, so count ``units``.
+        """
+        return _pick(self.described_lines(period, *attributes), [*attributes, *AMOUNTS])
 
     def baskets(self, period: Period | None = None, *attributes: str) -> DataFrame:
-        """Each order's lines summed to ``revenue``, ``freight`` and ``units``.
+        """The ``AMOUNTS`` per order and combination of the named product and seller columns.
 
-        There is one row per order and combination of the product and seller columns named in
-        ``attributes``, so counting rows counts distinct orders. Lines are summed before they meet
-        their orders, which shrinks a huge order before anything is shuffled.
+        Within such a combination, counting rows therefore counts distinct orders.
         """
         split_by = [name for name in LINE_COLUMNS if name in attributes]
-        lines = self.describe(self._line_rows(period), LINE_DIMENSIONS, attributes)
-        baskets = _sum_lines(lines, ["order_id", *split_by])
-        orders = self.orders(period, *attributes)
-        if PRODUCT.key in split_by or SELLER.key in split_by:
-            return lookup(baskets, orders, "order_id", "inner")
-        return baskets.join(orders, "order_id")
+        if not split_by:
+            return self.orders(period, *attributes, *AMOUNTS).where("units IS NOT NULL")
+        lines = self.described_lines(period, *split_by)
+        return self.to_baskets(lines, split_by, period, *attributes)
 
     def delivered_orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
         """The :meth:`orders` that were delivered."""
@@ -153,90 +118,150 @@ class Warehouse:
         """The :meth:`baskets` that count as revenue."""
         return self.baskets(period, *attributes).where(is_delivered())
 
-    def line_counts(self, period: Period | None = None) -> DataFrame:
-        """The :meth:`orders` with their number of ``lines``, which is null if there are none."""
-        counts = self._line_rows(period).groupBy("order_id").agg(row_count("lines"))
-        return self.orders(period).join(counts, "order_id", "left")
+    def persons(
+        self, period: Period | None, totals: Mapping[str, str], *attributes: str
+    ) -> DataFrame:
+        """One row per person with delivered orders, with SQL aggregates of these as ``totals``.
 
-    def _order_rows(self, period: Period | None) -> DataFrame:
-        return _months_of(self.tables["fact_orders"], period).where(within(period))
+        Customer attributes are returned; all others are there for the aggregates to use.
+        """
+        own = [name for name in attributes if name in CUSTOMER.attributes]
+        return (
+            self.delivered_orders(period, *(name for name in attributes if name not in own))
+            .groupBy(CUSTOMER.key)
+            .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+            .join(self.dimension(CUSTOMER, *own), CUSTOMER.key)
+        )
+
+    def described_lines(self, period: Period | None, *attributes: str) -> DataFrame:
+        """Single lines with their product and seller attributes, before they meet their orders.
+
+        All of the period's lines are there, but others may be too.
+        """
+        return self.describe(_with_amounts(self._fact("fact_order_items", period)), attributes)
 
-    def _line_rows(self, period: Period | None) -> DataFrame:
-        return _months_of(self.tables["fact_order_items"], period).drop(CUSTOMER.key)
+    def to_baskets(
+        self, lines: DataFrame, split_by: Sequence[str], period: Period | None, *attributes: str
+    ) -> DataFrame:
+        """Sum :meth:`described_lines` per order and ``split_by``, with the orders' columns."""
+        of_order = [name for name in attributes if name not in LINE_COLUMNS]
+        keys = _pick(lines, [*split_by, *of_order]).columns
+        baskets = self.describe(lines.groupBy(*keys).agg(*sums(*AMOUNTS)), of_order)
+        if not set(attributes).isdisjoint(REVIEW_TOTALS):
+            baskets = lookup(baskets, reviews_per_order(self.tables["fact_reviews"]), "order_id")
+        return baskets
+
+    def prejoined(
+        self, folder: str, order_attributes: Collection[str], line_attributes: Collection[str]
+    ) -> Warehouse:
+        """This warehouse with its facts written to a workspace, and these attributes in them.
+
+        Orders also get their amounts and review totals. A job that asks dozens of questions then
+        pays for each join once, and every question reads just the columns that it needs.
+        """
+        plans = [
+            self.orders(None, *order_attributes, *AMOUNTS, *REVIEW_TOTALS),
+            self.lines(None, *line_attributes, "product_id", "seller_id"),
+            self.review_bundles,
+        ]
+        with JobPool(self.spark) as pool:
+            writes = [pool.submit(materialise, plan, folder) for plan in plans]
+            calendar = self.calendar
+        orders, lines, bundles = (write.result() for write in writes)
+        wide = with_tables(self.tables, fact_orders=orders, fact_order_items=lines)
+        warehouse = Warehouse(self.spark, wide)
+        warehouse.calendar, warehouse.review_bundles = calendar, bundles
+        return warehouse
+
+    def _fact(self, name: str, period: Period | None) -> DataFrame:
+        rows = self.tables[name]
+        if period is not None:
+            if star.PURCHASE_MONTH in rows.columns:
+                first, last = period.start.isoformat()[:7], period.end.isoformat()[:7]
+                rows = rows.where(F.col(star.PURCHASE_MONTH).between(first, last))
+            rows = rows.where(within(period))
+        return rows.withColumn("month", month_index("purchase_date"))
+
+    def _with_totals(
+        self, orders: DataFrame, period: Period | None, attributes: Collection[str]
+    ) -> DataFrame:
+        """Lines and reviews are summed before the join, which shrinks a huge order in advance."""
+        missing = set(attributes).difference(orders.columns)
+        if missing.intersection(AMOUNTS):
+            amounts = self.described_lines(period).groupBy("order_id").agg(*sums(*AMOUNTS))
+            orders = orders.join(amounts, "order_id", "left")
+        if missing.intersection(REVIEW_TOTALS):
+            orders = orders.join(reviews_per_order(self.tables["fact_reviews"]), "order_id", "left")
+        return orders
 
 
 class LiveWarehouse(Warehouse):
-    """A warehouse that is never written: each question is planned straight onto staging."""
+    """A warehouse that is never written: each question is planned straight onto staging.
+
+    It gives the same rows as a stored one. But as the line fact and the customer dimension would
+    have to be derived anew for each question, it goes around them wherever that saves a join.
+    """
 
     def __init__(self, spark: SparkSession, staged: Tables, calendar: Period = rules.CALENDAR):
         super().__init__(spark, star.star_tables(spark, staged, calendar))
         self.staged = staged
         self.calendar = calendar
 
-    def _order_rows(self, period: Period | None) -> DataFrame:
-        return self.tables["fact_orders"].where(within(period)).drop(star.PURCHASE_MONTH)
-
-    def _line_rows(self, period: Period | None) -> DataFrame:
-        # Every caller joins these to their orders, so the line fact's own join would be a second.
-        return self.staged["order_items"]
-
-
-class FlatWarehouse(Warehouse):
-    """A warehouse whose joins are done once and kept in a workspace ``folder``.
-
-    Jobs that ask dozens of questions then scan two wide tables, reading only the columns and
-    days they need, instead of joining the facts and dimensions again for each question.
-    """
-
-    def __init__(self, source: Warehouse, folder: str):
-        super().__init__(source.spark, source.tables)
-        self.calendar = source.calendar
-        orders = source.orders(None, *DATE.attributes, *CUSTOMER.attributes, *REVIEW_TOTALS)
-        plans = {
-            "orders": orders.sortWithinPartitions("purchase_date"),
-            "reviews": source.review_bundles,
-        }
-        written = for_each(self.spark, plans, lambda name: materialise(plans[name], folder))
-        self._orders, self.review_bundles = written["orders"], written["reviews"]
-        lines = source._line_rows(None).join(self._orders, "order_id")
-        lines = self.describe(lines, LINE_DIMENSIONS, LINE_COLUMNS)
-        self._lines = materialise(lines.sortWithinPartitions("purchase_date"), folder)
-
-    def orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
-        return self._only(self._orders, period, attributes)
-
     def lines(self, period: Period | None = None, *attributes: str) -> DataFrame:
-        return self._only(self._lines, period, attributes)
-
-    def baskets(self, period: Period | None = None, *attributes: str) -> DataFrame:
-        split_by = [name for name in LINE_COLUMNS if name in attributes]
-        order_columns = self.orders(period, *attributes).columns
-        return _sum_lines(self.lines(period, *attributes), [*order_columns, *split_by])
+        """Join the staged lines to their orders, summed first if nothing tells them apart."""
+        if set(attributes).isdisjoint(LINE_COLUMNS):
+            return self.baskets(period, *attributes)
+        orders = self.orders(period, *attributes)
+        lines = lookup(self.described_lines(period), orders, "order_id", "inner")
+        return _pick(self.describe(lines, attributes), [*attributes, *AMOUNTS])
 
-    @staticmethod
-    def _only(rows: DataFrame, period: Period | None, attributes: Collection[str]) -> DataFrame:
-        offered = [name for side in (*ORDER_DIMENSIONS, *LINE_DIMENSIONS) for name in side.attributes]
-        unwanted = [name for name in (*offered, *REVIEW_TOTALS) if name not in attributes]
-        return rows.where(within(period)).drop(*unwanted)
+    def persons(
+        self, period: Period | None, totals: Mapping[str, str], *attributes: str
+    ) -> DataFrame:
+        """Find each person's attributes and totals in the same aggregate."""
+        orders = self._with_totals(self.staged["orders"], period, attributes).withColumns(
+            {"month": month_index("purchase_date"), "counted": is_delivered() & within(period)}
+        )
+        aggregates = [f"{total} FILTER (WHERE counted) AS {name}" for name, total in totals.items()]
+        aggregates.append("any(counted) AS counted")
+        persons = star.dim_customer(orders, self.staged["customers"], *map(F.expr, aggregates))
+        own = [name for name in attributes if name in CUSTOMER.attributes]
+        return (
+            persons.where("counted")
+            .withColumnsRenamed(dict(CUSTOMER.renamed))
+            .select(CUSTOMER.key, *totals, *own)
+        )
+
+    def described_lines(self, period: Period | None, *attributes: str) -> DataFrame:
+        """All staged lines, which have no date of their own."""
+        return self.describe(_with_amounts(self.staged["order_items"]), attributes)
+
+    def to_baskets(
+        self, lines: DataFrame, split_by: Sequence[str], period: Period | None, *attributes: str
+    ) -> DataFrame:
+        """Sum the lines first and join their orders afterwards."""
+        baskets = lines.groupBy("order_id", *split_by).agg(*sums(*AMOUNTS))
+        return lookup(baskets, self.orders(period, *attributes), "order_id", "inner")
 
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse stored in a folder, or else a live one over the raw tables in that folder."""
-    area = TableArea(spark, data_dir)
-    if area.exists("fact_orders"):
-        return Warehouse.read(area)
+    stored = TableArea(spark, data_dir).tables()
+    missing = [name for name in star.TABLES if name not in stored]
+    if not missing:
+        return Warehouse(spark, stored)
+    if len(missing) < len(star.TABLES):
+        raise FileNotFoundError(f"the warehouse in {data_dir} lacks {', '.join(missing)}")
     return LiveWarehouse(spark, stage(read_raw(spark, data_dir)))
 
 
-def _months_of(fact: DataFrame, period: Period | None) -> DataFrame:
-    """Keep the partitions that a period touches."""
-    if period is not None:
-        first, last = period.start.isoformat()[:7], period.end.isoformat()[:7]
-        fact = fact.where(F.col(star.PURCHASE_MONTH).between(first, last))
-    return fact.drop(star.PURCHASE_MONTH)
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    """A line is a basket of one unit."""
+    named = lines.withColumnsRenamed({"price": "revenue", "freight_value": "freight"})
+    return named.withColumn("units", F.expr("1L"))
 
 
-def _sum_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
-    return lines.groupBy(*keys).agg(
-        F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"), row_count("units")
-    )
+def _pick(rows: DataFrame, attributes: Collection[str]) -> DataFrame:
+    """Keep the order columns and those of the attributes that apply to these rows."""
+    wanted = {*ORDER_COLUMNS, *attributes}
+    return rows.selectExpr(*(name for name in rows.columns if name in wanted))

@@ -1,9 +1,14 @@
 """Carrying reviews from orders over to the sellers, products or slicer settings that hold them.
 
-A review belongs to a whole order, and an order can belong to many groups. Pairing each review
-with each of those groups would multiply the two within a busy order. Review rows and scores
-simply add up, so they travel as one total per order. Distinct review ids do not, because an id
-can be repeated or cover several orders, so those few ids travel separately and correct the count.
+A review belongs to a whole order, and an order can belong to many groups. Pairing each review with
+each of those groups would multiply the two within a busy order. So reviews travel in *bundles*:
+
+* Review rows and scores simply add up, and make one bundle of totals per order.
+* Distinct review ids do not add up, because an id can be repeated or cover several orders. Each
+  such id has a bundle of its own on each of its orders, and these correct the count.
+* On a crowded order that could again be very many. So an id's ``home`` is the most crowded order
+  that it occurs on, and there all its fellows share one bundle. A group that holds that order has
+  all of these ids; any other group has those that it meets away from home.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,16 +16,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, sums
-from tallyhouse.functions.numbers import ratio, sum_or_zero
+from tallyhouse.functions.columns import row_count, summed, sums
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ranking import top_k
 
-# An order with more review rows than this is crowded, and its repeated ids travel as one bundle.
-# The limit on such orders bounds a broadcast. Neither number has any effect on the results.
+# An order with more review rows than this is crowded. The limit on such orders bounds a broadcast;
+# any beyond it are treated like ordinary orders. Neither number has any effect on the results.
 CROWDED_ABOVE = 100
 MOST_CROWDED_ORDERS = 10_000
 
+_ADDITIVE = ("review_rows", "score_sum", "repeat_rows")
+
 
 def reviews_per_order(reviews: DataFrame) -> DataFrame:
     """One row per reviewed order with its ``review_rows`` and their ``score_sum``."""
@@ -30,11 +37,11 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
 
 
 def review_bundles(reviews: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """Each order's reviews in the compact form that :func:`totals_with_reviews` takes.
+    """The bundles of every reviewed order.
 
-    Besides one row of totals per order, there are rows for the ids that occur more than once.
-    Such an id has a ``home`` if it occurs on a crowded order: the rank of the busiest one. At home,
-    all ids share one row. Anywhere else an id has a row of its own, as ``away_id``.
+    A bundle of totals has ``review_rows`` and ``score_sum``. A bundle of repeated ids has their
+    ``repeat_rows``, their number as ``repeat_ids`` and the rank of their ``home`` if they have
+    one. Unless it is at home, it holds the single id ``away_id``.
     """
     per_order = reviews_per_order(reviews)
     crowded = top_k(
@@ -58,49 +65,42 @@ def review_bundles(reviews: DataFrame, crowded_above: int = CROWDED_ABOVE) -> Da
     return union_all([per_order, repeats])
 
 
-def totals_with_reviews(
-    held_orders: DataFrame,
-    bundles: DataFrame,
-    keys: Sequence[str],
-    figures: Mapping[str, Column] | None = None,
-    spread: Mapping[str, Column] | None = None,
+def with_bundles(held_orders: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Repeat each row for every bundle of its ``order_id``, keeping those without reviews."""
+    return held_orders.join(bundles, "order_id", "left")
+
+
+def sum_bundles(held_bundles: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """Merge each group's bundles as far as that loses nothing. The rows are bundles again."""
+    merged = held_bundles.groupBy(*keys, "home", "away_id")
+    return merged.agg(*sums(*_ADDITIVE, "repeat_ids"), *also)
+
+
+def review_totals(
+    held_bundles: DataFrame, keys: Sequence[str], figures: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Per group: ``review_rows``, ``score_sum`` and ``review_count``, the distinct review ids.
 
     Args:
-        held_orders: One row per group and ``order_id``.
-        bundles: The result of :func:`review_bundles`.
+        held_bundles: The result of :func:`with_bundles` for one row per group and order.
         keys: The columns that name a group.
-        figures: Further values to sum over the group's orders in the same pass. They can use
-            the order's ``review_rows``, which is null for an order without reviews.
-        spread: For a key, a generator of all the values under which a group is to count, such
-            as every later month. It multiplies partial sums rather than orders.
+        figures: Further SQL expressions to sum over the group's orders in the same pass.
     """
     figures = figures or {}
-    additive = [*figures, "review_rows", "score_sum", "repeat_rows"]
-    once_per_order = F.col("repeat_rows").isNull()
-    per_id = (
-        held_orders.join(bundles, "order_id", "left")
-        .groupBy(*keys, "home", "away_id")
+    per_order = {name: f"if(repeat_rows IS NULL, {value}, NULL)" for name, value in figures.items()}
+    repeat_ids = "coalesce(sum(repeat_ids) FILTER (WHERE away_id IS NULL), count(away_id))"
+    surplus_rows = "coalesce(sum(repeat_rows - repeat_ids), 0)"
+    return (
+        sum_bundles(held_bundles, keys, *summed(per_order))
+        .groupBy(*keys, "home")
+        .agg(*sums(*figures, *_ADDITIVE), F.expr(f"{repeat_ids} AS repeat_ids"))
+        .groupBy(*keys)
         .agg(
-            *(F.sum(F.when(once_per_order, value)).alias(name) for name, value in figures.items()),
-            *sums("review_rows", "score_sum", "repeat_rows"),
-            F.expr("sum(if(away_id IS NULL, repeat_ids, NULL)) AS home_ids"),
+            *sums(*figures, "score_sum"),
+            F.expr("coalesce(sum(review_rows), 0) AS review_rows"),
+            F.expr(f"coalesce(sum(review_rows), 0) - {surplus_rows} AS review_count"),
         )
     )
-    for key, values in (spread or {}).items():
-        per_id = per_id.withColumn(key, values)
-    away_ids = F.count_distinct("away_id") if spread else F.count("away_id")
-    # A group that holds the home order already has every id that it also meets elsewhere.
-    per_home = per_id.groupBy(*keys, "home").agg(
-        *sums(*additive), F.coalesce(F.sum("home_ids"), away_ids).alias("repeat_ids")
-    )
-    review_rows = sum_or_zero("review_rows")
-    return per_home.groupBy(*keys).agg(
-        *sums(*figures, "score_sum"),
-        review_rows.alias("review_rows"),
-        (review_rows - sum_or_zero("repeat_rows") + sum_or_zero("repeat_ids")).alias("review_count"),
-    )
 
 
 def mean_score(min_reviews: int = 0) -> Column:

@@ -20,7 +20,7 @@ from tallyhouse.functions.orders import (
 )
 from tallyhouse.functions.text import state_code, trimmed_or_null
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.tables import LazyTables, Tables
+from tallyhouse.sources.lazy import LazyTables, Tables
 
 REJECTION_TABLES = ("orders_rejected", "order_items_rejected", "reviews_rejected")
 

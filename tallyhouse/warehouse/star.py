@@ -1,13 +1,13 @@
 """The star schema: four dimensions and three facts, built from the staging tables only."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.dates import date_key, year_month
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.period import Period
-from tallyhouse.sources.tables import LazyTables, Tables
+from tallyhouse.sources.lazy import LazyTables, Tables
 
 TABLES = (
     "dim_date",
@@ -30,7 +30,10 @@ KEYS = {
 
 # Orders and their lines are stored by month, so that a period reads only its own files.
 PURCHASE_MONTH = "purchase_month"
-PARTITIONS = {"fact_orders": PURCHASE_MONTH, "fact_order_items": PURCHASE_MONTH}
+STORED_BY_MONTH = ("fact_orders", "fact_order_items")
+
+# Every stored line repeats these columns of its order, so that the largest join is paid only once.
+ORDER_OUTCOME = ("order_status", "purchase_date", "is_late", "delivery_days")
 
 
 def dim_date(spark: SparkSession, calendar: Period = rules.CALENDAR) -> DataFrame:
@@ -49,23 +52,24 @@ def dim_date(spark: SparkSession, calendar: Period = rules.CALENDAR) -> DataFram
     )
 
 
-def dim_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per person with an order: their latest address and first delivered order's date.
+def dim_customer(orders: DataFrame, customers: DataFrame, *also: Column) -> DataFrame:
+    """One row per person with an order, beside any further aggregates of their orders.
 
-    ``customer_id`` is issued anew for each order, so the grain is ``customer_unique_id``. Two
-    orders on one day are told apart by id, so that the address never depends on row order.
+    ``customer_id`` is issued anew for each order, so the grain is ``customer_unique_id``. The
+    address is that of the latest order of any status; two orders on one day are told apart by id,
+    so that it never depends on row order. Only delivered orders count as first or repeat orders.
     """
-    latest = F.max(F.struct("purchase_date", "order_id", "customer_city", "customer_state"))
-    first_delivered = F.min(F.when(is_delivered(), F.col("purchase_date")))
+    recency = F.struct("purchase_date", "order_id")
+    delivered_purchase = F.when(is_delivered(), F.col("purchase_date"))
     return (
         orders.join(customers, "customer_id")
         .groupBy("customer_unique_id")
-        .agg(latest.alias("latest"), first_delivered.alias("first_order_date"))
-        .selectExpr(
-            "customer_unique_id",
-            "latest.customer_city AS most_recent_customer_city",
-            "latest.customer_state AS most_recent_customer_state",
-            "first_order_date",
+        .agg(
+            F.max_by("customer_city", recency).alias("most_recent_customer_city"),
+            F.max_by("customer_state", recency).alias("most_recent_customer_state"),
+            F.min(delivered_purchase).alias("first_order_date"),
+            (F.count(delivered_purchase) > 1).alias("has_reordered"),
+            *also,
         )
     )
 
@@ -85,12 +89,11 @@ def fact_orders(orders: DataFrame, customers: DataFrame, carry: tuple[str, ...]
         "is_late",
         "delivery_days",
         *carry,
-        year_month("purchase_date").alias(PURCHASE_MONTH),
     )
 
 
 def fact_order_items(order_items: DataFrame, order_fact: DataFrame) -> DataFrame:
-    """One row per line of an order in the order fact, carrying the order's person."""
+    """One row per line of an order in the order fact, carrying the order's person and outcome."""
     return order_items.join(order_fact, "order_id").select(
         "order_id",
         "order_item_id",
@@ -99,10 +102,15 @@ def fact_order_items(order_items: DataFrame, order_fact: DataFrame) -> DataFrame
         "customer_unique_id",
         "price",
         "freight_value",
-        PURCHASE_MONTH,
+        *ORDER_OUTCOME,
     )
 
 
+def with_purchase_month(fact: DataFrame) -> DataFrame:
+    """Add the column by which orders and their lines are partitioned."""
+    return fact.withColumn(PURCHASE_MONTH, year_month("purchase_date"))
+
+
 def star_tables(spark: SparkSession, staged: Tables, calendar: Period = rules.CALENDAR) -> Tables:
     """The seven warehouse tables of a set of staging tables.
 
