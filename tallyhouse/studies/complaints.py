@@ -47,9 +47,15 @@ FEWEST_UNCUED_MENTIONS = 3
 
 
 def review_clauses(raw_reviews: DataFrame) -> DataFrame:
-    """One row per validly scored review and distinct ``clause`` of its whole text."""
-    return raw_reviews.where(has_valid_score()).select(
-        "order_id", "review_score", F.explode(clauses("review_comment_message")).alias("clause")
+    """One row per validly scored review and distinct ``clause`` of its whole text.
+
+    What has no word in it, such as a number or the rest of an emoticon, is not a clause.
+    """
+    clause = F.explode(clauses("review_comment_message")).alias("clause")
+    return (
+        raw_reviews.where(has_valid_score())
+        .select("order_id", "review_score", clause)
+        .where(F.col("clause").rlike(r"\p{L}{2}"))
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import with_common_terms
 from tallyhouse.sources.schemas import INPUTS
+from tallyhouse.sources.tables import TableArea
 
 DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -28,6 +29,18 @@ def ask(data_dir: str, query: str) -> list[tuple]:
     return connect(data_dir).sql(with_common_terms(query)).fetchall()
 
 
+def records(data_dir: str, query: str) -> list[dict]:
+    """The rows of a query that may use the common terms, by column name."""
+    relation = connect(data_dir).sql(with_common_terms(query))
+    names = relation.columns
+    return [dict(zip(names, row)) for row in relation.fetchall()]
+
+
+def snapshot(area: TableArea) -> dict[str, list[tuple]]:
+    """The rows of every published table of an area."""
+    return {name: rows(table) for name, table in area.tables().items()}
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows, or some of its columns, as sorted tuples with nulls first."""
     return in_order((frame.select(*columns) if columns else frame).collect())
