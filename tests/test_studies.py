@@ -147,7 +147,7 @@ def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
     # The review texts are made up for this test.
     reviews = [
         ("fragile", 1, "Hello! It broke at once \\o/", 15),
-        ("fragile", 2, "Hello, " + "well, " * 5_000 + "and NO  reply", 5),
+        ("fragile", 2, "Hello, " * 5_000 + "and NO  reply", 5),
         ("smelly", 1, "Hello. Smells of fish", 20),
         ("smelly", 1, "my cat sneezed", 1),
         ("liked", 5, "Hello, delivery was quick", 40),
