@@ -23,6 +23,11 @@ def last_day(month: int) -> date:
     return first.replace(day=calendar.monthrange(first.year, first.month)[1])
 
 
+def month_text(month: int) -> str:
+    """A month numbered by :func:`month_of` as text, such as ``2017-03``."""
+    return f"{month // 12:04d}-{month % 12 + 1:02d}"
+
+
 def add_months(day: date, months: int) -> date:
     """The same day number some months later, or that month's last day if it is shorter."""
     last = last_day(month_of(day) + months)

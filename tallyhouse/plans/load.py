@@ -88,6 +88,6 @@ def load_item_lines(lines: DataFrame, area: TableArea) -> DataFrame:
 def load_item_export_text(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the good lines of ``item_export_lines`` and quarantine every other with its reason."""
+    """Load the good lines of unchecked CSV text, and quarantine every other with its reason."""
     lines = read_raw(spark, data_dir)["item_export_lines"]
     return load_item_lines(lines, output_area(spark, output_dir).area(RAW))

@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import side_by_side, union_all
 from tallyhouse.period import Period
 from tallyhouse.plans.build import write_warehouse
 from tallyhouse.quality.reconciliation import ReconciliationError
-from tallyhouse.report.pages import VISUALS
+from tallyhouse.report.pages import VISUALS, notes
 from tallyhouse.rules import REPORTING_PERIOD
 from tallyhouse.sources.lazy import LazyTables, Tables
 from tallyhouse.sources.scratch import output_area, workspace
@@ -83,6 +83,7 @@ def write_report(
         )
         visuals = {name: partial(visual, joined, selection) for name, visual in VISUALS.items()}
         update.replace_all(LazyTables(visuals))
+        update.replace("notes", notes(joined, selection))
         cards, matrix = update.read("executive_cards"), update.read("category_matrix")
         reconcile_report(warehouse, selection, cards, matrix)
     return area.tables()

@@ -1,17 +1,20 @@
 """One function per visual, each a choice of measures and a grouping. Nothing is defined here."""
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import sums
+from tallyhouse.functions.columns import row_count, sums
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.measures import MEASURES, Selection, evaluate
+from tallyhouse.measures.selection import SLICERS
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import top_k
+from tallyhouse.period import last_day, month_of, month_text
 from tallyhouse.rules import THRESHOLDS
 from tallyhouse.sources.scratch import materialise
+from tallyhouse.warehouse.buyers import active_persons, repeat_buyer, repeat_persons
 from tallyhouse.warehouse.dimensions import LINE_COLUMNS, SELLER
 from tallyhouse.warehouse.model import Warehouse
 
@@ -203,12 +206,39 @@ PAGES: dict[str, tuple[Visual, ...]] = {
 VISUALS: dict[str, Visual] = {visual.__name__: visual for page in PAGES.values() for visual in page}
 
 
+def notes(warehouse: Warehouse, selection: Selection) -> DataFrame:
+    """What a reader needs beside the figures: the slicers, and where the trends stop.
+
+    The lifetime repeat rate is here too, as that of any period depends on the period's length.
+    """
+    lifetime_rate = ratio(repeat_persons("orders"), active_persons("orders"))
+    labels = {name: getattr(selection, name) for name in SLICERS}
+    labels["first_incomplete_month"] = _open_month(warehouse)
+    return (
+        warehouse.sold_baskets(None, "has_reordered")
+        .groupBy(repeat_buyer())
+        .agg(row_count("orders"))
+        .select(
+            F.expr(f"DATE '{selection.period.start}' AS start_date"),
+            F.expr(f"DATE '{selection.period.end}' AS end_date"),
+            *(F.lit(label).cast("string").alias(name) for name, label in labels.items()),
+            lifetime_rate.alias("lifetime_repeat_purchase_rate"),
+        )
+    )
+
+
 def complete_months(warehouse: Warehouse, trend: DataFrame) -> DataFrame:
     """Leave out the latest month while it is partial, as it would read as a collapse."""
-    if warehouse.last_purchase is None:
-        return trend
-    open_month = (warehouse.last_purchase + timedelta(days=1)).isoformat()[:7]
-    return trend.where(F.col("year_month") < open_month)
+    return trend.where(F.col("year_month") < F.lit(_open_month(warehouse)))
+
+
+def _open_month(warehouse: Warehouse) -> str | None:
+    """The first month that the orders do not yet cover to its last day."""
+    latest = warehouse.last_purchase
+    if latest is None:
+        return None
+    month = month_of(latest)
+    return month_text(month + 1 if latest == last_day(month) else month)
 
 
 def _largest(groups: DataFrame, key: str, count: int) -> DataFrame:

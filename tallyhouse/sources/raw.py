@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Files
 from tallyhouse.sources.lazy import LazyTables, Tables
 from tallyhouse.sources.schemas import INPUTS
 from tallyhouse.sources.tables import TableArea
@@ -31,12 +30,13 @@ def stream_raw(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of ``<name>.parquet`` as a stream, to which each new file in that folder adds."""
-    if not Files(spark, data_dir).exists(data_dir):
-        raise FileNotFoundError(f"there is no input folder {data_dir}")
+    area = TableArea(spark, data_dir)
+    if name in area.tables() or not area.files.exists(data_dir):
+        raise FileNotFoundError(f"{data_dir} is not a folder in which files of {name} arrive")
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark passes over files that are a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A stream takes a folder or a pattern. The braces make a pattern that a single file fits too.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}}}.parquet")
+    return reader.parquet(f"{area.root}/{{{name}}}.parquet")

@@ -1,11 +1,13 @@
 """Running a stream whose micro-batches update stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import sums
 from tallyhouse.sources.lazy import Tables
+from tallyhouse.sources.scratch import materialise, workspace
 from tallyhouse.sources.tables import TableArea, Update
 
 # Takes a batch and the tables as they were before it, and makes the batch's changes.
@@ -41,6 +43,16 @@ def catch_up(stream: DataFrame, area: TableArea, step: BatchStep) -> Tables:
     return area.tables()
 
 
+@contextmanager
+def static_side(frame: DataFrame, files_per_batch: int | None) -> Iterator[DataFrame]:
+    """A frame that every batch joins, computed ahead if a limit on files makes several batches."""
+    if files_per_batch is None:
+        yield frame
+        return
+    with workspace(frame.sparkSession) as folder:
+        yield materialise(frame, folder)
+
+
 def add_up(totals: DataFrame | None, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The running ``totals``, if there are any yet, plus a batch's figures; one row per key."""
     if totals is None:

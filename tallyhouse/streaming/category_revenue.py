@@ -5,39 +5,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
-from tallyhouse.sources.lazy import Tables, with_tables
-from tallyhouse.sources.raw import read_raw, stream_raw
+from tallyhouse.sources.lazy import Tables
+from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import Update
-from tallyhouse.streaming.batches import add_up, catch_up
-from tallyhouse.warehouse.model import LiveWarehouse
-from tallyhouse.warehouse.staging import stage
+from tallyhouse.streaming.batches import add_up, catch_up, static_side
+from tallyhouse.warehouse.dimensions import PRODUCT
+from tallyhouse.warehouse.model import open_warehouse
+from tallyhouse.warehouse.staging import clean_order_items, rejected_order_items
 
 TOTALS = "category_revenue"
 QUARANTINE = "order_items_rejected"
 
 
-def apply_lines(raw: Tables, batch: DataFrame, stored: Tables, update: Update) -> None:
+def apply_lines(
+    delivered: DataFrame, products: DataFrame, batch: DataFrame, stored: Tables, update: Update
+) -> None:
     """Quarantine a batch's badly priced lines and add its sales to the stored totals.
 
-    A line is judged by its order and product as ``raw`` has them when it arrives.
+    A line counts by what is known of its order and product when it arrives.
     """
-    staged = stage(with_tables(raw, raw_order_items=batch))
     sales = (
-        LiveWarehouse(batch.sparkSession, staged)
-        .sold_lines(None, "category")
+        clean_order_items(batch)
+        .join(delivered, "order_id")
+        .join(products, "product_id", "left")
         .groupBy("month", "category")
         .agg(
-            money(F.sum("revenue")).alias("revenue"),
-            F.sum("units").alias("units_sold"),
-            money(F.sum("freight")).alias("freight"),
+            money(F.sum("price")).alias("revenue"),
+            row_count("units_sold"),
+            money(F.sum("freight_value")).alias("freight"),
         )
         .select(month_label(), "category", "revenue", "units_sold", "freight")
     )
     update.replace(TOTALS, add_up(stored.get(TOTALS), sales, ["year_month", "category"]))
-    update.append(QUARANTINE, staged[QUARANTINE].hint("rebalance"))
+    update.append(QUARANTINE, rejected_order_items(batch).hint("rebalance"))
 
 
 def stream_category_revenue(
@@ -46,7 +50,11 @@ def stream_category_revenue(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in the new files of ``raw_order_items``, and return revenue by month and category."""
+    """Take in the new files of order lines, and return revenue by month and category."""
     lines = stream_raw(spark, data_dir, "raw_order_items", files_per_batch)
     area = output_area(spark, output_dir).area("streams/category_revenue")
-    return catch_up(lines, area, partial(apply_lines, read_raw(spark, data_dir)))[TOTALS]
+    warehouse = open_warehouse(spark, data_dir)
+    orders = warehouse.delivered_orders().select("order_id", "month")
+    with static_side(orders, files_per_batch) as delivered:
+        step = partial(apply_lines, delivered, warehouse.dimension(PRODUCT, "category"))
+        return catch_up(lines, area, step)[TOTALS]

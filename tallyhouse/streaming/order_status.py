@@ -33,6 +33,7 @@ def apply_exports(batch: DataFrame, stored: Tables, update: Update) -> None:
         states = materialise(known.unionByName(arrivals), folder)
         orders = states.select("order_id").distinct()
         upsert(update, STATUS, orders, _latest(states), states.select(PURCHASE_MONTH))
+        # The write reads from the workspace, which must outlive it.
         update.wait()
 
 
@@ -42,7 +43,7 @@ def stream_order_status(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in the new files of ``raw_order_updates``, and return every order's latest state."""
+    """Take in the new files of order updates, and return every order's latest state."""
     exports = stream_raw(spark, data_dir, "raw_order_updates", files_per_batch)
     area = output_area(spark, output_dir).area("streams/order_status")
     return catch_up(exports, area, apply_exports)[STATUS].drop(PURCHASE_MONTH)

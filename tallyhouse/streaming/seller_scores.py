@@ -11,9 +11,9 @@ from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import Update
-from tallyhouse.streaming.batches import add_up, catch_up
+from tallyhouse.streaming.batches import add_up, catch_up, static_side
 from tallyhouse.warehouse.model import open_warehouse
-from tallyhouse.warehouse.reviews import mean_score, review_bundles, review_totals, with_bundles
+from tallyhouse.warehouse.reviews import mean_score, review_bundles, review_totals
 from tallyhouse.warehouse.staging import clean_reviews, rejected_reviews
 
 SCORES = "seller_scores"
@@ -32,8 +32,8 @@ def apply_reviews(
     """
 
     def figures(reviews: DataFrame) -> DataFrame:
-        totals = review_totals(with_bundles(seller_orders, review_bundles(reviews)), ["seller_id"])
-        return totals.where("review_rows > 0").select("seller_id", *FIGURES)
+        held = seller_orders.join(review_bundles(reviews), "order_id")
+        return review_totals(held, ["seller_id"]).select("seller_id", *FIGURES)
 
     arrivals = clean_reviews(batch)
     update.append(ACCEPTED, arrivals)
@@ -54,14 +54,15 @@ def stream_seller_scores(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Take in the new files of ``raw_reviews``, and return the figures of every reviewed seller.
+    """Take in the new files of reviews, and return the figures of every reviewed seller.
 
     A seller's score stays null until it has enough distinct reviews.
     """
     reviews = stream_raw(spark, data_dir, "raw_reviews", files_per_batch)
-    seller_orders = open_warehouse(spark, data_dir).baskets(None, "seller_id")
     area = output_area(spark, output_dir).area("streams/seller_scores")
-    step = partial(apply_reviews, seller_orders)
-    scores = catch_up(reviews.drop("review_comment_message"), area, step)[SCORES]
+    baskets = open_warehouse(spark, data_dir).baskets(None, "seller_id")
+    with static_side(baskets.select("order_id", "seller_id"), files_per_batch) as seller_orders:
+        step = partial(apply_reviews, seller_orders)
+        scores = catch_up(reviews.drop("review_comment_message"), area, step)[SCORES]
     score = mean_score(THRESHOLDS.seller_reviews).alias("avg_review_score")
     return scores.select("seller_id", "review_rows", "review_count", score)

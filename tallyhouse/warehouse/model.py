@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import month_index, within
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import lookup
-from tallyhouse.period import Period
+from tallyhouse.period import Period, month_of, month_text
 from tallyhouse.sources.lazy import Tables, with_tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import materialise
@@ -177,7 +177,7 @@ class Warehouse:
         rows = self.tables[name]
         if period is not None:
             if star.PURCHASE_MONTH in rows.columns:
-                first, last = period.start.isoformat()[:7], period.end.isoformat()[:7]
+                first, last = (month_text(month_of(day)) for day in (period.start, period.end))
                 rows = rows.where(F.col(star.PURCHASE_MONTH).between(first, last))
             rows = rows.where(within(period))
         return rows.withColumn("month", month_index("purchase_date"))

@@ -82,7 +82,7 @@ def review_totals(
     """Per group: ``review_rows``, ``score_sum`` and ``review_count``, the distinct review ids.
 
     Args:
-        held_bundles: The result of :func:`with_bundles` for one row per group and order.
+        held_bundles: One row per group and order, joined to the order's bundles.
         keys: The columns that name a group.
         figures: Further SQL expressions to sum over the group's orders in the same pass.
     """

@@ -56,6 +56,7 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(trading, tmp
 def test_the_report_applies_each_slicer_where_it_belongs(trading, output):
     trading.run(publish.report_pack_refresh, output, Selection(category="light"))
     assert snapshot(TableArea(trading.spark, output).area("report")) == {
+        "notes": [(date(2017, 1, 1), date(2018, 7, 31), "light", None, None, "2017-03", 1 / 3)],
         "executive_cards": [(True, 450, 3, 150, 2, 0.75, 0)],
         "revenue_and_orders_trend": [("2017-01", 100, 1), ("2017-02", 300, 1)],
         "top_categories": [("light", 450, 1)],
