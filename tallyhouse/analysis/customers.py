@@ -70,15 +70,18 @@ def repeat_rate_by_segment(warehouse: Warehouse) -> DataFrame:
         warehouse.described_lines(None, "category")
         .groupBy("order_id")
         .agg(
-            F.collect_set(_segment("category", F.col("category"))).alias("categories"),
-            F.collect_set(_segment("price_band", band("revenue", PRICE_BANDS))).alias("bands"),
+            F.collect_set("category").alias("listed"),
+            F.bool_or(F.isnull("category")).alias("has_unlisted"),
+            F.collect_set(band("revenue", PRICE_BANDS)).alias("price_band"),
         )
+        .withColumn("category", F.expr("if(has_unlisted, concat(listed, array(NULL)), listed)"))
     )
-    segments = F.concat("categories", "bands", F.array(_segment("state", F.col("customer_state"))))
     return (
         warehouse.delivered_orders(None, "customer_state", "has_reordered")
         .join(of_lines, "order_id")
-        .select(repeat_buyer(), F.inline(segments))
+        .select(repeat_buyer(), "category", "price_band", F.array("customer_state").alias("state"))
+        .unpivot("repeat_buyer", None, "segment_type", "segments")
+        .withColumn("segment", F.explode("segments"))
         .groupBy("segment_type", "segment", "repeat_buyer")
         .agg(row_count("orders"))
         .groupBy("segment_type", "segment")
@@ -177,11 +180,6 @@ def cohorts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _segment(kind: str, value: Column) -> Column:
-    """A struct, so that a set of segments keeps a null value."""
-    return F.struct(F.lit(kind).alias("segment_type"), value.alias("segment"))
-
-
 def _repeat_rate() -> Column:
     return ratio("repeat_customers", "active_customers").alias("repeat_purchase_rate")
 

@@ -1,4 +1,4 @@
-"""The command line: load exports, run a job, evaluate measures or query the warehouse in SQL."""
+"""The command line: load exports, run a job, evaluate measures or query stored tables in SQL."""
 
 import argparse
 import inspect
@@ -19,6 +19,7 @@ from tallyhouse.plans.load import load_csv_exports
 from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_exports import CsvLayout, write_export
+from tallyhouse.sources.tables import TableArea
 from tallyhouse.warehouse.model import open_warehouse
 from tallyhouse.warehouse.staging import CleaningOptions
 
@@ -43,12 +44,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        _deliver(args.action(build_session(), args), args)
-    except (UsageError, ScopeError) as error:
+        result = args.action(build_session(), args)
+    except (UsageError, ScopeError, FileNotFoundError) as error:
         parser.error(str(error))
     except (KeyViolation, ReconciliationError) as error:
         log.error("stopped before publishing: %s", error)
         return 1
+
+    _deliver(result, args)
+    if args.fail_if and not result.where(args.fail_if).isEmpty():
+        log.error("the result has rows where %s", args.fail_if)
+        return 1
     return 0
 
 
@@ -66,7 +72,7 @@ def catalogue() -> str:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    layout = CsvLayout("\r\n" if args.crlf else "\n", args.extra_columns)
+    layout = CsvLayout("\r\n" if args.crlf else "\n", args.extra_columns, dict(args.file))
     return load_csv_exports(spark, args.data, args.output_dir, layout=layout)
 
 
@@ -93,10 +99,21 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    open_warehouse(spark, args.data).create_views()
+    tables = dict(TableArea(spark, args.data).tables())
+    if not tables or "raw_orders" in tables:
+        tables |= open_warehouse(spark, args.data).tables
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
     return spark.sql(args.query)
 
 
+def _folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    area = TableArea(spark, args.data)
+    folders_of = area.unused_folders if args.unused else area.folders
+    rows = [(name, folder) for name in area.tables() for folder in folders_of(name)]
+    return spark.createDataFrame(rows, "table_name string, folder string")
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save_csv:
         write_export(result, args.save_csv)
@@ -121,6 +138,7 @@ def _period(text: str) -> Period:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="DIR", help="the input folder")
+    common.add_argument("--fail-if", metavar="SQL", help="exit with 1 if a result row meets this")
     result = common.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     result.add_argument("--save-csv", metavar="DIR", help="write all rows to a new folder")
@@ -140,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output-dir", required=True, metavar="DIR", help="where to keep tables")
     load.add_argument("--crlf", action="store_true", help="records end in CR LF")
     load.add_argument("--extra-columns", action="store_true", help="ignore undeclared columns")
+    load.add_argument("--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
 
     run = commands.add_parser("run", parents=[sliced], help="run a job")
     run.set_defaults(action=_run)
@@ -157,7 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("--by", nargs="+", default=[], choices=GROUPING_COLUMNS, metavar="COLUMN")
     measure.add_argument("--totals", action="store_true", help="add subtotals and a grand total")
 
-    sql = commands.add_parser("sql", parents=[common], help="query the seven warehouse tables")
+    sql = commands.add_parser("sql", parents=[common], help="query the tables of a folder")
     sql.set_defaults(action=_sql)
     sql.add_argument("query", help="a Spark SQL query")
+
+    folders = commands.add_parser("folders", parents=[common], help="list the tables' files")
+    folders.set_defaults(action=_folders)
+    folders.add_argument("--unused", action="store_true", help="list those no longer in use")
     return parser

@@ -1,7 +1,11 @@
-"""Least squares with one effect per ``group`` and one per ``level``, solved exactly in one pass.
+"""Least squares with one effect per ``group`` and one per ``level``, solved without iterating.
+
+There may be any number of groups, such as sellers, but only a few levels, such as states. Given
+everything else, a group's effect is simply the mean of what is left unexplained in that group.
+Putting this into the normal equations removes the groups from them: from each cross product of
+two columns, the part that lies between groups is subtracted. Spark sums those parts, and what
+remains is a small system with one equation per level.
 
-There may be any number of groups, but only a few levels. Each group's effect has a closed form
-given the rest, so it is substituted away, which leaves a system with one equation per level.
 Observations come as *cells*: one row per group and level, with their number as ``weight`` and the
 sums of their values. Cells are read more than once and should be materialised.
 """
@@ -33,34 +37,33 @@ class FlagEffects:
 
 
 def flag_effects(cells: DataFrame) -> FlagEffects:
-    """Regress an outcome on a flag. Cells sum ``flag``, ``outcome`` and ``flagged_outcome``."""
+    """Regress an outcome on a flag. Cells sum ``flag``, ``outcome`` and ``flagged_outcome``.
+
+    Under any controls, the coefficient is the quotient of what they leave of two cross products:
+    the flag's with the outcome, over the flag's with itself.
+    """
     levels, totals = _level_totals(cells, ["weight", "flag", "outcome", "flagged_outcome"])
     if not levels:
         return FlagEffects(0)
     size = len(levels)
-    count, flagged, outcome, both = (int(total.sum()) for total in totals.values())
+    count, flagged, outcome, flagged_outcome = (total.sum() for total in totals.values())
+    products = np.array([flagged, flagged_outcome])
+    between = _between_groups(cells, levels, ["flag", "outcome"], penalty=0)
 
-    def coefficient(flag_variation: float, joint_variation: float) -> float | None:
+    after_mean = products - flagged * np.array([flagged, outcome]) / count
+    after_groups = products - between[size, size:]
+    after_levels = after_groups - _explained_by_levels(
+        system=np.diag(totals["weight"]) - between[:size, :size],
+        sides=np.column_stack([totals["flag"], totals["outcome"]]) - between[:size, size:],
+        weights=totals["weight"],
+    )
+
+    def coefficient(with_itself: float, with_outcome: float) -> float | None:
         # What the controls leave of a 0/1 flag is either nothing or at least 1 / (2 * size).
-        return float(joint_variation / flag_variation) if flag_variation > 0.25 / size else None
+        return float(with_outcome / with_itself) if with_itself > 0.25 / size else None
 
-    alone = flagged * (count - flagged) / count, (both * count - flagged * outcome) / count
-
-    between = _between_groups(cells, levels, ["flag", "outcome"], penalty=0)
-    within = np.array([flagged, both]) - between[size, size:]
-
-    # The level effects are only determined up to a constant per connected set of levels.
-    scale = np.sqrt(totals["weight"])
-    system = (np.diag(totals["weight"]) - between[:size, :size]) / np.outer(scale, scale)
-    sides = np.column_stack([totals["flag"], totals["outcome"]]) - between[:size, size:]
-    strengths, directions = np.linalg.eigh(system)
-    real = strengths > RANK_TOLERANCE
-    projected = directions[:, real].T @ (sides / scale[:, None])
-    explained_by_levels = (projected[:, 0] / strengths[real]) @ projected
-
-    return FlagEffects(
-        count, coefficient(*alone), coefficient(*within), coefficient(*within - explained_by_levels)
-    )
+    remainders = after_mean, after_groups, after_levels
+    return FlagEffects(int(count), *(coefficient(*remainder) for remainder in remainders))
 
 
 def shrunk_group_means(cells: DataFrame, penalty: float) -> DataFrame:
@@ -74,19 +77,17 @@ def shrunk_group_means(cells: DataFrame, penalty: float) -> DataFrame:
     levels, totals = _level_totals(cells, ["weight", "outcome"])
     size = len(levels)
     mean = float(totals["outcome"].sum() / totals["weight"].sum()) if levels else 0.0
-    between = _between_groups(cells, levels, ["outcome"], penalty)
-    overlap = between[:size, :size]
-    system = np.diag(totals["weight"] + penalty) - overlap
-    own_weight = totals["weight"] - overlap.sum(axis=1)
-    residuals = totals["outcome"] - between[:size, size] - mean * own_weight
-    effects = pa.table(
-        {"level": pa.array(levels, pa.string()), "effect": np.linalg.solve(system, residuals)}
-    )
+    centred = cells.withColumn("excess", F.col("outcome") - mean * F.col("weight"))
 
-    unexplained = F.col("outcome") - F.col("weight") * (F.col("effect") + mean)
-    own_effect = F.sum(unexplained) / (F.sum("weight") + penalty)
+    between = _between_groups(centred, levels, ["excess"], penalty)
+    system = np.diag(totals["weight"] + penalty) - between[:size, :size]
+    side = totals["outcome"] - mean * totals["weight"] - between[:size, size]
+    effects = {"level": pa.array(levels, pa.string()), "effect": np.linalg.solve(system, side)}
+    level_effects = cells.sparkSession.createDataFrame(pa.table(effects))
+
+    own_effect = F.expr("sum(excess - weight * effect)") / (F.sum("weight") + penalty)
     return (
-        lookup(cells, F.broadcast(cells.sparkSession.createDataFrame(effects)), "level")
+        lookup(centred, F.broadcast(level_effects), "level")
         .groupBy("group")
         .agg(*sums("weight", "outcome"), (own_effect + mean).alias("adjusted"))
     )
@@ -95,6 +96,7 @@ def shrunk_group_means(cells: DataFrame, penalty: float) -> DataFrame:
 def _level_totals(
     cells: DataFrame, columns: Sequence[str]
 ) -> tuple[list[str | None], dict[str, np.ndarray]]:
+    """The levels, whose number is checked, and each column's sums in their order."""
     rows = term_totals(cells, "level", *sums(*columns))
     totals = {name: np.array([row[name] for row in rows], float) for name in columns}
     return [row["level"] for row in rows], totals
@@ -103,7 +105,7 @@ def _level_totals(
 def _between_groups(
     cells: DataFrame, levels: Sequence[str | None], columns: Sequence[str], penalty: float
 ) -> np.ndarray:
-    """The part of the cross products of the levels and ``columns`` that the groups account for."""
+    """The part of the cross products of the levels, then ``columns``, that lies between groups."""
     entry = F.struct(F.col("level").alias("term"), F.col("weight").alias("value"))
     groups = cells.groupBy("group").agg(
         F.collect_list(entry).alias("entries"), *sums("weight", *columns)
@@ -115,3 +117,16 @@ def _between_groups(
 
     width = len(levels) + len(columns)
     return sum_over_rows(groups.drop("group"), levels, cross_products, (width, width))
+
+
+def _explained_by_levels(system: np.ndarray, sides: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What the levels account for of the first side's cross products with each of the ``sides``.
+
+    Level effects are only determined up to a constant per connected set of levels, so the system
+    is singular, and is inverted only in the directions that it determines.
+    """
+    scale = np.sqrt(weights)
+    strengths, directions = np.linalg.eigh(system / np.outer(scale, scale))
+    determined = strengths > RANK_TOLERANCE
+    projected = directions[:, determined].T @ (sides / scale[:, None])
+    return (projected[:, 0] / strengths[determined]) @ projected

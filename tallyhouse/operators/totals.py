@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, sums
+from tallyhouse.functions.columns import row_count
 from tallyhouse.operators.joins import union_all
 
 
@@ -17,21 +17,11 @@ def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
 def column_total(figure: str) -> Column:
     """A figure's sum over a finished table with one row per month, state or category.
 
-    The whole table passes through one task, so use :func:`grand_totals` for any that grows with
-    the data.
+    The whole table passes through one task, so this is not for any that grows with the data.
     """
     return F.expr(f"sum({figure}) OVER ()")
 
 
-def grand_totals(groups: DataFrame, *figures: str) -> Column:
-    """A struct of the figures' sums over any number of groups, to use as a constant beside each.
-
-    Name every figure that the caller goes on to use. Both readers of ``groups`` then need the
-    same columns, and Spark reuses its shuffle instead of computing it twice.
-    """
-    return groups.agg(F.struct(*sums(*figures))).scalar()
-
-
 def with_total_copy(frame: DataFrame, key: str) -> DataFrame:
     """Repeat each row with ``is_total`` true and ``key`` null.
 

@@ -27,7 +27,7 @@ def load_csv_exports(
     control_totals: Mapping[str, int] | None = None,
     layout: CsvLayout = STANDARD_LAYOUT,
 ) -> DataFrame:
-    """Load ``<export_dir>/<name>.csv`` into the nine raw tables, and profile their columns.
+    """Load the nine CSV exports of a folder into the raw tables, and profile their columns.
 
     The tables replace the earlier load together, and only if each has as many rows as its export:
     its entry in ``control_totals``, or without one, the number of records in its files.
@@ -42,7 +42,7 @@ def load_csv_exports(
     area = output_area(spark, output_dir).area(RAW)
     with area.update() as update:
         for name, schema in EXPORTS.items():
-            export = read_export(spark, f"{export_dir}/{name}.csv", schema, layout)
+            export = read_export(spark, layout.path(export_dir, name), schema, layout)
             update.replace(name, export, audit=partial(reconcile, name, export))
     return union_all(column_profile(name, update.read(name)) for name in EXPORTS)
 

@@ -14,12 +14,11 @@ from tallyhouse.plans.publish import write_report
 from tallyhouse.quality.reconciliation import build_figures, core_figures
 from tallyhouse.quality.runs import compare_runs, record_runs, recorded_figures
 from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
-from tallyhouse.sources.lazy import Tables, with_tables
+from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.warehouse.model import LiveWarehouse, Warehouse
 from tallyhouse.warehouse.staging import REJECTION_TABLES, STANDARD_CLEANING, CleaningOptions, stage
-from tallyhouse.warehouse.versions import current_orders
 
 log = logging.getLogger(__name__)
 
@@ -69,9 +68,8 @@ def refresh_run_comparison(
 ) -> DataFrame:
     """Record the warehouse's figures without and with the later order exports, and compare them."""
     raw = read_raw(spark, data_dir)
-    updated = current_orders(raw["raw_orders"], raw["raw_order_updates"])
-    loads = {"previous": raw, "current": with_tables(raw, raw_orders=updated)}
-    runs = {run: core_figures(LiveWarehouse(spark, stage(load))) for run, load in loads.items()}
+    loads = {"previous": stage(raw), "current": stage(raw, CleaningOptions(apply_updates=True))}
+    runs = {run: core_figures(LiveWarehouse(spark, staged)) for run, staged in loads.items()}
     return compare_runs(record_runs(output_area(spark, output_dir).area(CHECKS), runs), *runs)
 
 

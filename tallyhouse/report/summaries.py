@@ -2,14 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
-from tallyhouse.measures.selection import SLICERS
 from tallyhouse.period import Period, month_of
 from tallyhouse.warehouse.buyers import active_persons, repeat_buyer
 from tallyhouse.warehouse.dimensions import CUSTOMER
@@ -19,36 +18,45 @@ from tallyhouse.warehouse.model import Warehouse
 # them has a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
 
+# Counters that are 1 on just one of an order's baskets with the same values of these columns.
+ORDER_COUNTERS = {
+    "once_per_order": (),
+    "once_per_category": ("category",),
+    "once_per_seller_state": ("seller_state",),
+}
+
 
 def cube(warehouse: Warehouse, period: Period) -> DataFrame:
     """Revenue, units and exact distinct orders and persons for all 16 groupings of the slicers.
 
     ``rolled_up`` adds 8, 4, 2 and 1 where month, category, customer state and seller state are
-    totalled over. A plain cube with two distinct counts would shuffle each line 48 times. But an
-    order has one month and a person one state, so each total is opened only at the step that
-    needs it: orders are shuffled 4 times, repeat buyers 8 times, and only finished cells 16 times.
+    totalled over. A plain cube with two distinct counts would shuffle each line 48 times. Here
+    orders and one-time buyers are first made to add up, so that only sums and repeat buyers are
+    multiplied. A person has one state, so that total is opened last.
     """
-    person = "repeat_buyer"
-    baskets = warehouse.sold_baskets(period, *SLICERS, "has_reordered").select("*", repeat_buyer())
-    orders = _cube_within(
-        baskets, ["order_id", person, "month", "customer_state"], ["category", "seller_state"]
-    ).agg(
-        *sums("revenue", "units"),
-        F.expr("4 * grouping(category) + grouping(seller_state) AS line_bits"),
+    by_buyer, spanned = ["repeat_buyer", "customer_state"], ["month", "category", "seller_state"]
+    finest = (
+        _counted_baskets(warehouse, period)
+        .join(warehouse.delivered_orders(period, "customer_state", "has_reordered"), "order_id")
+        .groupBy(repeat_buyer(), "customer_state", *spanned)
+        .agg(*sums("revenue", "units", *ORDER_COUNTERS), row_count("baskets"))
     )
-    persons = _cube_within(
-        orders, [person, "customer_state", "category", "seller_state", "line_bits"], ["month"]
-    ).agg(
+    all_categories, all_sellers = F.grouping("category") == 1, F.grouping("seller_state") == 1
+    orders = (
+        F.when(all_categories & all_sellers, F.sum("once_per_order"))
+        .when(all_sellers, F.sum("once_per_category"))
+        .when(all_categories, F.sum("once_per_seller_state"))
+        .otherwise(F.sum("baskets"))
+    )
+    buyers = _cube_within(finest, by_buyer, spanned).agg(
         *sums("revenue", "units"),
-        row_count("orders"),
-        F.expr("8 * grouping(month) + line_bits AS order_bits"),
+        orders.alias("orders"),
+        F.expr("8 * grouping(month) + 4 * grouping(category) + grouping(seller_state) AS bits"),
     )
-    cells = _cube_within(
-        persons, ["month", "category", "seller_state", "order_bits"], ["customer_state"]
-    ).agg(
+    cells = _cube_within(buyers, [*spanned, "bits"], ["customer_state"]).agg(
         *sums("revenue", "units", "orders"),
         active_persons("orders").alias("active_customers"),
-        F.expr("2 * grouping(customer_state) + order_bits AS rolled_up"),
+        F.expr("2 * grouping(customer_state) + bits AS rolled_up"),
     )
     return cells.select(
         "rolled_up",
@@ -85,6 +93,23 @@ def customers_per_run_of_months(sketches: DataFrame, period: Period) -> DataFram
     )
 
 
+def _counted_baskets(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Lines summed per order, category and seller state, with the ``ORDER_COUNTERS``.
+
+    However many lines an order has, it has few such baskets, so a window over them is safe.
+    """
+    labels = ["category", "seller_state"]
+    baskets = (
+        warehouse.described_lines(period, *labels)
+        .groupBy("order_id", *labels)
+        .agg(*sums("revenue", "units"))
+    )
+    for name, alike in ORDER_COUNTERS.items():
+        number = F.row_number().over(Window.partitionBy("order_id", *alike).orderBy(*labels))
+        baskets = baskets.withColumn(name, (number == 1).cast("int"))
+    return baskets
+
+
 def _cube_within(frame: DataFrame, kept: list[str], cubed: list[str]) -> GroupedData:
     """Group by ``kept`` together with every subset of ``cubed``."""
     subsets = (subset for size in range(len(cubed) + 1) for subset in combinations(cubed, size))

@@ -4,7 +4,8 @@ The dialect is RFC 4180 in UTF-8 with a header. An empty field is null and ``""`
 Quoted fields may span lines, so a file cannot be split: a large export should come in many files.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,16 @@ class CsvLayout:
         line_end: What ends a record. It is never guessed, as that would alter quoted line breaks.
         extra_columns: Find the declared columns by name and pass over all others. Without this,
             the header must list exactly the declared columns in order.
+        file_names: The file, folder or pattern of each table that is not in ``<table>.csv``.
     """
 
     line_end: str = "\n"
     extra_columns: bool = False
+    file_names: Mapping[str, str] = field(default_factory=dict)
+
+    def path(self, export_dir: str, table: str) -> str:
+        """Where a table's export lies."""
+        return f"{export_dir}/{self.file_names.get(table, f'{table}.csv')}"
 
 
 STANDARD_LAYOUT = CsvLayout()
@@ -58,7 +65,7 @@ def read_export(
     Reading fails on a header that does not fit, on a record with too few or too many fields, and
     on a value that is not of its column's type.
     """
-    fields = StructType.fromDDL(schema).fields
+    declared = StructType.fromDDL(schema)
     reader = spark.read.options(
         **DIALECT,
         lineSep=layout.line_end,
@@ -69,16 +76,16 @@ def read_export(
         # it would take quoted empty text with it.
         nullValue=uuid4().hex,
     )
-    header = reader.csv(path).columns if layout.extra_columns else [field.name for field in fields]
+    header = reader.csv(path).columns if layout.extra_columns else declared.names
     as_text = StructType([StructField(name, StringType()) for name in header])
-    return reader.schema(as_text).csv(path).select(*map(_typed, fields))
+    return reader.schema(as_text).csv(path).select(*map(_typed, declared))
 
 
-def _typed(field: StructField) -> Column:
+def _typed(column: StructField) -> Column:
     """Convert strictly. The CSV reader's own conversion would read ``12,50`` as 1250."""
-    text = F.col(field.name)
-    if field.dataType == StringType():
+    name, kind = column.name, column.dataType.simpleString()
+    text = F.col(name)
+    if kind == "string":
         return text
-    kind = field.dataType.simpleString()
-    misfit = F.raise_error(F.concat(F.lit(f"{field.name} must be {kind}, but a record has "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), misfit)).alias(field.name)
+    misfit = F.raise_error(F.concat(F.lit(f"{name} must be {kind}, but a record has "), text))
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), misfit)).alias(name)

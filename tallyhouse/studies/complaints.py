@@ -18,7 +18,6 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.orders import has_valid_score
 from tallyhouse.functions.text import clauses
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.totals import grand_totals
 from tallyhouse.period import Period
 from tallyhouse.warehouse.model import Warehouse
 
@@ -59,16 +58,20 @@ def review_clauses(raw_reviews: DataFrame) -> DataFrame:
     )
 
 
-def recurring_complaints(mentions: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
+def recurring_complaints(raw_reviews: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
     """The marketplace's complaint clauses with their ``theme`` and number of ``poor`` reviews."""
-    counts = mentions.groupBy("clause").agg(
+    counts = [
         F.count_if(F.col("review_score") <= POOR_SCORE).alias("poor"),
         F.count_if(F.col("review_score") >= GOOD_SCORE).alias("good"),
-    )
-    in_good = F.zeroifnull(ratio("good", "overall.good"))
+    ]
+    written = raw_reviews.where(has_valid_score() & (F.col("review_comment_message") != ""))
+    in_poor, in_good = ratio("poor", "overall.poor"), F.zeroifnull(ratio("good", "overall.good"))
     return (
-        counts.withColumn("overall", grand_totals(counts, "poor", "good"))
-        .where((F.col("poor") > 0) & (ratio("poor", "overall.poor") >= LEAST_LIFT * in_good))
+        review_clauses(raw_reviews)
+        .groupBy("clause")
+        .agg(*counts)
+        .withColumn("overall", written.agg(F.struct(*counts)).scalar())
+        .where((F.col("poor") > 0) & (in_poor >= LEAST_LIFT * in_good))
         .select("clause", "poor", _theme(F.col("clause"), cues).alias("theme"))
         .where((F.col("theme") != OTHER_THEME) | (F.col("poor") >= FEWEST_UNCUED_MENTIONS))
     )
@@ -86,11 +89,10 @@ def failure_themes(
     Gives the ``orders`` with such a complaint in a poor review, their ``theme_share`` among the
     seller's themes, and the ``typical_complaint``: the one that leads on most of those orders.
     """
-    mentions = review_clauses(raw_reviews)
-    poor = mentions.where(F.col("review_score") <= POOR_SCORE)
+    poor = review_clauses(raw_reviews).where(F.col("review_score") <= POOR_SCORE)
     # At most one row per order and theme goes on to meet the order's sellers.
     per_order = (
-        lookup(poor, recurring_complaints(mentions, cues), "clause", "inner")
+        lookup(poor, recurring_complaints(raw_reviews, cues), "clause", "inner")
         .groupBy("order_id", "theme")
         .agg(F.max_by("clause", F.struct("poor", "clause")).alias("clause"))
     )

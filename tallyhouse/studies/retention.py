@@ -1,11 +1,13 @@
-"""What goes with a second purchase, and whom to include in a trial to bring one about."""
+"""What goes with a second purchase, and a controlled trial of bringing one about."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import within
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.design import term_totals
 from tallyhouse.operators.logistic import fit_logistic
@@ -20,6 +22,9 @@ from tallyhouse.warehouse.staging import clean_orders, stage
 ARMS = ("test", "control")
 VALUE_TERM = "log_value"
 
+# How many standard errors to either side make a 95% confidence interval.
+NORMAL_95_PERCENT = 1.96
+
 
 def first_order_examples(raw: Tables) -> DataFrame:
     """Per person with sales: ``entries`` that describe the first order, and whether more followed.
@@ -100,3 +105,25 @@ def trial_arms(warehouse: Warehouse, recent: Period, seed: str) -> DataFrame:
         .select(CUSTOMER.key, "customer_state")
     )
     return deal(one_time_buyers, ["customer_state"], CUSTOMER.key, ARMS, seed)
+
+
+def trial_readout(warehouse: Warehouse, arms: DataFrame, follow_up: Period) -> DataFrame:
+    """One row with each arm's share of people who bought during ``follow_up``, and the ``lift``.
+
+    The lift is the test arm's rate minus the control arm's. If it is within its ``margin`` of 0,
+    chance alone would give such a difference more than one time in twenty.
+    """
+    buyers = warehouse.sold_baskets(follow_up).groupBy(CUSTOMER.key).agg(row_count("orders"))
+    came_back = F.col("orders").isNotNull().cast("int")
+    per_arm, variance = [], F.lit(0)
+    for arm in ARMS:
+        member, rate = F.col("arm") == arm, F.col(f"{arm}_rate")
+        per_arm.append(F.count_if(member).alias(f"{arm}_persons"))
+        per_arm.append(F.avg(F.when(member, came_back)).alias(f"{arm}_rate"))
+        variance += ratio(rate * (1 - rate), f"{arm}_persons")
+    return (
+        arms.join(buyers, CUSTOMER.key, "left")
+        .agg(*per_arm)
+        .withColumn("lift", F.col("test_rate") - F.col("control_rate"))
+        .withColumn("margin", NORMAL_95_PERCENT * F.sqrt(variance))
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def repeat_buyer() -> Column:
     """The key to group by instead of the person. Needs the ``has_reordered`` attribute."""
-    return F.expr("if(has_reordered, customer_unique_id, NULL) AS repeat_buyer")
+    return F.expr("if(NOT has_reordered, NULL, customer_unique_id) AS repeat_buyer")
 
 
 def active_persons(orders: str, condition: str = "true") -> Column:

@@ -62,11 +62,6 @@ class Warehouse:
         """The reviews in the form in which they are carried over to sellers."""
         return review_bundles(self.tables["fact_reviews"])
 
-    def create_views(self) -> None:
-        """Make the seven tables available to ``spark.sql`` under their own names."""
-        for name in star.TABLES:
-            self.tables[name].createOrReplaceTempView(name)
-
     def dimension(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """A dimension's key and some of its attributes, under the names that results use."""
         stored = {name: column for column, name in dimension.renamed.items()}

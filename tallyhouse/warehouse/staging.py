@@ -1,7 +1,7 @@
 """Cleaning: six clean tables, and three that keep every rejected row with its reason.
 
-Bad values are quarantined, never corrected, since any correction would be a guess. Each rule
-looks at one row at a time, so staging needs no shuffle.
+Bad values are quarantined, never corrected, since any correction would be a guess. The standard
+rules look at one row at a time, and so need no shuffle.
 """
 
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from tallyhouse.functions.orders import (
 from tallyhouse.functions.text import state_code, trimmed_or_null
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.lazy import LazyTables, Tables
+from tallyhouse.warehouse.versions import current_orders
 
 REJECTION_TABLES = ("orders_rejected", "order_items_rejected", "reviews_rejected")
 
@@ -33,11 +34,13 @@ class CleaningOptions:
         normalise_status: Trim and lower-case statuses, for exports that spell them unevenly.
         late_by_date: Count a delivery on the estimated day as on time, whatever its hour.
         reject_by_key: If an export repeats an order, drop all its rows when one is rejected.
+        apply_updates: Take each order as its latest row in ``raw_order_updates`` has it.
     """
 
     normalise_status: bool = False
     late_by_date: bool = False
     reject_by_key: bool = False
+    apply_updates: bool = False
 
 
 STANDARD_CLEANING = CleaningOptions()
@@ -157,15 +160,21 @@ def clean_products(raw_products: DataFrame, raw_translation: DataFrame) -> DataF
 
 def stage(raw: Tables, options: CleaningOptions = STANDARD_CLEANING) -> Tables:
     """The nine staging tables of a set of raw tables."""
+
+    def raw_orders() -> DataFrame:
+        if options.apply_updates:
+            return current_orders(raw["raw_orders"], raw["raw_order_updates"])
+        return raw["raw_orders"]
+
     return LazyTables(
         {
-            "orders": lambda: clean_orders(raw["raw_orders"], options),
+            "orders": lambda: clean_orders(raw_orders(), options),
             "order_items": lambda: clean_order_items(raw["raw_order_items"]),
             "customers": lambda: clean_customers(raw["raw_customers"]),
             "products": lambda: clean_products(raw["raw_products"], raw["raw_translation"]),
             "sellers": lambda: clean_sellers(raw["raw_sellers"]),
             "reviews": lambda: clean_reviews(raw["raw_reviews"]),
-            "orders_rejected": lambda: rejected_orders(raw["raw_orders"]),
+            "orders_rejected": lambda: rejected_orders(raw_orders()),
             "order_items_rejected": lambda: rejected_order_items(raw["raw_order_items"]),
             "reviews_rejected": lambda: rejected_reviews(raw["raw_reviews"]),
         }

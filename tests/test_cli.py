@@ -1,7 +1,5 @@
 """The command line."""
 
-from pathlib import Path
-
 import pytest
 
 from tallyhouse.cli import main
@@ -42,13 +40,28 @@ def test_measures_are_shown_formatted(data, capsys):
 def test_from_csv_to_a_warehouse_that_answers_sql(spark, data, tmp_path, output):
     raw, exports, saved = read_raw(spark, data[1]), tmp_path / "exports", tmp_path / "saved"
     for name in EXPORTS:
-        write_export(raw[name], f"{exports}/{name}.csv")
-    assert main(["load", "--data", str(exports), "--output-dir", output]) == 0
+        write_export(raw[name], f"{exports}/{name.replace('raw_orders', 'headers')}.csv")
+    load = ["load", "--data", str(exports), "--output-dir", output]
+    assert main([*load, "--file", "raw_orders", "headers.csv"]) == 0
     build = ["run", "build_warehouse", "--data", f"{output}/raw", "--output-dir", output]
     assert main([*build, "--cleaning", "normalise_status"]) == 0
     query = "SELECT sum(price) AS revenue FROM fact_order_items WHERE order_status = 'delivered'"
     assert main(["sql", query, "--data", f"{output}/warehouse", "--save-csv", str(saved)]) == 0
-    assert [file.read_text() for file in Path(saved).glob("*.csv")] == ["revenue\n1550.00\n"]
+    assert [file.read_text() for file in saved.glob("*.csv")] == ["revenue\n1550.00\n"]
+
+
+def test_any_stored_table_can_be_queried_and_located(spark, data, tmp_path, output, capsys):
+    main(["run", "stg_orders", *data, "--output-dir", output])
+    staging, listing = ["--data", f"{output}/staging"], str(tmp_path / "listing")
+    main(["sql", "SELECT count(*) + 40 AS answer FROM orders", *staging])
+    assert "|42 " in capsys.readouterr().out
+    main(["folders", *staging, "--save-parquet", listing])
+    assert spark.read.parquet(dict(rows(spark.read.parquet(listing)))["orders"]).count() == 2
+
+
+def test_a_verdict_can_stop_a_scheduler(data):
+    assert main(["run", "dq_key_uniqueness", *data, "--fail-if", "NOT passed"]) == 0
+    assert main(["run", "dq_status_values", *data, "--fail-if", "missed_by_filters"]) == 1
 
 
 def test_a_failed_check_ends_with_status_one(shop, caplog):

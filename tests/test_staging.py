@@ -61,6 +61,14 @@ def test_rejecting_by_key_drops_every_row_of_a_repeated_order(shop):
     assert staged(shop, reject_by_key=True)["orders"].isEmpty()
 
 
+def test_later_exports_are_only_applied_on_request(shop):
+    order = shop.order("2017-03-01", status="processing")
+    for status, at in (("delivered", "2017-04-08"), ("shipped", "2017-04-01")):
+        shop.add("raw_order_updates", order, "c", status, "2017-03-01", None, None, None, at)
+    assert rows(staged(shop)["orders"], "order_status") == [("processing",)]
+    assert rows(staged(shop, apply_updates=True)["orders"], "order_status") == [("delivered",)]
+
+
 def test_a_missing_price_or_score_is_neither_kept_nor_rejected(shop):
     shop.order("2017-03-01", "0.01", 0, -5, None, scores=[0, 1, 5, 6, None])
     tables = staged(shop)

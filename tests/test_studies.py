@@ -8,8 +8,9 @@ import pytest
 from pytest import approx
 
 from tallyhouse.studies import queries
+from tallyhouse.studies.retention import trial_readout
 from tests.comparison import ask, assert_same_rows, rows
-from tests.marketplace import Line
+from tests.marketplace import Line, days
 
 
 def indicators(values):
@@ -143,6 +144,18 @@ def test_trial_arms_are_even_within_each_state_and_unrelated_to_the_buyer(spark,
     assert rows(queries.retention_test_groups(spark, sample, seed="another trial")) != result
 
 
+def test_a_trial_is_read_out_from_purchases_in_the_follow_up(shop):
+    for number in range(8):
+        shop.order("2018-06-01", 10, person=f"buyer {number}")
+    arms = shop.run(queries.retention_test_groups)
+    tested = [person for person, _, arm in rows(arms) if arm == "test"]
+    for person in (tested[0], tested[0], tested[1]):
+        shop.order("2018-09-01", 10, person=person)
+    shop.order("2018-09-01", 10, person=tested[2], status="canceled")
+    readout = trial_readout(shop.warehouse(), arms, days("2018-08-01", "2018-10-31"))
+    assert rows(readout) == [(4, 0.5, 4, 0, 0.5, approx(0.49))]
+
+
 def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
     # The review texts are made up for this test.
     reviews = [
