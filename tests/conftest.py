@@ -20,8 +20,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tallyhouse-tests", "local[*]", settings)
