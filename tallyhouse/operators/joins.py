@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Attach to each row the columns of its one row in ``table``. Null keys match each other.
+    """Join each row to its one row, or few rows, in ``table``. Null keys match each other.
 
     Use this where one key may hold a large share of ``rows``. Adaptive execution splits a hot
     partition only if both sides come straight from a shuffle and nothing downstream relies on

@@ -1,58 +1,80 @@
 """The checks to run after every load, each with a verdict."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse import rules
-from tallyhouse.analysis import delivery
-from tallyhouse.functions.columns import ColumnOrName, row_count
-from tallyhouse.functions.numbers import money, sum_or_zero
-from tallyhouse.operators.joins import side_by_side, union_all
+from tallyhouse.functions.columns import row_count, summed
+from tallyhouse.functions.numbers import money, percentage, sum_or_zero
+from tallyhouse.functions.orders import is_delivered
+from tallyhouse.operators.joins import side_by_side
+from tallyhouse.rules import COVERAGE_BASELINE_PCT
 from tallyhouse.sources.lazy import Tables
+from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import REJECTION_TABLES
 
 
+class Check(NamedTuple):
+    """How a figure of the load must compare with another figure or a constant."""
+
+    observed: str
+    comparison: str
+    expected: str
+
+
+CHECKS = {
+    # No row is rejected.
+    **{name: Check(name, "=", "0") for name in REJECTION_TABLES},
+    # All revenue belongs to a listed product, and so to a category.
+    "category_revenue": Check("listed_revenue", "=", "revenue"),
+    # The review export is as complete as it was when it was validated.
+    "review_coverage_pct": Check("coverage_pct", ">=", str(COVERAGE_BASELINE_PCT)),
+    # The person key really joins orders together.
+    "persons": Check("persons", "<", "order_level_keys"),
+}
+
+
 def load_checks(raw: Tables, staged: Tables, warehouse: Warehouse) -> DataFrame:
-    """One row per check with its ``observed`` and ``expected`` value and whether it ``passed``.
-
-    No row should be rejected, all revenue should have a category, review coverage should hold its
-    baseline, and there should be fewer persons than order-level customer keys.
-    """
-    rejections = [
-        _verdict(staged[name].agg(row_count("rows")), name, "rows", "=", F.lit(0))
-        for name in REJECTION_TABLES
+    """One row per check with its ``observed`` and ``expected`` value and whether it ``passed``."""
+    figures = [
+        *(staged[name].agg(row_count(name)) for name in REJECTION_TABLES),
+        staged["customers"].agg(row_count("order_level_keys")),
+        _order_figures(warehouse, raw["raw_products"]),
     ]
-    revenue = (
-        warehouse.sold_lines(None, "product_id")
-        .join(raw["raw_products"].selectExpr("product_id", "true AS listed"), "product_id", "left")
+    verdicts = [_verdict(name, check) for name, check in CHECKS.items()]
+    return side_by_side(figures).select(F.inline(F.array(*verdicts)))
+
+
+def _order_figures(warehouse: Warehouse, products: DataFrame) -> DataFrame:
+    """Revenue, coverage and persons from one pass over the orders."""
+    amounts = {"revenue": "revenue", "listed_revenue": "if(listed, revenue, NULL)"}
+    lines = (
+        warehouse.described_lines(None)
+        .join(products.selectExpr("product_id", "true AS listed"), "product_id", "left")
+        .groupBy("order_id")
+        .agg(*summed(amounts))
+    )
+    delivered = is_delivered()
+    reviewed = delivered & F.col("review_rows").isNotNull()
+    return (
+        warehouse.orders(None, "review_rows")
+        .join(lines, "order_id", "left")
         .agg(
-            sum_or_zero(F.when(F.col("listed"), F.col("revenue"))).alias("in_categories"),
-            sum_or_zero("revenue").alias("headline"),
+            *(sum_or_zero(F.when(delivered, F.col(name))).alias(name) for name in amounts),
+            percentage(F.count_if(reviewed), F.count_if(delivered), 2).alias("coverage_pct"),
+            F.count_distinct(CUSTOMER.key).alias("persons"),
         )
     )
-    coverage, baseline = delivery.coverage(warehouse), F.lit(rules.COVERAGE_BASELINE_PCT)
-    customers = side_by_side(
-        [
-            warehouse.tables["dim_customer"].agg(row_count("persons")),
-            staged["customers"].agg(row_count("order_level_keys")),
-        ]
-    )
-    return union_all(
-        [
-            *rejections,
-            _verdict(revenue, "category_revenue", "in_categories", "=", "headline"),
-            _verdict(coverage, "review_coverage_pct", "coverage_pct", ">=", baseline),
-            _verdict(customers, "persons", "persons", "<", "order_level_keys"),
-        ]
-    )
 
 
-def _verdict(
-    figures: DataFrame, name: str, observed: str, comparison: str, expected: ColumnOrName
-) -> DataFrame:
-    return figures.select(
+def _verdict(name: str, check: Check) -> Column:
+    """A figure that cannot be computed fails its check."""
+    holds = f"{check.observed} {check.comparison} {check.expected}"
+    return F.struct(
         F.lit(name).alias("check_name"),
-        money(observed).alias("observed"),
-        money(expected).alias("expected"),
-    ).withColumn("passed", F.expr(f"coalesce(observed {comparison} expected, false)"))
+        money(check.observed).alias("observed"),
+        money(check.expected).alias("expected"),
+        F.expr(f"coalesce({holds}, false)").alias("passed"),
+    )

@@ -77,6 +77,22 @@ def recurring_complaints(raw_reviews: DataFrame, cues: Mapping[str, str] = THEME
     )
 
 
+def order_complaints(raw_reviews: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
+    """One row per order and ``theme`` of its poor reviews, with the most widespread ``clause``.
+
+    A complaint without a cue mostly adds detail to another, so it counts only if it stands alone.
+    """
+    poor = review_clauses(raw_reviews).where(F.col("review_score") <= POOR_SCORE)
+    return (
+        lookup(poor, recurring_complaints(raw_reviews, cues), "clause", "inner")
+        .groupBy("order_id", "theme")
+        .agg(F.max_by("clause", F.struct("poor", "clause")).alias("clause"))
+        .withColumn("themes", F.count("*").over(Window.partitionBy("order_id")))
+        .where((F.col("theme") != OTHER_THEME) | (F.col("themes") == 1))
+        .drop("themes")
+    )
+
+
 def failure_themes(
     warehouse: Warehouse,
     raw_reviews: DataFrame,
@@ -86,33 +102,29 @@ def failure_themes(
 ) -> DataFrame:
     """One row per low-rated seller and theme on which its buyers complain.
 
-    Gives the ``orders`` with such a complaint in a poor review, their ``theme_share`` among the
+    Gives the ``orders`` with such a complaint, their ``theme_share`` and ``theme_rank`` among the
     seller's themes, and the ``typical_complaint``: the one that leads on most of those orders.
     """
-    poor = review_clauses(raw_reviews).where(F.col("review_score") <= POOR_SCORE)
-    # At most one row per order and theme goes on to meet the order's sellers.
-    per_order = (
-        lookup(poor, recurring_complaints(raw_reviews, cues), "clause", "inner")
-        .groupBy("order_id", "theme")
-        .agg(F.max_by("clause", F.struct("poor", "clause")).alias("clause"))
-    )
+    baskets = warehouse.baskets(period, "seller_id")
     themes = (
-        warehouse.baskets(period, "seller_id")
-        .join(per_order, "order_id")
+        lookup(baskets, order_complaints(raw_reviews, cues), "order_id", "inner")
         .groupBy("seller_id", "theme", "clause")
         .agg(row_count("orders"))
         .groupBy("seller_id", "theme")
         .agg(*sums("orders"), F.max_by("clause", F.struct("orders", "clause")).alias("clause"))
     )
-    low_rated = rated(warehouse, period).where(F.col("avg_review_score") < rated_below)
-    share = ratio("complaints", F.sum("complaints").over(Window.partitionBy("seller_id")))
-    return low_rated.join(themes.withColumnRenamed("orders", "complaints"), "seller_id").select(
-        "seller_id",
-        "seller_state",
-        "avg_review_score",
+    low_rated = (
+        rated(warehouse, period)
+        .where(F.col("avg_review_score") < rated_below)
+        .select("seller_id", "seller_state", "avg_review_score")
+    )
+    seller = Window.partitionBy("seller_id")
+    return low_rated.join(themes, "seller_id").select(
+        *low_rated.columns,
         "theme",
-        F.col("complaints").alias("orders"),
-        share.alias("theme_share"),
+        F.rank().over(seller.orderBy(F.desc("orders"))).alias("theme_rank"),
+        "orders",
+        ratio("orders", F.sum("orders").over(seller)).alias("theme_share"),
         F.col("clause").alias("typical_complaint"),
     )
 

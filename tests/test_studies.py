@@ -159,7 +159,7 @@ def test_a_trial_is_read_out_from_purchases_in_the_follow_up(shop):
 def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
     # The review texts are made up for this test.
     reviews = [
-        ("fragile", 1, "Hello! It broke at once \\o/", 15),
+        ("fragile", 1, "Hello! It broke at once, on day one \\o/", 15),
         ("fragile", 2, "Hello, " * 5_000 + "and NO  reply", 5),
         ("smelly", 1, "Hello. Smells of fish", 20),
         ("smelly", 1, "my cat sneezed", 1),
@@ -172,11 +172,11 @@ def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
         for _ in range(orders):
             order = shop.order("2017-03-01", Line(10, seller=seller))
             shop.add("raw_reviews", f"r-{order}", order, score, None, text)
-    columns = "seller_id", "theme", "orders", "theme_share", "typical_complaint"
+    columns = "seller_id", "theme", "theme_rank", "orders", "theme_share", "typical_complaint"
     assert rows(shop.run(queries.review_failure_themes), *columns) == [
-        ("fragile", "communication", 5, 0.25, "no reply"),
-        ("fragile", "product", 15, 0.75, "it broke at once"),
-        ("smelly", "other", 20, 1.0, "smells of fish"),
+        ("fragile", "communication", 2, 5, 0.25, "no reply"),
+        ("fragile", "product", 1, 15, 0.75, "it broke at once"),
+        ("smelly", "other", 1, 20, 1.0, "smells of fish"),
     ]
 
 
