@@ -15,10 +15,10 @@ from tallyhouse.operators.joins import side_by_side, union_all
 from tallyhouse.period import Period
 from tallyhouse.plans.build import write_warehouse
 from tallyhouse.quality.reconciliation import ReconciliationError
-from tallyhouse.report.pages import VISUALS, notes
+from tallyhouse.report import pages
 from tallyhouse.rules import REPORTING_PERIOD
 from tallyhouse.sources.lazy import LazyTables, Tables
-from tallyhouse.sources.scratch import output_area, workspace
+from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import TableArea
 from tallyhouse.warehouse.dimensions import CUSTOMER_HISTORY
 from tallyhouse.warehouse.model import LiveWarehouse, Warehouse, open_warehouse
@@ -68,7 +68,7 @@ def write_answers(warehouse: Warehouse, output: TableArea, period: Period) -> Ta
 def write_report(
     warehouse: Warehouse, output: TableArea, selection: Selection, run_id: str | None = None
 ) -> Tables:
-    """Store one table per visual. None is published unless the report's revenue reconciles.
+    """Store one table per visual, and the notes. None is published unless revenue reconciles.
 
     Nothing is written if the run ``run_id`` has already done so.
     """
@@ -81,9 +81,16 @@ def write_report(
             order_attributes=["year_month", "customer_state", *CUSTOMER_HISTORY],
             line_attributes=["year_month", "category", *selection.slicers],
         )
-        visuals = {name: partial(visual, joined, selection) for name, visual in VISUALS.items()}
-        update.replace_all(LazyTables(visuals))
-        update.replace("notes", notes(joined, selection))
+        independent = {
+            name: partial(visual, joined, selection)
+            for name, visual in {**pages.VISUALS, "notes": pages.notes}.items()
+            if visual not in pages.FROM_SELLER_FIGURES
+        }
+        update.replace_all(LazyTables(independent))
+        figures = materialise(pages.seller_figures(joined, selection), folder)
+        for visual in pages.FROM_SELLER_FIGURES:
+            update.replace(visual.__name__, visual(joined, selection, figures))
+
         cards, matrix = update.read("executive_cards"), update.read("category_matrix")
         reconcile_report(warehouse, selection, cards, matrix)
     return area.tables()

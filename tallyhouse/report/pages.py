@@ -23,8 +23,12 @@ Visual = Callable[[Warehouse, Selection], DataFrame]
 REVENUE = MEASURES["total_revenue"].named("revenue")
 ORDERS = MEASURES["total_orders"].named("orders")
 REVENUE_SHARE = MEASURES["category_revenue_share"].named("revenue_share")
-REVIEW_COUNT = MEASURES["seller_review_count"].named("review_count")
-SELLER_SCORE = MEASURES["avg_seller_review_score"].named("avg_review_score")
+WATCHLIST_MEASURES = (
+    MEASURES["seller_review_count"].named("review_count"),
+    MEASURES["avg_seller_review_score"].named("avg_review_score"),
+    MEASURES["seller_late_rate"].named("late_rate"),
+    REVENUE,
+)
 
 
 def executive_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -137,29 +141,50 @@ def top_sellers(warehouse: Warehouse, selection: Selection) -> DataFrame:
     return _largest(_listed(warehouse, sellers), "seller_id", 15)
 
 
-def seller_scatter(warehouse: Warehouse, selection: Selection) -> DataFrame:
-    """Every listed seller's score, speed and size. Too few reviews hide the score, not the row."""
+def seller_figures(warehouse: Warehouse, selection: Selection) -> DataFrame:
+    """Every listed seller with all that the scatter and the watchlist show of it."""
     measures = [
-        REVIEW_COUNT,
-        SELLER_SCORE,
+        *WATCHLIST_MEASURES,
         MEASURES["avg_seller_delivery_days"].named("avg_delivery_days"),
         MEASURES["seller_cancellation_rate"].named("cancellation_rate"),
-        REVENUE,
     ]
-    return _listed(warehouse, evaluate(warehouse, selection, measures, ["seller_id"]))
+    sellers = evaluate(warehouse, selection, measures, ["seller_id"])
+    return _listed(warehouse, sellers, "seller_state")
+
+
+def seller_scatter(
+    warehouse: Warehouse, selection: Selection, figures: DataFrame | None = None
+) -> DataFrame:
+    """Every listed seller's score, speed and size. Too few reviews hide the score, not the row.
 
+    ``figures`` can supply the :func:`seller_figures` if they have been computed already.
+    """
+    if figures is None:
+        figures = seller_figures(warehouse, selection)
+    return figures.select(
+        "seller_id",
+        "review_count",
+        "avg_review_score",
+        "avg_delivery_days",
+        "cancellation_rate",
+        "revenue",
+    )
 
-def seller_watchlist(warehouse: Warehouse, selection: Selection) -> DataFrame:
+
+def seller_watchlist(
+    warehouse: Warehouse, selection: Selection, figures: DataFrame | None = None
+) -> DataFrame:
     """The listed sellers with enough reviews, and under a null id the total over just them.
 
     That total counts a shared order once, and is deliberately less than the revenue card.
+    ``figures`` can supply the :func:`seller_figures` if they have been computed already.
     """
-    late_rate = MEASURES["seller_late_rate"].named("late_rate")
-    measures = [REVIEW_COUNT, SELLER_SCORE, late_rate, REVENUE]
-    sellers = evaluate(warehouse, selection, measures, ["seller_id"])
-    rated = sellers.where(F.col("review_count") >= THRESHOLDS.seller_reviews)
-    shown = materialise(_listed(warehouse, rated, "seller_state"))
-    return union_all([shown, evaluate(warehouse, selection, measures, sellers=shown)])
+    if figures is None:
+        figures = materialise(seller_figures(warehouse, selection))
+    shown = figures.where(F.col("review_count") >= THRESHOLDS.seller_reviews).select(
+        "seller_id", "seller_state", *(measure.name for measure in WATCHLIST_MEASURES)
+    )
+    return union_all([shown, evaluate(warehouse, selection, WATCHLIST_MEASURES, sellers=shown)])
 
 
 def delivery_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -205,6 +230,9 @@ PAGES: dict[str, tuple[Visual, ...]] = {
 
 VISUALS: dict[str, Visual] = {visual.__name__: visual for page in PAGES.values() for visual in page}
 
+# The costliest visuals, which can both be made from the same seller figures.
+FROM_SELLER_FIGURES = (seller_scatter, seller_watchlist)
+
 
 def notes(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """What a reader needs beside the figures: the slicers, and where the trends stop.

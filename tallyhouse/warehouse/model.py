@@ -88,6 +88,8 @@ class Warehouse:
 
         Lines of one order that no attribute tells apart may share a row, so count ``units``.
         """
+        if set(attributes).isdisjoint(LINE_COLUMNS) and self._orders_have_amounts:
+            return self.baskets(period, *attributes)
         return _pick(self.described_lines(period, *attributes), [*attributes, *AMOUNTS])
 
     def baskets(self, period: Period | None = None, *attributes: str) -> DataFrame:
@@ -168,6 +170,10 @@ class Warehouse:
         warehouse.calendar, warehouse.review_bundles = calendar, bundles
         return warehouse
 
+    @property
+    def _orders_have_amounts(self) -> bool:
+        return set(AMOUNTS).issubset(self.tables["fact_orders"].columns)
+
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         rows = self.tables[name]
         if period is not None:

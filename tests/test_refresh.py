@@ -78,7 +78,7 @@ def test_the_report_applies_each_slicer_where_it_belongs(trading, output):
         "seller_cards": [(True, 1, 1, 11 / 3, 0)],
         "top_sellers": [("s1", 450, 1)],
         "seller_scatter": [("s1", 2, None, 10, 0, 450)],
-        "seller_watchlist": [(None, 0, None, None, None, None)],
+        "seller_watchlist": [(None, None, 0, None, None, None)],
         "delivery_cards": [(10, 0.75, 0.25, 11 / 3, 0.75)],
         "delivery_trend": [("2017-01", 10, 0), ("2017-02", None, 1)],
         "late_states": [("AA", 1 / 3), ("BB", 0)],
@@ -91,7 +91,7 @@ def test_a_report_that_does_not_reconcile_is_not_published(trading, output, monk
         return pages.category_matrix(warehouse, selection).where(F.col("revenue") > 200)
 
     visuals = {"executive_cards": pages.executive_cards, "category_matrix": large_categories_only}
-    monkeypatch.setattr(publish, "VISUALS", visuals)
+    monkeypatch.setattr(pages, "VISUALS", visuals)
     area = TableArea(trading.spark, output)
     with pytest.raises(ReconciliationError, match="matrix_rows 450"):
         publish.write_report(trading.warehouse(), area, Selection())
