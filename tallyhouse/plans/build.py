@@ -51,6 +51,8 @@ def write_staging(
 def write_star_table(update: Update, name: str, rows: DataFrame) -> None:
     """Replace a warehouse table. A null or repeated key fails the whole update."""
     audit = partial(require_key, key=star.KEYS[name]) if name in star.KEYS else None
+    if name == "fact_orders":
+        update.withdraw(*star.KEPT_BY_MERGES)
     if name in star.STORED_BY_MONTH:
         update.replace(name, star.with_purchase_month(rows), star.PURCHASE_MONTH, audit)
     else:
@@ -141,7 +143,8 @@ def dim_seller(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the orders of every status, with their person, date key and delivery outcome."""
-    return _rebuild(spark, data_dir, output_dir, "fact_orders").drop(star.PURCHASE_MONTH)
+    orders = _rebuild(spark, data_dir, output_dir, "fact_orders")
+    return orders.drop("exported_at", star.PURCHASE_MONTH)
 
 
 def fact_order_items(

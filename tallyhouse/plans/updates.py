@@ -1,4 +1,4 @@
-"""Merging later order exports into the stored order fact and the tables derived from it.
+"""Merging later order exports into the stored warehouse, between its full rebuilds.
 
 Every stored order remembers the export that it came from, and so does every order that an export
 removed, so a resent or overtaken row changes nothing. A merge publishes all its tables in one
@@ -16,24 +16,27 @@ from tallyhouse.functions.numbers import money
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import lookup, side_by_side, union_all
 from tallyhouse.operators.merging import replace_keys
-from tallyhouse.plans.build import write_star_table
+from tallyhouse.plans.build import WAREHOUSE, write_star_table
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import materialise, output_area, workspace
-from tallyhouse.sources.tables import TableArea
+from tallyhouse.sources.tables import TableArea, Update
 from tallyhouse.sources.upserts import upsert
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.staging import clean_orders, rejected_orders, stage
+from tallyhouse.warehouse.star import (
+    FIRST_PUBLISHED_REVENUE,
+    MONTHLY_REVENUE,
+    PURCHASE_MONTH,
+    REJECTED_ORDERS,
+    REMOVED_ORDERS,
+)
 from tallyhouse.warehouse.versions import latest_versions
 
-AREA = "current"
 ORDERS = "fact_orders"
-QUARANTINE = "orders_rejected"
-REMOVED = "orders_removed"
+LINES = "fact_order_items"
 CUSTOMERS = "dim_customer"
-MONTHLY_REVENUE = "monthly_revenue"
-FIRST_PUBLISHED_REVENUE = "monthly_revenue_first_published"
 
 
 @dataclass(frozen=True)
@@ -53,37 +56,43 @@ def _monthly_revenue(orders: DataFrame, staged: Tables) -> DataFrame:
     return (
         orders.where(is_delivered())
         .join(values, "order_id")
-        .groupBy(star.PURCHASE_MONTH)
+        .groupBy(PURCHASE_MONTH)
         .agg(money(F.sum("price")).alias("revenue"), row_count("orders"))
     )
 
 
 DERIVED_TABLES = {
     CUSTOMERS: DerivedTable(CUSTOMER.key, _persons),
-    MONTHLY_REVENUE: DerivedTable(star.PURCHASE_MONTH, _monthly_revenue),
+    MONTHLY_REVENUE: DerivedTable(PURCHASE_MONTH, _monthly_revenue),
 }
 
 
 def start_tables(staged: Tables, area: TableArea, derived: Collection[str] = ()) -> None:
-    """Write the order fact from the first export, and the ``derived`` tables, if still missing."""
+    """Write whatever a merge needs and the area lacks, beginning with the first export's orders."""
     stored = area.tables()
-    missing = [name for name in derived if name not in stored]
-    if ORDERS in stored and not missing:
+    missing = [name for name in (ORDERS, REJECTED_ORDERS, *derived) if name not in stored]
+    if not missing:
         return
     with area.update() as update:
-        if ORDERS not in stored:
-            orders = staged["orders"].withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
-            write_star_table(update, ORDERS, _order_fact(orders, staged))
-            update.replace(QUARANTINE, staged[QUARANTINE].hint("rebalance"))
-            update.replace(REMOVED, orders.select("order_id", "exported_at").limit(0))
-        for name in missing:
-            update.replace(name, DERIVED_TABLES[name].build(update.read(ORDERS), staged))
+        if ORDERS in missing:
+            orders = star.fact_orders(staged["orders"], staged["customers"])
+            rejected = staged["orders_rejected"]
+            write_star_table(update, ORDERS, orders)
+        else:
+            orders = stored[ORDERS]
+            rejected = staged["orders_rejected"].join(orders, "order_id", "left_anti")
+        if REJECTED_ORDERS in missing:
+            update.replace(REJECTED_ORDERS, rejected.hint("rebalance"))
+            update.replace(REMOVED_ORDERS, orders.select("order_id", "exported_at").limit(0))
+        for name, table in DERIVED_TABLES.items():
+            if name in missing:
+                update.replace(name, table.build(update.read(ORDERS), staged))
         if MONTHLY_REVENUE in missing:
             update.replace(FIRST_PUBLISHED_REVENUE, update.read(MONTHLY_REVENUE))
 
 
 def merge_exports(exports: DataFrame, staged: Tables, area: TableArea) -> None:
-    """Apply later exports to the stored orders and to every derived table in the area.
+    """Apply later exports to the stored orders and to each table of the area that depends on them.
 
     An order whose latest version is rejected or has no customer is removed. Only the months of
     changed orders are rewritten, and only the persons and months they touch are computed again.
@@ -93,24 +102,10 @@ def merge_exports(exports: DataFrame, staged: Tables, area: TableArea) -> None:
         changes = materialise(_newer_than_stored(latest_versions(exports), stored), folder)
         if changes.isEmpty():
             return
-        changed = changes.select("order_id")
-        cleaned = clean_orders(changes, carry=("exported_at",))
-        arriving = materialise(star.with_purchase_month(_order_fact(cleaned, staged)), folder)
-        removed = changes.join(arriving, "order_id", "left_anti").select("order_id", "exported_at")
-
-        def touched(key: str) -> DataFrame:
-            return changes.select(f"replaces.{key}").union(arriving.select(key)).distinct()
-
+        valid = star.fact_orders(clean_orders(changes, carry=("exported_at",)), staged["customers"])
+        arriving = materialise(star.with_purchase_month(valid), folder)
         with area.update() as update:
-            merged = replace_keys(stored[ORDERS], changed, arriving)
-            for name, table in DERIVED_TABLES.items():
-                if name in stored:
-                    keys = touched(table.key)
-                    rows = table.build(lookup(merged, keys, table.key, "left_semi"), staged)
-                    update.replace(name, replace_keys(stored[name], keys, rows))
-            for name, rows in ((QUARANTINE, rejected_orders(changes)), (REMOVED, removed)):
-                update.replace(name, replace_keys(stored[name], changed, rows))
-            upsert(update, ORDERS, changed, arriving, touched(star.PURCHASE_MONTH))
+            _apply(changes, arriving, staged, stored, update)
 
 
 def keep_current(
@@ -121,7 +116,7 @@ def keep_current(
 ) -> Tables:
     """Start the tables if need be, merge ``raw_order_updates`` into them, and return them."""
     raw = read_raw(spark, data_dir)
-    staged, area = stage(raw), output_area(spark, output_dir).area(AREA)
+    staged, area = stage(raw), output_area(spark, output_dir).area(WAREHOUSE)
     start_tables(staged, area, derived)
     merge_exports(raw["raw_order_updates"], staged, area)
     return area.tables()
@@ -173,14 +168,36 @@ def monthly_revenue_restatement(
     )
 
 
-def _order_fact(orders: DataFrame, staged: Tables) -> DataFrame:
-    return star.fact_orders(orders, staged["customers"], carry=("exported_at",))
+def _apply(
+    changes: DataFrame, arriving: DataFrame, staged: Tables, stored: Tables, update: Update
+) -> None:
+    """Replace every order in ``changes`` by its row in ``arriving``, if it has one."""
+
+    def touched(key: str) -> DataFrame:
+        return changes.select(f"replaces.{key}").union(arriving.select(key)).distinct()
+
+    changed = changes.select("order_id")
+    merged = replace_keys(stored[ORDERS], changed, arriving)
+    for name, table in DERIVED_TABLES.items():
+        if name in stored:
+            keys = touched(table.key)
+            rows = table.build(lookup(merged, keys, table.key, "left_semi"), staged)
+            update.replace(name, replace_keys(stored[name], keys, rows))
+
+    removed = changes.join(arriving, "order_id", "left_anti").select("order_id", "exported_at")
+    for name, rows in ((REJECTED_ORDERS, rejected_orders(changes)), (REMOVED_ORDERS, removed)):
+        update.replace(name, replace_keys(stored[name], changed, rows))
+
+    upsert(update, ORDERS, changed, arriving, touched(PURCHASE_MONTH))
+    if LINES in stored:
+        lines = star.with_purchase_month(star.fact_order_items(staged["order_items"], arriving))
+        upsert(update, LINES, changed, lines, touched(PURCHASE_MONTH))
 
 
 def _newer_than_stored(versions: DataFrame, stored: Tables) -> DataFrame:
     """The versions still to be applied, each with the keys of the row that it ``replaces``."""
-    earlier = F.struct("exported_at", CUSTOMER.key, star.PURCHASE_MONTH).alias("replaces")
-    known = union_all([stored[ORDERS], stored[REMOVED]]).select("order_id", earlier)
+    earlier = F.struct("exported_at", CUSTOMER.key, PURCHASE_MONTH).alias("replaces")
+    known = union_all([stored[ORDERS], stored[REMOVED_ORDERS]]).select("order_id", earlier)
     return versions.join(known, "order_id", "left").where(
         "replaces.exported_at IS NULL OR exported_at > replaces.exported_at"
     )

@@ -91,7 +91,7 @@ class TableArea:
         with JobPool(self.spark) as pool:
             update = Update(self, before, pool)
             yield update
-        after = Manifest(before.number + 1, run_id, before.tables | update.wait())
+        after = Manifest(before.number + 1, run_id, update.wait())
         path = f"{self.root}/_manifests/{after.number:08d}.json"
         self.files.create_text(path, json.dumps(asdict(after)))
 
@@ -126,7 +126,7 @@ class Update:
 
     def __init__(self, area: TableArea, before: Manifest, pool: JobPool):
         self._area = area
-        self._before = before.tables
+        self._before = dict(before.tables)
         self._pool = pool
         self._writes: dict[str, Future[StoredTable]] = {}
 
@@ -162,14 +162,19 @@ class Update:
         fitted = partial(rows.to, StructType.fromJson(table.schema))
         self._start(name, fitted, table.partition_column, kept=kept)
 
+    def withdraw(self, *names: str) -> None:
+        """Stop publishing the earlier versions of some tables, if any. Their files stay."""
+        for name in names:
+            self._before.pop(name, None)
+
     def read(self, name: str) -> DataFrame:
         """A table as this update will publish it, waiting for its write if need be."""
         table = self._writes[name].result() if name in self._writes else self._before[name]
         return table.read(self._area.spark, f"{self._area.root}/{name}")
 
     def wait(self) -> dict[str, StoredTable]:
-        """Wait for all writes and return their tables, or raise the first one's error."""
-        return {name: write.result() for name, write in self._writes.items()}
+        """Wait for all writes and return every table to publish, or raise the first error."""
+        return self._before | {name: write.result() for name, write in self._writes.items()}
 
     def _start(
         self,

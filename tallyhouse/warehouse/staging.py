@@ -166,9 +166,10 @@ def stage(raw: Tables, options: CleaningOptions = STANDARD_CLEANING) -> Tables:
             return current_orders(raw["raw_orders"], raw["raw_order_updates"])
         return raw["raw_orders"]
 
+    version = ("exported_at",) if options.apply_updates else ()
     return LazyTables(
         {
-            "orders": lambda: clean_orders(raw_orders(), options),
+            "orders": lambda: clean_orders(raw_orders(), options, version),
             "order_items": lambda: clean_order_items(raw["raw_order_items"]),
             "customers": lambda: clean_customers(raw["raw_customers"]),
             "products": lambda: clean_products(raw["raw_products"], raw["raw_translation"]),

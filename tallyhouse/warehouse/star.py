@@ -35,6 +35,13 @@ STORED_BY_MONTH = ("fact_orders", "fact_order_items")
 # Every stored line repeats these columns of its order, so that the largest join is paid only once.
 ORDER_OUTCOME = ("order_status", "purchase_date", "is_late", "delivery_days")
 
+# What merges of later exports keep beside the order fact. It lapses when that fact is rebuilt.
+REJECTED_ORDERS = "orders_rejected"
+REMOVED_ORDERS = "orders_removed"
+MONTHLY_REVENUE = "monthly_revenue"
+FIRST_PUBLISHED_REVENUE = "monthly_revenue_first_published"
+KEPT_BY_MERGES = (REJECTED_ORDERS, REMOVED_ORDERS, MONTHLY_REVENUE, FIRST_PUBLISHED_REVENUE)
+
 
 def dim_date(spark: SparkSession, calendar: Period = rules.CALENDAR) -> DataFrame:
     """One row per day of the calendar, with English month and weekday names."""
@@ -74,8 +81,12 @@ def dim_customer(orders: DataFrame, customers: DataFrame, *also: Column) -> Data
     )
 
 
-def fact_orders(orders: DataFrame, customers: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per order with a known customer. All statuses stay, for the cancellation rate."""
+def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per order with a known customer. All statuses stay, for the cancellation rate.
+
+    ``exported_at`` is the time of the later export that a row came from, and null for the first.
+    """
+    from_first_export = F.expr("CAST(NULL AS timestamp_ntz) AS exported_at")
     return orders.join(customers, "customer_id").select(
         "order_id",
         "customer_id",
@@ -88,7 +99,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame, carry: tuple[str, ...]
         "estimated_delivery_date",
         "is_late",
         "delivery_days",
-        *carry,
+        "exported_at" if "exported_at" in orders.columns else from_first_export,
     )
 
 

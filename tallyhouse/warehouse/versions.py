@@ -1,6 +1,7 @@
 """Orders that later exports have changed. Each export holds the whole order as it then stood."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import replace_keys
 from tallyhouse.operators.ranking import latest_per_key
@@ -13,5 +14,6 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 def current_orders(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The first export with every order replaced, or added, by its latest version."""
-    latest = latest_versions(updates).drop("exported_at")
-    return replace_keys(raw_orders, latest.select("order_id"), latest)
+    first_export = raw_orders.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
+    latest = latest_versions(updates)
+    return replace_keys(first_export, latest.select("order_id"), latest)

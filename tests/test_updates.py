@@ -4,8 +4,11 @@ from datetime import date, datetime
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.plans import updates
+from tallyhouse.plans.build import WAREHOUSE, build_warehouse
 from tallyhouse.sources.tables import TableArea
-from tests.comparison import assert_matches_sql, rows
+from tallyhouse.warehouse import star
+from tallyhouse.warehouse.staging import CleaningOptions
+from tests.comparison import assert_matches_sql, rows, snapshot
 from tests.failures import stopped_at_publication
 from tests.messy import fill_messily
 
@@ -25,7 +28,7 @@ def test_merging_in_pieces_with_stops_equals_a_rebuild(shop, output):
         shop.rows["raw_order_updates"] = piece
         shop.run(updates.keep_current, output)
 
-    area = TableArea(shop.spark, output).area(updates.AREA)
+    area = TableArea(shop.spark, output).area(WAREHOUSE)
     merged = area.folders(updates.ORDERS)
     shop.rows["raw_order_updates"] = everything
     jobs = updates.fact_orders_upsert, updates.dim_customer_upsert
@@ -34,6 +37,25 @@ def test_merging_in_pieces_with_stops_equals_a_rebuild(shop, output):
     assert area.folders(updates.ORDERS) == merged
 
 
+def test_a_merged_warehouse_equals_one_built_from_the_latest_versions(shop, tmp_path, output):
+    def warehouse(folder):
+        return snapshot(TableArea(shop.spark, folder).area(WAREHOUSE))
+
+    rebuilt = str(tmp_path / "rebuilt")
+    fill_messily(shop).run(build_warehouse, rebuilt, cleaning=CleaningOptions(apply_updates=True))
+    expected = warehouse(rebuilt)
+
+    # The second rebuild goes back to the first export, and must forget the first merge.
+    for _ in range(2):
+        shop.run(build_warehouse, output)
+        shop.run(updates.fact_orders_upsert, output)
+        merged = warehouse(output)
+        assert {name: merged[name] for name in star.TABLES} == expected
+
+    shop.run(updates.fact_orders_upsert, rebuilt)
+    assert warehouse(rebuilt) == merged
+
+
 def test_an_overtaken_export_does_not_bring_a_removed_order_back(shop, output):
     order = shop.order("2017-03-01", 10)
     export(shop, order, "2017-05-08", "2017-03-01", delivered="2017-01-01")
@@ -41,13 +63,13 @@ def test_an_overtaken_export_does_not_bring_a_removed_order_back(shop, output):
     export(shop, order, "2017-05-01", "2017-03-01", delivered="2017-03-09")
     tables = shop.run(updates.keep_current, output)
     assert tables[updates.ORDERS].isEmpty() and tables[updates.CUSTOMERS].isEmpty()
-    assert rows(tables[updates.QUARANTINE], "order_id") == [(order,)]
+    assert rows(tables[star.REJECTED_ORDERS], "order_id") == [(order,)]
 
     export(shop, order, "2017-05-15", "2017-03-01", delivered="2017-03-04")
     tables = shop.run(updates.keep_current, output)
     repaired = rows(tables[updates.ORDERS], "delivery_days", "exported_at")
     assert repaired == [(3, datetime(2017, 5, 15))]
-    assert tables[updates.QUARANTINE].isEmpty() and tables[updates.REMOVED].isEmpty()
+    assert tables[star.REJECTED_ORDERS].isEmpty() and tables[star.REMOVED_ORDERS].isEmpty()
 
 
 def test_a_correction_moves_an_order_to_another_month_and_person(shop, output):
