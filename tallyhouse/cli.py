@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import JOB_GROUPS, JOBS
@@ -47,6 +48,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.action(build_session(), args)
     except (UsageError, ScopeError, FileNotFoundError) as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        # A missing input or a mistake in a query. The further lines only show Spark's plan.
+        parser.error(str(error).strip().splitlines()[0])
     except (KeyViolation, ReconciliationError) as error:
         log.error("stopped before publishing: %s", error)
         return 1

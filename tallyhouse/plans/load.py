@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.sources.csv_exports import STANDARD_LAYOUT, CsvLayout, read_export
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.item_text import FIELDS, LOADED, POSITION, parse_item_lines
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.schemas import EXPORTS
+from tallyhouse.sources.schemas import EXPORTS, OPTIONAL_EXPORTS
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import TableArea
 
@@ -30,7 +31,8 @@ def load_csv_exports(
     """Load the nine CSV exports of a folder into the raw tables, and profile their columns.
 
     The tables replace the earlier load together, and only if each has as many rows as its export:
-    its entry in ``control_totals``, or without one, the number of records in its files.
+    its entry in ``control_totals``, or without one, the number of records in its files. Later
+    order exports and saved slicer settings are loaded too if they are there.
     """
     stated = control_totals or {}
 
@@ -40,11 +42,17 @@ def load_csv_exports(
             raise ReconciliationError(f"{name}: loaded {loaded} rows of {exported} exported")
 
     area = output_area(spark, output_dir).area(RAW)
+    files = Files(spark, export_dir)
+    schemas = EXPORTS | {
+        name: schema
+        for name, schema in OPTIONAL_EXPORTS.items()
+        if name in layout.file_names or files.exists(layout.path(export_dir, name))
+    }
     with area.update() as update:
-        for name, schema in EXPORTS.items():
+        for name, schema in schemas.items():
             export = read_export(spark, layout.path(export_dir, name), schema, layout)
             update.replace(name, export, audit=partial(reconcile, name, export))
-    return union_all(column_profile(name, update.read(name)) for name in EXPORTS)
+    return union_all(column_profile(name, update.read(name)) for name in schemas)
 
 
 def column_profile(name: str, table: DataFrame) -> DataFrame:

@@ -98,10 +98,8 @@ EXPORTS = {
     "raw_geolocation": GEOLOCATION,
 }
 
+# What may come with them.
+OPTIONAL_EXPORTS = {"raw_order_updates": ORDER_UPDATES, "report_selections": REPORT_SELECTIONS}
+
 # Everything that an input folder can hold.
-INPUTS = {
-    **EXPORTS,
-    "raw_order_updates": ORDER_UPDATES,
-    "item_export_lines": ITEM_EXPORT_LINES,
-    "report_selections": REPORT_SELECTIONS,
-}
+INPUTS = {**EXPORTS, **OPTIONAL_EXPORTS, "item_export_lines": ITEM_EXPORT_LINES}

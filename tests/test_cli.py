@@ -39,12 +39,13 @@ def test_measures_are_shown_formatted(data, capsys):
 
 def test_from_csv_to_a_warehouse_that_answers_sql(spark, data, tmp_path, output):
     raw, exports, saved = read_raw(spark, data[1]), tmp_path / "exports", tmp_path / "saved"
-    for name in EXPORTS:
+    for name in (*EXPORTS, "raw_order_updates"):
         write_export(raw[name], f"{exports}/{name.replace('raw_orders', 'headers')}.csv")
     load = ["load", "--data", str(exports), "--output-dir", output]
     assert main([*load, "--file", "raw_orders", "headers.csv"]) == 0
-    build = ["run", "build_warehouse", "--data", f"{output}/raw", "--output-dir", output]
-    assert main([*build, "--cleaning", "normalise_status"]) == 0
+    folders = ["--data", f"{output}/raw", "--output-dir", output]
+    assert main(["run", "build_warehouse", *folders, "--cleaning", "normalise_status"]) == 0
+    assert main(["run", "fact_orders_upsert", *folders]) == 0
     query = "SELECT sum(price) AS revenue FROM fact_order_items WHERE order_status = 'delivered'"
     assert main(["sql", query, "--data", f"{output}/warehouse", "--save-csv", str(saved)]) == 0
     assert [file.read_text() for file in saved.glob("*.csv")] == ["revenue\n1550.00\n"]
@@ -74,6 +75,8 @@ def test_a_failed_check_ends_with_status_one(shop, caplog):
     ("arguments", "message"),
     [
         (["run", "review_coverage", "--category", "light"], "does not take --category"),
+        (["sql", "SELECT profit FROM fact_orders"], "`profit` cannot be resolved"),
+        (["load", "--output-dir", "unused"], "Path does not exist"),
         (["run", "top_sellers", "--period", "2017"], "give two days"),
         (["measure", "review_gap", "--category", "light"], "category cannot reach review_gap"),
     ],
