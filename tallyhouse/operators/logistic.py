@@ -13,8 +13,9 @@ from tallyhouse.operators.design import sum_over_rows
 
 MOST_PASSES = 200
 
-# Near the optimum each step squares the error, so the step after one this small is negligible.
-FINAL_STEP = 1e-5
+# A step that promises to lower the loss by less than this share of it is the last. Near the optimum
+# each step squares the error, so any further one would be negligible.
+FINAL_GAIN = 1e-13
 
 # A loss that is higher by less than this share only differs by the order of summation.
 LOSS_NOISE = 1e-11
@@ -35,11 +36,13 @@ def fit_logistic(
         loss, gradient, curvature = _log_loss(examples, terms, trial)
         loss += ridge @ trial**2 / 2
         if loss > best_loss * (1 + LOSS_NOISE):
+            # The step went too far, so try half of it.
             trial = (trial + best) / 2
             continue
-        step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * trial)
+        slope = gradient + ridge * trial
+        step = np.linalg.solve(curvature + np.diag(ridge), slope)
         best, best_loss, trial = trial, loss, trial - step
-        if np.abs(step).max() < FINAL_STEP:
+        if slope @ step < FINAL_GAIN * loss:
             return trial[:-1]
     raise ArithmeticError(f"the logistic model did not converge in {MOST_PASSES} passes")
 
@@ -57,7 +60,8 @@ def _log_loss(
         chance = np.exp(margin - softplus)
         loss = (softplus - columns["label"] * margin).sum()
         gradient = wide.T @ (chance - columns["label"])
-        curvature = (wide.T * (chance * (1 - chance))) @ wide
+        weighted = wide * np.sqrt(chance * (1 - chance))[:, None]
+        curvature = weighted.T @ weighted
         return np.concatenate([[loss], gradient, curvature.ravel()])
 
     packed = sum_over_rows(examples, terms, derivatives, (1 + size + size * size,))
