@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 
+# The two status tests as SQL, for use inside longer expressions.
+IS_DELIVERED = f"order_status = '{rules.DELIVERED}'"
+IS_CANCELLED = f"order_status IN ({', '.join(map(repr, rules.CANCELLED_STATUSES))})"
+
 
 def is_delivered() -> Column:
     """Whether the order counts towards revenue."""
-    return F.col("order_status") == rules.DELIVERED
+    return F.expr(IS_DELIVERED)
 
 
 def is_cancelled() -> Column:
     """Whether the order was cancelled or became unavailable."""
-    return F.col("order_status").isin(*rules.CANCELLED_STATUSES)
+    return F.expr(IS_CANCELLED)
 
 
 def normalised_status() -> Column:
@@ -45,7 +49,7 @@ def delivery_days() -> Column:
 
 def has_valid_price() -> Column:
     """Whether a line is a real sale. Null without a price, which is neither valid nor rejected."""
-    return F.col("price") > 0
+    return F.expr("price > 0")
 
 
 def has_valid_score() -> Column:

@@ -12,7 +12,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:

@@ -1,30 +1,28 @@
 """What one order adds to a total, in SQL. Every rate and mean is a quotient of sums of these."""
 
-from tallyhouse import rules
+from tallyhouse.functions.orders import IS_CANCELLED, IS_DELIVERED
 from tallyhouse.warehouse.dimensions import AMOUNTS
 
-_DELIVERED = f"order_status = '{rules.DELIVERED}'"
-
 # Counts by outcome, and the delivery days of the delivered orders that have a timestamp.
 ORDER_FIGURES = {
     "orders": "1",
-    "delivered_orders": f"if({_DELIVERED}, 1, 0)",
-    "cancelled_orders": f"if(order_status IN {rules.CANCELLED_STATUSES}, 1, 0)",
-    "late_orders": f"if({_DELIVERED}, is_late, 0)",
-    "timed_orders": f"if({_DELIVERED} AND delivery_days IS NOT NULL, 1, 0)",
-    "days_sum": f"if({_DELIVERED}, delivery_days, NULL)",
+    "delivered_orders": f"if({IS_DELIVERED}, 1, 0)",
+    "cancelled_orders": f"if({IS_CANCELLED}, 1, 0)",
+    "late_orders": f"if({IS_DELIVERED}, is_late, 0)",
+    "timed_orders": f"if({IS_DELIVERED} AND delivery_days IS NOT NULL, 1, 0)",
+    "days_sum": f"if({IS_DELIVERED}, delivery_days, NULL)",
 }
 
 # The same for a basket, and its amounts if its order was delivered.
-BASKET_FIGURES = ORDER_FIGURES | {name: f"if({_DELIVERED}, {name}, NULL)" for name in AMOUNTS}
+BASKET_FIGURES = ORDER_FIGURES | {name: f"if({IS_DELIVERED}, {name}, NULL)" for name in AMOUNTS}
 
 # A delivered order's review totals, also filed under whether it arrived on time or late.
 REVIEW_FIGURES = {
-    "reviewed_orders": f"if({_DELIVERED} AND review_rows IS NOT NULL, 1, 0)",
-    "delivered_reviews": f"if({_DELIVERED}, review_rows, NULL)",
-    "delivered_score_sum": f"if({_DELIVERED}, score_sum, NULL)",
-    "on_time_reviews": f"if({_DELIVERED} AND is_late = 0, review_rows, NULL)",
-    "on_time_score_sum": f"if({_DELIVERED} AND is_late = 0, score_sum, NULL)",
-    "late_reviews": f"if({_DELIVERED} AND is_late = 1, review_rows, NULL)",
-    "late_score_sum": f"if({_DELIVERED} AND is_late = 1, score_sum, NULL)",
+    "reviewed_orders": f"if({IS_DELIVERED} AND review_rows IS NOT NULL, 1, 0)",
+    "delivered_reviews": f"if({IS_DELIVERED}, review_rows, NULL)",
+    "delivered_score_sum": f"if({IS_DELIVERED}, score_sum, NULL)",
+    "on_time_reviews": f"if({IS_DELIVERED} AND is_late = 0, review_rows, NULL)",
+    "on_time_score_sum": f"if({IS_DELIVERED} AND is_late = 0, score_sum, NULL)",
+    "late_reviews": f"if({IS_DELIVERED} AND is_late = 1, review_rows, NULL)",
+    "late_score_sum": f"if({IS_DELIVERED} AND is_late = 1, score_sum, NULL)",
 }

@@ -1,7 +1,7 @@
 """Cleaning: six clean tables, and three that keep every rejected row with its reason.
 
 Bad values are quarantined, never corrected, since any correction would be a guess. The standard
-rules look at one row at a time, and so need no shuffle.
+rules look at one row at a time, so no large table is shuffled.
 """
 
 from dataclasses import dataclass
@@ -68,10 +68,10 @@ def clean_orders(
         "order_id",
         "customer_id",
         normalised_status().alias("order_status") if options.normalise_status else "order_status",
-        F.to_date("order_purchase_timestamp").alias("purchase_date"),
+        F.expr("date(order_purchase_timestamp) AS purchase_date"),
         "order_approved_at",
-        F.to_date("order_delivered_customer_date").alias("delivered_customer_date"),
-        F.to_date("order_estimated_delivery_date").alias("estimated_delivery_date"),
+        F.expr("date(order_delivered_customer_date) AS delivered_customer_date"),
+        F.expr("date(order_estimated_delivery_date) AS estimated_delivery_date"),
         late_flag(options.late_by_date).alias("is_late"),
         delivery_days().alias("delivery_days"),
         *carry,
@@ -90,7 +90,7 @@ def rejected_order_items(raw_order_items: DataFrame) -> DataFrame:
 
 def clean_order_items(raw_order_items: DataFrame) -> DataFrame:
     """Lines with a positive price. Repeated rows stay."""
-    return raw_order_items.where(has_valid_price()).select(
+    return raw_order_items.where(has_valid_price()).selectExpr(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     )
 
@@ -107,11 +107,11 @@ def rejected_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 def clean_reviews(raw_reviews: DataFrame) -> DataFrame:
     """Validly scored reviews, without their text. Repeated rows and ids stay."""
-    return raw_reviews.where(has_valid_score()).select(
+    return raw_reviews.where(has_valid_score()).selectExpr(
         "review_id",
         "order_id",
         "review_score",
-        F.to_date("review_creation_date").alias("review_creation_date"),
+        "date(review_creation_date) AS review_creation_date",
     )
 
 
@@ -129,16 +129,27 @@ def clean_sellers(raw_sellers: DataFrame) -> DataFrame:
     )
 
 
+def english_names(raw_translation: DataFrame) -> DataFrame:
+    """One row per source category name with its ``english`` one; null if blank or contradictory.
+
+    With one row per name, no product can be doubled. Spark then also knows that the translated
+    products are no larger than the raw ones, and can broadcast them where they are small.
+    """
+    english = trimmed_or_null("product_category_name_english")
+    agreed = F.when(F.min(english) == F.max(english), F.min(english))
+    return raw_translation.groupBy("product_category_name").agg(agreed.alias("english"))
+
+
 def categorise(raw_products: DataFrame, raw_translation: DataFrame) -> DataFrame:
     """Add each product's ``category``, and the ``kind`` of name that it came from.
 
     The English name is preferred, then the product's own, then a fixed label. Names are looked
     up and reported as the source spells them, so that the report agrees with the source.
     """
-    english = trimmed_or_null("product_category_name_english")
-    own = trimmed_or_null("product_category_name")
+    english, own = F.col("english"), trimmed_or_null("product_category_name")
     kind = F.when(english.isNotNull(), "translated").when(own.isNotNull(), "untranslated")
-    return raw_products.join(raw_translation, "product_category_name", "left").withColumns(
+    translated = raw_products.join(english_names(raw_translation), "product_category_name", "left")
+    return translated.withColumns(
         {
             "category": F.coalesce(english, own, F.lit(rules.UNCATEGORISED)),
             "kind": kind.otherwise("missing"),
@@ -148,7 +159,7 @@ def categorise(raw_products: DataFrame, raw_translation: DataFrame) -> DataFrame
 
 def clean_products(raw_products: DataFrame, raw_translation: DataFrame) -> DataFrame:
     """Every product with its category and measurements."""
-    return categorise(raw_products, raw_translation).select(
+    return categorise(raw_products, raw_translation).selectExpr(
         "product_id",
         "category",
         "product_weight_g",

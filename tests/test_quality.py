@@ -75,11 +75,18 @@ def test_empty_months_appear_and_only_the_last_can_be_partial(shop):
     ]
 
 
-def test_a_repeated_translation_shows_in_the_export_and_in_the_dimension(shop):
+def test_a_contradictory_translation_is_reported_and_doubles_nothing(shop):
     shop.products(lamp="luz")
+    shop.order("2017-03-01", 10)
     shop.add("raw_translation", "luz", "light")
     shop.add("raw_translation", "luz", "lighting")
     failed = shop.run(queries.dq_key_uniqueness).where("NOT passed")
     assert rows(failed) == [("translation.product_category_name", 2, 1, 1, 2, False)]
+    assert rows(shop.run(queries.dq_category_gaps)) == [("untranslated", "luz", 1, 1, 10)]
+
+
+def test_a_repeated_product_is_counted_before_it_fails_a_build(shop):
+    shop.products(lamp="luz")
+    shop.products(lamp="mesa")
     broken = shop.run(queries.dq_warehouse_keys).where("violating_keys > 0")
     assert rows(broken) == [("dim_product", "product_id", 1, 2)]
