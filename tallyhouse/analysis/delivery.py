@@ -200,8 +200,8 @@ def by_distance(
     senders = warehouse.described_lines(period).select("order_id", "seller_id").distinct()
     shipments = place(lookup(senders, orders, "order_id", "inner"), "seller", sellers)
     distance = great_circle_km("seller.lat", "seller.lng", "customer.lat", "customer.lng")
-    band = (F.floor(distance / band_km) * band_km).cast("int")
-    return shipments.groupBy(band.alias("band_km")).agg(
+    band_start = (F.floor(distance / band_km) * band_km).cast("int")
+    return shipments.groupBy(band_start.alias("band_km")).agg(
         row_count("shipments"),
         F.avg("delivery_days").alias("average_delivery_days"),
         F.avg("is_late").alias("late_rate"),

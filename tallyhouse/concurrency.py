@@ -20,3 +20,7 @@ class JobPool(ThreadPoolExecutor):
     def submit(self, job: Callable[..., Any], /, *args: Any, **kwargs: Any) -> Future:
         """Start ``job`` as soon as a thread is free."""
         return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        """Wait for the running jobs. After an error, those still queued never start."""
+        self.shutdown(cancel_futures=error_type is not None)

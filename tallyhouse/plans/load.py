@@ -75,14 +75,12 @@ def load_item_lines(lines: DataFrame, area: TableArea) -> DataFrame:
 
     A line is known by its file and number, so loading a file again adds nothing.
     """
-    stored = area.tables()
-    for name in (LOADED_LINES, QUARANTINED_LINES):
-        if name in stored:
-            lines = lines.join(stored[name], POSITION, "left_anti")
-
-    fresh = parse_item_lines(lines)
     is_loaded = F.col("outcome") == LOADED
     with area.update() as update:
+        for name in (LOADED_LINES, QUARANTINED_LINES):
+            if name in update.previous:
+                lines = lines.join(update.previous[name], POSITION, "left_anti")
+        fresh = parse_item_lines(lines)
         update.append(LOADED_LINES, fresh.where(is_loaded).select(*POSITION, *FIELDS))
         refused = fresh.where(~is_loaded).withColumnRenamed("outcome", "reason")
         update.append(QUARANTINED_LINES, refused)

@@ -24,7 +24,13 @@ from tallyhouse.sources.tables import TableArea, Update
 from tallyhouse.sources.upserts import upsert
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.dimensions import CUSTOMER
-from tallyhouse.warehouse.staging import clean_orders, rejected_orders, stage
+from tallyhouse.warehouse.staging import (
+    STANDARD_CLEANING,
+    CleaningOptions,
+    clean_orders,
+    rejected_orders,
+    stage,
+)
 from tallyhouse.warehouse.star import (
     FIRST_PUBLISHED_REVENUE,
     MONTHLY_REVENUE,
@@ -69,64 +75,68 @@ DERIVED_TABLES = {
 
 def start_tables(staged: Tables, area: TableArea, derived: Collection[str] = ()) -> None:
     """Write whatever a merge needs and the area lacks, beginning with the first export's orders."""
-    stored = area.tables()
-    missing = [name for name in (ORDERS, REJECTED_ORDERS, *derived) if name not in stored]
-    if not missing:
-        return
     with area.update() as update:
+        missing = {ORDERS, REJECTED_ORDERS, *derived}.difference(update.previous)
         if ORDERS in missing:
             orders = star.fact_orders(staged["orders"], staged["customers"])
             rejected = staged["orders_rejected"]
             write_star_table(update, ORDERS, orders)
         else:
-            orders = stored[ORDERS]
+            # The build may already have applied exports that repaired some of the rejected orders.
+            orders = update.previous[ORDERS]
             rejected = staged["orders_rejected"].join(orders, "order_id", "left_anti")
         if REJECTED_ORDERS in missing:
             update.replace(REJECTED_ORDERS, rejected.hint("rebalance"))
             update.replace(REMOVED_ORDERS, orders.select("order_id", "exported_at").limit(0))
-        for name, table in DERIVED_TABLES.items():
-            if name in missing:
-                update.replace(name, table.build(update.read(ORDERS), staged))
+        for name in missing.intersection(DERIVED_TABLES):
+            update.replace(name, DERIVED_TABLES[name].build(update.read(ORDERS), staged))
         if MONTHLY_REVENUE in missing:
             update.replace(FIRST_PUBLISHED_REVENUE, update.read(MONTHLY_REVENUE))
 
 
-def merge_exports(exports: DataFrame, staged: Tables, area: TableArea) -> None:
+def merge_exports(
+    exports: DataFrame,
+    staged: Tables,
+    area: TableArea,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
+) -> None:
     """Apply later exports to the stored orders and to each table of the area that depends on them.
 
     An order whose latest version is rejected or has no customer is removed. Only the months of
     changed orders are rewritten, and only the persons and months they touch are computed again.
+    ``cleaning`` should be what the warehouse was built with.
     """
-    stored = area.tables()
-    with workspace(area.spark) as folder:
-        changes = materialise(_newer_than_stored(latest_versions(exports), stored), folder)
-        if changes.isEmpty():
-            return
-        valid = star.fact_orders(clean_orders(changes, carry=("exported_at",)), staged["customers"])
-        arriving = materialise(star.with_purchase_month(valid), folder)
-        with area.update() as update:
-            _apply(changes, arriving, staged, stored, update)
+    with workspace(area.spark) as folder, area.update() as update:
+        changes = materialise(_newer_than_stored(latest_versions(exports), update.previous), folder)
+        if not changes.isEmpty():
+            cleaned = clean_orders(changes, cleaning, carry=("exported_at",))
+            valid = star.with_purchase_month(star.fact_orders(cleaned, staged["customers"]))
+            _apply(changes, materialise(valid, folder), staged, update)
 
 
 def keep_current(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
     derived: Collection[str] = tuple(DERIVED_TABLES),
 ) -> Tables:
     """Start the tables if need be, merge ``raw_order_updates`` into them, and return them."""
     raw = read_raw(spark, data_dir)
-    staged, area = stage(raw), output_area(spark, output_dir).area(WAREHOUSE)
+    staged, area = stage(raw, cleaning), output_area(spark, output_dir).area(WAREHOUSE)
     start_tables(staged, area, derived)
-    merge_exports(raw["raw_order_updates"], staged, area)
+    merge_exports(raw["raw_order_updates"], staged, area, cleaning)
     return area.tables()
 
 
 def fact_orders_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
 ) -> DataFrame:
     """Merge later exports into the order fact, and return it with the export behind each row."""
-    orders = keep_current(spark, data_dir, output_dir, derived=())[ORDERS]
+    orders = keep_current(spark, data_dir, output_dir, cleaning, derived=())[ORDERS]
     return orders.select(
         "order_id",
         "customer_unique_id",
@@ -139,17 +149,24 @@ def fact_orders_upsert(
 
 
 def dim_customer_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
 ) -> DataFrame:
     """Update the persons whose orders later exports have added, moved or removed."""
-    return keep_current(spark, data_dir, output_dir, [CUSTOMERS])[CUSTOMERS].drop("has_reordered")
+    tables = keep_current(spark, data_dir, output_dir, cleaning, [CUSTOMERS])
+    return tables[CUSTOMERS].drop("has_reordered")
 
 
 def monthly_revenue_restatement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaning: CleaningOptions = STANDARD_CLEANING,
 ) -> DataFrame:
     """Restate monthly revenue after later exports, and set it against the first publication."""
-    tables = keep_current(spark, data_dir, output_dir, [MONTHLY_REVENUE])
+    tables = keep_current(spark, data_dir, output_dir, cleaning, [MONTHLY_REVENUE])
     views = [
         tables[FIRST_PUBLISHED_REVENUE].toDF("year_month", "revenue_before", "orders_before"),
         tables[MONTHLY_REVENUE].toDF("year_month", "revenue_after", "orders_after"),
@@ -168,15 +185,13 @@ def monthly_revenue_restatement(
     )
 
 
-def _apply(
-    changes: DataFrame, arriving: DataFrame, staged: Tables, stored: Tables, update: Update
-) -> None:
+def _apply(changes: DataFrame, arriving: DataFrame, staged: Tables, update: Update) -> None:
     """Replace every order in ``changes`` by its row in ``arriving``, if it has one."""
 
     def touched(key: str) -> DataFrame:
         return changes.select(f"replaces.{key}").union(arriving.select(key)).distinct()
 
-    changed = changes.select("order_id")
+    stored, changed = update.previous, changes.select("order_id")
     merged = replace_keys(stored[ORDERS], changed, arriving)
     for name, table in DERIVED_TABLES.items():
         if name in stored:

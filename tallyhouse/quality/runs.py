@@ -24,10 +24,11 @@ def record_runs(area: TableArea, runs: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("run", F.lit(run))
         for run, figures in runs.items()
     ]
-    stored = area.tables()
-    if RUN_HISTORY in stored:
-        entries.append(stored[RUN_HISTORY].where(~F.col("run").isin(*runs)))
-    return area.replace(RUN_HISTORY, union_all(entries))
+    with area.update() as update:
+        if RUN_HISTORY in update.previous:
+            entries.append(update.previous[RUN_HISTORY].where(~F.col("run").isin(*runs)))
+        update.replace(RUN_HISTORY, union_all(entries))
+    return update.read(RUN_HISTORY)
 
 
 def recorded_figures(history: DataFrame, run: str, schema: StructType) -> DataFrame:

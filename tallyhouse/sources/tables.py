@@ -56,6 +56,13 @@ class Manifest:
     run_id: str | None = None
     tables: dict[str, StoredTable] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession, root: str) -> Tables:
+        """The listed tables of the area in ``root``."""
+        listed = self.tables.items()
+        return LazyTables(
+            {name: partial(table.read, spark, f"{root}/{name}") for name, table in listed}
+        )
+
 
 class TableArea:
     """A folder of named tables, created on the first write."""
@@ -71,10 +78,7 @@ class TableArea:
 
     def tables(self) -> Tables:
         """The tables as published now. Later updates do not change what they return."""
-        stored = self._manifest().tables
-        return LazyTables(
-            {name: partial(stored[name].read, self.spark, f"{self.root}/{name}") for name in stored}
-        )
+        return self._manifest().read(self.spark, self.root)
 
     def published_by(self, run_id: str | None) -> bool:
         """Whether the latest update came from this run, which then need not repeat it."""
@@ -92,8 +96,9 @@ class TableArea:
             update = Update(self, before, pool)
             yield update
         after = Manifest(before.number + 1, run_id, update.wait())
-        path = f"{self.root}/_manifests/{after.number:08d}.json"
-        self.files.create_text(path, json.dumps(asdict(after)))
+        if after.tables != before.tables:
+            path = f"{self.root}/_manifests/{after.number:08d}.json"
+            self.files.create_text(path, json.dumps(asdict(after)))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as a single table, and return it as stored."""
@@ -122,9 +127,15 @@ class TableArea:
 
 
 class Update:
-    """Changes to an area's tables, at most one each. They are written side by side."""
+    """Changes to an area's tables, at most one each. They are written side by side.
+
+    Attributes:
+        previous: The tables as they were when the update began. Changes that are computed from
+            these can never overwrite those of another job unnoticed.
+    """
 
     def __init__(self, area: TableArea, before: Manifest, pool: JobPool):
+        self.previous = before.read(area.spark, area.root)
         self._area = area
         self._before = dict(before.tables)
         self._pool = pool

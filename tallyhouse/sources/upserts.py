@@ -16,5 +16,5 @@ def upsert(update: Update, name: str, keys: DataFrame, rows: DataFrame, touched:
     (column,) = touched.columns
     partitions = [value for (value,) in touched.dropna().distinct().collect()]
     if partitions:
-        affected = update.read(name).where(F.col(column).isin(partitions))
+        affected = update.previous[name].where(F.col(column).isin(partitions))
         update.append(name, replace_keys(affected, keys, rows), dropped=partitions)

@@ -10,8 +10,7 @@ from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.scratch import materialise, workspace
 from tallyhouse.sources.tables import TableArea, Update
 
-# Takes a batch and the tables as they were before it, and makes the batch's changes.
-BatchStep = Callable[[DataFrame, Tables, Update], None]
+BatchStep = Callable[[DataFrame, Update], None]
 
 
 def catch_up(stream: DataFrame, area: TableArea, step: BatchStep) -> Tables:
@@ -25,7 +24,7 @@ def catch_up(stream: DataFrame, area: TableArea, step: BatchStep) -> Tables:
     def apply(batch: DataFrame, run_id: str | None = None) -> None:
         if not area.published_by(run_id):
             with area.update(run_id) as update:
-                step(batch, area.tables(), update)
+                step(batch, update)
 
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
-from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import Update
@@ -22,7 +21,7 @@ QUARANTINE = "order_items_rejected"
 
 
 def apply_lines(
-    delivered: DataFrame, products: DataFrame, batch: DataFrame, stored: Tables, update: Update
+    delivered: DataFrame, products: DataFrame, batch: DataFrame, update: Update
 ) -> None:
     """Quarantine a batch's badly priced lines and add its sales to the stored totals.
 
@@ -40,7 +39,7 @@ def apply_lines(
         )
         .select(month_label(), "category", "revenue", "units_sold", "freight")
     )
-    update.replace(TOTALS, add_up(stored.get(TOTALS), sales, ["year_month", "category"]))
+    update.replace(TOTALS, add_up(update.previous.get(TOTALS), sales, ["year_month", "category"]))
     update.append(QUARANTINE, rejected_order_items(batch).hint("rebalance"))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.orders import delivered_before_purchase, delivery_days, late_flag
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import Update
@@ -19,9 +18,9 @@ SEEN = "exports_seen"
 EXPORT = ["order_id", "exported_at"]
 
 
-def apply_exports(batch: DataFrame, stored: Tables, update: Update) -> None:
+def apply_exports(batch: DataFrame, update: Update) -> None:
     """Fold a batch into the table of one row per order, rewriting only the months it touches."""
-    arrivals = _outcomes(batch).distinct()
+    stored, arrivals = update.previous, _outcomes(batch).distinct()
     if STATUS not in stored:
         update.replace(SEEN, arrivals.select(*EXPORT))
         update.replace(STATUS, _latest(arrivals), partition_by=PURCHASE_MONTH)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.rules import THRESHOLDS
-from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import Update
@@ -22,9 +21,7 @@ QUARANTINE = "reviews_rejected"
 FIGURES = ("review_rows", "score_sum", "review_count")
 
 
-def apply_reviews(
-    seller_orders: DataFrame, batch: DataFrame, stored: Tables, update: Update
-) -> None:
+def apply_reviews(seller_orders: DataFrame, batch: DataFrame, update: Update) -> None:
     """Quarantine a batch's invalid scores and add its reviews to the stored seller figures.
 
     A review id may have been counted in an earlier batch. The batch therefore adds the figures of
@@ -35,7 +32,7 @@ def apply_reviews(
         held = seller_orders.join(review_bundles(reviews), "order_id")
         return review_totals(held, ["seller_id"]).select("seller_id", *FIGURES)
 
-    arrivals = clean_reviews(batch)
+    stored, arrivals = update.previous, clean_reviews(batch)
     update.append(ACCEPTED, arrivals)
     update.append(QUARANTINE, rejected_reviews(batch).hint("rebalance"))
     if SCORES not in stored:

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.plans import updates
 from tallyhouse.plans.build import WAREHOUSE, build_warehouse
@@ -72,6 +74,30 @@ def test_an_overtaken_export_does_not_bring_a_removed_order_back(shop, output):
     assert tables[star.REJECTED_ORDERS].isEmpty() and tables[star.REMOVED_ORDERS].isEmpty()
 
 
+def test_a_merge_fails_rather_than_undo_what_another_job_published(shop, output, monkeypatch):
+    export(shop, shop.order("2017-03-01", 10), "2017-05-01", "2017-04-01")
+    materialise = updates.materialise
+
+    def rebuild_meanwhile(frame, folder):
+        monkeypatch.undo()
+        build_warehouse(shop.spark, str(shop.folder), output)
+        return materialise(frame, folder)
+
+    monkeypatch.setattr(updates, "materialise", rebuild_meanwhile)
+    with pytest.raises(FileExistsError):
+        shop.run(updates.fact_orders_upsert, output)
+    merged = shop.run(updates.fact_orders_upsert, output)
+    assert rows(merged, "purchase_date") == [(date(2017, 4, 1),)]
+
+
+def test_later_exports_are_cleaned_like_the_first(shop, output):
+    order = shop.order("2017-03-01", status="SHIPPED")
+    version = order, f"c-{order}", "DELIVERED", "2017-03-01", None, None, None
+    shop.add("raw_order_updates", *version, "2017-05-01")
+    merged = shop.run(updates.fact_orders_upsert, output, CleaningOptions(normalise_status=True))
+    assert rows(merged, "order_status") == [("delivered",)]
+
+
 def test_a_correction_moves_an_order_to_another_month_and_person(shop, output):
     moved = shop.order("2017-03-01", 10, person="ann")
     other = shop.order("2017-06-01", 5, person="bob")
