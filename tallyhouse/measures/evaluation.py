@@ -63,7 +63,7 @@ def evaluate(
         blank = F.array_min(F.array(*(measure.is_blank() for measure in chosen)))
         table = table.where(~blank | (F.col("rolled_up") == cells.grand_total))
     if not strict:
-        table = selection.flag(table, "filters_ignored", LINE_COLUMNS)
+        table = selection.flag(table, "filters_ignored", LINE_COLUMNS if _blind(chosen) else ())
     return table.select(
         *selection.keys,
         *([] if strict else ["filters_ignored"]),
@@ -81,12 +81,17 @@ def _measure(measure: str | Measure) -> Measure:
     return MEASURES[measure]
 
 
+def _blind(measures: Sequence[Measure]) -> list[str]:
+    """The names of the measures that products and sellers cannot reach."""
+    return [measure.name for measure in measures if measure.scope is Scope.ORDER]
+
+
 def _validate(measures: Sequence[Measure], cells: Cells, strict: bool) -> None:
     if not measures:
         raise ValueError("name at least one measure")
     if len(set(cells.by)) < len(cells.by) or not set(cells.attributes) <= set(GROUPING_COLUMNS):
         raise ValueError(f"group by distinct columns out of {', '.join(GROUPING_COLUMNS)}")
-    blind = [measure.name for measure in measures if measure.scope is Scope.ORDER]
+    blind = _blind(measures)
     unreached = [name for name in cells.attributes if name in LINE_COLUMNS]
     if strict and blind and unreached:
         raise ScopeError(

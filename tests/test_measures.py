@@ -7,7 +7,9 @@ from statistics import fmean
 import pytest
 
 from tallyhouse import Period, SavedSelections, Selection, evaluate, open_warehouse
-from tallyhouse.measures import MEASURES, Scope, ScopeError, formatted
+from tallyhouse.functions.numbers import ratio
+from tallyhouse.measures import MEASURES, Measure, Scope, ScopeError, formatted
+from tallyhouse.measures.evaluation import GROUPING_COLUMNS
 from tallyhouse.measures.queries import measures_all_by_any_grouping
 from tallyhouse.period import last_day, month_of
 from tallyhouse.rules import Thresholds
@@ -186,6 +188,28 @@ def test_an_order_level_measure_refuses_a_filter_that_cannot_reach_it(shop):
         evaluate(warehouse, Selection(), ["late_delivery_rate"], ["seller_id"])
     lenient = evaluate(warehouse, toys, ["average_review_score", "total_orders"], strict=False)
     assert rows(lenient) == [(True, 4.0, 0)]
+    assert rows(evaluate(warehouse, toys, ["total_orders"], strict=False)) == [(False, 0)]
+
+
+def test_a_measure_of_ones_own_uses_the_same_figures(shop):
+    shop.order("2017-03-01", 10, 10, 10, state="AA")
+    shop.order("2017-03-01", 10, state="BB")
+    basket_size = Measure("basket_size", "Units per order.", ratio, ("units", "delivered_orders"))
+    result = evaluate(shop.warehouse(), Selection(), [basket_size], ["customer_state"], totals=True)
+    assert rows(result) == [(0, "AA", 3), (0, "BB", 1), (1, None, 2)]
+
+
+@pytest.mark.parametrize("source", ["messy", "messy_warehouse"])
+def test_every_dimension_column_can_split_the_same_total(request, spark, source):
+    warehouse = open_warehouse(spark, request.getfixturevalue(source))
+    measures = ["total_revenue", "total_orders", "active_customers", "new_customers"]
+    result = evaluate(warehouse, Selection(), measures, GROUPING_COLUMNS, totals=True).collect()
+    (overall,) = evaluate(warehouse, Selection(), measures).collect()
+    assert max(result, key=lambda row: row.rolled_up)[-len(measures) :] == overall
+    revenue_by_level = Counter()
+    for row in result:
+        revenue_by_level[row.rolled_up] += row.total_revenue
+    assert list(revenue_by_level.values()) == [overall.total_revenue] * (len(GROUPING_COLUMNS) + 1)
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 import itertools
 import statistics
 from collections import Counter, defaultdict
+from dataclasses import astuple
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
@@ -12,12 +13,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.functions.columns import row_count
+from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.text import clauses
 from tallyhouse.operators import design
 from tallyhouse.operators.clustering import k_means
+from tallyhouse.operators.fixed_effects import flag_effects
 from tallyhouse.operators.joins import lookup, side_by_side
 from tallyhouse.operators.quantiles import exact_median
 from tallyhouse.operators.sampling import deal
@@ -147,6 +149,25 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert cluster(spark, [(1, 7), (2, 7), (1, 7)], 4).tolist() == [2, 1, 2]
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_a_flag_has_an_effect_exactly_when_the_controls_leave_it_free(spark, seed):
+    random = np.random.default_rng(seed)
+    group, level, flag, outcome = (random.integers(0, top, 5 + seed) for top in (4, 4, 2, 6))
+    observations = np.column_stack([group, level, flag, outcome]).tolist()
+    cells = (
+        spark.createDataFrame(observations, "group int, level string, flag int, outcome int")
+        .selectExpr("*", "flag * outcome AS flagged_outcome")
+        .groupBy("group", "level")
+        .agg(row_count("weight"), *sums("flag", "outcome", "flagged_outcome"))
+    )
+    controls, expected = np.ones((len(flag), 1)), []
+    for values in (0 * flag, group, level):
+        controls = np.column_stack([controls, np.eye(4)[values]])
+        weights, _, rank, _ = np.linalg.lstsq(np.column_stack([flag, controls]), outcome)
+        expected.append(weights[0] if rank > np.linalg.matrix_rank(controls) else None)
+    assert astuple(flag_effects(cells)) == pytest.approx((len(flag), *expected))
+
+
 def test_a_model_with_too_many_terms_fails_instead_of_dropping_any(spark):
     with pytest.raises(ValueError, match="more values"):
         design.term_totals(spark.range(design.MOST_TERMS + 1), "id", row_count("rows"))

@@ -93,6 +93,15 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).parent == tmp_path
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
