@@ -88,7 +88,7 @@ class Warehouse:
 
         Lines of one order that no attribute tells apart may share a row, so count ``units``.
         """
-        if set(attributes).isdisjoint(LINE_COLUMNS) and self._orders_have_amounts:
+        if set(attributes).isdisjoint(LINE_COLUMNS) and self._sums_by_order:
             return self.baskets(period, *attributes)
         return _pick(self.described_lines(period, *attributes), [*attributes, *AMOUNTS])
 
@@ -98,7 +98,7 @@ class Warehouse:
         Within such a combination, counting rows therefore counts distinct orders.
         """
         split_by = [name for name in LINE_COLUMNS if name in attributes]
-        if not split_by:
+        if not split_by and self._sums_by_order:
             return self.orders(period, *attributes, *AMOUNTS).where("units IS NOT NULL")
         lines = self.described_lines(period, *split_by)
         return self.to_baskets(lines, split_by, period, *attributes)
@@ -171,17 +171,16 @@ class Warehouse:
         return warehouse
 
     @property
-    def _orders_have_amounts(self) -> bool:
+    def _sums_by_order(self) -> bool:
+        """Whether an order's amounts are best taken from :meth:`orders` rather than from lines."""
         return set(AMOUNTS).issubset(self.tables["fact_orders"].columns)
 
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         rows = self.tables[name]
-        if period is not None:
-            if star.PURCHASE_MONTH in rows.columns:
-                first, last = (month_text(month_of(day)) for day in (period.start, period.end))
-                rows = rows.where(F.col(star.PURCHASE_MONTH).between(first, last))
-            rows = rows.where(within(period))
-        return rows.withColumn("month", month_index("purchase_date"))
+        if period is not None and star.PURCHASE_MONTH in rows.columns:
+            first, last = (month_text(month_of(day)) for day in (period.start, period.end))
+            rows = rows.where(F.col(star.PURCHASE_MONTH).between(first, last))
+        return _purchased_in(rows, period)
 
     def _with_totals(
         self, orders: DataFrame, period: Period | None, attributes: Collection[str]
@@ -203,11 +202,21 @@ class LiveWarehouse(Warehouse):
     have to be derived anew for each question, it goes around them wherever that saves a join.
     """
 
+    _sums_by_order = True
+
     def __init__(self, spark: SparkSession, staged: Tables, calendar: Period = rules.CALENDAR):
         super().__init__(spark, star.star_tables(spark, staged, calendar))
         self.staged = staged
         self.calendar = calendar
 
+    def orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
+        """Join by order, then by customer, then by person, so that each key can be left behind."""
+        orders = self._with_totals(_purchased_in(self.staged["orders"], period), period, attributes)
+        orders = orders.join(self.staged["customers"], "customer_id")
+        if of_person := [name for name in CUSTOMER.attributes if name in attributes]:
+            orders = self._with_person(orders, of_person)
+        return _pick(self.describe(orders, attributes), attributes)
+
     def lines(self, period: Period | None = None, *attributes: str) -> DataFrame:
         """Join the staged lines to their orders, summed first if nothing tells them apart."""
         if set(attributes).isdisjoint(LINE_COLUMNS):
@@ -225,13 +234,9 @@ class LiveWarehouse(Warehouse):
         )
         aggregates = [f"{total} FILTER (WHERE counted) AS {name}" for name, total in totals.items()]
         aggregates.append("any(counted) AS counted")
-        persons = star.dim_customer(orders, self.staged["customers"], *map(F.expr, aggregates))
         own = [name for name in attributes if name in CUSTOMER.attributes]
-        return (
-            persons.where("counted")
-            .withColumnsRenamed(dict(CUSTOMER.renamed))
-            .select(CUSTOMER.key, *totals, *own)
-        )
+        persons = self._per_person(orders, *aggregates)
+        return persons.where("counted").select(CUSTOMER.key, *totals, *own)
 
     def described_lines(self, period: Period | None, *attributes: str) -> DataFrame:
         """All staged lines, which have no date of their own."""
@@ -244,6 +249,24 @@ class LiveWarehouse(Warehouse):
         baskets = lines.groupBy("order_id", *split_by).agg(*sums(*AMOUNTS))
         return lookup(baskets, self.orders(period, *attributes), "order_id", "inner")
 
+    def _per_person(self, orders: DataFrame, *aggregates: str) -> DataFrame:
+        persons = star.dim_customer(orders, self.staged["customers"], *map(F.expr, aggregates))
+        return persons.withColumnsRenamed(dict(CUSTOMER.renamed))
+
+    def _with_person(self, orders: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """Look up only the few persons with several orders. A sole order speaks for its buyer."""
+        regulars = (
+            self._per_person(self.staged["orders"], "count(*) > 1 AS is_regular")
+            .where("is_regular")
+            .select(CUSTOMER.key, F.struct(*attributes).alias("regular"))
+        )
+        return lookup(orders, regulars, CUSTOMER.key).withColumns(
+            {
+                name: F.expr(f"if(regular IS NULL, {star.FROM_SOLE_ORDER[name]}, regular.{name})")
+                for name in attributes
+            }
+        )
+
 
 def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse stored in a folder, or else a live one over the raw tables in that folder."""
@@ -256,6 +279,11 @@ def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return LiveWarehouse(spark, stage(read_raw(spark, data_dir)))
 
 
+def _purchased_in(rows: DataFrame, period: Period | None) -> DataFrame:
+    """The rows of a period, with the number of their ``month``."""
+    return rows.where(within(period)).withColumn("month", month_index("purchase_date"))
+
+
 def _with_amounts(lines: DataFrame) -> DataFrame:
     """A line is a basket of one unit."""
     named = lines.withColumnsRenamed({"price": "revenue", "freight_value": "freight"})

@@ -43,7 +43,8 @@ def review_bundles(reviews: DataFrame, crowded_above: int = CROWDED_ABOVE) -> Da
     ``repeat_rows``, their number as ``repeat_ids`` and the rank of their ``home`` if they have
     one. Unless it is at home, it holds the single id ``away_id``.
     """
-    per_order = reviews_per_order(reviews)
+    # A later join would add this filter to only one use of the totals, and so compute them twice.
+    per_order = reviews_per_order(reviews.where("order_id IS NOT NULL"))
     crowded = top_k(
         per_order.where(F.col("review_rows") > crowded_above),
         MOST_CROWDED_ORDERS,

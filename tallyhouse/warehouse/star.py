@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import rules
 from tallyhouse.functions.dates import date_key, year_month
-from tallyhouse.functions.orders import is_delivered
+from tallyhouse.functions.orders import IS_DELIVERED, is_delivered
 from tallyhouse.period import Period
 from tallyhouse.sources.lazy import LazyTables, Tables
 
@@ -35,6 +35,14 @@ STORED_BY_MONTH = ("fact_orders", "fact_order_items")
 # Every stored line repeats these columns of its order, so that the largest join is paid only once.
 ORDER_OUTCOME = ("order_status", "purchase_date", "is_late", "delivery_days")
 
+# What the customer dimension says of a person with just one order, in SQL on that order.
+FROM_SOLE_ORDER = {
+    "customer_city": "customer_city",
+    "customer_state": "customer_state",
+    "first_order_date": f"if({IS_DELIVERED}, purchase_date, NULL)",
+    "has_reordered": "false",
+}
+
 # What merges of later exports keep beside the order fact. It lapses when that fact is rebuilt.
 REJECTED_ORDERS = "orders_rejected"
 REMOVED_ORDERS = "orders_removed"
