@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import month_index, month_label, month_start, within
-from tallyhouse.functions.numbers import band, money, percentage, ratio, rounded_ratio
+from tallyhouse.functions.numbers import band, money, percentage, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.operators.ranking import top_k_per_group
 from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period
@@ -133,6 +133,22 @@ def monthly_new_and_returning(warehouse: Warehouse, period: Period) -> DataFrame
     )
 
 
+def revenue_from_new(warehouse: Warehouse, period: Period) -> DataFrame:
+    """How much of each month's revenue came from people whose first delivered order lies in it."""
+    from_new = F.when(month_index("first_order_date") == F.col("month"), F.col("revenue"))
+    return (
+        warehouse.sold_lines(period, "first_order_date")
+        .groupBy("month")
+        .agg(*sums("revenue"), sum_or_zero(from_new).alias("from_new"))
+        .select(
+            month_label(),
+            money("revenue").alias("revenue"),
+            money("from_new").alias("new_customer_revenue"),
+            ratio("from_new", "revenue").alias("new_customer_share"),
+        )
+    )
+
+
 def revenue_by_state(warehouse: Warehouse, period: Period) -> DataFrame:
     """Revenue, customers and order value by the state of each person's most recent order."""
     totals = {"spent": "sum(revenue)", "orders": "count(revenue)"}

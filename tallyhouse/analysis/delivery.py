@@ -5,7 +5,7 @@ An order is delivered and reviewed once, so these figures are per order and do n
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count, summed, sums
@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.numbers import band, percentage, ratio, rounded_ratio, sum_or_zero
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.quantiles import with_percentile
 from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period
 from tallyhouse.warehouse.dimensions import REVIEW_TOTALS
@@ -71,16 +72,23 @@ def score_gap(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
+def promised_orders(warehouse: Warehouse, period: Period, *attributes: str) -> DataFrame:
+    """The delivered orders that have both their ``delivery_days`` and ``promised_days``."""
+    return (
+        warehouse.delivered_orders(period, "estimated_delivery_date", *attributes)
+        .withColumn("promised_days", F.datediff("estimated_delivery_date", "purchase_date"))
+        .where("delivery_days IS NOT NULL AND promised_days IS NOT NULL")
+    )
+
+
 def score_by_delay(warehouse: Warehouse, period: Period) -> DataFrame:
     """The mean score by how many days before or after its estimate an order arrived.
 
     This shows whether any delay costs the same, or whether the long ones do most of the harm.
     """
-    dates = ["delivered_customer_date", "estimated_delivery_date"]
     return (
-        warehouse.delivered_orders(period, *dates, *REVIEW_TOTALS)
-        .dropna(subset=dates)
-        .withColumn("delay", F.datediff(*dates))
+        promised_orders(warehouse, period, *REVIEW_TOTALS)
+        .withColumn("delay", F.col("delivery_days") - F.col("promised_days"))
         .groupBy(band("delay", ARRIVALS).alias("arrival"))
         .agg(
             F.avg("delay").alias("avg_days_after_estimate"),
@@ -134,24 +142,20 @@ def estimate_accuracy(warehouse: Warehouse, period: Period) -> DataFrame:
     Orders are first counted per number of days, so the exact 90th percentile needs a window over
     a state's distinct durations only.
     """
-    dates = ["delivered_customer_date", "estimated_delivery_date"]
     durations = (
-        warehouse.delivered_orders(period, "customer_state", *dates)
-        .dropna(subset=dates)
+        promised_orders(warehouse, period, "customer_state")
         .groupBy("customer_state", "delivery_days")
         .agg(
             row_count("orders"),
-            F.sum(F.datediff("estimated_delivery_date", "purchase_date")).alias("promised"),
+            F.sum("promised_days").alias("promised"),
             F.sum("delivery_days").alias("taken"),
             F.sum("is_late").alias("late"),
-            F.expr("count_if(delivered_customer_date > estimated_delivery_date) AS late_by_date"),
+            F.expr("count_if(delivery_days > promised_days) AS late_by_date"),
         )
     )
-    state = Window.partitionBy("customer_state")
     orders = F.sum("orders")
-    covers_most = 10 * orders.over(state.orderBy("delivery_days")) >= 9 * orders.over(state)
     return (
-        durations.withColumn("enough_days", F.when(covers_most, F.col("delivery_days")))
+        with_percentile(durations, ["customer_state"], "delivery_days", "orders", 90, "enough_days")
         .groupBy("customer_state")
         .agg(
             orders.alias("orders"),

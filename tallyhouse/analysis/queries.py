@@ -143,6 +143,13 @@ def new_vs_returning_monthly(
     return customers.monthly_new_and_returning(open_warehouse(spark, data_dir), period)
 
 
+def new_customer_revenue_share(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """How far each month's revenue depends on winning new customers."""
+    return customers.revenue_from_new(open_warehouse(spark, data_dir), period)
+
+
 def revenue_by_customer_state(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
@@ -181,6 +188,13 @@ def worst_sellers(
     return sellers.lowest_rated(open_warehouse(spark, data_dir), period)
 
 
+def least_punctual_sellers(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The twenty sellers with the highest late rate among those with twenty delivered orders."""
+    return sellers.least_punctual(open_warehouse(spark, data_dir), period)
+
+
 def worst_seller_listings(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:

@@ -98,6 +98,29 @@ def lowest_rated(
     )
 
 
+def least_punctual(
+    warehouse: Warehouse, period: Period, fewest_orders: int = 20, count: int = WATCHLIST_SELLERS
+) -> DataFrame:
+    """The listed sellers who are late most often, among those with enough delivered orders."""
+    sellers = (
+        warehouse.sold_baskets(period, "seller_id")
+        .groupBy("seller_id")
+        .agg(*summed(BASKET_FIGURES))
+        .where((F.col("delivered_orders") >= fewest_orders) & (F.col("late_orders") > 0))
+        .join(warehouse.dimension(SELLER, "seller_state"), "seller_id")
+        .withColumn("late_rate", ratio("late_orders", "delivered_orders"))
+    )
+    return top_k(sellers, count, F.desc("late_rate"), "seller_id").select(
+        "position",
+        "seller_id",
+        "seller_state",
+        money("revenue").alias("revenue"),
+        "delivered_orders",
+        "late_rate",
+        ratio("days_sum", "timed_orders").alias("avg_delivery_days"),
+    )
+
+
 def lowest_rated_listings(
     warehouse: Warehouse, period: Period, thresholds: Thresholds = THRESHOLDS
 ) -> DataFrame:

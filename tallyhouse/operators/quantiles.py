@@ -1,4 +1,4 @@
-"""Exact medians of groups of any size."""
+"""Exact medians and percentiles of groups of any size."""
 
 from collections.abc import Sequence
 
@@ -40,3 +40,18 @@ def exact_median(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
             F.avg("middle").cast("double").alias("median"),
         )
     )
+
+
+def with_percentile(
+    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, percent: int, name: str
+) -> DataFrame:
+    """Add the least ``value`` that ``percent`` of each group's ``weight`` does not exceed.
+
+    A group is sorted in one task, so its rows must be counts of a value with a small range, such
+    as a number of days. The percentile is null in a group without any weight.
+    """
+    group = Window.partitionBy(*keys)
+    so_far, total = F.sum(weight).over(group.orderBy(value)), F.sum(weight).over(group)
+    is_enough = (so_far > 0) & (100 * so_far >= percent * total)
+    candidates = histogram.withColumn(name, F.when(is_enough, F.col(value)))
+    return candidates.withColumn(name, F.min(name).over(group))

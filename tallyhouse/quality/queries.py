@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import exports, gaps, monitoring, reconciliation
+from tallyhouse.period import Period
+from tallyhouse.quality import exports, gaps, grain, monitoring, reconciliation
+from tallyhouse.rules import REPORTING_PERIOD
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.warehouse.model import LiveWarehouse, Warehouse, open_warehouse
@@ -81,6 +83,27 @@ def dq_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.location_conflicts(stage(read_raw(spark, data_dir)))
 
 
+def dq_customer_counts(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The period's customers under each definition in use, down to the agreed active customers."""
+    return grain.customer_counts(open_warehouse(spark, data_dir), period)
+
+
+def dq_review_weighting(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """How many orders have several reviews, and how far their weight moves the mean score."""
+    return grain.review_weighting(open_warehouse(spark, data_dir), period)
+
+
+def dq_shared_orders(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """The orders that span sellers or categories, whose reviews no single one of them earned."""
+    return grain.shared_orders(open_warehouse(spark, data_dir), period)
+
+
 def _layers(spark: SparkSession, data_dir: str) -> tuple[Tables, Tables, Warehouse]:
     """The raw tables, and the staging tables and warehouse that they would give."""
     raw = read_raw(spark, data_dir)

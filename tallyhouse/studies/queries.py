@@ -8,11 +8,12 @@ from tallyhouse.period import Period
 from tallyhouse.rules import REPORTING_PERIOD
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
-from tallyhouse.studies import complaints, lateness, retention, seller_quality
+from tallyhouse.studies import complaints, lateness, promises, retention, seller_quality
 from tallyhouse.warehouse.model import open_warehouse
 
-# The last three months of the reporting period.
+# The last three months of the reporting period, and the three before them.
 RECENT_PURCHASES = Period(date(2018, 5, 1), date(2018, 7, 31))
+EARLIER_PURCHASES = Period(date(2018, 2, 1), date(2018, 4, 30))
 
 
 def matched_review_gap(
@@ -29,6 +30,20 @@ def late_effect_controlled(
     return lateness.controlled_gap(open_warehouse(spark, data_dir), period)
 
 
+def delivery_promise_trend(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """Whether each month's on-time rate rose through faster deliveries or longer promises."""
+    return promises.monthly_promises(open_warehouse(spark, data_dir), period)
+
+
+def delivery_promise_backtest(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+) -> DataFrame:
+    """How promises set from each route's own record would have fared in the last three months."""
+    return promises.backtest_route_promises(open_warehouse(spark, data_dir), period)
+
+
 def seller_adjusted_delivery_days(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
@@ -67,3 +82,14 @@ def retention_test_groups(
     """Store and return a test or control arm for every recent one-time buyer."""
     arms = retention.trial_arms(open_warehouse(spark, data_dir), recent, seed)
     return output_area(spark, output_dir).area("trials").replace("retention_arms", arms)
+
+
+def retention_trial_dry_run(
+    spark: SparkSession,
+    data_dir: str,
+    recent: Period = EARLIER_PURCHASES,
+    seed: str = "dry run",
+    follow_up_days: int = 90,
+) -> DataFrame:
+    """The repeat rate to expect in a retention trial, and the least lift that it could detect."""
+    return retention.trial_dry_run(open_warehouse(spark, data_dir), recent, seed, follow_up_days)

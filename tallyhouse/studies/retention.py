@@ -1,5 +1,7 @@
 """What goes with a second purchase, and a controlled trial of bringing one about."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,14 +95,16 @@ def odds_of_buying_again(examples: DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.table(result))
 
 
-def trial_arms(warehouse: Warehouse, recent: Period, seed: str) -> DataFrame:
-    """Split the people whose only purchase is ``recent`` evenly within each state.
+def trial_arms(
+    warehouse: Warehouse, recent: Period, seed: str, history: Period | None = None
+) -> DataFrame:
+    """Split the people whose only purchase in ``history`` is ``recent`` evenly within each state.
 
     The same ``seed`` always gives the same arms; another trial should use another seed.
     """
     totals = {"orders": "count(revenue)", "bought": "max(if(revenue IS NULL, NULL, purchase_date))"}
     one_time_buyers = (
-        warehouse.persons(None, totals, "revenue", "customer_state")
+        warehouse.persons(history, totals, "revenue", "customer_state")
         .where((F.col("orders") == 1) & within(recent, "bought"))
         .select(CUSTOMER.key, "customer_state")
     )
@@ -127,3 +131,14 @@ def trial_readout(warehouse: Warehouse, arms: DataFrame, follow_up: Period) -> D
         .withColumn("lift", F.col("test_rate") - F.col("control_rate"))
         .withColumn("margin", NORMAL_95_PERCENT * F.sqrt(variance))
     )
+
+
+def trial_dry_run(warehouse: Warehouse, recent: Period, seed: str, days: int) -> DataFrame:
+    """The :func:`trial_readout` of a trial placed in the past, in which nobody was contacted.
+
+    Arms are drawn from what was known when ``recent`` ended, and followed for some ``days``. The
+    rates show what to expect untreated, and the margin the least lift that such a trial can see.
+    """
+    arms = trial_arms(warehouse, recent, seed, history=Period(date.min, recent.end))
+    follow_up = Period(recent.end + timedelta(1), recent.end + timedelta(days))
+    return trial_readout(warehouse, arms, follow_up)

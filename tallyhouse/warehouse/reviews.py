@@ -29,10 +29,10 @@ MOST_CROWDED_ORDERS = 10_000
 _ADDITIVE = ("review_rows", "score_sum", "repeat_rows")
 
 
-def reviews_per_order(reviews: DataFrame) -> DataFrame:
-    """One row per reviewed order with its ``review_rows`` and their ``score_sum``."""
+def reviews_per_order(reviews: DataFrame, *also: Column) -> DataFrame:
+    """Per reviewed order: its ``review_rows``, their ``score_sum`` and any further aggregates."""
     return reviews.groupBy("order_id").agg(
-        row_count("review_rows"), F.sum("review_score").alias("score_sum")
+        row_count("review_rows"), F.sum("review_score").alias("score_sum"), *also
     )
 
 

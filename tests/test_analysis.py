@@ -185,3 +185,28 @@ def test_distance_ignores_implausible_points_and_keeps_unknown_places(shop):
     shop.order("2017-03-01", 10, postcode="2", **ON_TIME)
     # Five degrees along the equator are 556 km.
     assert rows(shop.run(queries.delivery_by_distance)) == [(None, 1, 4, 0), (500, 1, 19, 1)]
+
+
+def test_only_sellers_with_enough_orders_and_a_late_one_are_called_unpunctual(shop):
+    shop.sellers(often="AA", once="AA", never="AA", small="AA")
+    deliveries = {"often": (2, 1), "once": (1, 3), "never": (0, 3), "small": (2, 0)}
+    for seller, (late, on_time) in deliveries.items():
+        for outcome in [LATE] * late + [ON_TIME] * on_time:
+            shop.order("2017-03-01", Line(5, seller=seller), Line(5, seller=seller), **outcome)
+    listed = sellers.least_punctual(shop.warehouse(), FIRST_QUARTER, fewest_orders=3)
+    assert rows(listed, "position", "seller_id", "delivered_orders", "late_rate") == [
+        (1, "often", 3, approx(2 / 3)),
+        (2, "once", 4, 0.25),
+    ]
+
+
+def test_revenue_is_from_a_new_customer_for_the_whole_of_the_first_month(shop):
+    shop.order("2017-01-05", 10, person="ann")
+    shop.order("2017-01-25", 20, person="ann")
+    shop.order("2017-02-01", 30, person="ann")
+    shop.order("2017-01-10", 99, person="bob", status="canceled")
+    shop.order("2017-02-10", 10, person="bob")
+    assert rows(shop.run(queries.new_customer_revenue_share)) == [
+        ("2017-01", 30, 30, 1),
+        ("2017-02", 40, 10, 0.25),
+    ]

@@ -12,6 +12,7 @@ from tallyhouse.jobs import JOBS, jobs_in
 from tallyhouse.measures import queries as measures
 from tallyhouse.plans import publish
 from tallyhouse.report import queries as report
+from tallyhouse.studies import queries as studies
 from tests.comparison import assert_matches_sql
 
 DEFINITIONS = sql_definitions()
@@ -24,13 +25,16 @@ WITHOUT_DEFINITION = {
     "measures_all_by_any_grouping",
     "repeat_purchase_drivers",
     "retention_test_groups",
+    "retention_trial_dry_run",
     "review_failure_themes",
     "seller_adjusted_delivery_days",
     "seller_quality_clusters",
 }
 
 # The jobs that can read a stored warehouse. Distances need postcodes, which only exports have.
-ON_WAREHOUSE = {*jobs_in(analysis, measures, report, publish), "matched_review_gap"}
+ON_WAREHOUSE = set(jobs_in(analysis, measures, report, publish, studies))
+ON_WAREHOUSE |= {"dq_customer_counts", "dq_review_weighting", "dq_shared_orders"}
+ON_WAREHOUSE |= {"dq_coverage_monitor", "dq_month_completeness", "dq_warehouse_keys"}
 ON_WAREHOUSE -= {*WITHOUT_DEFINITION, "delivery_by_distance"}
 
 CASES = [(data, job) for data in ("sample", "messy", "empty") for job in DEFINITIONS]

@@ -90,3 +90,33 @@ def test_a_repeated_product_is_counted_before_it_fails_a_build(shop):
     shop.products(lamp="mesa")
     broken = shop.run(queries.dq_warehouse_keys).where("violating_keys > 0")
     assert rows(broken) == [("dim_product", "product_id", 1, 2)]
+
+
+def test_each_definition_of_a_customer_drops_one_kind_of_buyer(shop):
+    for _ in range(2):
+        shop.order("2017-03-01", 10, person="ann")
+    shop.order("2017-03-01", 10, status="canceled")
+    shop.order("2017-03-01", 10, status="shipped")
+    shop.order("2017-03-01", 0)
+    assert rows(shop.run(queries.dq_customer_counts)) == [(5, 4, 3, 2, 1)]
+
+
+def test_an_order_with_many_reviews_pulls_only_the_mean_by_review(shop):
+    for scores in ([5], [1, 1, 1], [2, 4], [9], []):
+        shop.order("2017-03-01", scores=scores)
+    assert rows(shop.run(queries.dq_review_weighting)) == [
+        ("agreeing", 1, 3, 1, 1),
+        ("all", 3, 6, 14 / 6, 3),
+        ("conflicting", 1, 2, 3, 3),
+        ("single", 1, 1, 5, 5),
+    ]
+
+
+def test_an_unlisted_product_is_not_a_second_category(shop):
+    shop.products(lamp="light", desk="office")
+    shop.order("2017-03-01", Line(1), Line(2, "unlisted"), scores=[5])
+    shop.order("2017-03-01", Line(4), Line(8, "desk", "s2"), scores=[1, 2])
+    assert rows(shop.run(queries.dq_shared_orders)) == [
+        (False, False, 1, 0.5, 3, 0, 5),
+        (True, True, 1, 0.5, 12, 0, 1.5),
+    ]

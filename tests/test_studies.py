@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -156,6 +157,71 @@ def test_a_trial_is_read_out_from_purchases_in_the_follow_up(shop):
     assert rows(readout) == [(4, 0.5, 4, 0, 0.5, approx(0.49))]
 
 
+def test_a_dry_run_draws_its_arms_without_knowing_who_came_back(shop):
+    for person in ("ann", "bob", "cy", "dee"):
+        shop.order("2018-04-30", 10, person=person)
+    shop.order("2018-05-01", 10, person="ann")
+    shop.order("2018-05-01", 10, person="bob", status="canceled")
+    shop.order("2018-07-30", 10, person="cy")
+    for bought in ("2015-01-01", "2018-03-01", "2018-06-01"):
+        shop.order(bought, 10, person="regular")
+    readout = shop.run(queries.retention_trial_dry_run).first()
+    assert (readout.test_persons, readout.control_persons) == (2, 2)
+    assert sorted([readout.test_rate, readout.control_rate]) == [0, 0.5]
+
+
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+def test_the_arms_of_a_dry_run_add_up_to_the_whole_segment(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    query = """
+        SELECT bool_or(purchase_date BETWEEN '2018-05-01' AND '2018-07-29')
+        FROM sales GROUP BY customer_unique_id
+        HAVING count(DISTINCT order_id) FILTER (purchase_date <= '2018-04-30') = 1
+            AND min(purchase_date) >= '2018-02-01'
+    """
+    came_back = [flag for (flag,) in ask(data_dir, query)]
+    readout = queries.retention_trial_dry_run(spark, data_dir).first()
+    arms = [(readout[f"{arm}_persons"], readout[f"{arm}_rate"] or 0) for arm in ("test", "control")]
+    assert sum(persons for persons, _ in arms) == len(came_back)
+    assert sum(persons * rate for persons, rate in arms) == approx(sum(came_back))
+
+
+def ship(shop, bought, took, promised, seller="near", state="AA"):
+    arrival, estimate = (str(date.fromisoformat(bought) + timedelta(n)) for n in (took, promised))
+    shop.order(bought, Line(10, seller=seller), delivered=arrival, estimated=estimate, state=state)
+
+
+def test_longer_promises_are_told_from_faster_deliveries(shop):
+    for bought, took, promised in [
+        ("2017-01-01", 20, 10),
+        ("2017-02-01", 20, 25),
+        ("2017-03-01", 20, 10),
+        ("2017-04-01", 10, 12),
+        ("2017-05-01", 20, 10),
+        ("2017-07-01", 20, 25),
+    ]:
+        ship(shop, bought, took, promised)
+    padded = shop.run(queries.delivery_promise_trend).where("looks_padded")
+    assert rows(padded, "year_month", "on_time_rate", "within_standard_rate") == [("2017-02", 1, 0)]
+
+
+def test_a_proposed_promise_never_sees_the_months_that_it_is_tried_on(shop):
+    shop.sellers(near="AA", far="BB")
+    for took in range(1, 21):
+        ship(shop, "2018-04-30", took, 30)
+    for _ in range(10):
+        ship(shop, "2018-04-30", 40, 30, seller="far")
+    ship(shop, "2018-05-01", 18, 30)
+    ship(shop, "2018-05-01", 25, 30)
+    ship(shop, "2018-05-01", 35, 30, seller="far")
+    ship(shop, "2018-05-01", 5, 30, seller="unlisted", state=None)
+    assert rows(shop.run(queries.delivery_promise_backtest)) == [
+        (None, None, 0, 1, 30, 1, None, None),
+        ("AA", "AA", 20, 2, 30, 1, 18, 0.5),
+        ("BB", "AA", 10, 1, 30, 0, 40, 1),
+    ]
+
+
 def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
     # The review texts are made up for this test.
     reviews = [
