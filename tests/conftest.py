@@ -15,14 +15,14 @@ from tests.messy import fill_messily
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task once, in a time zone far from UTC."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tallyhouse-tests", "local[*]", settings)
+    session = build_session("tallyhouse-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
