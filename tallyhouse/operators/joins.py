@@ -15,7 +15,8 @@ def lookup(
     Use this where one key may hold a large share of ``rows``. Adaptive execution splits a hot
     partition only if both sides come straight from a shuffle and nothing downstream relies on
     the join's partitioning, which rules out a plain join next to an aggregate on the same key.
-    A null-safe join is partitioned differently from any aggregate, so it always qualifies.
+    A null-safe join is partitioned differently from any aggregate or plain join, so it qualifies
+    unless another lookup on the same keys follows it directly.
     A small ``table`` is broadcast as usual, by Spark's own check of its size.
     """
     names = [keys] if isinstance(keys, str) else keys

@@ -24,13 +24,12 @@ def customer_counts(warehouse: Warehouse, period: Period) -> DataFrame:
         "persons_delivered": is_delivered(),
         "active_customers": is_delivered() & F.col("units").isNotNull(),
     }
+    # Counting the join key as it is would keep Spark from splitting a hot one in that join.
+    keys = F.count_distinct(F.col("customer_id").cast("binary")).alias("keys")
     return (
         warehouse.orders(period, "customer_id", "units")
         .groupBy(CUSTOMER.key)
-        .agg(
-            F.count_distinct("customer_id").alias("keys"),
-            *(F.bool_or(counts).alias(step) for step, counts in steps.items()),
-        )
+        .agg(keys, *(F.bool_or(counts).alias(step) for step, counts in steps.items()))
         .agg(
             sum_or_zero("keys").alias("order_level_keys"),
             *(F.count_if(step).alias(step) for step in steps),

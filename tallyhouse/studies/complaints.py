@@ -105,9 +105,10 @@ def failure_themes(
     Gives the ``orders`` with such a complaint, their ``theme_share`` and ``theme_rank`` among the
     seller's themes, and the ``typical_complaint``: the one that leads on most of those orders.
     """
-    baskets = warehouse.baskets(period, "seller_id")
+    senders = warehouse.described_lines(period).select("order_id", "seller_id").distinct()
+    complaints = warehouse.orders(period).join(order_complaints(raw_reviews, cues), "order_id")
     themes = (
-        lookup(baskets, order_complaints(raw_reviews, cues), "order_id", "inner")
+        lookup(senders, complaints, "order_id", "inner")
         .groupBy("seller_id", "theme", "clause")
         .agg(row_count("orders"))
         .groupBy("seller_id", "theme")

@@ -1,5 +1,6 @@
 """Properties of the physical plans on which running at scale depends."""
 
+import inspect
 import re
 
 import pytest
@@ -10,10 +11,18 @@ from tallyhouse.jobs import jobs_in
 from tallyhouse.measures import queries as measures
 from tallyhouse.operators.joins import lookup
 from tallyhouse.quality import queries as quality
+from tallyhouse.report import queries as report
+from tallyhouse.studies import queries as studies
 from tallyhouse.warehouse.reviews import review_bundles, with_bundles
 from tests.marketplace import days
 
-QUESTIONS = jobs_in(analysis, measures, quality)
+# Jobs that return a stored table or a model's coefficients have no plan left to look at.
+FITTED = {"late_effect_controlled", "repeat_purchase_drivers"}
+QUESTIONS = {
+    name: job
+    for name, job in jobs_in(analysis, measures, quality, report, studies).items()
+    if name not in FITTED and "output_dir" not in inspect.signature(job).parameters
+}
 
 # No table fits a broadcast, and a few thousand rows make a skewed partition.
 AS_IF_HUGE = {
@@ -41,11 +50,14 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
 
-@pytest.mark.parametrize("name", sorted(set(QUESTIONS) - {"measures_all_by_any_grouping"}))
+@pytest.mark.parametrize("name", QUESTIONS)
 def test_questions_use_only_equi_joins_and_no_python(spark, sample, plan, name):
     text = plan(QUESTIONS[name](spark, sample))
     assert "FileScan" in text
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", text)
+    # A lookup can only be split if both its sides have a shuffle of their own.
+    lookups = text.count("SortMergeJoin [coalesce(")
+    assert text.count("Exchange hashpartitioning(coalesce(") == 2 * lookups
 
 
 def test_filters_and_column_choice_reach_the_raw_files(spark, sample, plan):
