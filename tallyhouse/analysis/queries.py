@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import categories, customers, delivery, revenue, sellers
 from tallyhouse.period import Period
-from tallyhouse.rules import REPORTING_PERIOD
+from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.warehouse.model import open_warehouse
 
@@ -20,12 +20,14 @@ def monthly_revenue_trend(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Monthly revenue, orders and order value, with the change on the last month with sales."""
-    return revenue.monthly_trend(open_warehouse(spark, data_dir), period)
+    return revenue.monthly_trend(open_warehouse(spark, data_dir, period), period)
 
 
-def monthly_revenue_mom_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_mom_yoy(
+    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
+) -> DataFrame:
     """Every complete month's revenue against the month before and the year before."""
-    return revenue.calendar_trend(open_warehouse(spark, data_dir))
+    return revenue.calendar_trend(open_warehouse(spark, data_dir, calendar))
 
 
 def monthly_revenue_per_day(
@@ -140,7 +142,7 @@ def new_vs_returning_monthly(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Each month's active customers, split into new and returning ones."""
-    return customers.monthly_new_and_returning(open_warehouse(spark, data_dir), period)
+    return customers.monthly_new_and_returning(open_warehouse(spark, data_dir, period), period)
 
 
 def new_customer_revenue_share(
@@ -265,7 +267,7 @@ def monthly_delivery_trend(
     spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Delivery time and on-time rate by month of purchase."""
-    return delivery.monthly_trend(open_warehouse(spark, data_dir), period)
+    return delivery.monthly_trend(open_warehouse(spark, data_dir, period), period)
 
 
 def delivery_estimate_accuracy(

@@ -76,7 +76,7 @@ def catalogue() -> str:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    layout = CsvLayout("\r\n" if args.crlf else "\n", args.extra_columns, dict(args.file))
+    layout = CsvLayout(args.extra_columns, dict(args.file))
     return load_csv_exports(spark, args.data, args.output_dir, layout=layout)
 
 
@@ -94,8 +94,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = open_warehouse(spark, args.data)
     selection = Selection(**_given(args, SELECTION_OPTIONS))
+    warehouse = open_warehouse(spark, args.data, selection.period)
     result = evaluate(warehouse, selection, args.measures, args.by, totals=args.totals)
     if args.by:
         result = result.orderBy(*(name for name in result.columns if name not in args.measures))
@@ -118,6 +118,11 @@ def _folders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, folder string")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    names = TableArea(spark, args.data).compact()
+    return spark.createDataFrame([(name,) for name in names], "compacted_table string")
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save_csv:
         write_export(result, args.save_csv)
@@ -160,7 +165,6 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", parents=[common], help="load the nine CSV exports")
     load.set_defaults(action=_load)
     load.add_argument("--output-dir", required=True, metavar="DIR", help="where to keep tables")
-    load.add_argument("--crlf", action="store_true", help="records end in CR LF")
     load.add_argument("--extra-columns", action="store_true", help="ignore undeclared columns")
     load.add_argument("--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
 
@@ -187,4 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = commands.add_parser("folders", parents=[common], help="list the tables' files")
     folders.set_defaults(action=_folders)
     folders.add_argument("--unused", action="store_true", help="list those no longer in use")
+
+    compact = commands.add_parser("compact", parents=[common], help="merge small appended files")
+    compact.set_defaults(action=_compact)
     return parser

@@ -125,7 +125,7 @@ def business_query_pack(
     Months and states cover all of the headline; categories and top sellers only a part.
     """
     output = output_area(spark, output_dir)
-    saved = write_answers(_stored_warehouse(spark, data_dir, output), output, period)
+    saved = write_answers(_stored_warehouse(data_dir, output, period), output, period)
     headline = saved["headline_figures"].where("scope = 'period'")
     results = {"headline_period": headline.withColumnRenamed("total_revenue", "revenue")}
     results |= {name: saved[name] for name in REVENUE_ANSWERS}
@@ -143,13 +143,13 @@ def report_pack_refresh(
 ) -> DataFrame:
     """Publish the data of all five pages under the slicers, and return the executive cards."""
     output = output_area(spark, output_dir)
-    report = write_report(_stored_warehouse(spark, data_dir, output), output, selection)
+    report = write_report(_stored_warehouse(data_dir, output, selection.period), output, selection)
     return report["executive_cards"].drop("filters_ignored")
 
 
-def _stored_warehouse(spark: SparkSession, data_dir: str, output: TableArea) -> Warehouse:
+def _stored_warehouse(data_dir: str, output: TableArea, period: Period) -> Warehouse:
     """The warehouse in ``data_dir``. If that holds raw tables, one is first built in ``output``."""
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = open_warehouse(output.spark, data_dir, period)
     if isinstance(warehouse, LiveWarehouse):
-        return write_warehouse(warehouse.staged, output)
+        return write_warehouse(warehouse.staged, output, warehouse.calendar)
     return warehouse

@@ -13,7 +13,7 @@ from tallyhouse.plans.build import write_staging, write_warehouse
 from tallyhouse.plans.publish import write_report
 from tallyhouse.quality.reconciliation import build_figures, core_figures
 from tallyhouse.quality.runs import compare_runs, record_runs, recorded_figures
-from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
+from tallyhouse.rules import REPORTING_PERIOD, calendar_for
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
@@ -32,7 +32,7 @@ def monthly_refresh(
     output_dir: str | None = None,
     period: Period = REPORTING_PERIOD,
     *,
-    calendar: Period = CALENDAR,
+    calendar: Period | None = None,
     cleaning: CleaningOptions = STANDARD_CLEANING,
     run_id: str | None = None,
 ) -> DataFrame:
@@ -50,7 +50,7 @@ def monthly_refresh(
     staged = write_staging(stage(read_raw(spark, data_dir), cleaning), output, run_id=run_id)
 
     log.info("building the warehouse")
-    warehouse = write_warehouse(staged, output, calendar, run_id)
+    warehouse = write_warehouse(staged, output, calendar or calendar_for(period), run_id)
 
     log.info("recording the run's figures")
     run, figures = run_id or str(period), _run_figures(staged, warehouse, period)

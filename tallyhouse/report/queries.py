@@ -14,14 +14,15 @@ def category_matrix_with_total(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """Each category's revenue, material change and share under the slicers, with a total row."""
-    return pages.category_matrix(open_warehouse(spark, data_dir), selection)
+    return pages.category_matrix(open_warehouse(spark, data_dir, selection.period), selection)
 
 
 def top_category_trend(
     spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
 ) -> DataFrame:
     """The monthly revenue of the period's five largest categories."""
-    return pages.leading_categories_by_month(open_warehouse(spark, data_dir), selection)
+    warehouse = open_warehouse(spark, data_dir, selection.period)
+    return pages.leading_categories_by_month(warehouse, selection)
 
 
 def category_detail_with_total(

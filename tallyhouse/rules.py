@@ -44,3 +44,10 @@ class Thresholds:
 
 
 THRESHOLDS = Thresholds()
+
+
+def calendar_for(period: Period) -> Period:
+    """The default calendar, widened by whole years where a period reaches beyond it."""
+    first_year = min(period.start.year, CALENDAR.start.year)
+    last_year = max(period.end.year, CALENDAR.end.year)
+    return Period(date(first_year, 1, 1), date(last_year, 12, 31))

@@ -29,13 +29,11 @@ class CsvLayout:
     """What varies between the systems that write the exports.
 
     Attributes:
-        line_end: What ends a record. It is never guessed, as that would alter quoted line breaks.
         extra_columns: Find the declared columns by name and pass over all others. Without this,
             the header must list exactly the declared columns in order.
         file_names: The file, folder or pattern of each table that is not in ``<table>.csv``.
     """
 
-    line_end: str = "\n"
     extra_columns: bool = False
     file_names: Mapping[str, str] = field(default_factory=dict)
 
@@ -51,7 +49,7 @@ def write_export(table: DataFrame, path: str) -> None:
     """Write a table as a new folder of CSV files in the standard layout."""
     table.write.options(
         **DIALECT,
-        lineSep=STANDARD_LAYOUT.line_end,
+        lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(path)
@@ -68,7 +66,7 @@ def read_export(
     declared = StructType.fromDDL(schema)
     reader = spark.read.options(
         **DIALECT,
-        lineSep=layout.line_end,
+        lineSep=_line_end(spark, path),
         multiLine=True,
         mode="FAILFAST",
         enforceSchema=False,
@@ -81,6 +79,12 @@ def read_export(
     return reader.schema(as_text).csv(path).select(*map(_typed, declared))
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """Records end as their header does. Spark's own detection would alter quoted line breaks."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _typed(column: StructField) -> Column:
     """Convert strictly. The CSV reader's own conversion would read ``12,50`` as 1250."""
     name, kind = column.name, column.dataType.simpleString()

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import unquote
@@ -84,21 +84,13 @@ class TableArea:
         """Whether the latest update came from this run, which then need not repeat it."""
         return run_id is not None and self._manifest().run_id == run_id
 
-    @contextmanager
-    def update(self, run_id: str | None = None) -> Iterator[Update]:
+    def update(self, run_id: str | None = None) -> AbstractContextManager[Update]:
         """Publish all that the block writes in one step, unless the block or a write fails.
 
         Raises:
             FileExistsError: Another job updated the area first. Nothing was published.
         """
-        before = self._manifest()
-        with JobPool(self.spark) as pool:
-            update = Update(self, before, pool)
-            yield update
-        after = Manifest(before.number + 1, run_id, update.wait())
-        if after.tables != before.tables:
-            path = f"{self.root}/_manifests/{after.number:08d}.json"
-            self.files.create_text(path, json.dumps(asdict(after)))
+        return self._update_from(self._manifest(), run_id)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as a single table, and return it as stored."""
@@ -106,6 +98,22 @@ class TableArea:
             update.replace(name, rows)
         return update.read(name)
 
+    def compact(self) -> list[str]:
+        """Rewrite the tables that appends have left in several pieces, and return their names.
+
+        The area stays credited to its latest run, so a stream does not repeat its last batch.
+        """
+        latest = self._manifest()
+        names = [
+            name
+            for name, table in latest.tables.items()
+            if table.partition_column is None and len(table.folders) > 1
+        ]
+        with self._update_from(latest, latest.run_id) as update:
+            for name in names:
+                update.replace(name, update.previous[name].hint("rebalance"))
+        return names
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current files, for other tools that read Parquet."""
         return [f"{self.root}/{name}/{folder}" for folder in self._manifest().tables[name].folders]
@@ -116,6 +124,16 @@ class TableArea:
         writes = self.files.names_in(f"{self.root}/{name}")
         return [f"{self.root}/{name}/{write}" for write in writes if write not in in_use]
 
+    @contextmanager
+    def _update_from(self, before: Manifest, run_id: str | None) -> Iterator[Update]:
+        with JobPool(self.spark) as pool:
+            update = Update(self, before, pool)
+            yield update
+        after = Manifest(before.number + 1, run_id, update.wait())
+        if after.tables != before.tables:
+            path = f"{self.root}/_manifests/{after.number:08d}.json"
+            self.files.create_text(path, json.dumps(asdict(after)))
+
     def _manifest(self) -> Manifest:
         folder = f"{self.root}/_manifests"
         names = [name for name in self.files.names_in(folder) if name.endswith(".json")]

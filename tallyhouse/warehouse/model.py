@@ -268,15 +268,20 @@ class LiveWarehouse(Warehouse):
         )
 
 
-def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse stored in a folder, or else a live one over the raw tables in that folder."""
+def open_warehouse(
+    spark: SparkSession, data_dir: str, covering: Period = rules.CALENDAR
+) -> Warehouse:
+    """The warehouse stored in a folder, or else a live one over the raw tables in that folder.
+
+    A stored warehouse has the calendar that it was built with; a live one's takes in ``covering``.
+    """
     stored = TableArea(spark, data_dir).tables()
     missing = [name for name in star.TABLES if name not in stored]
     if not missing:
         return Warehouse(spark, stored)
     if len(missing) < len(star.TABLES):
         raise FileNotFoundError(f"the warehouse in {data_dir} lacks {', '.join(missing)}")
-    return LiveWarehouse(spark, stage(read_raw(spark, data_dir)))
+    return LiveWarehouse(spark, stage(read_raw(spark, data_dir)), rules.calendar_for(covering))
 
 
 def _purchased_in(rows: DataFrame, period: Period | None) -> DataFrame:

@@ -210,3 +210,13 @@ def test_revenue_is_from_a_new_customer_for_the_whole_of_the_first_month(shop):
         ("2017-01", 30, 30, 1),
         ("2017-02", 40, 10, 0.25),
     ]
+
+
+def test_a_period_beyond_the_default_calendar_still_has_its_months(shop):
+    shop.order("2024-12-10", 100)
+    shop.order("2025-01-10", 150)
+    year = days("2025-01-01", "2025-12-31")
+    trend = shop.run(queries.monthly_revenue_trend, year)
+    assert rows(trend, "year_month", "revenue_mom_pct") == [("2025-01", 50)]
+    for job in (queries.new_vs_returning_monthly, queries.monthly_delivery_trend):
+        assert rows(shop.run(job, year), "year_month") == [("2025-01",)]

@@ -79,10 +79,16 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, text):
 
 def test_another_layout_is_read_by_column_name(spark, tmp_path):
     path = export_file(tmp_path, '\ufeffamount,unused,name\r\n1.50,x,"a\r\nb"\r\n,x,c\r\n')
-    export = read_export(spark, path, SCHEMA, CsvLayout("\r\n", extra_columns=True))
+    export = read_export(spark, path, SCHEMA, CsvLayout(extra_columns=True))
     assert rows(export) == [("a\r\nb", Decimal("1.50")), ("c", None)]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_end_as_the_header_does_and_quoted_breaks_stay(spark, tmp_path, end):
+    path = export_file(tmp_path, end.join(['"name","amount"', '"a\r\nb",1', '"c\nd",', ""]))
+    assert rows(read_export(spark, path, SCHEMA)) == [("a\r\nb", 1), ("c\nd", None)]
+
+
 def test_loaded_tables_equal_their_exports_and_outlast_a_short_load(spark, messy, tmp_path, output):
     source, exports = read_raw(spark, messy), str(tmp_path / "exports")
     for name in EXPORTS:

@@ -13,7 +13,7 @@ from tallyhouse.report import pages
 from tallyhouse.sources.tables import TableArea
 from tests.comparison import rows, snapshot
 from tests.failures import stopped_at_publication
-from tests.marketplace import Line
+from tests.marketplace import Line, days
 
 LAYERS = ("staging", "warehouse", "checks", "report")
 
@@ -53,6 +53,15 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(trading, tmp
     assert trading.run(monthly_refresh, output, run_id="april").first().report_revenue == 600
 
 
+def test_a_refresh_widens_the_calendar_to_its_period(shop, output):
+    shop.order("2024-12-10", 100)
+    shop.order("2025-01-31", 150)
+    shop.run(monthly_refresh, output, days("2025-01-01", "2025-01-31"))
+    report = TableArea(shop.spark, output).area("report").tables()
+    assert rows(report["revenue_and_orders_trend"]) == [("2025-01", 150, 1)]
+    assert rows(report["executive_cards"], "revenue_mom_change") == [(0.5,)]
+
+
 def test_the_report_applies_each_slicer_where_it_belongs(trading, output):
     trading.run(publish.report_pack_refresh, output, Selection(category="light"))
     assert snapshot(TableArea(trading.spark, output).area("report")) == {

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.cli import main
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
 from tallyhouse.sources.tables import TableArea
@@ -45,6 +46,7 @@ def test_files_arriving_across_stops(spark, messy, tmp_path, output, name, table
         run()
     with stopped_at_publication(1, after=True):
         run()
+    assert main(["compact", "--data", f"{output}/streams/{name}"]) == 0
     arrive(FILES - 1)
     run()
 

@@ -30,6 +30,19 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
     assert rows(spark.read.parquet(*area.unused_folders("numbers"))) == rows(first)
 
 
+def test_compacting_joins_appended_pieces_and_keeps_the_rows_and_the_run(spark, area):
+    area.replace("whole", spark.range(1))
+    for batch in range(3):
+        with area.update(f"batch-{batch}") as update:
+            update.append("log", spark.range(batch))
+    before = snapshot(area)
+    assert area.compact() == ["log"]
+    assert len(area.tables()["log"].inputFiles()) == 1
+    assert snapshot(area) == before
+    assert area.published_by("batch-2")
+    assert area.compact() == []
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, area):
     area.replace("good", spark.range(1))
     with pytest.raises(PySparkException, match="disk full"), area.update() as update:
