@@ -26,8 +26,9 @@ def fit_logistic(
 ) -> np.ndarray:
     """The terms' weights that minimise the log loss plus ``penalty / 2`` times their squares.
 
-    ``examples`` has ``entries`` and a 0/1 ``label``, and should be materialised. ``base_rate`` is
-    the mean label, strictly between 0 and 1. The intercept is fitted without a penalty.
+    A row of ``examples`` stands for some ``cases`` with the same ``entries``, of which some are
+    ``hits``. They should be materialised. ``base_rate`` is the overall share of hits, strictly
+    between 0 and 1. The intercept is fitted without a penalty.
     """
     ridge = np.append(np.full(len(terms), penalty), 0.0)
     trial = np.append(np.zeros(len(terms)), np.log(base_rate / (1 - base_rate)))
@@ -54,13 +55,14 @@ def _log_loss(
     size = len(weights)
 
     def derivatives(design: np.ndarray, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+        cases, hits = columns["cases"], columns["hits"]
         wide = np.column_stack([design, np.ones(len(design))])
         margin = wide @ weights
         softplus = np.logaddexp(0, margin)
         chance = np.exp(margin - softplus)
-        loss = (softplus - columns["label"] * margin).sum()
-        gradient = wide.T @ (chance - columns["label"])
-        weighted = wide * np.sqrt(chance * (1 - chance))[:, None]
+        loss = (cases * softplus - hits * margin).sum()
+        gradient = wide.T @ (cases * chance - hits)
+        weighted = wide * np.sqrt(cases * chance * (1 - chance))[:, None]
         curvature = weighted.T @ weighted
         return np.concatenate([[loss], gradient, curvature.ravel()])
 

@@ -29,7 +29,10 @@ NORMAL_95_PERCENT = 1.96
 
 
 def first_order_examples(raw: Tables) -> DataFrame:
-    """Per person with sales: ``entries`` that describe the first order, and whether more followed.
+    """The ``entries`` that describe a first order, with its ``cases`` and those that were ``hits``.
+
+    A case is a person, and a hit one who bought again. Persons with equal first orders share a
+    row, which keeps the model's repeated passes short.
 
     This starts from the raw tables because the warehouse keeps neither the time of day of a
     purchase nor the state from which an earlier order was placed.
@@ -40,18 +43,21 @@ def first_order_examples(raw: Tables) -> DataFrame:
         .join(staged["products"], "product_id", "left")
         .groupBy("order_id")
         .agg(F.sum("price").alias("value"), F.collect_set("category").alias("categories"))
+        .withColumn("categories", F.sort_array("categories"))
     )
     orders = clean_orders(raw["raw_orders"], carry=("order_purchase_timestamp",))
     first = F.min_by(
         F.struct("value", "categories", "customer_state"),
         F.struct("order_purchase_timestamp", "order_id"),
     )
-    persons = (
+    kinds = (
         orders.where(is_delivered())
-        .join(staged["customers"], "customer_id")
         .join(baskets, "order_id")
+        .join(staged["customers"], "customer_id")
         .groupBy(CUSTOMER.key)
-        .agg(first.alias("first"), F.expr("int(count(*) > 1) AS label"))
+        .agg(first.alias("first"), row_count("orders"))
+        .groupBy("first")
+        .agg(row_count("cases"), F.expr("count_if(orders > 1) AS hits"))
     )
     flags = F.array_append(
         F.transform("first.categories", lambda name: F.concat(F.lit("category="), name)),
@@ -64,7 +70,7 @@ def first_order_examples(raw: Tables) -> DataFrame:
         ),
         F.struct(F.lit(VALUE_TERM).alias("term"), F.log("first.value").alias("value")),
     )
-    return persons.select(entries.alias("entries"), "label")
+    return kinds.select(entries.alias("entries"), "cases", "hits")
 
 
 def odds_of_buying_again(examples: DataFrame) -> DataFrame:
@@ -76,10 +82,10 @@ def odds_of_buying_again(examples: DataFrame) -> DataFrame:
     with workspace(spark) as folder:
         stored = materialise(examples, folder)
         features = term_totals(
-            stored.select(F.inline("entries"), "label"),
+            stored.select(F.inline("entries"), "cases", "hits"),
             "term",
-            F.expr("count_if(value != 0) AS persons"),
-            F.avg("label").alias("repeat_rate"),
+            F.expr("sum(if(value != 0, cases, 0)) AS persons"),
+            ratio("sum(hits)", "sum(cases)").alias("repeat_rate"),
         )
         terms = [feature.term for feature in features]
         # Every example has the value term, so its repeat rate is everybody's.
