@@ -3,6 +3,20 @@
 from pyspark.sql import DataFrame
 
 
+def rows_for(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in a batch.
+
+    Narrow a table in this way before an outer or anti join against it. Those would shuffle all of
+    it, whereas here Spark can broadcast the keys of a small batch and just scan the table.
+    """
+    return stored.join(batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_yet_in(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a batch whose keys are not ``stored``."""
+    return batch.join(rows_for(stored, batch, keys), keys, "left_anti")
+
+
 def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """``stored`` without its rows for ``keys``, plus ``rows``.
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.merging import not_yet_in
 from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.sources.csv_exports import STANDARD_LAYOUT, CsvLayout, read_export
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.item_text import FIELDS, LOADED, POSITION, parse_item_lines
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import EXPORTS, OPTIONAL_EXPORTS
-from tallyhouse.sources.scratch import output_area
+from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import TableArea
 
 RAW = "raw"
@@ -76,11 +77,12 @@ def load_item_lines(lines: DataFrame, area: TableArea) -> DataFrame:
     A line is known by its file and number, so loading a file again adds nothing.
     """
     is_loaded = F.col("outcome") == LOADED
-    with area.update() as update:
-        for name in (LOADED_LINES, QUARANTINED_LINES):
-            if name in update.previous:
-                lines = lines.join(update.previous[name], POSITION, "left_anti")
+    with workspace(area.spark) as folder, area.update() as update:
         fresh = parse_item_lines(lines)
+        if LOADED_LINES in update.previous:
+            known = union_all(update.previous[name] for name in (LOADED_LINES, QUARANTINED_LINES))
+            fresh = not_yet_in(known, fresh, POSITION)
+        fresh = materialise(fresh, folder)
         update.append(LOADED_LINES, fresh.where(is_loaded).select(*POSITION, *FIELDS))
         refused = fresh.where(~is_loaded).withColumnRenamed("outcome", "reason")
         update.append(QUARANTINED_LINES, refused)

@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import lookup, side_by_side, union_all
-from tallyhouse.operators.merging import replace_keys
+from tallyhouse.operators.merging import replace_keys, rows_for
 from tallyhouse.plans.build import WAREHOUSE, write_star_table
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
@@ -213,6 +213,6 @@ def _newer_than_stored(versions: DataFrame, stored: Tables) -> DataFrame:
     """The versions still to be applied, each with the keys of the row that it ``replaces``."""
     earlier = F.struct("exported_at", CUSTOMER.key, PURCHASE_MONTH).alias("replaces")
     known = union_all([stored[ORDERS], stored[REMOVED_ORDERS]]).select("order_id", earlier)
-    return versions.join(known, "order_id", "left").where(
+    return versions.join(rows_for(known, versions, ["order_id"]), "order_id", "left").where(
         "replaces.exported_at IS NULL OR exported_at > replaces.exported_at"
     )

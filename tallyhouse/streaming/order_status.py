@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.orders import delivered_before_purchase, delivery_days, late_flag
+from tallyhouse.operators.merging import not_yet_in, rows_for
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import materialise, output_area, workspace
@@ -25,9 +26,9 @@ def apply_exports(batch: DataFrame, update: Update) -> None:
         update.replace(SEEN, arrivals.select(*EXPORT))
         update.replace(STATUS, _latest(arrivals), partition_by=PURCHASE_MONTH)
         return
-    arrivals = arrivals.join(stored[SEEN], EXPORT, "left_anti")
+    arrivals = not_yet_in(stored[SEEN], arrivals, EXPORT)
     update.append(SEEN, arrivals.select(*EXPORT))
-    known = stored[STATUS].join(arrivals.select("order_id").distinct(), "order_id", "left_semi")
+    known = rows_for(stored[STATUS], arrivals, ["order_id"])
     with workspace(batch.sparkSession) as folder:
         states = materialise(known.unionByName(arrivals), folder)
         orders = states.select("order_id").distinct()

@@ -10,6 +10,7 @@ from tallyhouse.analysis import queries as analysis
 from tallyhouse.jobs import jobs_in
 from tallyhouse.measures import queries as measures
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import not_yet_in
 from tallyhouse.quality import queries as quality
 from tallyhouse.report import queries as report
 from tallyhouse.studies import queries as studies
@@ -94,6 +95,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan):
     assert "skew=true" in plan(result)
 
 
+def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, configure, plan):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    fresh = not_yet_in(spark.range(100_000), spark.range(99_999, 100_001), ["id"])
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Range \(0, 100000", plan(fresh))
+    assert [row.id for row in fresh.collect()] == [100_000]
+
+
 def test_a_crowded_order_does_not_multiply_its_reviews_by_its_sellers(spark):
     # Each of 3,000 reviews covers order 0 and one other order, and order 0 has 1,000 sellers.
     reviews = spark.range(6_000).selectExpr(
