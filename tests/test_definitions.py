@@ -1,7 +1,9 @@
 """Every job against its SQL definition, which DuckDB evaluates independently on the same files."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +15,7 @@ from tallyhouse.measures import queries as measures
 from tallyhouse.plans import publish
 from tallyhouse.report import queries as report
 from tallyhouse.studies import queries as studies
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect
 
 DEFINITIONS = sql_definitions()
 
@@ -67,3 +69,14 @@ def test_job_returns_what_its_definition_says(comparisons, data, job):
 def test_every_job_has_a_definition_or_is_known_to_lack_one():
     assert set(JOBS) - set(DEFINITIONS) == WITHOUT_DEFINITION
     assert set(DEFINITIONS) <= set(JOBS)
+
+
+def test_the_documentation_lists_every_job_with_its_columns(empty):
+    _, *entries = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text().split("\n- ")
+    documented = {
+        entry.split("`")[1]: re.findall(r"`(\w+)`", entry.split("Returns ")[1]) for entry in entries
+    }
+    assert list(documented) == list(JOBS)
+    connection = connect(empty)
+    for job, statement in DEFINITIONS.items():
+        assert documented[job] == connection.sql(statement).columns
