@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.action(build_session(), args)
+        result = _sorted(args.action(build_session(), args), args.order_by)
     except (UsageError, ScopeError, FileNotFoundError) as error:
         parser.error(str(error))
     except AnalysisException as error:
@@ -123,6 +123,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame([(name,) for name in names], "compacted_table string")
 
 
+def _sorted(result: DataFrame, order: str | None) -> DataFrame:
+    if order is None:
+        return result
+    return result.sparkSession.sql("SELECT * FROM {result} ORDER BY " + order, result=result)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save_csv:
         write_export(result, args.save_csv)
@@ -148,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="DIR", help="the input folder")
     common.add_argument("--fail-if", metavar="SQL", help="exit with 1 if a result row meets this")
+    common.add_argument("--order-by", metavar="SQL", help="sort the result, as by 'revenue DESC'")
     result = common.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
     result.add_argument("--save-csv", metavar="DIR", help="write all rows to a new folder")

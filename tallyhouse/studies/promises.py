@@ -17,8 +17,8 @@ ROUTE = ("seller_state", "customer_state")
 def monthly_promises(warehouse: Warehouse, period: Period, standard_days: int = 14) -> DataFrame:
     """Each month's on-time rate beside the share of orders that arrived within a fixed standard.
 
-    A month ``looks_padded`` if, against the calendar month before, its on-time rate and its
-    promises went up while its deliveries became no faster.
+    A month ``looks_padded`` if, against the calendar month before, its on-time rate went up and
+    its promises grew by a day or more while its deliveries became no faster.
     """
     month_before = Window.orderBy("month").rangeBetween(-1, -1)
 
@@ -31,7 +31,7 @@ def monthly_promises(warehouse: Warehouse, period: Period, standard_days: int =
         "on_time_rate": "avg(1 - is_late)",
         "within_standard_rate": f"avg(int(delivery_days <= {standard_days}))",
     }
-    looks_better = (change("on_time_rate") > 0) & (change("avg_promised_days") > 0)
+    looks_better = (change("on_time_rate") > 0) & (change("avg_promised_days") >= 1)
     padded = F.coalesce(looks_better & (change("avg_delivery_days") >= 0), F.lit(False))
     return (
         promised_orders(warehouse, period)

@@ -9,6 +9,6 @@ WITH months AS (
     GROUP BY year_month
 )
 SELECT m.* EXCLUDE (month_start),
-    (m.on_time_rate > p.on_time_rate AND m.avg_promised_days > p.avg_promised_days
+    (m.on_time_rate > p.on_time_rate AND m.avg_promised_days - p.avg_promised_days >= 1
         AND m.avg_delivery_days >= p.avg_delivery_days) IS TRUE AS looks_padded
 FROM months m LEFT JOIN months p ON p.month_start + INTERVAL 1 MONTH = m.month_start

@@ -37,6 +37,12 @@ def test_measures_are_shown_formatted(data, capsys):
     assert "|light|1,200|96.0%|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_result_is_printed_in_the_order_asked_for(data, capsys):
+    main(["run", "category_mix", *data, "--order-by", "category DESC", "--show", "1"])
+    shown = capsys.readouterr().out
+    assert "office" in shown and "light" not in shown
+
+
 def test_from_csv_to_a_warehouse_that_answers_sql(spark, data, tmp_path, output):
     raw, exports, saved = read_raw(spark, data[1]), tmp_path / "exports", tmp_path / "saved"
     for name in (*EXPORTS, "raw_order_updates"):
