@@ -21,13 +21,14 @@ from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_exports import CsvLayout, write_export
 from tallyhouse.sources.tables import TableArea
+from tallyhouse.studies.retention import ARMS_TABLE, trial_readout
 from tallyhouse.warehouse.model import open_warehouse
 from tallyhouse.warehouse.staging import CleaningOptions
 
 log = logging.getLogger(__name__)
 
 SELECTION_OPTIONS = ("period", *SLICERS)
-JOB_OPTIONS = ("output_dir", "calendar", "run_id", "files_per_batch")
+JOB_OPTIONS = ("output_dir", "calendar", "run_id", "files_per_batch", "recent", "seed")
 
 
 class UsageError(ValueError):
@@ -102,6 +103,13 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result if args.save_csv or args.save_parquet else formatted(result)
 
 
+def _readout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = TableArea(spark, args.trial).tables()
+    if ARMS_TABLE not in stored:
+        raise FileNotFoundError(f"{args.trial} holds no trial; run retention_test_groups first")
+    return trial_readout(open_warehouse(spark, args.data), stored[ARMS_TABLE], args.period)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = dict(TableArea(spark, args.data).tables())
     if not tables or "raw_orders" in tables:
@@ -182,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--calendar", type=_period, metavar="FIRST:LAST", help="the date dimension")
     run.add_argument("--run-id", help="resume the refresh that was started under this id")
     run.add_argument("--files-per-batch", type=int, metavar="N", help="size of a stream's batches")
+    run.add_argument("--recent", type=_period, metavar="FIRST:LAST", help="whom a trial takes in")
+    run.add_argument("--seed", help="a name that decides who gets which arm of a trial")
     departures = [option.name for option in fields(CleaningOptions)]
     run.add_argument("--cleaning", nargs="+", choices=departures, help="optional staging rules")
 
@@ -191,6 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("--by", nargs="+", default=[], choices=GROUPING_COLUMNS, metavar="COLUMN")
     measure.add_argument("--totals", action="store_true", help="add subtotals and a grand total")
 
+    readout = commands.add_parser("readout", parents=[common], help="compare a trial's two arms")
+    readout.set_defaults(action=_readout)
+    readout.add_argument("--trial", required=True, metavar="DIR", help="where the arms are stored")
+    readout.add_argument("--period", required=True, type=_period, metavar="FIRST:LAST")
+
     sql = commands.add_parser("sql", parents=[common], help="query the tables of a folder")
     sql.set_defaults(action=_sql)
     sql.add_argument("query", help="a Spark SQL query")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.analysis import queries as analysis
 from tallyhouse.measures import queries as measures
 from tallyhouse.plans import build, load, publish, refresh, updates
+from tallyhouse.quality import log
 from tallyhouse.quality import queries as quality
 from tallyhouse.report import queries as report
 from tallyhouse.streaming import category_revenue, order_status, seller_scores
@@ -44,7 +45,7 @@ JOB_GROUPS = {
     "Business questions": jobs_in(analysis),
     "Measures under saved slicer settings": jobs_in(measures),
     "Report visuals and summaries": jobs_in(report),
-    "Data quality": jobs_in(quality),
+    "Data quality": jobs_in(log, quality),
     "Studies": jobs_in(studies),
 }
 

@@ -81,7 +81,7 @@ def retention_test_groups(
 ) -> DataFrame:
     """Store and return a test or control arm for every recent one-time buyer."""
     arms = retention.trial_arms(open_warehouse(spark, data_dir), recent, seed)
-    return output_area(spark, output_dir).area("trials").replace("retention_arms", arms)
+    return output_area(spark, output_dir).area("trials").replace(retention.ARMS_TABLE, arms)
 
 
 def retention_trial_dry_run(

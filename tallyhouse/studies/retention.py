@@ -22,6 +22,7 @@ from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import clean_orders, stage
 
 ARMS = ("test", "control")
+ARMS_TABLE = "retention_arms"
 VALUE_TERM = "log_value"
 
 # How many standard errors to either side make a 95% confidence interval.

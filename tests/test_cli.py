@@ -8,6 +8,7 @@ from tallyhouse.measures import MEASURES
 from tallyhouse.sources.csv_exports import write_export
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.schemas import EXPORTS
+from tallyhouse.sources.tables import TableArea
 from tests.comparison import rows
 from tests.marketplace import Line
 
@@ -66,6 +67,20 @@ def test_any_stored_table_can_be_queried_and_located(spark, data, tmp_path, outp
     assert spark.read.parquet(dict(rows(spark.read.parquet(listing)))["orders"]).count() == 2
 
 
+def test_a_trial_is_drawn_and_later_read_out(spark, shop, tmp_path, output):
+    for person in ("ann", "bob"):
+        shop.order("2019-01-10", 10, person=person)
+    options = ["--output-dir", output, "--recent", "2019-01-01:2019-01-31", "--seed", "winter"]
+    assert main(["run", "retention_test_groups", "--data", shop.save(), *options]) == 0
+
+    arms = TableArea(spark, f"{output}/trials").tables()["retention_arms"]
+    shop.order("2019-02-10", 10, person=arms.where("arm = 'test'").first().customer_unique_id)
+    trial = ["--trial", f"{output}/trials", "--period", "2019-02-01:2019-04-30"]
+    saved = str(tmp_path / "saved")
+    assert main(["readout", "--data", shop.save(), *trial, "--save-parquet", saved]) == 0
+    assert rows(spark.read.parquet(saved), "test_rate", "control_rate") == [(1, 0)]
+
+
 def test_a_verdict_can_stop_a_scheduler(data):
     assert main(["run", "dq_key_uniqueness", *data, "--fail-if", "NOT passed"]) == 0
     assert main(["run", "dq_status_values", *data, "--fail-if", "missed_by_filters"]) == 1

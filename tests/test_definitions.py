@@ -23,6 +23,7 @@ DEFINITIONS = sql_definitions()
 WITHOUT_DEFINITION = {
     "approx_active_customers",
     "approx_order_value_quantiles",
+    "data_quality_log",
     "late_effect_controlled",
     "measures_all_by_any_grouping",
     "repeat_purchase_drivers",

@@ -2,8 +2,10 @@
 
 from decimal import Decimal
 
-from tallyhouse.quality import queries
-from tests.comparison import rows
+from tallyhouse.definitions import sql_definitions
+from tallyhouse.quality import log, queries
+from tallyhouse.sources.tables import TableArea
+from tests.comparison import assert_matches_sql, connect, rows
 from tests.marketplace import Line
 
 
@@ -120,3 +122,23 @@ def test_an_unlisted_product_is_not_a_second_category(shop):
         (False, False, 1, 0.5, 3, 0, 5),
         (True, True, 1, 0.5, 12, 0, 1.5),
     ]
+
+
+def test_the_log_of_a_clean_load_has_no_findings(shop):
+    shop.products(lamp="luz")
+    shop.add("raw_translation", "luz", "light")
+    shop.sellers(s1="AA")
+    for bought in ("2017-02-01", "2017-03-31"):
+        shop.order(bought, 10, person="ann", scores=[5])
+    assert rows(shop.run(log.data_quality_log), "findings") == [(0,)] * len(log.FINDINGS)
+
+
+def test_the_log_stores_each_check_and_counts_its_findings(spark, messy, output):
+    summary = rows(log.data_quality_log(spark, messy, output))
+    stored, expected = TableArea(spark, output).area(log.QUALITY).tables(), []
+    for check, is_finding in log.FINDINGS.items():
+        name, statement = check.__name__, sql_definitions()[check.__name__]
+        assert_matches_sql(stored[name], messy, statement)
+        counts = f"SELECT '{name}', count(*), count(*) FILTER ({is_finding}) FROM ({statement})"
+        expected += connect(messy).sql(counts).fetchall()
+    assert summary == sorted(expected)
