@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hash rather than by sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Shuffles consist mostly of hexadecimal ids, which this codec halves and the default cannot.
+    "spark.io.compression.codec": "zstd",
     # The packs run hundreds of similar stages, which can then share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
