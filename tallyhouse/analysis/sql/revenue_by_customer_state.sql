@@ -1,5 +1,7 @@
 SELECT customer_state, sum(price)::DECIMAL(18,2) AS revenue,
     count(DISTINCT customer_unique_id) AS active_customers,
-    (revenue / active_customers)::DECIMAL(27,9)::DECIMAL(18,2) AS revenue_per_customer,
-    (revenue / count(DISTINCT order_id))::DECIMAL(27,9)::DECIMAL(18,2) AS average_order_value
+    ((revenue * 1000)::HUGEINT // active_customers * 0.001)::DECIMAL(18,2)
+        AS revenue_per_customer,
+    ((revenue * 1000)::HUGEINT // count(DISTINCT order_id) * 0.001)::DECIMAL(18,2)
+        AS average_order_value
 FROM sales WHERE in_period GROUP BY customer_state

@@ -5,8 +5,8 @@ WITH months AS (
 )
 SELECT m.year_month, m.revenue, m.orders,
     (m.revenue - earlier.revenue)::DECIMAL(18,2) AS revenue_change,
-    ((m.orders - earlier.orders) * earlier.revenue / earlier.orders)::DECIMAL(27,9)::DECIMAL(18,2)
-        AS volume_effect,
+    (((m.orders - earlier.orders) * earlier.revenue * 1000)::HUGEINT // earlier.orders * 0.001)
+        ::DECIMAL(18,2) AS volume_effect,
     (revenue_change - volume_effect)::DECIMAL(18,2) AS value_effect
 FROM months m LEFT JOIN months earlier ON earlier.opens + INTERVAL 1 MONTH = m.opens
 WHERE m.year_month BETWEEN '2017-01' AND '2018-07'

@@ -1,6 +1,7 @@
 -- The terms in which the other SQL definitions are stated.
 -- DuckDB divides in floating point, so a rounded figure is first cast to DECIMAL(27,9). That
--- restores an exact half, which the cast to the final scale then rounds away from zero.
+-- restores an exact half, which the cast to the final scale then rounds away from zero. Amounts
+-- can be too large for that, and are divided as whole thousandths instead.
 WITH staged_orders AS (
     SELECT *,
         order_purchase_timestamp::DATE AS purchase_date,

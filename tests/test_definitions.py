@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,19 @@ def test_job_returns_what_its_definition_says(comparisons, data, job):
     comparisons[data, job].result()
 
 
+@pytest.mark.parametrize(
+    "job",
+    ["headline_figures", "monthly_revenue_trend", "category_mix", "revenue_by_customer_state"],
+)
+def test_half_a_cent_rounds_up_even_on_a_huge_order_value(shop, job):
+    shop.products(lamp="light")
+    for price in ["9999999999.99", "1027887.50", *[1] * 16]:
+        shop.order("2017-06-01", price)
+    result = shop.run(JOBS[job])
+    assert result.first().average_order_value == Decimal("555612661.31")
+    assert_matches_sql(result, str(shop.folder), DEFINITIONS[job])
+
+
 def test_every_job_has_a_definition_or_is_known_to_lack_one():
     assert set(JOBS) - set(DEFINITIONS) == WITHOUT_DEFINITION
     assert set(DEFINITIONS) <= set(JOBS)
