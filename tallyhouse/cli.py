@@ -1,4 +1,4 @@
-"""The command line: load exports, run a job, evaluate measures or query stored tables in SQL."""
+"""The command line: load exports, run jobs, evaluate measures, and query or tend stored tables."""
 
 import argparse
 import inspect
