@@ -1,6 +1,7 @@
 """One function per visual, each a choice of measures and a grouping. Nothing is defined here."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.measures import MEASURES, Selection, evaluate
+from tallyhouse.measures.catalog import Measure
 from tallyhouse.measures.selection import SLICERS
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import top_k
+from tallyhouse.operators.totals import column_total
 from tallyhouse.period import last_day, month_of, month_text
 from tallyhouse.rules import THRESHOLDS
 from tallyhouse.sources.scratch import materialise
@@ -57,8 +60,7 @@ def top_categories(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
 def category_matrix(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Every category against the prior month, with a total that equals the revenue card."""
-    measures = [REVENUE, "revenue_mom_change_material", REVENUE_SHARE]
-    return _mark_total(evaluate(warehouse, selection, measures, ["category"], totals=True))
+    return _category_table(warehouse, selection, "revenue_mom_change_material")
 
 
 def category_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -85,8 +87,7 @@ def category_trend(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
 def category_detail(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Every category, and a total in which an order spanning categories counts once."""
-    measures = [REVENUE, "units_sold", ORDERS, "average_order_value", REVENUE_SHARE]
-    return _mark_total(evaluate(warehouse, selection, measures, ["category"], totals=True))
+    return _category_table(warehouse, selection, "units_sold", ORDERS, "average_order_value")
 
 
 def freight_scatter(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -269,6 +270,18 @@ def _open_month(warehouse: Warehouse) -> str | None:
     return month_text(month + 1 if latest == last_day(month) else month)
 
 
+def _category_table(
+    warehouse: Warehouse, selection: Selection, *measures: str | Measure
+) -> DataFrame:
+    """Revenue, further measures and the revenue share of every category and of their total."""
+    table = partial(evaluate, warehouse, selection, by=["category"], totals=True)
+    if selection.category is not None:
+        return _mark_total(table([REVENUE, *measures, REVENUE_SHARE]))
+    # The total row already covers all products, so the share needs no pass of its own.
+    share = ratio("revenue", column_total("if(is_total, revenue, NULL)"))
+    return _mark_total(table([REVENUE, *measures])).withColumn(REVENUE_SHARE.name, share)
+
+
 def _largest(groups: DataFrame, key: str, count: int) -> DataFrame:
     return top_k(groups, count, F.desc("revenue"), F.asc_nulls_last(key))
 
