@@ -28,7 +28,15 @@ from tallyhouse.warehouse.staging import CleaningOptions
 log = logging.getLogger(__name__)
 
 SELECTION_OPTIONS = ("period", *SLICERS)
-JOB_OPTIONS = ("output_dir", "calendar", "run_id", "files_per_batch", "recent", "seed")
+JOB_OPTIONS = (
+    "output_dir",
+    "calendar",
+    "run_id",
+    "previous_run",
+    "files_per_batch",
+    "recent",
+    "seed",
+)
 
 
 class UsageError(ValueError):
@@ -189,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", metavar="DIR", help="where to keep tables")
     run.add_argument("--calendar", type=_period, metavar="FIRST:LAST", help="the date dimension")
     run.add_argument("--run-id", help="resume the refresh that was started under this id")
+    run.add_argument("--previous-run", metavar="RUN_ID", help="stop if this run had more data")
     run.add_argument("--files-per-batch", type=int, metavar="N", help="size of a stream's batches")
     run.add_argument("--recent", type=_period, metavar="FIRST:LAST", help="whom a trial takes in")
     run.add_argument("--seed", help="a name that decides who gets which arm of a trial")

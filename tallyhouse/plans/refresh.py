@@ -12,7 +12,7 @@ from tallyhouse.period import Period
 from tallyhouse.plans.build import write_staging, write_warehouse
 from tallyhouse.plans.publish import write_report
 from tallyhouse.quality.reconciliation import build_figures, core_figures
-from tallyhouse.quality.runs import compare_runs, record_runs, recorded_figures
+from tallyhouse.quality.runs import compare_runs, record_runs, recorded_figures, require_no_drop
 from tallyhouse.rules import REPORTING_PERIOD, calendar_for
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
@@ -25,6 +25,15 @@ log = logging.getLogger(__name__)
 CHECKS = "checks"
 HEADLINE_FIGURES = ("total_revenue", "units_sold", "total_orders", "active_customers")
 
+# Each export holds the whole history, so a fall in any of these points to an incomplete one.
+GROWING_FIGURES = (
+    "dim_customer_rows",
+    "fact_orders_rows",
+    "fact_order_items_rows",
+    "fact_reviews_rows",
+    "delivered_revenue",
+)
+
 
 def monthly_refresh(
     spark: SparkSession,
@@ -35,12 +44,14 @@ def monthly_refresh(
     calendar: Period | None = None,
     cleaning: CleaningOptions = STANDARD_CLEANING,
     run_id: str | None = None,
+    previous_run: str | None = None,
 ) -> DataFrame:
     """Stage the raw tables, rebuild the warehouse, record its figures and publish the report.
 
     Rejected rows are counted but do not stop the run. A broken key or revenue that does not
-    reconcile does, and leaves the previous report in place. Returns one row with the rejection
-    counts, the full-history headline and the published report's revenue.
+    reconcile does, and leaves the previous report in place. So does a warehouse that has shrunk
+    since ``previous_run``, if that is given. Returns one row with the rejection counts, the
+    full-history headline and the published report's revenue.
 
     After a stop, simply run it again. With the same ``run_id`` it keeps the layers that were
     already finished, so use a new id whenever the inputs or parameters change.
@@ -55,6 +66,8 @@ def monthly_refresh(
     log.info("recording the run's figures")
     run, figures = run_id or str(period), _run_figures(staged, warehouse, period)
     history = record_runs(output.area(CHECKS), {run: figures})
+    if previous_run is not None:
+        require_no_drop(history, previous_run, run, GROWING_FIGURES)
 
     log.info("publishing the report for %s", period)
     report = write_report(warehouse, output, Selection(period), run_id)

@@ -1,6 +1,6 @@
 """The history of each run's validation figures, against which a new load is judged."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import money
 from tallyhouse.operators.joins import union_all
+from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.sources.tables import TableArea
 
 RUN_HISTORY = "run_figures"
@@ -52,6 +53,23 @@ def compare_runs(history: DataFrame, previous: str, current: str) -> DataFrame:
     )
 
 
+def require_no_drop(
+    history: DataFrame, previous: str, current: str, figures: Collection[str]
+) -> None:
+    """Raise :class:`ReconciliationError` if any of some figures fell between two recorded runs."""
+    compared = compare_runs(history, previous, current).where(F.col("figure").isin(*figures))
+    known = compared.where("previous_value IS NOT NULL").fillna(0).collect()
+    if not known:
+        raise ReconciliationError(f"no figures are recorded for the run {previous}")
+    drops = [
+        f"{row.figure} from {row.previous_value} to {row.current_value}"
+        for row in sorted(known)
+        if row.current_value < row.previous_value
+    ]
+    if drops:
+        raise ReconciliationError(f"figures fell since the run {previous}: {', '.join(drops)}")
+
+
 def _value(column: str, name: str) -> Column:
     """The value of the group's one row that has ``name`` in ``column``."""
     return F.max(F.when(F.col(column) == name, F.col("value")))

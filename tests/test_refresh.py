@@ -53,6 +53,21 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(trading, tmp
     assert trading.run(monthly_refresh, output, run_id="april").first().report_revenue == 600
 
 
+def test_an_export_that_lost_rows_does_not_replace_the_report(trading, output):
+    trading.run(monthly_refresh, output, run_id="march")
+    report = TableArea(trading.spark, output).area("report")
+    lines, trading.rows["raw_order_items"] = trading.rows["raw_order_items"], []
+    with pytest.raises(ReconciliationError, match="delivered_revenue from 570.00 to 0.00, fact_"):
+        trading.run(monthly_refresh, output, run_id="april", previous_run="march")
+    with pytest.raises(ReconciliationError, match="no figures are recorded for the run marhc"):
+        trading.run(monthly_refresh, output, run_id="april", previous_run="marhc")
+    assert report.published_by("march")
+
+    trading.rows["raw_order_items"] = lines
+    trading.run(monthly_refresh, output, run_id="april again", previous_run="march")
+    assert report.published_by("april again")
+
+
 def test_a_refresh_widens_the_calendar_to_its_period(shop, output):
     shop.order("2024-12-10", 100)
     shop.order("2025-01-31", 150)
