@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is salted from about this many rows, as told by a sample that shows it this many times.
+HOT_FROM_ROWS = 100_000
+HOT_FROM_SAMPLED_ROWS = 100
+
+# Only the hottest keys are salted. Any others are joined plainly, and left to adaptive execution.
+MOST_SALTED_KEYS = 200
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -25,6 +32,28 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), F.expr(match), how).drop(*theirs.values())
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot_from: int = HOT_FROM_ROWS
+) -> DataFrame:
+    """An inner join that spreads a hot key over many tasks, for rows that cannot be summed first.
+
+    Adaptive execution goes by compressed size, and so lets millions of similar rows stay together.
+    Here a sample, which is read right away, finds the hot keys. It decides only where rows meet,
+    never which. The salt is a row's input partition, so exact copies are spread too, and a retried
+    task sends each row to the same place.
+    """
+    sample = rows.select(key).sample(min(HOT_FROM_SAMPLED_ROWS / hot_from, 1.0), seed=0)
+    counts = sample.groupBy(key).count().where(F.col("count") >= HOT_FROM_SAMPLED_ROWS)
+    hot = [row[key] for row in counts.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)]
+    if not hot:
+        return rows.join(table, key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = F.when(F.col(key).isin(hot), partitions).otherwise(1)
+    salted = rows.withColumn("salt", F.spark_partition_id() % pieces)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [key, "salt"]).drop("salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

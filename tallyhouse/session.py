@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so that millions of them stay under the default size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash rather than by sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Shuffles consist mostly of hexadecimal ids, which this codec halves and the default cannot.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import rules
 from tallyhouse.functions.dates import date_key, year_month
 from tallyhouse.functions.orders import IS_DELIVERED, is_delivered
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.period import Period
 from tallyhouse.sources.lazy import LazyTables, Tables
 
@@ -113,7 +114,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def fact_order_items(order_items: DataFrame, order_fact: DataFrame) -> DataFrame:
     """One row per line of an order in the order fact, carrying the order's person and outcome."""
-    return order_items.join(order_fact, "order_id").select(
+    return salted_join(order_items, order_fact, "order_id").select(
         "order_id",
         "order_item_id",
         "product_id",

@@ -5,16 +5,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.analysis import queries as analysis
 from tallyhouse.jobs import jobs_in
 from tallyhouse.measures import queries as measures
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.merging import not_yet_in
 from tallyhouse.quality import queries as quality
 from tallyhouse.report import queries as report
 from tallyhouse.studies import queries as studies
 from tallyhouse.warehouse.reviews import review_bundles, with_bundles
+from tests.comparison import rows
 from tests.marketplace import days
 
 # Jobs that return a stored table or a model's coefficients have no plan left to look at.
@@ -95,6 +97,21 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, plan):
     assert "skew=true" in plan(result)
 
 
+def test_salting_spreads_exact_copies_by_itself_and_changes_no_row(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Key 0 has a third of the rows. Null and -1 are hot as well, but have no partner.
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN -1 WHEN id % 7 > 1 THEN id END AS key"
+    hot = spark.range(0, 30_000, 1, 16).selectExpr(key)
+    table = spark.range(20_000).selectExpr("nullif(id, 5) AS key", "-id AS value")
+
+    def largest_task(joined: DataFrame) -> int:
+        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+
+    plain, salted = hot.join(table, "key"), salted_join(hot, table, "key", hot_from=1_000)
+    assert rows(salted) == rows(plain)
+    assert largest_task(salted) < largest_task(plain) / 2
+
+
 def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, configure, plan):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     fresh = not_yet_in(spark.range(100_000), spark.range(99_999, 100_001), ["id"])
