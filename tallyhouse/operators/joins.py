@@ -3,15 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A key is salted from about this many rows, as told by a sample that shows it this many times.
-HOT_FROM_ROWS = 100_000
-HOT_FROM_SAMPLED_ROWS = 100
+# Keys are counted by hash cell. With this many cells to a partition, the ordinary keys that share
+# a cell with a hot one, and are copied along with it, add a sixteenth to a table at most.
+CELLS_PER_PARTITION = 32
 
-# Only the hottest keys are salted. Any others are joined plainly, and left to adaptive execution.
-MOST_SALTED_KEYS = 200
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(
@@ -33,25 +35,44 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot_from: int = HOT_FROM_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    spread_by: Column | str | None = None,
 ) -> DataFrame:
-    """An inner join that spreads a hot key over many tasks, for rows that cannot be summed first.
+    """Join ``rows`` to a ``table`` with few rows per key, spreading every hot key over many tasks.
+
+    ``how`` is inner, left, left_semi or left_anti, and null keys match nothing. Adaptive execution
+    goes by compressed size, and so lets millions of similar rows stay together. Here a further
+    pass over the keys of ``rows`` counts them by hash cell, and each cell is cut into pieces of
+    less than an average partition. The counts decide only where rows meet, never which.
 
-    Adaptive execution goes by compressed size, and so lets millions of similar rows stay together.
-    Here a sample, which is read right away, finds the hot keys. It decides only where rows meet,
-    never which. The salt is a row's input partition, so exact copies are spread too, and a retried
-    task sends each row to the same place.
+    The pieces add up to twice the number of partitions at most, which bounds the broadcast.
+    Rows are dealt to pieces by ``spread_by``, or else by their input partition, which spreads
+    exact copies too. Either way a retried task sends each row to the same place.
     """
-    sample = rows.select(key).sample(min(HOT_FROM_SAMPLED_ROWS / hot_from, 1.0), seed=0)
-    counts = sample.groupBy(key).count().where(F.col("count") >= HOT_FROM_SAMPLED_ROWS)
-    hot = [row[key] for row in counts.orderBy(F.desc("count")).take(MOST_SALTED_KEYS)]
-    if not hot:
-        return rows.join(table, key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.when(F.col(key).isin(hot), partitions).otherwise(1)
-    salted = rows.withColumn("salt", F.spark_partition_id() % pieces)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    names = [keys] if isinstance(keys, str) else list(keys)
+    partitions = shuffle_partitions(rows.sparkSession)
+    # As text, keys of different numeric types fall into the same cell.
+    as_text = [F.col(name).cast("string") for name in names]
+    cell = F.pmod(F.xxhash64(*as_text), F.lit(CELLS_PER_PARTITION * partitions))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    hot_cells = (
+        rows.groupBy(cell.alias("_cell"))
+        .count()
+        .select("_cell", F.floor(2 * partitions * share).alias("_pieces"))
+        .where("_pieces > 1")
+    )
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt_by = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(hot_cells), cell == F.col("_cell"), "left")
+        return marked.withColumn("_salt", salt).drop("_cell", "_pieces")
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted(rows, F.pmod(dealt_by, pieces)).join(copies, [*names, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

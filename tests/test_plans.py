@@ -107,9 +107,11 @@ def test_salting_spreads_exact_copies_by_itself_and_changes_no_row(spark, config
     def largest_task(joined: DataFrame) -> int:
         return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
 
-    plain, salted = hot.join(table, "key"), salted_join(hot, table, "key", hot_from=1_000)
+    plain, salted = hot.join(table, "key"), salted_join(hot, table, "key")
     assert rows(salted) == rows(plain)
     assert largest_task(salted) < largest_task(plain) / 2
+    for how in ("left", "left_semi", "left_anti"):
+        assert rows(salted_join(hot, table, "key", how)) == rows(hot.join(table, "key", how))
 
 
 def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, configure, plan):
