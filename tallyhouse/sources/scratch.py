@@ -31,7 +31,7 @@ def workspace(spark: SparkSession) -> AbstractContextManager[str]:
 
 def output_area(spark: SparkSession, output_dir: str | None) -> TableArea:
     """Where a job writes: ``output_dir``, or else a new place in the shared folder."""
-    return TableArea(spark, output_dir or _new_path(shared_folder(spark)))
+    return TableArea(spark, output_dir or new_path(shared_folder(spark)))
 
 
 def materialise(frame: DataFrame, folder: str | None = None) -> DataFrame:
@@ -41,10 +41,23 @@ def materialise(frame: DataFrame, folder: str | None = None) -> DataFrame:
     and a true size to plan their joins with.
     """
     spark = frame.sparkSession
-    path = _new_path(folder or shared_folder(spark))
+    path = new_path(folder or shared_folder(spark))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _new_path(folder: str) -> str:
+def settle(frame: DataFrame) -> DataFrame:
+    """Checkpoint a result, so that it outlives the workspace from which it was computed.
+
+    Spark owns the files. With ``spark.cleaner.referenceTracking.cleanCheckpoints`` it removes
+    them once the result is no longer in use.
+    """
+    folder, context = shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
+def new_path(folder: str) -> str:
+    """A path in ``folder`` that nothing has used yet."""
     return f"{folder}/tallyhouse-{uuid4().hex}"
