@@ -173,8 +173,8 @@ def _normalise(weights: Column) -> Column:
 
 
 def _likeliest(logs: str, languages: Column) -> Column:
-    best = F.array_position(logs, F.array_max(logs)).cast("int")
-    return F.coalesce(F.element_at(languages, best), F.lit(UNDETERMINED))
+    best = F.element_at(languages, F.array_position(logs, F.array_max(logs)).cast("int"))
+    return F.when(F.isnull(logs), UNDETERMINED).otherwise(best)
 
 
 def _total(votes: str, size: int) -> Column:
