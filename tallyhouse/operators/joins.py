@@ -40,15 +40,18 @@ def salted_join(
     keys: str | Sequence[str],
     how: str = "inner",
     spread_by: Column | str | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, spreading every hot key over many tasks.
 
     ``how`` is inner, left, left_semi or left_anti, and null keys match nothing. Adaptive execution
     goes by compressed size, and so lets millions of similar rows stay together. Here a further
     pass over the keys of ``rows`` counts them by hash cell, and each cell is cut into pieces of
-    less than an average partition. The counts decide only where rows meet, never which.
+    less than an average partition. The counts decide only where rows meet, never which, so a
+    cheaper frame with about the same keys can be ``counted`` instead.
 
-    The pieces add up to twice the number of partitions at most, which bounds the broadcast.
+    There are at most as many hot cells as partitions. They are looked up in a subquery rather than
+    joined in, so that Spark still knows the size of ``table`` and broadcasts a small one.
     Rows are dealt to pieces by ``spread_by``, or else by their input partition, which spreads
     exact copies too. Either way a retried task sends each row to the same place.
     """
@@ -59,20 +62,22 @@ def salted_join(
     cell = F.pmod(F.xxhash64(*as_text), F.lit(CELLS_PER_PARTITION * partitions))
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     hot_cells = (
-        rows.groupBy(cell.alias("_cell"))
+        (rows if counted is None else counted)
+        .groupBy(cell.alias("cell"))
         .count()
-        .select("_cell", F.floor(2 * partitions * share).alias("_pieces"))
-        .where("_pieces > 1")
+        .select("cell", F.floor(2 * partitions * share).alias("pieces"))
+        .where("pieces > 1")
+        .agg(F.map_from_entries(F.collect_list(F.struct("cell", "pieces"))))
     )
-    pieces = F.coalesce("_pieces", F.lit(1))
+    pieces = F.coalesce(F.try_element_at(hot_cells.scalar(), cell), F.lit(1))
     dealt_by = F.spark_partition_id() if spread_by is None else F.xxhash64(spread_by)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(hot_cells), cell == F.col("_cell"), "left")
-        return marked.withColumn("_salt", salt).drop("_cell", "_pieces")
+        return frame.withColumn("_salt", pieces).withColumn("_salt", salt)
 
-    copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted(rows, F.pmod(dealt_by, pieces)).join(copies, [*names, "_salt"], how).drop("_salt")
+    copies = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+    dealt = salted(rows, F.zeroifnull(F.pmod(dealt_by, "_salt")))
+    return dealt.join(copies, [*names, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
