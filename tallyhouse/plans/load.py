@@ -33,7 +33,7 @@ def load_csv_exports(
 
     The tables replace the earlier load together, and only if each has as many rows as its export:
     its entry in ``control_totals``, or without one, the number of records in its files. Later
-    order exports and saved slicer settings are loaded too if they are there.
+    exports, saved slicer settings and trial members are loaded too if they are there.
     """
     stated = control_totals or {}
 
@@ -51,7 +51,8 @@ def load_csv_exports(
     }
     with area.update() as update:
         for name, schema in schemas.items():
-            export = read_export(spark, layout.path(export_dir, name), schema, layout)
+            path = layout.path(export_dir, name)
+            export = read_export(spark, path, schema, layout, name in layout.single_line)
             update.replace(name, export, audit=partial(reconcile, name, export))
     return union_all(column_profile(name, update.read(name)) for name in schemas)
 

@@ -1,10 +1,10 @@
 """CSV exports, read and written so that every value survives unchanged.
 
 The dialect is RFC 4180 in UTF-8 with a header. An empty field is null and ``""`` is empty text.
-Quoted fields may span lines, so a file cannot be split: a large export should come in many files.
+Quoted fields may span lines, so a file is split among tasks only if its layout says that none do.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -23,6 +23,16 @@ DIALECT = {
 
 RECORDS_PER_FILE = 1_000_000
 
+# How each type must be written. A cast accepts far more, and silently rounds, completes or cuts it.
+TEXT_FORMS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "decimal(12,2)": r"[+-]?(\d+|\d*\.\d\d?0*)",
+    "double": r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?",
+}
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -32,10 +42,13 @@ class CsvLayout:
         extra_columns: Find the declared columns by name and pass over all others. Without this,
             the header must list exactly the declared columns in order.
         file_names: The file, folder or pattern of each table that is not in ``<table>.csv``.
+        single_line: The tables whose fields never hold a line break. Each of their files is read
+            by many tasks.
     """
 
     extra_columns: bool = False
     file_names: Mapping[str, str] = field(default_factory=dict)
+    single_line: Collection[str] = ()
 
     def path(self, export_dir: str, table: str) -> str:
         """Where a table's export lies."""
@@ -56,18 +69,22 @@ def write_export(table: DataFrame, path: str) -> None:
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: str, layout: CsvLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    layout: CsvLayout = STANDARD_LAYOUT,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder against a declared schema.
 
     Reading fails on a header that does not fit, on a record with too few or too many fields, and
-    on a value that is not of its column's type.
+    on a value that its column's type cannot hold exactly as it is written.
     """
     declared = StructType.fromDDL(schema)
     reader = spark.read.options(
         **DIALECT,
-        lineSep=_line_end(spark, path),
-        multiLine=True,
+        lineSep=None if splittable else _line_end(spark, path),
+        multiLine=not splittable,
         mode="FAILFAST",
         enforceSchema=False,
         # Spark turns both an empty field and this text into null. Left at its default of "",
@@ -92,4 +109,5 @@ def _typed(column: StructField) -> Column:
     if kind == "string":
         return text
     misfit = F.raise_error(F.concat(F.lit(f"{name} must be {kind}, but a record has "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), misfit)).alias(name)
+    value = F.when(text.rlike(rf"^ *({TEXT_FORMS[kind]}) *$"), text.try_cast(kind))
+    return F.when(text.isNotNull(), F.coalesce(value, misfit)).alias(name)

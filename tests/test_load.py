@@ -70,6 +70,8 @@ def test_any_text_survives_csv_in_any_position(spark, output):
         "name,amount\na,ten\n",
         'name,amount\na,"12,50"\n',
         "name,amount\na,12345678901\n",
+        "name,amount\na,12.345\n",
+        "name,amount\na,0.004\n",
     ],
 )
 def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, text):
@@ -135,3 +137,22 @@ def test_every_text_line_gets_an_outcome_and_loading_again_adds_only_new_ones(sh
     ]
     quarantine = TableArea(shop.spark, output).area(load.RAW).tables()[load.QUARANTINED_LINES]
     assert rows(quarantine, "line_no", "line") == list(enumerate(lines, 1))[2:]
+
+
+@pytest.mark.parametrize(
+    "moment", ["2017", "2017-03-01 10:00:00+03:00", "2017-03-01 10:00:00.1234567", "2017-02-30"]
+)
+def test_a_timestamp_is_never_completed_or_cut(spark, tmp_path, moment):
+    export = read_export(spark, export_file(tmp_path, f"at\n{moment}\n"), "at timestamp_ntz")
+    with pytest.raises((PySparkException, Py4JJavaError), match="at must be timestamp_ntz"):
+        export.collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_export_without_quoted_line_breaks_is_split(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    records = ["name,amount", *['"a, ""b""",1.500', '"",', ",-2"] * 200, ""]
+    path = export_file(tmp_path, line_end.join(records))
+    split = read_export(spark, path, SCHEMA, splittable=True)
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 4
+    assert rows(split) == rows(read_export(spark, path, SCHEMA))
