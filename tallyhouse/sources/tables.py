@@ -4,9 +4,12 @@ Overwriting a table in place destroys it before its successor is complete or che
 done while reading from it. So every write goes to a new folder, and takes effect only when the
 area's next manifest lists that folder::
 
-    <area>/<table>/write=<id>/part-*.parquet
+    <area>/<table>/_writes/<id>/part-*.parquet
     <area>/_manifests/00000007.json
 
+Parquet readers pass over folders that begin with an underscore, so one that is pointed at a table's
+top folder finds nothing, rather than all its versions at once.
+
 A job that stops or fails a check leaves the previous tables as they were. Nothing is ever removed:
 :meth:`TableArea.unused_folders` lists what a retention policy may expire.
 """
@@ -31,6 +34,8 @@ from tallyhouse.sources.lazy import LazyTables, Tables
 
 Audit = Callable[[DataFrame], None]
 
+WRITES = "_writes"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -40,10 +45,16 @@ class StoredTable:
     partition_column: str | None
     folders: list[str]
 
+    @property
+    def is_in_pieces(self) -> bool:
+        """Whether the table, or any of its partitions, lies in several folders."""
+        return len({folder.partition("=")[2] for folder in self.folders}) < len(self.folders)
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """One scan over all the folders below the table's ``path``."""
         schema = StructType.fromJson(self.schema)
-        reader = spark.read.schema(schema).option("basePath", path)
+        # The partitions of one table lie below different writes.
+        reader = spark.read.schema(schema).options(basePath=path, ignoreInvalidPartitionPaths=True)
         rows = reader.parquet(*(f"{path}/{folder}" for folder in self.folders))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
@@ -104,14 +115,11 @@ class TableArea:
         The area stays credited to its latest run, so a stream does not repeat its last batch.
         """
         latest = self._manifest()
-        names = [
-            name
-            for name, table in latest.tables.items()
-            if table.partition_column is None and len(table.folders) > 1
-        ]
+        names = [name for name, table in latest.tables.items() if table.is_in_pieces]
         with self._update_from(latest, latest.run_id) as update:
             for name in names:
-                update.replace(name, update.previous[name].hint("rebalance"))
+                rows = update.previous[name].hint("rebalance")
+                update.replace(name, rows, latest.tables[name].partition_column)
         return names
 
     def folders(self, name: str) -> list[str]:
@@ -120,9 +128,9 @@ class TableArea:
 
     def unused_folders(self, name: str) -> list[str]:
         """A table's writes that were superseded, were never published or are still under way."""
-        in_use = {folder.split("/")[0] for folder in self._manifest().tables[name].folders}
-        writes = self.files.names_in(f"{self.root}/{name}")
-        return [f"{self.root}/{name}/{write}" for write in writes if write not in in_use]
+        in_use = {folder.split("/")[1] for folder in self._manifest().tables[name].folders}
+        path = f"{self.root}/{name}/{WRITES}"
+        return [f"{path}/{write}" for write in self.files.names_in(path) if write not in in_use]
 
     @contextmanager
     def _update_from(self, before: Manifest, run_id: str | None) -> Iterator[Update]:
@@ -201,6 +209,10 @@ class Update:
         table = self._writes[name].result() if name in self._writes else self._before[name]
         return table.read(self._area.spark, f"{self._area.root}/{name}")
 
+    def tables(self) -> Tables:
+        """All tables as this update will publish them, for checks that span several."""
+        return LazyTables({name: partial(self.read, name) for name in self._before | self._writes})
+
     def wait(self) -> dict[str, StoredTable]:
         """Wait for all writes and return every table to publish, or raise the first error."""
         return self._before | {name: write.result() for name, write in self._writes.items()}
@@ -215,7 +227,7 @@ class Update:
     ) -> None:
         if name in self._writes:
             raise ValueError(f"{name} is written twice in one update")
-        path, folder = f"{self._area.root}/{name}", f"write={uuid4()}"
+        path, folder = f"{self._area.root}/{name}", f"{WRITES}/{uuid4()}"
 
         def write() -> StoredTable:
             rows = plan()

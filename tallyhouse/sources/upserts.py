@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merging import replace_keys
+from tallyhouse.operators.merging import replace_keys, rows_for
 from tallyhouse.sources.tables import Update
 
+# A table without a natural partitioning is stored in hash buckets of its key.
+BUCKET = "key_bucket"
+BUCKETS = 32
+
 
 def upsert(update: Update, name: str, keys: DataFrame, rows: DataFrame, touched: DataFrame) -> None:
     """Replace a table's rows for ``keys`` by ``rows``, rewriting only the ``touched`` partitions.
@@ -13,8 +17,32 @@ def upsert(update: Update, name: str, keys: DataFrame, rows: DataFrame, touched:
     ``touched`` has just the partition column, with its value for every row that leaves or arrives,
     so a row may move between partitions.
     """
-    (column,) = touched.columns
-    partitions = [value for (value,) in touched.dropna().distinct().collect()]
-    if partitions:
-        affected = update.previous[name].where(F.col(column).isin(partitions))
+    if partitions := _values(touched):
+        affected = update.previous[name].where(F.col(*touched.columns).isin(partitions))
         update.append(name, replace_keys(affected, keys, rows), dropped=partitions)
+
+
+def in_partitions(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A table narrowed to the partitions in the one column of ``wanted``, before it is read."""
+    return table.where(F.col(*wanted.columns).isin(_values(wanted)))
+
+
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add the column by which a table is partitioned into buckets of its ``key``."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string"))
+
+
+def from_buckets(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a bucketed table whose ``key`` occurs in a batch. Other buckets are not read."""
+    buckets = in_partitions(table, with_bucket(batch, key).select(BUCKET))
+    return rows_for(buckets, batch, [key]).drop(BUCKET)
+
+
+def upsert_buckets(update: Update, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    """An :func:`upsert` of a table that is bucketed by the one column of ``keys``."""
+    (key,) = keys.columns
+    upsert(update, name, keys, with_bucket(rows, key), with_bucket(keys, key).select(BUCKET))
+
+
+def _values(partitions: DataFrame) -> list[str]:
+    return [value for (value,) in partitions.dropna().distinct().collect()]

@@ -4,7 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 
 from tallyhouse.sources.scratch import materialise, shared_folder, workspace
 from tallyhouse.sources.tables import TableArea
@@ -30,6 +30,13 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(sp
     assert rows(spark.read.parquet(*area.unused_folders("numbers"))) == rows(first)
 
 
+def test_a_plain_read_of_a_tables_folder_fails_instead_of_doubling_its_rows(spark, area):
+    for _ in range(2):
+        area.replace("numbers", spark.range(3))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{area.root}/numbers")
+
+
 def test_compacting_joins_appended_pieces_and_keeps_the_rows_and_the_run(spark, area):
     area.replace("whole", spark.range(1))
     for batch in range(3):
