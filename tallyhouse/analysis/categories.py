@@ -69,18 +69,31 @@ def material_change(
 def monthly_mix(warehouse: Warehouse, period: Period) -> DataFrame:
     """Each category's share of each month's revenue, and how far it moved since the month before.
 
-    A category without sales in the month before starts from a share of 0. The period's first
-    month has no change. Unlisted products form a null category.
+    A category without sales in one of the two months has a share of 0 there, so a month's changes
+    add up to 0. A month without any sales has no rows, and the month after it no change. Months
+    are whole, and unlisted products form a null category.
     """
     month = Window.partitionBy("month")
-    month_before = Window.partitionBy("category").orderBy("month").rangeBetween(-1, -1)
-    change = F.col("revenue_share") - F.zeroifnull(F.max("revenue_share").over(month_before))
+    shares = (
+        warehouse.sold_lines(period.whole_months(earlier=1), "category")
+        .groupBy("month", "category")
+        .agg(*sums("revenue"))
+        .withColumn("share", ratio("revenue", F.sum("revenue").over(month)))
+    )
+    now, before = F.col("revenue_share"), F.col("earlier_share")
     return (
-        warehouse.sold_lines(period, "category")
+        shares.withColumn("lag", F.explode(F.lit([0, 1])))
+        .withColumn("month", F.col("month") + F.col("lag"))
+        .where(F.col("month") >= period.months.start)
         .groupBy("month", "category")
-        .agg(money(F.sum("revenue")).alias("revenue"))
-        .withColumn("revenue_share", ratio("revenue", F.sum("revenue").over(month)))
-        .withColumn("share_change", F.when(F.col("month") > month_of(period.start), change))
+        .agg(
+            money(F.expr("sum(if(lag = 0, revenue, 0))")).alias("revenue"),
+            F.expr("sum(if(lag = 0, share, 0)) AS revenue_share"),
+            F.expr("sum(if(lag = 1, share, 0)) AS earlier_share"),
+        )
+        .withColumn("share_change", F.when(F.sum(before).over(month) > 0, now - before))
+        .withColumn("has_sales", F.sum(now).over(month) > 0)
+        .where("has_sales")
         .select(month_label(), "category", "revenue", "revenue_share", "share_change")
     )
 

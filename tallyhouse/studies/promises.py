@@ -8,7 +8,7 @@ from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.quantiles import with_percentile
-from tallyhouse.period import Period, month_of
+from tallyhouse.period import Period, first_day, month_of
 from tallyhouse.warehouse.model import Warehouse
 
 ROUTE = ("seller_state", "customer_state")
@@ -18,7 +18,7 @@ def monthly_promises(warehouse: Warehouse, period: Period, standard_days: int =
     """Each month's on-time rate beside the share of orders that arrived within a fixed standard.
 
     A month ``looks_padded`` if, against the calendar month before, its on-time rate went up and
-    its promises grew by a day or more while its deliveries became no faster.
+    its promises grew by a day or more while its deliveries became no faster. Months are whole.
     """
     month_before = Window.orderBy("month").rangeBetween(-1, -1)
 
@@ -34,10 +34,12 @@ def monthly_promises(warehouse: Warehouse, period: Period, standard_days: int =
     looks_better = (change("on_time_rate") > 0) & (change("avg_promised_days") >= 1)
     padded = F.coalesce(looks_better & (change("avg_delivery_days") >= 0), F.lit(False))
     return (
-        promised_orders(warehouse, period)
+        promised_orders(warehouse, period.whole_months(earlier=1))
         .groupBy("month")
         .agg(row_count("orders"), *(F.expr(mean).alias(name) for name, mean in figures.items()))
-        .select(month_label(), "orders", *figures, padded.alias("looks_padded"))
+        .withColumn("looks_padded", padded)
+        .where(F.col("month") >= period.months.start)
+        .select(month_label(), "orders", *figures, "looks_padded")
     )
 
 
@@ -52,11 +54,13 @@ def backtest_route_promises(
 
     ``proposed_days`` is the time in which the target share of a route's earlier orders arrived.
     A route with under ``fewest_orders`` of these takes that of all routes into its customer state,
-    and has none if there were no such orders. Both on-time rates count whole days.
+    and has none if there were no such orders. An order counts as earlier only if it had arrived
+    before the trial began. Both on-time rates count whole days.
     """
-    in_trial = f"month > {month_of(period.end) - trial_months}"
+    trial_start = f"DATE '{first_day(month_of(period.end) - trial_months + 1)}'"
+    in_trial = f"purchase_date >= {trial_start}"
     counts = {
-        "earlier_orders": f"if({in_trial}, 0, 1)",
+        "earlier_orders": f"if(date_add(purchase_date, delivery_days) < {trial_start}, 1, 0)",
         "trial_orders": f"if({in_trial}, 1, 0)",
         "promised": f"if({in_trial}, promised_days, 0)",
         "kept": f"if({in_trial} AND delivery_days <= promised_days, 1, 0)",

@@ -1,5 +1,5 @@
 WITH routed AS (
-    SELECT seller_state, customer_state, delivery_days,
+    SELECT seller_state, customer_state, delivery_days, delivered_customer_date,
         estimated_delivery_date - purchase_date AS promised_days,
         purchase_date >= '2018-05-01' AS in_trial
     FROM deliveries LEFT JOIN (
@@ -12,7 +12,7 @@ history AS (
     SELECT seller_state, customer_state, grouping(seller_state) = 1 AS whole_state,
         count(*) AS orders,
         list(delivery_days ORDER BY delivery_days)[(9 * count(*) + 9) // 10] AS p90
-    FROM routed WHERE NOT in_trial
+    FROM routed WHERE delivered_customer_date < '2018-05-01'
     GROUP BY customer_state, ROLLUP (seller_state)
 ),
 trial AS (

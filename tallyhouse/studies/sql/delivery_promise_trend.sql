@@ -5,10 +5,11 @@ WITH months AS (
         sum(1 - is_late) / count(*) AS on_time_rate,
         avg((delivery_days <= 14)::INT) AS within_standard_rate
     FROM deliveries
-    WHERE in_period AND delivery_days IS NOT NULL AND estimated_delivery_date IS NOT NULL
+    WHERE delivery_days IS NOT NULL AND estimated_delivery_date IS NOT NULL
     GROUP BY year_month
 )
 SELECT m.* EXCLUDE (month_start),
     (m.on_time_rate > p.on_time_rate AND m.avg_promised_days - p.avg_promised_days >= 1
         AND m.avg_delivery_days >= p.avg_delivery_days) IS TRUE AS looks_padded
 FROM months m LEFT JOIN months p ON p.month_start + INTERVAL 1 MONTH = m.month_start
+WHERE m.year_month BETWEEN '2017-01' AND '2018-07'
