@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import categories, customers, delivery, revenue, sellers
 from tallyhouse.period import Period
-from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
+from tallyhouse.rules import CALENDAR, REPORTING_PERIOD, THRESHOLDS, WATCHLIST_SELLERS, Thresholds
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.warehouse.model import open_warehouse
 
@@ -80,10 +80,13 @@ def category_mix_monthly(
 
 
 def category_mom_material(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Category revenue against the period a month earlier, where the category is large enough."""
-    return categories.material_change(open_warehouse(spark, data_dir), period)
+    return categories.material_change(open_warehouse(spark, data_dir), period, thresholds)
 
 
 def product_movers(
@@ -184,10 +187,13 @@ def top_sellers(spark: SparkSession, data_dir: str, period: Period = REPORTING_P
 
 
 def worst_sellers(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """The twenty lowest-rated sellers among those with at least twenty reviews."""
-    return sellers.lowest_rated(open_warehouse(spark, data_dir), period)
+    return sellers.lowest_rated(open_warehouse(spark, data_dir), period, thresholds)
 
 
 def least_punctual_sellers(
@@ -198,17 +204,34 @@ def least_punctual_sellers(
 
 
 def worst_seller_listings(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Orders, late deliveries and scores for each product of the lowest-rated sellers."""
-    return sellers.lowest_rated_listings(open_warehouse(spark, data_dir), period)
+    return sellers.lowest_rated_listings(open_warehouse(spark, data_dir), period, thresholds)
+
+
+def watchlist_seller_history(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
+    count: int = WATCHLIST_SELLERS,
+) -> DataFrame:
+    """Each month's own orders, lateness, cancellations and score of the lowest-rated sellers."""
+    return sellers.lowest_rated_history(open_warehouse(spark, data_dir), period, thresholds, count)
 
 
 def seller_watchlist_monthly(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """The lowest-rated sellers as of each month's end, marking those new to the list."""
-    return sellers.monthly_watchlist(open_warehouse(spark, data_dir), period)
+    return sellers.monthly_watchlist(open_warehouse(spark, data_dir), period, thresholds)
 
 
 def seller_intervention_thresholds(

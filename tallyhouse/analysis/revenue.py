@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count, sums
-from tallyhouse.functions.dates import month_label, within
+from tallyhouse.functions.dates import month_index, month_label, within
 from tallyhouse.functions.numbers import (
     money,
     percentage,
@@ -14,9 +14,12 @@ from tallyhouse.functions.numbers import (
     sum_or_zero,
 )
 from tallyhouse.functions.orders import is_delivered
+from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.quantiles import exact_median
 from tallyhouse.operators.totals import with_total_copy
 from tallyhouse.period import Period
+from tallyhouse.warehouse.buyers import active_persons, repeat_buyer
+from tallyhouse.warehouse.dimensions import AMOUNTS, CUSTOMER_HISTORY
 from tallyhouse.warehouse.model import Warehouse
 
 # A quantile's rank is off by at most one part in this many.
@@ -65,6 +68,38 @@ def monthly_sales(warehouse: Warehouse, period: Period | None = None) -> DataFra
     )
 
 
+def monthly_activity(warehouse: Warehouse) -> DataFrame:
+    """Each month's orders and lines of any status, with its revenue and its active and new persons.
+
+    The first month, in which everybody is new, and an unfinished last one are not ``in_trend``.
+    """
+    sold = F.when(is_delivered(), F.col("revenue"))
+    is_new = (month_index("first_order_date") == F.col("month")).alias("is_new")
+    is_inner = "month > min(month) OVER () AND max(latest) OVER () >= last_day(latest)"
+    return (
+        warehouse.orders(None, *AMOUNTS, *CUSTOMER_HISTORY)
+        .groupBy("month", repeat_buyer(), is_new)
+        .agg(
+            row_count("orders"),
+            *sums("units"),
+            F.sum(sold).alias("revenue"),
+            F.count(sold).alias("sales"),
+            F.max("purchase_date").alias("latest"),
+        )
+        .groupBy("month")
+        .agg(
+            *sums("orders"),
+            sum_or_zero("units").alias("lines"),
+            money(sum_or_zero("revenue")).alias("revenue"),
+            active_persons("sales").alias("active_customers"),
+            active_persons("sales", "is_new").alias("new_customers"),
+            F.max("latest").alias("latest"),
+        )
+        .select(month_label(), "*", F.expr(is_inner).alias("in_trend"))
+        .drop("month", "latest")
+    )
+
+
 def monthly_trend(warehouse: Warehouse, period: Period) -> DataFrame:
     """The period's months, each against the nearest earlier month with sales.
 

@@ -18,6 +18,7 @@ from tallyhouse.operators.ranking import top_k, top_k_per_group
 from tallyhouse.operators.totals import column_total
 from tallyhouse.period import Period, month_of
 from tallyhouse.rules import CONCENTRATION_SELLERS, THRESHOLDS, WATCHLIST_SELLERS, Thresholds
+from tallyhouse.sources.scratch import materialise, settle, workspace
 from tallyhouse.warehouse.dimensions import REVIEW_TOTALS, SELLER
 from tallyhouse.warehouse.figures import BASKET_FIGURES, ORDER_FIGURES
 from tallyhouse.warehouse.model import Warehouse
@@ -66,7 +67,7 @@ def size_bands(warehouse: Warehouse, period: Period) -> DataFrame:
 
 def scorecards(warehouse: Warehouse, period: Period) -> DataFrame:
     """Every seller with a line in the period: its sales, order outcomes and review totals."""
-    held = with_bundles(warehouse.baskets(period, "seller_id"), warehouse.review_bundles)
+    held = with_bundles(warehouse.baskets(period, "seller_id"), warehouse.review_bundles(period))
     totals = review_totals(held, ["seller_id"], BASKET_FIGURES)
     return totals.withColumn("avg_review_score", mean_score())
 
@@ -125,10 +126,8 @@ def lowest_rated_listings(
     warehouse: Warehouse, period: Period, thresholds: Thresholds = THRESHOLDS
 ) -> DataFrame:
     """The lowest-rated sellers by product, to tell a bad listing from late deliveries."""
-    watchlist = lowest_rated(warehouse, period, thresholds).select("seller_id")
     return (
-        warehouse.baskets(period, "seller_id", "product_id", *REVIEW_TOTALS)
-        .join(F.broadcast(watchlist), "seller_id", "left_semi")
+        _watchlist_baskets(warehouse, period, thresholds, WATCHLIST_SELLERS, "product_id")
         .groupBy("seller_id", "product_id")
         .agg(*summed(ORDER_FIGURES), *sums(*REVIEW_TOTALS))
         .select(
@@ -142,6 +141,31 @@ def lowest_rated_listings(
     )
 
 
+def lowest_rated_history(
+    warehouse: Warehouse,
+    period: Period,
+    thresholds: Thresholds = THRESHOLDS,
+    count: int = WATCHLIST_SELLERS,
+) -> DataFrame:
+    """The lowest-rated sellers month by month. A score shows however few reviews it rests on."""
+    return (
+        _watchlist_baskets(warehouse, period, thresholds, count)
+        .groupBy("seller_id", "month")
+        .agg(*summed(BASKET_FIGURES), *sums(*REVIEW_TOTALS))
+        .select(
+            "seller_id",
+            month_label(),
+            "orders",
+            "delivered_orders",
+            "late_orders",
+            "cancelled_orders",
+            F.zeroifnull("review_rows").alias("review_rows"),
+            mean_score().alias("avg_review_score"),
+            money(F.zeroifnull("revenue")).alias("revenue"),
+        )
+    )
+
+
 def monthly_watchlist(
     warehouse: Warehouse,
     period: Period,
@@ -150,7 +174,7 @@ def monthly_watchlist(
 ) -> DataFrame:
     """The lowest-rated sellers as of each month's end, counting from the start of the period."""
     keys = ["seller_id", "month"]
-    held = with_bundles(warehouse.baskets(period, "seller_id"), warehouse.review_bundles)
+    held = with_bundles(warehouse.baskets(period, "seller_id"), warehouse.review_bundles(period))
     # A month's sums, not its orders, are repeated for all later months.
     later_months = F.explode(F.sequence("month", F.lit(month_of(period.end))))
     standings = (
@@ -204,5 +228,18 @@ def cancellation(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
+def _watchlist_baskets(
+    warehouse: Warehouse, period: Period, thresholds: Thresholds, count: int, *split_by: str
+) -> DataFrame:
+    """The baskets of the lowest-rated sellers. Other sellers' orders are never shuffled for it."""
+    watchlist = lowest_rated(warehouse, period, thresholds, count).select("seller_id")
+    lines = warehouse.described_lines(period).join(F.broadcast(watchlist), "seller_id", "left_semi")
+    with workspace(warehouse.spark) as folder:
+        lines = materialise(lines, folder)
+        theirs = warehouse.only_orders(lines, folder)
+        keys = ["seller_id", *split_by]
+        return settle(theirs.to_baskets(lines, keys, period, *keys, *REVIEW_TOTALS))
+
+
 def _revenue_by_seller(warehouse: Warehouse, period: Period) -> DataFrame:
     return warehouse.sold_lines(period, "seller_id").groupBy("seller_id").agg(*sums("revenue"))

@@ -53,7 +53,7 @@ def evaluate(
         thresholds: The volumes below which changes and seller scores are hidden.
     """
     chosen = [_measure(measure) for measure in measures]
-    cells = Cells(warehouse, selection, tuple(by), totals, sellers)
+    cells = Cells(warehouse, selection.fitted_to(warehouse), tuple(by), totals, sellers)
     _validate(chosen, cells, strict)
 
     constants = {name: F.lit(value) for name, value in asdict(thresholds).items()}

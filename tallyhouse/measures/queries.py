@@ -11,6 +11,8 @@ from tallyhouse.measures.catalog import MEASURES, Measure
 from tallyhouse.measures.evaluation import evaluate
 from tallyhouse.measures.selection import SLICERS, SavedSelections
 from tallyhouse.operators.ranking import top_k_per_group
+from tallyhouse.period import Period
+from tallyhouse.rules import CALENDAR
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area, workspace
 from tallyhouse.warehouse.dimensions import CUSTOMER_HISTORY
@@ -31,7 +33,9 @@ def measures_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(*_inputs(spark, data_dir), measures)
 
 
-def measures_period_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_period_shift(
+    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
+) -> DataFrame:
     """Revenue within the calendar against the same days a month and a year earlier."""
     measures = [
         replace(MEASURES["total_revenue"], inputs=("calendar_revenue",)),
@@ -41,7 +45,7 @@ def measures_period_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         MEASURES["revenue_yoy_change"].named("yoy_change"),
         MEASURES["revenue_mom_change_material"].named("mom_change_material"),
     ]
-    return evaluate(*_inputs(spark, data_dir), measures)
+    return evaluate(*_inputs(spark, data_dir, calendar), measures)
 
 
 def measures_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,16 +131,24 @@ def measures_all_by_any_grouping(
     output_dir: str | None = None,
     measures: Sequence[str] = tuple(MEASURES),
     by: Sequence[str] = ("customer_state",),
+    calendar: Period | None = None,
 ) -> DataFrame:
-    """Store and return any measures by any columns, with totals; by default all 35 by state."""
+    """Store and return any measures by any columns, with totals; by default all 35 by state.
+
+    On raw tables the calendar takes in ``calendar``, or else all the days that are asked about.
+    """
     warehouse, selections = _inputs(spark, data_dir)
+    selections = selections.fitted_to(warehouse)
+    warehouse = open_warehouse(spark, data_dir, calendar or selections.period)
     attributes = [*SLICERS, *by, *CUSTOMER_HISTORY]
     with workspace(spark) as folder:
-        joined = warehouse.prejoined(folder, attributes, attributes)
+        joined = warehouse.prejoined(folder, selections.period, attributes, attributes)
         result = evaluate(joined, selections, measures, by, totals=True, strict=False)
         return output_area(spark, output_dir).area("summaries").replace("measures", result)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[Warehouse, SavedSelections]:
+def _inputs(
+    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
+) -> tuple[Warehouse, SavedSelections]:
     settings = read_raw(spark, data_dir)["report_selections"]
-    return open_warehouse(spark, data_dir), SavedSelections(settings)
+    return open_warehouse(spark, data_dir, calendar), SavedSelections(settings)

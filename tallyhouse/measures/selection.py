@@ -14,13 +14,13 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import month_index
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, side_by_side
 from tallyhouse.operators.totals import single_row
 from tallyhouse.period import Period
-from tallyhouse.rules import CALENDAR, REPORTING_PERIOD
+from tallyhouse.rules import REPORTING_PERIOD
 from tallyhouse.warehouse.dimensions import LINE_COLUMNS
+from tallyhouse.warehouse.model import Warehouse
 
 SLICERS = ("category", "customer_state", "seller_state")
 
@@ -43,6 +43,10 @@ class Selection:
         """The attributes on which the selection filters."""
         return tuple(name for name in SLICERS if getattr(self, name) is not None)
 
+    def fitted_to(self, warehouse: Warehouse) -> Selection:
+        """This setting, which already knows its days."""
+        return self
+
     def without(self, columns: Collection[str]) -> Selection:
         """The same setting with any filters on ``columns`` cleared."""
         return replace(self, **{name: None for name in self.slicers if name in columns})
@@ -85,15 +89,34 @@ class SavedSelections:
 
     settings: DataFrame
     slicers: tuple[str, ...] = SLICERS
+    period: Period | None = None
 
     keys: ClassVar[tuple[str, ...]] = ("selection_id",)
-    period: ClassVar[None] = None
 
     @property
     def line_keys(self) -> tuple[str, ...]:
         """The columns that name a line filter, which many settings can have in common."""
         return tuple(f"chosen_{name}" for name in self.slicers if name in LINE_COLUMNS)
 
+    def fitted_to(self, warehouse: Warehouse) -> SavedSelections:
+        """The same settings with the ``period`` that they span, which then narrows the scans.
+
+        An open-ended setting is cut off a year beyond the orders, as no measure looks further.
+        """
+        if self.period is not None:
+            return self
+        ends = [
+            self.settings.selectExpr("min(start_date) AS first_set", "max(end_date) AS last_set"),
+            warehouse.order_days().selectExpr(
+                "add_months(min(purchase_date), -12) AS earliest",
+                "add_months(max(purchase_date), 12) AS latest",
+            ),
+        ]
+        span = side_by_side(ends).dropna()
+        days = span.selectExpr("greatest(first_set, earliest)", "least(last_set, latest)").first()
+        # Without settings or without orders nothing is selected, whatever the period.
+        return replace(self, period=Period(*days) if days else REPORTING_PERIOD)
+
     def without(self, columns: Collection[str]) -> SavedSelections:
         """The same settings with any filters on ``columns`` cleared."""
         return replace(self, slicers=tuple(name for name in self.slicers if name not in columns))
@@ -114,7 +137,8 @@ class SavedSelections:
 
         Settings are listed under each of their months, so a row meets only those of its own.
         """
-        first, last = (_join_month(month_index(day)) for day in ("start_date", "end_date"))
+        first = F.greatest(month_index("start_date"), F.lit(self.period.months.start))
+        last = F.least(month_index("end_date"), F.lit(self.period.months.stop - 1))
         by_month = self.settings.where(first <= last).select(
             "selection_id",
             "start_date",
@@ -128,7 +152,7 @@ class SavedSelections:
             else f"saved_{name} IS NULL OR saved_{name} = {name}"
             for name in self.slicers
         ]
-        same_month = _join_month("month") == F.col("saved_month")
+        same_month = F.col("month") == F.col("saved_month")
         return rows.join(by_month, [same_month, on_days, *map(F.expr, filters)])
 
     def one_row_each(self, spark: SparkSession) -> DataFrame:
@@ -146,8 +170,3 @@ AnySelection = Selection | SavedSelections
 
 # The setting on which the report opens.
 OPENING_SELECTION = Selection()
-
-
-def _join_month(month: ColumnOrName) -> Column:
-    """Months beyond the calendar join as its edge months, which bounds an open-ended setting."""
-    return F.least(F.greatest(month, F.lit(CALENDAR.months[0])), F.lit(CALENDAR.months[-1]))

@@ -6,6 +6,7 @@ only arithmetic on those figures, so any number of them can share a pass.
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from tallyhouse.warehouse.figures import BASKET_FIGURES, ORDER_FIGURES, REVIEW_F
 from tallyhouse.warehouse.reviews import review_totals, with_bundles
 
 # The revenue figures of the time comparisons, by how many months they look back.
-SHIFTS = {"calendar_revenue": 0, "month_ago_revenue": 1, "year_ago_revenue": 12}
+MONTH_SHIFTS = {"calendar_revenue": 0, "month_ago_revenue": 1}
+YEAR_SHIFTS = MONTH_SHIFTS | {"year_ago_revenue": 12}
 
 # Figures over the orders that hold the selected lines, and over whole orders whatever their lines.
 COVERAGE_FIGURES = BASKET_FIGURES | {"reviewed_orders": REVIEW_FIGURES["reviewed_orders"]}
@@ -62,7 +64,7 @@ def _coverage(cells: Cells) -> DataFrame:
 
 
 def _seller_reviews(cells: Cells) -> DataFrame:
-    held = with_bundles(cells.held_orders(), cells.warehouse.review_bundles)
+    held = with_bundles(cells.held_orders(), cells.warehouse.review_bundles(cells.selection.period))
     return review_totals(cells.place(held), cells.keys, COVERAGE_FIGURES)
 
 
@@ -126,8 +128,8 @@ def _all_sellers(cells: Cells) -> DataFrame:
     return _per_cell(cells, cells.sales(SELLER.key), {"all_sellers_revenue": "revenue"})
 
 
-def _shifted_revenue(cells: Cells) -> DataFrame:
-    """Revenue within the calendar on the selected days, and on those days a month and a year ago.
+def _shifted_revenue(shifts: Mapping[str, int], cells: Cells) -> DataFrame:
+    """Revenue within the calendar on the selected days, and on those days some months ago.
 
     Both ends of the selection move back to the same day number. Only in a cell for a single month,
     quarter or the like does a selection that ends with its month also take the whole earlier month.
@@ -135,7 +137,7 @@ def _shifted_revenue(cells: Cells) -> DataFrame:
     warehouse, period = cells.warehouse, cells.selection.period
     span = warehouse.calendar
     if period is not None:
-        span = span.overlap(Period(period.shifted(-max(SHIFTS.values())).start, period.end))
+        span = span.overlap(Period(period.shifted(-max(shifts.values())).start, period.end))
     labels = [name for name in cells.attributes if name not in DATE.columns]
     daily = (
         warehouse.sold_lines(span, *labels)
@@ -144,7 +146,7 @@ def _shifted_revenue(cells: Cells) -> DataFrame:
     )
     moved = (
         cells.keep_lines(daily)
-        .withColumn("back", F.explode(F.lit(list(SHIFTS.values()))))
+        .withColumn("back", F.explode(F.lit(list(shifts.values()))))
         .withColumn("month", month_index("sold_on") + F.col("back"))
     )
     first, last = F.expr("add_months(start_date, -back)"), F.expr("add_months(end_date, -back)")
@@ -152,7 +154,7 @@ def _shifted_revenue(cells: Cells) -> DataFrame:
     kept = cells.keep_orders(moved, F.col("sold_on").between(first, stretched)).withColumn(
         DATE.key, F.expr("greatest(add_months(sold_on, back), start_date)")
     )
-    figures = {name: f"if(back = {back}, revenue, NULL)" for name, back in SHIFTS.items()}
+    figures = {name: f"if(back = {back}, revenue, NULL)" for name, back in shifts.items()}
     return (
         cells.label(warehouse.describe(kept, cells.attributes))
         .where(cells.is_split_by(DATE.columns) | (F.col("sold_on") <= last))
@@ -183,7 +185,8 @@ TALLIES = (
     Tally(_largest_sellers, ("largest_sellers_revenue",), (SELLER.key,)),
     Tally(_all_sellers, ("all_sellers_revenue",), SELLER.columns),
     Tally(_all_products, ("all_products_revenue",), PRODUCT.columns),
-    Tally(_shifted_revenue, SHIFTS),
+    Tally(partial(_shifted_revenue, MONTH_SHIFTS), MONTH_SHIFTS),
+    Tally(partial(_shifted_revenue, YEAR_SHIFTS), YEAR_SHIFTS),
     Tally(_whole_orders, WHOLE_ORDER_FIGURES, LINE_COLUMNS),
     Tally(_whole_order_reviews, WHOLE_REVIEW_FIGURES, LINE_COLUMNS),
 )

@@ -1,6 +1,6 @@
 """Rebuilding the staging layer and the warehouse, whole or one table at a time."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import TableArea, Update
+from tallyhouse.sources.upserts import BUCKET, with_bucket
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import (
@@ -26,6 +27,7 @@ from tallyhouse.warehouse.staging import (
     rejection_log,
     stage,
 )
+from tallyhouse.warehouse.versions import with_later_exports
 
 STAGING = "staging"
 WAREHOUSE = "warehouse"
@@ -55,15 +57,22 @@ def write_star_table(update: Update, name: str, rows: DataFrame) -> None:
         update.withdraw(*star.KEPT_BY_MERGES)
     if name in star.STORED_BY_MONTH:
         update.replace(name, star.with_purchase_month(rows), star.PURCHASE_MONTH, audit)
+    elif name == "dim_customer":
+        update.replace(name, with_bucket(rows, star.KEYS[name]), BUCKET, audit)
     else:
         update.replace(name, rows, audit=audit)
 
 
 def write_warehouse(
-    staged: Tables, output: TableArea, calendar: Period = CALENDAR, run_id: str | None = None
+    staged: Tables,
+    output: TableArea,
+    calendar: Period = CALENDAR,
+    run_id: str | None = None,
+    audit: Callable[[Warehouse], None] | None = None,
 ) -> Warehouse:
     """Replace all seven warehouse tables in one step, and return the stored warehouse.
 
+    ``audit`` sees the written warehouse before any reader does, and can call it off by raising.
     Nothing is written if the run ``run_id`` has already done so.
     """
     area = output.area(WAREHOUSE)
@@ -76,6 +85,8 @@ def write_warehouse(
             # The lines join the written, checked orders rather than deriving them a second time.
             lines = star.fact_order_items(staged["order_items"], update.read("fact_orders"))
             write_star_table(update, "fact_order_items", lines)
+            if audit is not None:
+                audit(Warehouse(area.spark, update.tables()))
     return Warehouse(area.spark, area.tables())
 
 
@@ -128,7 +139,7 @@ def rejected_rows_log(
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the persons, each with their latest address and first delivered order's date."""
-    return _rebuild(spark, data_dir, output_dir, "dim_customer").drop("has_reordered")
+    return _rebuild(spark, data_dir, output_dir, "dim_customer").drop("has_reordered", BUCKET)
 
 
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +153,10 @@ def dim_seller(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def fact_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the orders of every status, with their person, date key and delivery outcome."""
+    """Rebuild the orders of every status, with their person, date key and delivery outcome.
+
+    Any stored lines and persons are rebuilt in the same step, so that they cannot fall behind.
+    """
     orders = _rebuild(spark, data_dir, output_dir, "fact_orders")
     return orders.drop("exported_at", star.PURCHASE_MONTH)
 
@@ -188,11 +202,28 @@ def _rebuild(
     name: str,
     rejection_table: str | None = None,
 ) -> DataFrame:
-    """Write one warehouse table straight from the raw ones, and the rows that it rejects."""
-    output = output_area(spark, output_dir)
-    staged = stage(read_raw(spark, data_dir))
+    """Write one warehouse table and the rows that it rejects, keeping the stored ones in step."""
+    output, raw = output_area(spark, output_dir), read_raw(spark, data_dir)
+    staged = stage(raw)
     with output.area(WAREHOUSE).update() as update:
-        write_star_table(update, name, star.star_tables(spark, staged)[name])
+        stored = update.previous
+        if name in star.DEPEND_ON_ORDERS and "fact_orders" in stored:
+            _derive(update, name, stage(with_later_exports(raw, stored)))
+        else:
+            write_star_table(update, name, star.star_tables(spark, staged)[name])
+        if name == "fact_orders":
+            for dependent in filter(stored.__contains__, star.DEPEND_ON_ORDERS):
+                _derive(update, dependent, staged)
         if rejection_table is not None:
             write_staging(staged, output, [rejection_table])
     return update.read(name)
+
+
+def _derive(update: Update, name: str, staged: Tables) -> None:
+    """Write the lines or the persons of the orders that the update will publish."""
+    orders = update.read("fact_orders")
+    if name == "dim_customer":
+        rows = star.dim_customer(orders.drop("customer_unique_id"), staged["customers"])
+    else:
+        rows = star.fact_order_items(staged["order_items"], orders)
+    write_star_table(update, name, rows)

@@ -1,6 +1,7 @@
 """Publishing the answers to the business questions and the data behind the report pages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from tallyhouse.period import Period
 from tallyhouse.plans.build import write_warehouse
 from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.report import pages
-from tallyhouse.rules import REPORTING_PERIOD
+from tallyhouse.rules import REPORTING_PERIOD, THRESHOLDS, Thresholds
 from tallyhouse.sources.lazy import LazyTables, Tables
 from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import TableArea
@@ -55,18 +56,26 @@ REVENUE_ANSWERS = (
 )
 
 
-def write_answers(warehouse: Warehouse, output: TableArea, period: Period) -> Tables:
+def write_answers(
+    warehouse: Warehouse, output: TableArea, period: Period, thresholds: Thresholds = THRESHOLDS
+) -> Tables:
     """Answer every business question for the period, and store one table each."""
     area = output.area(ANSWERS)
     with workspace(warehouse.spark) as folder, area.update() as update:
-        joined = warehouse.prejoined(folder, order_attributes=(), line_attributes=["category"])
+        joined = warehouse.prejoined(folder, period, (), line_attributes=["category"])
         answers = {name: partial(answer, joined, period) for name, answer in QUESTIONS.items()}
+        for name in ("category_mom_material", "worst_sellers"):
+            answers[name] = partial(answers[name], thresholds)
         update.replace_all(LazyTables(answers))
     return area.tables()
 
 
 def write_report(
-    warehouse: Warehouse, output: TableArea, selection: Selection, run_id: str | None = None
+    warehouse: Warehouse,
+    output: TableArea,
+    selection: Selection,
+    thresholds: Thresholds = THRESHOLDS,
+    run_id: str | None = None,
 ) -> Tables:
     """Store one table per visual, and the notes. None is published unless revenue reconciles.
 
@@ -78,6 +87,7 @@ def write_report(
     with workspace(warehouse.spark) as folder, area.update(run_id) as update:
         joined = warehouse.prejoined(
             folder,
+            selection.period,
             order_attributes=["year_month", "customer_state", *CUSTOMER_HISTORY],
             line_attributes=["year_month", "category", *selection.slicers],
         )
@@ -86,10 +96,11 @@ def write_report(
             for name, visual in {**pages.VISUALS, "notes": pages.notes}.items()
             if visual not in pages.FROM_SELLER_FIGURES
         }
+        independent["category_matrix"] = partial(independent["category_matrix"], thresholds)
         update.replace_all(LazyTables(independent))
-        figures = materialise(pages.seller_figures(joined, selection), folder)
+        figures = materialise(pages.seller_figures(joined, selection, thresholds), folder)
         for visual in pages.FROM_SELLER_FIGURES:
-            update.replace(visual.__name__, visual(joined, selection, figures))
+            update.replace(visual.__name__, visual(joined, selection, thresholds, figures))
 
         cards, matrix = update.read("executive_cards"), update.read("category_matrix")
         reconcile_report(warehouse, selection, cards, matrix)
@@ -119,13 +130,14 @@ def business_query_pack(
     data_dir: str,
     output_dir: str | None = None,
     period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Store the answers to all business questions, and return the revenue that the main ones cover.
 
     Months and states cover all of the headline; categories and top sellers only a part.
     """
-    output = output_area(spark, output_dir)
-    saved = write_answers(_stored_warehouse(data_dir, output, period), output, period)
+    with stored_warehouse(open_warehouse(spark, data_dir, period)) as warehouse:
+        saved = write_answers(warehouse, output_area(spark, output_dir), period, thresholds)
     headline = saved["headline_figures"].where("scope = 'period'")
     results = {"headline_period": headline.withColumnRenamed("total_revenue", "revenue")}
     results |= {name: saved[name] for name in REVENUE_ANSWERS}
@@ -140,16 +152,20 @@ def report_pack_refresh(
     data_dir: str,
     output_dir: str | None = None,
     selection: Selection = OPENING_SELECTION,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Publish the data of all five pages under the slicers, and return the executive cards."""
-    output = output_area(spark, output_dir)
-    report = write_report(_stored_warehouse(data_dir, output, selection.period), output, selection)
+    with stored_warehouse(open_warehouse(spark, data_dir, selection.period)) as warehouse:
+        report = write_report(warehouse, output_area(spark, output_dir), selection, thresholds)
     return report["executive_cards"].drop("filters_ignored")
 
 
-def _stored_warehouse(data_dir: str, output: TableArea, period: Period) -> Warehouse:
-    """The warehouse in ``data_dir``. If that holds raw tables, one is first built in ``output``."""
-    warehouse = open_warehouse(output.spark, data_dir, period)
-    if isinstance(warehouse, LiveWarehouse):
-        return write_warehouse(warehouse.staged, output, warehouse.calendar)
-    return warehouse
+@contextmanager
+def stored_warehouse(warehouse: Warehouse) -> Iterator[Warehouse]:
+    """A stored warehouse as it is. A live one is built in a workspace, and goes away with it."""
+    if not isinstance(warehouse, LiveWarehouse):
+        yield warehouse
+        return
+    with workspace(warehouse.spark) as folder:
+        area = TableArea(warehouse.spark, folder)
+        yield write_warehouse(warehouse.staged, area, warehouse.calendar)

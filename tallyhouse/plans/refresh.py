@@ -1,19 +1,36 @@
 """The monthly run from raw tables to the published report, and the comparison of two runs."""
 
 import logging
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.analysis.revenue import headline
+from tallyhouse.analysis.revenue import headline, monthly_sales
 from tallyhouse.functions.columns import row_count
+from tallyhouse.functions.dates import month_label
+from tallyhouse.functions.numbers import money
 from tallyhouse.measures import Selection
 from tallyhouse.operators.joins import side_by_side
-from tallyhouse.period import Period
+from tallyhouse.period import Period, last_day, month_text
 from tallyhouse.plans.build import write_staging, write_warehouse
-from tallyhouse.plans.publish import write_report
-from tallyhouse.quality.reconciliation import build_figures, core_figures
-from tallyhouse.quality.runs import compare_runs, record_runs, recorded_figures, require_no_drop
-from tallyhouse.rules import REPORTING_PERIOD, calendar_for
+from tallyhouse.plans.publish import stored_warehouse, write_report
+from tallyhouse.quality.monitoring import monthly_verdicts
+from tallyhouse.quality.reconciliation import ReconciliationError, build_figures, core_figures
+from tallyhouse.quality.runs import (
+    compare_runs,
+    record_runs,
+    recorded_figures,
+    require_no_drop,
+    with_runs,
+)
+from tallyhouse.rules import (
+    COVERAGE_BASELINE_PCT,
+    REPORTING_PERIOD,
+    THRESHOLDS,
+    Thresholds,
+    calendar_for,
+)
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
@@ -23,6 +40,7 @@ from tallyhouse.warehouse.staging import REJECTION_TABLES, STANDARD_CLEANING, Cl
 log = logging.getLogger(__name__)
 
 CHECKS = "checks"
+VERDICTS = "monthly_verdicts"
 HEADLINE_FIGURES = ("total_revenue", "units_sold", "total_orders", "active_customers")
 
 # Each export holds the whole history, so a fall in any of these points to an incomplete one.
@@ -45,37 +63,79 @@ def monthly_refresh(
     cleaning: CleaningOptions = STANDARD_CLEANING,
     run_id: str | None = None,
     previous_run: str | None = None,
+    thresholds: Thresholds = THRESHOLDS,
+    coverage_baseline: Decimal = COVERAGE_BASELINE_PCT,
+    stop_on_alert: bool = False,
 ) -> DataFrame:
-    """Stage the raw tables, rebuild the warehouse, record its figures and publish the report.
+    """Stage the raw tables, rebuild the warehouse, record its checks and publish the report.
 
-    Rejected rows are counted but do not stop the run. A broken key or revenue that does not
-    reconcile does, and leaves the previous report in place. So does a warehouse that has shrunk
-    since ``previous_run``, if that is given. Returns one row with the rejection counts, the
-    full-history headline and the published report's revenue.
+    Rejected rows are counted but do not stop the run. A broken key does, and so does a warehouse
+    that has shrunk since ``previous_run``; both leave the previous warehouse in place. Revenue that
+    does not reconcile leaves the previous report. Low review coverage or rising rejections in the
+    last month are recorded and logged, and hold back the report only with ``stop_on_alert``.
+    Returns one row with the rejection counts, the full-history headline and the report's revenue.
 
     After a stop, simply run it again. With the same ``run_id`` it keeps the layers that were
     already finished, so use a new id whenever the inputs or parameters change.
     """
-    output = output_area(spark, output_dir)
+    output, raw = output_area(spark, output_dir), read_raw(spark, data_dir)
+    checks, run = output.area(CHECKS), run_id or str(period)
     log.info("staging %s into %s", data_dir, output.root)
-    staged = write_staging(stage(read_raw(spark, data_dir), cleaning), output, run_id=run_id)
+    staged = write_staging(stage(raw, cleaning), output, run_id=run_id)
+
+    def require_growth(written: Warehouse) -> None:
+        if previous_run is not None:
+            pending = f"after {previous_run}"
+            history = with_runs(checks.tables(), {pending: build_figures(staged, written)})
+            require_no_drop(history, previous_run, pending, GROWING_FIGURES)
 
     log.info("building the warehouse")
-    warehouse = write_warehouse(staged, output, calendar or calendar_for(period), run_id)
+    days = calendar or calendar_for(period)
+    warehouse = write_warehouse(staged, output, days, run_id, require_growth)
 
-    log.info("recording the run's figures")
-    run, figures = run_id or str(period), _run_figures(staged, warehouse, period)
-    history = record_runs(output.area(CHECKS), {run: figures})
-    if previous_run is not None:
-        require_no_drop(history, previous_run, run, GROWING_FIGURES)
+    log.info("recording the run's figures and verdicts")
+    figures = _run_figures(staged, warehouse, period)
+    verdicts = monthly_verdicts(raw, staged, warehouse, period, coverage_baseline)
+    with checks.update() as update:
+        update.replace(VERDICTS, verdicts)
+        history = record_runs(update, {run: figures})
+    _raise_alerts(update.read(VERDICTS), stop_on_alert)
 
     log.info("publishing the report for %s", period)
-    report = write_report(warehouse, output, Selection(period), run_id)
+    report = write_report(warehouse, output, Selection(period), thresholds, run_id)
     shown = figures.select(*REJECTION_TABLES, *HEADLINE_FIGURES).schema
     published = report["executive_cards"].selectExpr("total_revenue AS report_revenue")
     return side_by_side([recorded_figures(history, run, shown), published])
 
 
+def monitored_publication(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = REPORTING_PERIOD,
+    coverage_baseline: Decimal = COVERAGE_BASELINE_PCT,
+    thresholds: Thresholds = THRESHOLDS,
+) -> DataFrame:
+    """Store a verdict on each month, and publish the report only through the latest that clears.
+
+    Nothing is repaired. If no month clears, any earlier report stays as it is.
+    """
+    output, raw = output_area(spark, output_dir), read_raw(spark, data_dir)
+    staged = stage(raw)
+    with stored_warehouse(LiveWarehouse(spark, staged, calendar_for(period))) as warehouse:
+        judged = monthly_verdicts(raw, staged, warehouse, period, coverage_baseline)
+        judged = _with_report_months(judged, warehouse, period)
+        verdicts = output.area(CHECKS).replace(VERDICTS, judged)
+        (cleared,) = verdicts.agg(F.max("report_month")).first()
+        if cleared is None:
+            log.warning("no month of %s clears its checks, so nothing is published", period)
+        else:
+            end = next(last_day(month) for month in period.months if month_text(month) == cleared)
+            selection = Selection(Period(period.start, min(end, period.end)))
+            write_report(warehouse, output, selection, thresholds)
+    return verdicts.drop("failed_checks")
+
+
 def refresh_run_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,7 +143,34 @@ def refresh_run_comparison(
     raw = read_raw(spark, data_dir)
     loads = {"previous": stage(raw), "current": stage(raw, CleaningOptions(apply_updates=True))}
     runs = {run: core_figures(LiveWarehouse(spark, staged)) for run, staged in loads.items()}
-    return compare_runs(record_runs(output_area(spark, output_dir).area(CHECKS), runs), *runs)
+    with output_area(spark, output_dir).area(CHECKS).update() as update:
+        history = record_runs(update, runs)
+    return compare_runs(history, *runs)
+
+
+def _with_report_months(verdicts: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
+    """Add the latest cleared month so far, and the period's revenue up to its end."""
+    sales = monthly_sales(warehouse, period).select(month_label(), "revenue")
+    so_far, is_cleared = Window.orderBy("year_month"), F.col("is_cleared")
+    return (
+        side_by_side([verdicts, sales], ["year_month"])
+        .withColumn("to_date", F.when(is_cleared, F.sum("revenue").over(so_far)))
+        .select(
+            *verdicts.columns,
+            F.max(F.when(is_cleared, F.col("year_month"))).over(so_far).alias("report_month"),
+            money(F.max("to_date").over(so_far)).alias("report_revenue"),
+        )
+    )
+
+
+def _raise_alerts(verdicts: DataFrame, stop: bool) -> None:
+    """Warn, or even stop, if the period's last month is not cleared."""
+    for month in verdicts.orderBy(F.desc("year_month")).take(1):
+        if not month.is_cleared:
+            message = f"{month.year_month} fails these checks: {month.failed_checks}"
+            if stop:
+                raise ReconciliationError(message)
+            log.warning(message)
 
 
 def _run_figures(staged: Tables, warehouse: Warehouse, period: Period) -> DataFrame:

@@ -5,8 +5,7 @@ removed, so a resent or overtaken row changes nothing. A merge publishes all its
 step; one that was stopped is simply run again.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +13,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.orders import is_delivered
-from tallyhouse.operators.joins import lookup, side_by_side, union_all
+from tallyhouse.operators.joins import side_by_side, union_all
+from tallyhouse.operators.keys import require_key
 from tallyhouse.operators.merging import replace_keys, rows_for
 from tallyhouse.plans.build import WAREHOUSE, write_star_table
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import TableArea, Update
-from tallyhouse.sources.upserts import upsert
+from tallyhouse.sources.upserts import BUCKET, in_partitions, upsert, upsert_buckets
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.staging import (
@@ -38,41 +38,13 @@ from tallyhouse.warehouse.star import (
     REJECTED_ORDERS,
     REMOVED_ORDERS,
 )
-from tallyhouse.warehouse.versions import latest_versions
+from tallyhouse.warehouse.versions import latest_versions, with_later_exports
 
 ORDERS = "fact_orders"
 LINES = "fact_order_items"
 CUSTOMERS = "dim_customer"
 
 
-@dataclass(frozen=True)
-class DerivedTable:
-    """A table with one row per ``key`` that depends only on the orders with that key."""
-
-    key: str
-    build: Callable[[DataFrame, Tables], DataFrame]
-
-
-def _persons(orders: DataFrame, staged: Tables) -> DataFrame:
-    return star.dim_customer(orders.drop(CUSTOMER.key), staged["customers"])
-
-
-def _monthly_revenue(orders: DataFrame, staged: Tables) -> DataFrame:
-    values = staged["order_items"].groupBy("order_id").agg(*sums("price"))
-    return (
-        orders.where(is_delivered())
-        .join(values, "order_id")
-        .groupBy(PURCHASE_MONTH)
-        .agg(money(F.sum("price")).alias("revenue"), row_count("orders"))
-    )
-
-
-DERIVED_TABLES = {
-    CUSTOMERS: DerivedTable(CUSTOMER.key, _persons),
-    MONTHLY_REVENUE: DerivedTable(PURCHASE_MONTH, _monthly_revenue),
-}
-
-
 def start_tables(staged: Tables, area: TableArea, derived: Collection[str] = ()) -> None:
     """Write whatever a merge needs and the area lacks, beginning with the first export's orders."""
     with area.update() as update:
@@ -88,9 +60,11 @@ def start_tables(staged: Tables, area: TableArea, derived: Collection[str] = ())
         if REJECTED_ORDERS in missing:
             update.replace(REJECTED_ORDERS, rejected.hint("rebalance"))
             update.replace(REMOVED_ORDERS, orders.select("order_id", "exported_at").limit(0))
-        for name in missing.intersection(DERIVED_TABLES):
-            update.replace(name, DERIVED_TABLES[name].build(update.read(ORDERS), staged))
+        if CUSTOMERS in missing:
+            write_star_table(update, CUSTOMERS, _persons(update.read(ORDERS), staged["customers"]))
         if MONTHLY_REVENUE in missing:
+            months = _monthly_revenue(update.read(ORDERS), staged["order_items"])
+            update.replace(MONTHLY_REVENUE, months)
             update.replace(FIRST_PUBLISHED_REVENUE, update.read(MONTHLY_REVENUE))
 
 
@@ -108,10 +82,52 @@ def merge_exports(
     """
     with workspace(area.spark) as folder, area.update() as update:
         changes = materialise(_newer_than_stored(latest_versions(exports), update.previous), folder)
-        if not changes.isEmpty():
-            cleaned = clean_orders(changes, cleaning, carry=("exported_at",))
-            valid = star.with_purchase_month(star.fact_orders(cleaned, staged["customers"]))
-            _apply(changes, materialise(valid, folder), staged, update)
+        if changes.isEmpty():
+            return
+        cleaned = clean_orders(changes, cleaning, carry=("exported_at",))
+        arriving = materialise(valid_orders(cleaned, staged), folder)
+        removed = changes.join(arriving, "order_id", "left_anti").select("order_id", "exported_at")
+        for name, rows in ((REJECTED_ORDERS, rejected_orders(changes)), (REMOVED_ORDERS, removed)):
+            update.replace(name, replace_keys(update.previous[name], changes[["order_id"]], rows))
+        replace_orders(update, changes.select("order_id", "replaces.*"), arriving, staged, folder)
+
+
+def valid_orders(cleaned: DataFrame, staged: Tables) -> DataFrame:
+    """A batch of clean orders as rows of the stored order fact."""
+    customers = rows_for(staged["customers"], cleaned, ["customer_id"])
+    return star.with_purchase_month(star.fact_orders(cleaned, customers))
+
+
+def replace_orders(
+    update: Update, leaving: DataFrame, arriving: DataFrame, staged: Tables, folder: str
+) -> None:
+    """Swap some stored orders for others, and bring their lines, persons and months into step.
+
+    ``leaving`` has the id, person and month of each stored row to go. Both frames should be
+    materialised: large tables are narrowed to them first, which for a small batch takes a scan but
+    no shuffle. ``folder`` is a workspace that outlives the update.
+    """
+
+    def touched(key: str) -> DataFrame:
+        return leaving.select(key).union(arriving.select(key)).distinct()
+
+    stored, changed, months = update.previous, touched("order_id"), touched(PURCHASE_MONTH)
+    upsert(update, ORDERS, changed, arriving, months)
+    if LINES in stored:
+        items = rows_for(staged["order_items"], arriving, ["order_id"])
+        lines = star.with_purchase_month(star.fact_order_items(items, arriving))
+        upsert(update, LINES, changed, lines, months)
+    if CUSTOMERS in stored:
+        earlier = rows_for(stored[ORDERS], touched(CUSTOMER.key), [CUSTOMER.key])
+        orders = materialise(replace_keys(earlier, changed, arriving), folder)
+        customers = rows_for(staged["customers"], orders, ["customer_id"])
+        persons = materialise(_persons(orders, customers), folder)
+        require_key(persons, CUSTOMER.key)
+        upsert_buckets(update, CUSTOMERS, touched(CUSTOMER.key), persons)
+    if MONTHLY_REVENUE in stored:
+        orders = in_partitions(update.read(ORDERS), months)
+        restated = _monthly_revenue(orders, rows_for(staged["order_items"], orders, ["order_id"]))
+        update.replace(MONTHLY_REVENUE, replace_keys(stored[MONTHLY_REVENUE], months, restated))
 
 
 def keep_current(
@@ -119,11 +135,11 @@ def keep_current(
     data_dir: str,
     output_dir: str | None = None,
     cleaning: CleaningOptions = STANDARD_CLEANING,
-    derived: Collection[str] = tuple(DERIVED_TABLES),
+    derived: Collection[str] = (CUSTOMERS, MONTHLY_REVENUE),
 ) -> Tables:
     """Start the tables if need be, merge ``raw_order_updates`` into them, and return them."""
-    raw = read_raw(spark, data_dir)
-    staged, area = stage(raw, cleaning), output_area(spark, output_dir).area(WAREHOUSE)
+    raw, area = read_raw(spark, data_dir), output_area(spark, output_dir).area(WAREHOUSE)
+    staged = stage(with_later_exports(raw, area.tables()), cleaning)
     start_tables(staged, area, derived)
     merge_exports(raw["raw_order_updates"], staged, area, cleaning)
     return area.tables()
@@ -156,7 +172,7 @@ def dim_customer_upsert(
 ) -> DataFrame:
     """Update the persons whose orders later exports have added, moved or removed."""
     tables = keep_current(spark, data_dir, output_dir, cleaning, [CUSTOMERS])
-    return tables[CUSTOMERS].drop("has_reordered")
+    return tables[CUSTOMERS].drop("has_reordered", BUCKET)
 
 
 def monthly_revenue_restatement(
@@ -185,28 +201,17 @@ def monthly_revenue_restatement(
     )
 
 
-def _apply(changes: DataFrame, arriving: DataFrame, staged: Tables, update: Update) -> None:
-    """Replace every order in ``changes`` by its row in ``arriving``, if it has one."""
+def _persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return star.dim_customer(orders.drop(CUSTOMER.key), customers)
 
-    def touched(key: str) -> DataFrame:
-        return changes.select(f"replaces.{key}").union(arriving.select(key)).distinct()
 
-    stored, changed = update.previous, changes.select("order_id")
-    merged = replace_keys(stored[ORDERS], changed, arriving)
-    for name, table in DERIVED_TABLES.items():
-        if name in stored:
-            keys = touched(table.key)
-            rows = table.build(lookup(merged, keys, table.key, "left_semi"), staged)
-            update.replace(name, replace_keys(stored[name], keys, rows))
-
-    removed = changes.join(arriving, "order_id", "left_anti").select("order_id", "exported_at")
-    for name, rows in ((REJECTED_ORDERS, rejected_orders(changes)), (REMOVED_ORDERS, removed)):
-        update.replace(name, replace_keys(stored[name], changed, rows))
-
-    upsert(update, ORDERS, changed, arriving, touched(PURCHASE_MONTH))
-    if LINES in stored:
-        lines = star.with_purchase_month(star.fact_order_items(staged["order_items"], arriving))
-        upsert(update, LINES, changed, lines, touched(PURCHASE_MONTH))
+def _monthly_revenue(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    return (
+        orders.where(is_delivered())
+        .join(order_items.groupBy("order_id").agg(*sums("price")), "order_id")
+        .groupBy(PURCHASE_MONTH)
+        .agg(money(F.sum("price")).alias("revenue"), row_count("orders"))
+    )
 
 
 def _newer_than_stored(versions: DataFrame, stored: Tables) -> DataFrame:

@@ -98,6 +98,13 @@ def rejection_trend(raw: Tables) -> DataFrame:
         .groupBy("source_table", "month")
         .agg(*sums("raw_rows", "rejected_rows"))
     )
+    return monthly.select(
+        "source_table", month_label(), "raw_rows", "rejected_rows", sustained_rise()
+    )
+
+
+def sustained_rise() -> Column:
+    """Whether a ``source_table`` has had more ``rejected_rows`` in each recent ``month``."""
     by_month = Window.partitionBy("source_table").orderBy("month")
     counts = [
         F.zeroifnull(F.sum("rejected_rows").over(by_month.rangeBetween(-back, -back)))
@@ -106,9 +113,7 @@ def rejection_trend(raw: Tables) -> DataFrame:
     rising = F.col("month").isNotNull()
     for later, earlier in zip(counts, counts[1:]):
         rising &= later > earlier
-    return monthly.select(
-        "source_table", month_label(), "raw_rows", "rejected_rows", rising.alias("sustained_rise")
-    )
+    return rising.alias("sustained_rise")
 
 
 def payment_reconciliation(raw: Tables) -> DataFrame:

@@ -1,19 +1,25 @@
 """The checks to run after every load, each with a verdict."""
 
+from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, summed
+from tallyhouse.analysis.delivery import coverage
+from tallyhouse.functions.columns import row_count, summed, sums
+from tallyhouse.functions.dates import month_index, month_label
 from tallyhouse.functions.numbers import money, percentage, sum_or_zero
 from tallyhouse.functions.orders import is_delivered
-from tallyhouse.operators.joins import side_by_side
+from tallyhouse.operators.joins import side_by_side, union_all
+from tallyhouse.operators.totals import with_empty_groups
+from tallyhouse.period import Period
+from tallyhouse.quality.exports import sustained_rise
 from tallyhouse.rules import COVERAGE_BASELINE_PCT
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.model import Warehouse
-from tallyhouse.warehouse.staging import REJECTION_TABLES
+from tallyhouse.warehouse.staging import REJECTION_TABLES, rejection_log
 
 
 class Check(NamedTuple):
@@ -47,6 +53,53 @@ def load_checks(raw: Tables, staged: Tables, warehouse: Warehouse) -> DataFrame:
     return side_by_side(figures).select(F.inline(F.array(*verdicts)))
 
 
+def monthly_verdicts(
+    raw: Tables,
+    staged: Tables,
+    warehouse: Warehouse,
+    period: Period,
+    coverage_baseline: Decimal = COVERAGE_BASELINE_PCT,
+) -> DataFrame:
+    """Whether the data was fit to publish at the end of each month of the period.
+
+    A month ``is_cleared`` if the review coverage of all orders so far reaches the baseline and no
+    source shows a sustained rise in rejections. Otherwise ``failed_checks`` names what is wrong.
+    """
+    so_far = Window.orderBy("month")
+    share = percentage(F.sum("reviewed").over(so_far), F.sum("delivered").over(so_far), 2)
+    is_low = ~F.coalesce(F.col("coverage_pct") >= coverage_baseline, F.lit(False))
+    failed = F.concat_ws(", ", F.when(is_low, "review_coverage"), F.sort_array("rises"))
+    findings = union_all([coverage(warehouse, "month"), _rising_rejections(raw, staged)])
+    return (
+        with_empty_groups(findings, "month", period.months)
+        .groupBy("month")
+        .agg(*sums("reviewed", "delivered"), F.collect_list("rise").alias("rises"))
+        .withColumn("coverage_pct", share)
+        .where(F.col("month").between(period.months.start, period.months.stop - 1))
+        .select(
+            month_label(),
+            "coverage_pct",
+            F.size("rises").alias("rising_sources"),
+            (failed == "").alias("is_cleared"),
+            F.nullif(failed, F.lit("")).alias("failed_checks"),
+        )
+    )
+
+
+def _rising_rejections(raw: Tables, staged: Tables) -> DataFrame:
+    """The ``month`` and name of each sustained ``rise``. Only rejected rows look up their order."""
+    return (
+        rejection_log(staged)
+        .groupBy("source_table", "order_id")
+        .agg(row_count("rejected_rows"))
+        .join(raw["raw_orders"], "order_id")
+        .groupBy("source_table", month_index("order_purchase_timestamp").alias("month"))
+        .agg(*sums("rejected_rows"))
+        .select("month", F.expr("'rising_rejected_' || source_table AS rise"), sustained_rise())
+        .where("sustained_rise")
+    )
+
+
 def _order_figures(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     """Revenue, coverage and persons from one pass over the orders."""
     amounts = {"revenue": "revenue", "listed_revenue": "if(listed, revenue, NULL)"}

@@ -9,27 +9,32 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.numbers import money
 from tallyhouse.operators.joins import union_all
 from tallyhouse.quality.reconciliation import ReconciliationError
-from tallyhouse.sources.tables import TableArea
+from tallyhouse.sources.lazy import Tables
+from tallyhouse.sources.tables import Update
 
 RUN_HISTORY = "run_figures"
 
 
-def record_runs(area: TableArea, runs: Mapping[str, DataFrame]) -> DataFrame:
+def record_runs(update: Update, runs: Mapping[str, DataFrame]) -> DataFrame:
     """Store each run's single row of figures, in place of any that the same run left before.
 
     Returns the history: one row per ``run`` and ``figure`` with its ``value``.
     """
+    update.replace(RUN_HISTORY, with_runs(update.previous, runs))
+    return update.read(RUN_HISTORY)
+
+
+def with_runs(stored: Tables, runs: Mapping[str, DataFrame]) -> DataFrame:
+    """The history as it would be once these runs were recorded."""
     entries = [
         figures.select(*(money(name).alias(name) for name in figures.columns))
         .unpivot([], None, "figure", "value")
         .withColumn("run", F.lit(run))
         for run, figures in runs.items()
     ]
-    with area.update() as update:
-        if RUN_HISTORY in update.previous:
-            entries.append(update.previous[RUN_HISTORY].where(~F.col("run").isin(*runs)))
-        update.replace(RUN_HISTORY, union_all(entries))
-    return update.read(RUN_HISTORY)
+    if RUN_HISTORY in stored:
+        entries.append(stored[RUN_HISTORY].where(~F.col("run").isin(*runs)))
+    return union_all(entries)
 
 
 def recorded_figures(history: DataFrame, run: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,6 @@
 """One function per visual, each a choice of measures and a grouping. Nothing is defined here."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,8 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.totals import column_total
 from tallyhouse.period import last_day, month_of, month_text
-from tallyhouse.rules import THRESHOLDS
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.rules import THRESHOLDS, Thresholds
+from tallyhouse.sources.scratch import settle
 from tallyhouse.warehouse.buyers import active_persons, repeat_buyer, repeat_persons
 from tallyhouse.warehouse.dimensions import LINE_COLUMNS, SELLER
 from tallyhouse.warehouse.model import Warehouse
@@ -58,9 +58,11 @@ def top_categories(warehouse: Warehouse, selection: Selection) -> DataFrame:
     return _largest(evaluate(warehouse, selection, [REVENUE], ["category"]), "category", 8)
 
 
-def category_matrix(warehouse: Warehouse, selection: Selection) -> DataFrame:
+def category_matrix(
+    warehouse: Warehouse, selection: Selection, thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
     """Every category against the prior month, with a total that equals the revenue card."""
-    return _category_table(warehouse, selection, "revenue_mom_change_material")
+    return _category_table(warehouse, selection, ["revenue_mom_change_material"], thresholds)
 
 
 def category_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -87,7 +89,7 @@ def category_trend(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
 def category_detail(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Every category, and a total in which an order spanning categories counts once."""
-    return _category_table(warehouse, selection, "units_sold", ORDERS, "average_order_value")
+    return _category_table(warehouse, selection, ["units_sold", ORDERS, "average_order_value"])
 
 
 def freight_scatter(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -108,9 +110,14 @@ def customer_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
 
 def customer_trend(warehouse: Warehouse, selection: Selection) -> DataFrame:
-    """Active customers beside the repeat rate within each month."""
+    """Active customers beside the repeat rate within each month.
+
+    The data's first month is left out, since nobody can be seen to return in it.
+    """
     measures = ["active_customers", "repeat_purchase_rate"]
-    return complete_months(warehouse, evaluate(warehouse, selection, measures, ["year_month"]))
+    months = complete_months(warehouse, evaluate(warehouse, selection, measures, ["year_month"]))
+    first = warehouse.purchases and month_text(month_of(warehouse.purchases.start))
+    return months.where(F.col("year_month") > F.lit(first))
 
 
 def top_states(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -142,26 +149,31 @@ def top_sellers(warehouse: Warehouse, selection: Selection) -> DataFrame:
     return _largest(_listed(warehouse, sellers), "seller_id", 15)
 
 
-def seller_figures(warehouse: Warehouse, selection: Selection) -> DataFrame:
+def seller_figures(
+    warehouse: Warehouse, selection: Selection, thresholds: Thresholds = THRESHOLDS
+) -> DataFrame:
     """Every listed seller with all that the scatter and the watchlist show of it."""
     measures = [
         *WATCHLIST_MEASURES,
         MEASURES["avg_seller_delivery_days"].named("avg_delivery_days"),
         MEASURES["seller_cancellation_rate"].named("cancellation_rate"),
     ]
-    sellers = evaluate(warehouse, selection, measures, ["seller_id"])
+    sellers = evaluate(warehouse, selection, measures, ["seller_id"], thresholds=thresholds)
     return _listed(warehouse, sellers, "seller_state")
 
 
 def seller_scatter(
-    warehouse: Warehouse, selection: Selection, figures: DataFrame | None = None
+    warehouse: Warehouse,
+    selection: Selection,
+    thresholds: Thresholds = THRESHOLDS,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """Every listed seller's score, speed and size. Too few reviews hide the score, not the row.
 
     ``figures`` can supply the :func:`seller_figures` if they have been computed already.
     """
     if figures is None:
-        figures = seller_figures(warehouse, selection)
+        figures = seller_figures(warehouse, selection, thresholds)
     return figures.select(
         "seller_id",
         "review_count",
@@ -173,7 +185,10 @@ def seller_scatter(
 
 
 def seller_watchlist(
-    warehouse: Warehouse, selection: Selection, figures: DataFrame | None = None
+    warehouse: Warehouse,
+    selection: Selection,
+    thresholds: Thresholds = THRESHOLDS,
+    figures: DataFrame | None = None,
 ) -> DataFrame:
     """The listed sellers with enough reviews, and under a null id the total over just them.
 
@@ -181,11 +196,12 @@ def seller_watchlist(
     ``figures`` can supply the :func:`seller_figures` if they have been computed already.
     """
     if figures is None:
-        figures = materialise(seller_figures(warehouse, selection))
-    shown = figures.where(F.col("review_count") >= THRESHOLDS.seller_reviews).select(
+        figures = settle(seller_figures(warehouse, selection, thresholds))
+    shown = figures.where(F.col("review_count") >= thresholds.seller_reviews).select(
         "seller_id", "seller_state", *(measure.name for measure in WATCHLIST_MEASURES)
     )
-    return union_all([shown, evaluate(warehouse, selection, WATCHLIST_MEASURES, sellers=shown)])
+    total = evaluate(warehouse, selection, WATCHLIST_MEASURES, sellers=shown, thresholds=thresholds)
+    return union_all([shown, total])
 
 
 def delivery_cards(warehouse: Warehouse, selection: Selection) -> DataFrame:
@@ -263,18 +279,23 @@ def complete_months(warehouse: Warehouse, trend: DataFrame) -> DataFrame:
 
 def _open_month(warehouse: Warehouse) -> str | None:
     """The first month that the orders do not yet cover to its last day."""
-    latest = warehouse.last_purchase
-    if latest is None:
+    if warehouse.purchases is None:
         return None
+    latest = warehouse.purchases.end
     month = month_of(latest)
     return month_text(month + 1 if latest == last_day(month) else month)
 
 
 def _category_table(
-    warehouse: Warehouse, selection: Selection, *measures: str | Measure
+    warehouse: Warehouse,
+    selection: Selection,
+    measures: Sequence[str | Measure],
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Revenue, further measures and the revenue share of every category and of their total."""
-    table = partial(evaluate, warehouse, selection, by=["category"], totals=True)
+    table = partial(
+        evaluate, warehouse, selection, by=["category"], totals=True, thresholds=thresholds
+    )
     if selection.category is not None:
         return _mark_total(table([REVENUE, *measures, REVENUE_SHARE]))
     # The total row already covers all products, so the share needs no pass of its own.

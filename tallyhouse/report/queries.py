@@ -5,16 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.measures.selection import OPENING_SELECTION, Selection
 from tallyhouse.period import Period
 from tallyhouse.report import pages, summaries
-from tallyhouse.rules import REPORTING_PERIOD
+from tallyhouse.rules import REPORTING_PERIOD, THRESHOLDS, Thresholds
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.warehouse.model import open_warehouse
 
 
 def category_matrix_with_total(
-    spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = OPENING_SELECTION,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Each category's revenue, material change and share under the slicers, with a total row."""
-    return pages.category_matrix(open_warehouse(spark, data_dir, selection.period), selection)
+    warehouse = open_warehouse(spark, data_dir, selection.period)
+    return pages.category_matrix(warehouse, selection, thresholds)
 
 
 def top_category_trend(
@@ -61,17 +65,24 @@ def delivery_page_cards(
 
 
 def seller_quality_scatter(
-    spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = OPENING_SELECTION,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """Every seller's review score, delivery speed, cancellation rate and revenue."""
-    return pages.seller_scatter(open_warehouse(spark, data_dir), selection)
+    return pages.seller_scatter(open_warehouse(spark, data_dir), selection, thresholds)
 
 
 def seller_watchlist_with_total(
-    spark: SparkSession, data_dir: str, selection: Selection = OPENING_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = OPENING_SELECTION,
+    thresholds: Thresholds = THRESHOLDS,
 ) -> DataFrame:
     """All sellers with at least twenty reviews, and one row with a null id for them together."""
-    return pages.seller_watchlist(open_warehouse(spark, data_dir), selection).drop("seller_state")
+    watchlist = pages.seller_watchlist(open_warehouse(spark, data_dir), selection, thresholds)
+    return watchlist.drop("seller_state")
 
 
 def slicer_cube(

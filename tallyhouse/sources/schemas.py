@@ -85,6 +85,16 @@ REPORT_SELECTIONS = """
     seller_state string
 """
 
+TRIAL_ASSIGNMENTS = """
+    trial_id bigint,
+    trial_name string,
+    start_date date,
+    end_date date,
+    customer_unique_id string,
+    customer_state string,
+    arm string
+"""
+
 # The nine exports of the order system.
 EXPORTS = {
     "raw_orders": ORDERS,
@@ -98,8 +108,16 @@ EXPORTS = {
     "raw_geolocation": GEOLOCATION,
 }
 
-# What may come with them.
-OPTIONAL_EXPORTS = {"raw_order_updates": ORDER_UPDATES, "report_selections": REPORT_SELECTIONS}
+# What may come with them: further versions of orders, the exports of further months, the report's
+# saved settings and the members of trials.
+OPTIONAL_EXPORTS = {
+    "raw_order_updates": ORDER_UPDATES,
+    "later_orders": ORDERS,
+    "later_customers": CUSTOMERS,
+    "later_order_items": ORDER_ITEMS,
+    "report_selections": REPORT_SELECTIONS,
+    "trial_assignments": TRIAL_ASSIGNMENTS,
+}
 
 # Everything that an input folder can hold.
 INPUTS = {**EXPORTS, **OPTIONAL_EXPORTS, "item_export_lines": ITEM_EXPORT_LINES}

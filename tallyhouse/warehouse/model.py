@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,10 @@ from tallyhouse.concurrency import JobPool
 from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import month_index, within
 from tallyhouse.functions.orders import is_delivered
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, salted_join
+from tallyhouse.operators.merging import rows_for
 from tallyhouse.period import Period, month_of, month_text
-from tallyhouse.sources.lazy import Tables, with_tables
+from tallyhouse.sources.lazy import LazyTables, Tables, with_tables
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.tables import TableArea
@@ -24,6 +24,7 @@ from tallyhouse.warehouse import star
 from tallyhouse.warehouse.dimensions import (
     AMOUNTS,
     CUSTOMER,
+    DATE,
     DIMENSIONS,
     LINE_COLUMNS,
     ORDER_COLUMNS,
@@ -53,14 +54,18 @@ class Warehouse:
         return Period(*self.tables["dim_date"].agg(F.min("date"), F.max("date")).first())
 
     @cached_property
-    def last_purchase(self) -> date | None:
-        """The day of the latest order of any status, if there is one."""
-        return self.tables["fact_orders"].agg(F.max("purchase_date")).first()[0]
+    def purchases(self) -> Period | None:
+        """The days from the first order of any status to the latest, if there is one."""
+        first, last = self.tables["fact_orders"].agg(F.min(DATE.key), F.max(DATE.key)).first()
+        return first and Period(first, last)
 
-    @cached_property
-    def review_bundles(self) -> DataFrame:
-        """The reviews in the form in which they are carried over to sellers."""
-        return review_bundles(self.tables["fact_reviews"])
+    def order_days(self, period: Period | None = None) -> DataFrame:
+        """The id and purchase date of the period's orders without any join. Others may be there."""
+        return self._fact("fact_orders", period).select("order_id", "purchase_date")
+
+    def review_bundles(self, period: Period | None) -> DataFrame:
+        """The reviews of the period's orders, in the form in which they are carried to sellers."""
+        return review_bundles(self.tables["fact_reviews"], period and self.order_days(period))
 
     def dimension(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """A dimension's key and some of its attributes, under the names that results use."""
@@ -88,7 +93,7 @@ class Warehouse:
 
         Lines of one order that no attribute tells apart may share a row, so count ``units``.
         """
-        if set(attributes).isdisjoint(LINE_COLUMNS) and self._sums_by_order:
+        if set(attributes).isdisjoint(LINE_COLUMNS) and self._sums_by_order(period):
             return self.baskets(period, *attributes)
         return _pick(self.described_lines(period, *attributes), [*attributes, *AMOUNTS])
 
@@ -98,7 +103,7 @@ class Warehouse:
         Within such a combination, counting rows therefore counts distinct orders.
         """
         split_by = [name for name in LINE_COLUMNS if name in attributes]
-        if not split_by and self._sums_by_order:
+        if not split_by and self._sums_by_order(period):
             return self.orders(period, *attributes, *AMOUNTS).where("units IS NOT NULL")
         lines = self.described_lines(period, *split_by)
         return self.to_baskets(lines, split_by, period, *attributes)
@@ -148,32 +153,41 @@ class Warehouse:
             baskets = lookup(baskets, reviews_per_order(self.tables["fact_reviews"]), "order_id")
         return baskets
 
+    def only_orders(self, wanted: DataFrame, folder: str) -> Warehouse:
+        """The facts of just the ``wanted`` orders, which for a few are scanned but not shuffled.
+
+        It is for questions on orders, not on persons. ``folder`` is a workspace.
+        """
+        facts = {name: rows_for(self.tables[name], wanted, ["order_id"]) for name in star.FACTS}
+        return Warehouse(self.spark, with_tables(self.tables, **facts))
+
     def prejoined(
-        self, folder: str, order_attributes: Collection[str], line_attributes: Collection[str]
+        self,
+        folder: str,
+        period: Period,
+        order_attributes: Collection[str],
+        line_attributes: Collection[str],
     ) -> Warehouse:
-        """This warehouse with its facts written to a workspace, and these attributes in them.
+        """This warehouse with the period's facts, and these attributes, written to a workspace.
 
         Orders also get their amounts and review totals. A job that asks dozens of questions then
-        pays for each join once, and every question reads just the columns that it needs.
+        pays for each join once. Questions that reach beyond the period read the facts themselves.
         """
         plans = [
-            self.orders(None, *order_attributes, *AMOUNTS, *REVIEW_TOTALS),
-            self.lines(None, *line_attributes, "product_id", "seller_id"),
-            self.review_bundles,
+            lambda: self.orders(period, *order_attributes, *AMOUNTS, *REVIEW_TOTALS),
+            lambda: self.lines(period, *line_attributes, "product_id", "seller_id"),
+            lambda: self.review_bundles(period),
         ]
         with JobPool(self.spark) as pool:
-            writes = [pool.submit(materialise, plan, folder) for plan in plans]
+            writes = pool.map(lambda plan: materialise(plan(), folder), plans)
             calendar = self.calendar
-        orders, lines, bundles = (write.result() for write in writes)
-        wide = with_tables(self.tables, fact_orders=orders, fact_order_items=lines)
-        warehouse = Warehouse(self.spark, wide)
-        warehouse.calendar, warehouse.review_bundles = calendar, bundles
-        return warehouse
-
-    @property
-    def _sums_by_order(self) -> bool:
+        copy = _WorkingCopy(self, period, *writes)
+        copy.calendar = calendar
+        return copy
+
+    def _sums_by_order(self, period: Period | None) -> bool:
         """Whether an order's amounts are best taken from :meth:`orders` rather than from lines."""
-        return set(AMOUNTS).issubset(self.tables["fact_orders"].columns)
+        return False
 
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         rows = self.tables[name]
@@ -195,6 +209,36 @@ class Warehouse:
         return orders
 
 
+class _WorkingCopy(Warehouse):
+    """A warehouse that answers from prejoined facts wherever these cover a question's days."""
+
+    def __init__(
+        self,
+        source: Warehouse,
+        span: Period,
+        orders: DataFrame,
+        lines: DataFrame,
+        bundles: DataFrame,
+    ):
+        super().__init__(source.spark, source.tables)
+        self._span, self._bundles = span, bundles
+        self._copies = {"fact_orders": orders, "fact_order_items": lines}
+
+    def review_bundles(self, period: Period | None) -> DataFrame:
+        return self._bundles if self._covers(period) else super().review_bundles(period)
+
+    def _sums_by_order(self, period: Period | None) -> bool:
+        return self._covers(period)
+
+    def _fact(self, name: str, period: Period | None) -> DataFrame:
+        if self._covers(period):
+            return _purchased_in(self._copies[name], period)
+        return super()._fact(name, period)
+
+    def _covers(self, period: Period | None) -> bool:
+        return period is not None and self._span.overlap(period) == period
+
+
 class LiveWarehouse(Warehouse):
     """A warehouse that is never written: each question is planned straight onto staging.
 
@@ -202,17 +246,32 @@ class LiveWarehouse(Warehouse):
     have to be derived anew for each question, it goes around them wherever that saves a join.
     """
 
-    _sums_by_order = True
-
     def __init__(self, spark: SparkSession, staged: Tables, calendar: Period = rules.CALENDAR):
         super().__init__(spark, star.star_tables(spark, staged, calendar))
         self.staged = staged
         self.calendar = calendar
 
+    def order_days(self, period: Period | None = None) -> DataFrame:
+        """The staged orders, among which are those without a customer."""
+        return self.staged["orders"].where(within(period)).select("order_id", "purchase_date")
+
+    def only_orders(self, wanted: DataFrame, folder: str) -> Warehouse:
+        """Narrow the staging tables, so that nothing is joined for the other orders."""
+        orders = materialise(rows_for(self.staged["orders"], wanted, ["order_id"]), folder)
+        keys = {"order_items": "order_id", "reviews": "order_id", "customers": "customer_id"}
+
+        def narrowed(name: str) -> DataFrame:
+            table = self.staged[name]
+            return rows_for(table, orders, [keys[name]]) if name in keys else table
+
+        staged = LazyTables({name: partial(narrowed, name) for name in self.staged})
+        return LiveWarehouse(self.spark, with_tables(staged, orders=orders), self.calendar)
+
     def orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
         """Join by order, then by customer, then by person, so that each key can be left behind."""
-        orders = self._with_totals(_purchased_in(self.staged["orders"], period), period, attributes)
-        orders = orders.join(self.staged["customers"], "customer_id")
+        placed = _purchased_in(self.staged["orders"], period)
+        orders = self._with_totals(placed, period, attributes)
+        orders = star.with_customers(orders, self.staged["customers"], counted=placed)
         if of_person := [name for name in CUSTOMER.attributes if name in attributes]:
             orders = self._with_person(orders, of_person)
         return _pick(self.describe(orders, attributes), attributes)
@@ -222,7 +281,7 @@ class LiveWarehouse(Warehouse):
         if set(attributes).isdisjoint(LINE_COLUMNS):
             return self.baskets(period, *attributes)
         orders = self.orders(period, *attributes)
-        lines = lookup(self.described_lines(period), orders, "order_id", "inner")
+        lines = salted_join(self.described_lines(period), orders, "order_id")
         return _pick(self.describe(lines, attributes), [*attributes, *AMOUNTS])
 
     def persons(
@@ -249,6 +308,9 @@ class LiveWarehouse(Warehouse):
         baskets = lines.groupBy("order_id", *split_by).agg(*sums(*AMOUNTS))
         return lookup(baskets, self.orders(period, *attributes), "order_id", "inner")
 
+    def _sums_by_order(self, period: Period | None) -> bool:
+        return True
+
     def _per_person(self, orders: DataFrame, *aggregates: str) -> DataFrame:
         persons = star.dim_customer(orders, self.staged["customers"], *map(F.expr, aggregates))
         return persons.withColumnsRenamed(dict(CUSTOMER.renamed))

@@ -6,9 +6,9 @@ each of those groups would multiply the two within a busy order. So reviews trav
 * Review rows and scores simply add up, and make one bundle of totals per order.
 * Distinct review ids do not add up, because an id can be repeated or cover several orders. Each
   such id has a bundle of its own on each of its orders, and these correct the count.
-* On a crowded order that could again be very many. So an id's ``home`` is the most crowded order
-  that it occurs on, and there all its fellows share one bundle. A group that holds that order has
-  all of these ids; any other group has those that it meets away from home.
+* On a crowded order that could again be very many. So an id's ``home`` is the crowded orders that
+  it occurs on, and on each of them all ids with that home share one bundle. A group that holds any
+  of these orders has all of these ids; any other group has those that it meets away from home.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,12 +19,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.ranking import top_k
 
-# An order with more review rows than this is crowded. The limit on such orders bounds a broadcast;
-# any beyond it are treated like ordinary orders. Neither number has any effect on the results.
+# An order with more review rows than this is crowded. The number has no effect on any result.
 CROWDED_ABOVE = 100
-MOST_CROWDED_ORDERS = 10_000
 
 _ADDITIVE = ("review_rows", "score_sum", "repeat_rows")
 
@@ -36,31 +33,26 @@ def reviews_per_order(reviews: DataFrame, *also: Column) -> DataFrame:
     )
 
 
-def review_bundles(reviews: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """The bundles of every reviewed order.
+def review_bundles(
+    reviews: DataFrame, orders: DataFrame | None = None, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
+    """The bundles of every reviewed order, or only of those among ``orders``.
 
     A bundle of totals has ``review_rows`` and ``score_sum``. A bundle of repeated ids has their
-    ``repeat_rows``, their number as ``repeat_ids`` and the rank of their ``home`` if they have
+    ``repeat_rows``, their number as ``repeat_ids`` and the hash of their ``home`` if they have
     one. Unless it is at home, it holds the single id ``away_id``.
     """
-    # A later join would add this filter to only one use of the totals, and so compute them twice.
+    # Spark computes the totals once only if all their uses have the same filters and columns.
     per_order = reviews_per_order(reviews.where("order_id IS NOT NULL"))
-    crowded = top_k(
-        per_order.where(F.col("review_rows") > crowded_above),
-        MOST_CROWDED_ORDERS,
-        F.desc("review_rows"),
-        "score_sum",
-        "order_id",
-    ).select("order_id", "position")
-    marked = reviews.join(F.broadcast(crowded), "order_id", "left")
-    repeated_ids = (
-        marked.groupBy("review_id")
-        .agg(row_count("copies"), F.min("position").alias("home"))
-        .where("copies > 1")
-    )
+    is_crowded = F.expr(f"review_rows > {crowded_above} AND score_sum IS NOT NULL AS is_crowded")
+    if orders is not None:
+        per_order = per_order.join(orders, "order_id", "left_semi")
+    marked = lookup(reviews, per_order.select("order_id", is_crowded), "order_id", "inner")
+    home = F.expr("sum(if(is_crowded, CAST(xxhash64(order_id) AS decimal(20)), NULL)) AS home")
+    repeated_ids = marked.groupBy("review_id").agg(row_count("copies"), home).where("copies > 1")
     repeats = (
         lookup(marked, repeated_ids, "review_id", "inner")
-        .groupBy("order_id", "home", F.expr("if(position = home, NULL, review_id) AS away_id"))
+        .groupBy("order_id", "home", F.expr("if(is_crowded, NULL, review_id) AS away_id"))
         .agg(row_count("repeat_rows"), F.count_distinct("review_id").alias("repeat_ids"))
     )
     return union_all([per_order, repeats])
@@ -74,7 +66,7 @@ def with_bundles(held_orders: DataFrame, bundles: DataFrame) -> DataFrame:
 def sum_bundles(held_bundles: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Merge each group's bundles as far as that loses nothing. The rows are bundles again."""
     merged = held_bundles.groupBy(*keys, "home", "away_id")
-    return merged.agg(*sums(*_ADDITIVE, "repeat_ids"), *also)
+    return merged.agg(*sums(*_ADDITIVE), F.max("repeat_ids").alias("repeat_ids"), *also)
 
 
 def review_totals(

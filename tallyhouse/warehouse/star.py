@@ -9,16 +9,10 @@ from tallyhouse.functions.orders import IS_DELIVERED, is_delivered
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.period import Period
 from tallyhouse.sources.lazy import LazyTables, Tables
+from tallyhouse.warehouse.versions import LATER_EXPORTS
 
-TABLES = (
-    "dim_date",
-    "dim_customer",
-    "dim_product",
-    "dim_seller",
-    "fact_orders",
-    "fact_order_items",
-    "fact_reviews",
-)
+FACTS = ("fact_orders", "fact_order_items", "fact_reviews")
+TABLES = ("dim_date", "dim_customer", "dim_product", "dim_seller", *FACTS)
 
 # The enforced keys. Order lines and reviews may repeat.
 KEYS = {
@@ -36,6 +30,9 @@ STORED_BY_MONTH = ("fact_orders", "fact_order_items")
 # Every stored line repeats these columns of its order, so that the largest join is paid only once.
 ORDER_OUTCOME = ("order_status", "purchase_date", "is_late", "delivery_days")
 
+# The tables that repeat or sum up columns of the order fact, and so must change together with it.
+DEPEND_ON_ORDERS = ("fact_order_items", "dim_customer")
+
 # What the customer dimension says of a person with just one order, in SQL on that order.
 FROM_SOLE_ORDER = {
     "customer_city": "customer_city",
@@ -49,7 +46,17 @@ REJECTED_ORDERS = "orders_rejected"
 REMOVED_ORDERS = "orders_removed"
 MONTHLY_REVENUE = "monthly_revenue"
 FIRST_PUBLISHED_REVENUE = "monthly_revenue_first_published"
-KEPT_BY_MERGES = (REJECTED_ORDERS, REMOVED_ORDERS, MONTHLY_REVENUE, FIRST_PUBLISHED_REVENUE)
+REJECTED_LATER_ORDERS = "later_orders_rejected"
+REJECTED_LATER_LINES = "later_order_items_rejected"
+KEPT_BY_MERGES = (
+    REJECTED_ORDERS,
+    REMOVED_ORDERS,
+    MONTHLY_REVENUE,
+    FIRST_PUBLISHED_REVENUE,
+    REJECTED_LATER_ORDERS,
+    REJECTED_LATER_LINES,
+    *LATER_EXPORTS,
+)
 
 
 def dim_date(spark: SparkSession, calendar: Period = rules.CALENDAR) -> DataFrame:
@@ -68,6 +75,13 @@ def dim_date(spark: SparkSession, calendar: Period = rules.CALENDAR) -> DataFram
     )
 
 
+def with_customers(
+    orders: DataFrame, customers: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
+    """Join orders to their customer rows, even if one key, such as a guest's, has a large share."""
+    return salted_join(orders, customers, "customer_id", spread_by="order_id", counted=counted)
+
+
 def dim_customer(orders: DataFrame, customers: DataFrame, *also: Column) -> DataFrame:
     """One row per person with an order, beside any further aggregates of their orders.
 
@@ -78,7 +92,7 @@ def dim_customer(orders: DataFrame, customers: DataFrame, *also: Column) -> Data
     recency = F.struct("purchase_date", "order_id")
     delivered_purchase = F.when(is_delivered(), F.col("purchase_date"))
     return (
-        orders.join(customers, "customer_id")
+        with_customers(orders, customers)
         .groupBy("customer_unique_id")
         .agg(
             F.max_by("customer_city", recency).alias("most_recent_customer_city"),
@@ -96,7 +110,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ``exported_at`` is the time of the later export that a row came from, and null for the first.
     """
     from_first_export = F.expr("CAST(NULL AS timestamp_ntz) AS exported_at")
-    return orders.join(customers, "customer_id").select(
+    return with_customers(orders, customers).select(
         "order_id",
         "customer_id",
         "customer_unique_id",

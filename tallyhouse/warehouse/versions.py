@@ -1,10 +1,21 @@
 """Orders that later exports have changed. Each export holds the whole order as it then stood."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import replace_keys
 from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.sources.lazy import LazyTables, Tables
+
+# The exports of further months, each with the raw table that it adds to and the key by which its
+# rows replace earlier ones. An order's later lines thus replace all its earlier lines.
+LATER_EXPORTS = {
+    "later_orders": ("raw_orders", "order_id"),
+    "later_customers": ("raw_customers", "customer_id"),
+    "later_order_items": ("raw_order_items", "order_id"),
+}
 
 
 def latest_versions(updates: DataFrame) -> DataFrame:
@@ -15,5 +26,23 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 def current_orders(raw_orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The first export with every order replaced, or added, by its latest version."""
     first_export = raw_orders.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
-    latest = latest_versions(updates)
-    return replace_keys(first_export, latest.select("order_id"), latest)
+    return superseded_by(first_export, latest_versions(updates), "order_id")
+
+
+def superseded_by(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
+    """The ``later`` rows, and the ``earlier`` ones of all other keys."""
+    return replace_keys(earlier, later.select(key).distinct(), later)
+
+
+def with_later_exports(raw: Tables, loaded: Tables) -> Tables:
+    """The raw tables as they stand after any exports of further months that were ``loaded``."""
+    builders = {name: partial(raw.get, name) for name in raw}
+
+    def merged(name: str) -> DataFrame:
+        raw_name, key = LATER_EXPORTS[name]
+        return superseded_by(raw[raw_name], loaded[name], key)
+
+    for name, (raw_name, _) in LATER_EXPORTS.items():
+        if name in loaded:
+            builders[raw_name] = partial(merged, name)
+    return LazyTables(builders)

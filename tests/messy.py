@@ -84,6 +84,7 @@ def fill_messily(shop: Marketplace, seed: int = 7) -> Marketplace:
         fill(shop, dice)
     for number, selection in enumerate(SELECTIONS, 1):
         shop.add("report_selections", number, *selection)
+    _further_months(shop, dice)
     for rows in shop.rows.values():
         dice.shuffle(rows)
     return shop
@@ -142,6 +143,23 @@ def _later_exports(shop: Marketplace, dice: Dice) -> None:
                 shop.add("raw_order_updates", *version, exported_at)
 
 
+def _further_months(shop: Marketplace, dice: Dice) -> None:
+    for number in range(ORDERS - 60, ORDERS + 100):
+        shop.add("later_orders", *dice.order(number))
+    for number in range(ORDERS - 90, ORDERS + 90):
+        shop.add("later_customers", f"c{number}", dice.key("u", 99), None, "", dice.choice(STATES))
+    for _ in range(300):
+        line = f"o{dice.randrange(ORDERS - 120, ORDERS + 110)}", 1, "p1", "s1", dice.choice(PRICES)
+        for _ in range(dice.choice([1, 1, 2])):
+            shop.add("later_order_items", *line)
+    for trial, arms in enumerate([["test", "control", "TEST", None], ["test"], ["excluded"]]):
+        for number in range(110):
+            window = dice.choice(SELECTIONS)[:2]
+            member = trial, None, *window, f"u{number}", None, dice.choice(arms)
+            for _ in range(dice.choice([1, 1, 2])):
+                shop.add("trial_assignments", *member)
+
+
 def _text_lines(shop: Marketplace, dice: Dice) -> None:
     valid_id = "0123456789abcdef" * 2
     ids = [*[valid_id, f'"{valid_id}"'] * 12, valid_id.upper(), valid_id[1:], f'"{valid_id}']

@@ -10,7 +10,7 @@ from tallyhouse import Period, SavedSelections, Selection, evaluate, open_wareho
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.measures import MEASURES, Measure, Scope, ScopeError, formatted
 from tallyhouse.measures.evaluation import GROUPING_COLUMNS
-from tallyhouse.measures.queries import measures_all_by_any_grouping
+from tallyhouse.measures.queries import measures_all_by_any_grouping, measures_period_shift
 from tallyhouse.period import last_day, month_of
 from tallyhouse.rules import Thresholds
 from tallyhouse.sources.raw import read_raw
@@ -256,3 +256,15 @@ def test_formats_round_halves_up_and_leave_blanks(spark):
     schema = "total_revenue double, average_order_value double, late_delivery_rate double"
     values = spark.createDataFrame([(1234.5, 0.125, 0.0625), (None, None, None)], schema)
     assert rows(formatted(values)) == [(None, None, None), ("1,235", "0.13", "6.3%")]
+
+
+def test_saved_settings_work_on_years_beyond_the_default_calendar(shop):
+    for bought, price in [("2024-03-10", 50), ("2025-02-10", 100), ("2025-03-10", 150)]:
+        shop.order(bought, price)
+    shop.add("report_selections", 1, "2025-03-01", "2025-03-31")
+    measures = ["total_revenue", "revenue_mom_change", "revenue_yoy_change"]
+    result = shop.run(measures_all_by_any_grouping, measures=measures, by=["year_month"])
+    months = result.where("rolled_up = 0")
+    assert rows(months, "year_month", *measures) == [("2025-03", 150, 0.5, 2)]
+    shifted = shop.run(measures_period_shift, days("2024-01-01", "2025-12-31"))
+    assert rows(shifted, "mom_change", "yoy_change") == [(0.5, 2)]

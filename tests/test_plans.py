@@ -7,24 +7,37 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import Selection, TableArea, open_warehouse
 from tallyhouse.analysis import queries as analysis
 from tallyhouse.jobs import jobs_in
 from tallyhouse.measures import queries as measures
 from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.merging import not_yet_in
+from tallyhouse.plans.publish import write_report
 from tallyhouse.quality import queries as quality
 from tallyhouse.report import queries as report
+from tallyhouse.sources.lazy import with_tables
+from tallyhouse.sources.raw import read_raw
 from tallyhouse.studies import queries as studies
-from tallyhouse.warehouse.reviews import review_bundles, with_bundles
+from tallyhouse.warehouse import model
+from tallyhouse.warehouse.reviews import review_bundles, review_totals, with_bundles
+from tallyhouse.warehouse.staging import stage
 from tests.comparison import rows
 from tests.marketplace import days
 
-# Jobs that return a stored table or a model's coefficients have no plan left to look at.
-FITTED = {"late_effect_controlled", "repeat_purchase_drivers"}
+# Jobs that return a stored table, a checkpoint or a model's coefficients have no plan left to see.
+FINISHED = {
+    "late_effect_controlled",
+    "repeat_purchase_drivers",
+    "seller_adjusted_delivery_days",
+    "seller_quality_clusters",
+    "watchlist_seller_history",
+    "worst_seller_listings",
+}
 QUESTIONS = {
     name: job
     for name, job in jobs_in(analysis, measures, quality, report, studies).items()
-    if name not in FITTED and "output_dir" not in inspect.signature(job).parameters
+    if name not in FINISHED and "output_dir" not in inspect.signature(job).parameters
 }
 
 # No table fits a broadcast, and a few thousand rows make a skewed partition.
@@ -37,6 +50,8 @@ AS_IF_HUGE = {
     "spark.sql.maxMetadataStringLength": "2000",
 }
 
+COUNTS_KEYS = re.compile("raw_orders.*ReadSchema: struct<customer_id")
+
 
 @pytest.fixture
 def plan(configure, capsys):
@@ -50,7 +65,13 @@ def plan(configure, capsys):
 
 
 def scans(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
+    """The scans of a table, apart from those that only count a join's keys for salting."""
+    found = [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
+    return [line for line in found if not COUNTS_KEYS.search(line)]
+
+
+def largest_task(frame: DataFrame) -> int:
+    return max(size for _, size in frame.groupBy(F.spark_partition_id()).count().collect())
 
 
 @pytest.mark.parametrize("name", QUESTIONS)
@@ -81,7 +102,7 @@ def test_a_period_reads_only_its_months_of_the_stored_lines(spark, messy_warehou
 
 
 def test_revenue_by_state_reads_each_export_once(spark, sample, plan):
-    assert plan(analysis.revenue_by_customer_state(spark, sample)).count("FileScan") == 3
+    assert len(scans(plan(analysis.revenue_by_customer_state(spark, sample)), "raw_")) == 3
 
 
 def test_rankings_are_cut_down_before_they_are_shuffled(spark, sample, plan):
@@ -103,10 +124,6 @@ def test_salting_spreads_exact_copies_by_itself_and_changes_no_row(spark, config
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 = 0 THEN -1 WHEN id % 7 > 1 THEN id END AS key"
     hot = spark.range(0, 30_000, 1, 16).selectExpr(key)
     table = spark.range(20_000).selectExpr("nullif(id, 5) AS key", "-id AS value")
-
-    def largest_task(joined: DataFrame) -> int:
-        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
-
     plain, salted = hot.join(table, "key"), salted_join(hot, table, "key")
     assert rows(salted) == rows(plain)
     assert largest_task(salted) < largest_task(plain) / 2
@@ -128,3 +145,48 @@ def test_a_crowded_order_does_not_multiply_its_reviews_by_its_sellers(spark):
     )
     held = spark.range(1_000).selectExpr("id AS seller_id", "0L AS order_id")
     assert with_bundles(held, review_bundles(reviews)).count() == 2_000
+
+
+def test_crowded_orders_that_share_review_ids_stay_linear(spark):
+    reviews = spark.range(6_000).selectExpr(
+        "id % 3000 AS review_id", "id div 3000 AS order_id", "5 AS review_score"
+    )
+    held = spark.range(2_000).selectExpr("id % 1500 AS seller_id", "id div 1000 AS order_id")
+    bundles = with_bundles(held, review_bundles(reviews))
+    assert bundles.count() == 4_000
+    totals = rows(review_totals(bundles, ["seller_id"]), "review_rows", "review_count")
+    assert totals == [(3_000, 3_000)] * 1_000 + [(6_000, 3_000)] * 500
+
+
+def test_a_hot_customer_key_and_a_hot_order_are_spread_over_tasks(spark, sample, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    raw = read_raw(spark, sample)
+    first = open_warehouse(spark, sample).tables["fact_orders"].first()
+
+    def with_hot_key(table: str, key: str) -> model.Warehouse:
+        hot = F.when(F.xxhash64("*") % 3 == 0, first[key]).otherwise(F.col(key))
+        skewed = raw[table].withColumn(key, hot).repartition(16)
+        return model.LiveWarehouse(spark, stage(with_tables(raw, **{table: skewed})))
+
+    guest = with_hot_key("raw_orders", "customer_id")
+    bulk = with_hot_key("raw_order_items", "order_id")
+    for joined in (guest.orders(), guest.tables["fact_orders"], bulk.lines(None, "seller_id")):
+        assert largest_task(joined) < joined.count() / 5
+
+
+def test_a_report_on_one_month_copies_only_that_month(
+    spark, messy_warehouse, output, plan, monkeypatch
+):
+    copied, materialise = [], model.materialise
+
+    def noting(frame: DataFrame, folder: str) -> DataFrame:
+        copied.append(frame)
+        return materialise(frame, folder)
+
+    monkeypatch.setattr(model, "materialise", noting)
+    june = Selection(days("2017-06-01", "2017-06-30"))
+    write_report(open_warehouse(spark, messy_warehouse), TableArea(spark, output), june)
+    facts = scans("".join(map(plan, copied)), "fact_order")
+    only_june = re.compile(r"PartitionFilters: [^]]*>= 2017-06[^]]*<= 2017-06")
+    assert facts and all(map(only_june.search, facts))

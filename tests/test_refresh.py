@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import Selection
-from tallyhouse.plans import publish
-from tallyhouse.plans.refresh import monthly_refresh, refresh_run_comparison
+from tallyhouse.analysis.queries import headline_figures
+from tallyhouse.plans import build, publish, updates
+from tallyhouse.plans.refresh import monitored_publication, monthly_refresh, refresh_run_comparison
 from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.report import pages
+from tallyhouse.rules import Thresholds
 from tallyhouse.sources.tables import TableArea
 from tests.comparison import rows, snapshot
 from tests.failures import stopped_at_publication
@@ -53,7 +55,7 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(trading, tmp
     assert trading.run(monthly_refresh, output, run_id="april").first().report_revenue == 600
 
 
-def test_an_export_that_lost_rows_does_not_replace_the_report(trading, output):
+def test_an_export_that_lost_rows_replaces_neither_warehouse_nor_report(trading, output):
     trading.run(monthly_refresh, output, run_id="march")
     report = TableArea(trading.spark, output).area("report")
     lines, trading.rows["raw_order_items"] = trading.rows["raw_order_items"], []
@@ -62,6 +64,7 @@ def test_an_export_that_lost_rows_does_not_replace_the_report(trading, output):
     with pytest.raises(ReconciliationError, match="no figures are recorded for the run marhc"):
         trading.run(monthly_refresh, output, run_id="april", previous_run="marhc")
     assert report.published_by("march")
+    assert TableArea(trading.spark, output).area("warehouse").published_by("march")
 
     trading.rows["raw_order_items"] = lines
     trading.run(monthly_refresh, output, run_id="april again", previous_run="march")
@@ -96,7 +99,7 @@ def test_the_report_applies_each_slicer_where_it_belongs(trading, output):
         ],
         "freight_scatter": [("light", 450, 0.1)],
         "customer_cards": [(2, 2, 0, 0.5, 225)],
-        "customer_trend": [("2017-01", 1, 0), ("2017-02", 1, 0)],
+        "customer_trend": [("2017-02", 1, 0)],
         "top_states": [("AA", 450, 1)],
         "region_detail": [(False, "AA", 450, 2, 225, 150), (True, None, 450, 2, 225, 150)],
         "seller_cards": [(True, 1, 1, 11 / 3, 0)],
@@ -125,7 +128,7 @@ def test_a_report_that_does_not_reconcile_is_not_published(trading, output, monk
 def test_a_month_whose_last_day_has_an_order_is_complete(trading):
     trading.order("2017-03-31", status="processing")
     warehouse = trading.warehouse()
-    assert warehouse.last_purchase == date(2017, 3, 31)
+    assert warehouse.purchases == days("2017-01-10", "2017-03-31")
     assert rows(pages.revenue_and_orders_trend(warehouse, Selection()))[-1] == ("2017-03", 50, 1)
 
 
@@ -139,3 +142,70 @@ def test_run_comparison_flags_what_a_later_export_took_away(trading, output):
         ("fact_order_items", 5, 5, 0, False),
         ("fact_orders", 4, 4, 0, False),
     ]
+
+
+def test_the_packs_leave_a_merged_warehouse_in_their_output_folder_alone(trading, output):
+    cancelled = "o002", "c-o002", "canceled", "2017-02-10", None, None, None
+    trading.add("raw_order_updates", *cancelled, "2017-04-01")
+    trading.run(updates.monthly_revenue_restatement, output)
+    merged = layers(trading.spark, output)["warehouse"]
+    trading.run(publish.report_pack_refresh, output)
+    assert rows(trading.run(publish.business_query_pack, output)) == [
+        ("category_mix", 2, 570),
+        ("headline_period", 1, 570),
+        ("monthly_revenue_trend", 3, 570),
+        ("revenue_by_customer_state", 2, 570),
+        ("top_sellers", 2, 570),
+    ]
+    assert layers(trading.spark, output)["warehouse"] == merged
+
+
+def test_rebuilding_one_table_keeps_orders_lines_and_persons_in_step(trading, output):
+    def stored():
+        headline = headline_figures(trading.spark, f"{output}/warehouse").first()
+        persons = TableArea(trading.spark, output).area("warehouse").tables()["dim_customer"]
+        return headline.total_revenue, persons.where("has_reordered").count()
+
+    trading.run(build.build_warehouse, output)
+    orders = trading.rows["raw_orders"]
+    orders[:] = [(*order[:2], "canceled", *order[3:]) for order in orders]
+    trading.run(build.fact_order_items, output)
+    trading.run(build.dim_customer, output)
+    assert stored() == (570, 1)
+    trading.run(build.fact_orders, output)
+    assert stored() == (None, 0)
+
+
+def test_a_refresh_records_its_verdicts_and_stops_on_them_only_if_asked(trading, output):
+    quarter = days("2017-01-01", "2017-03-31")
+    with pytest.raises(ReconciliationError, match="2017-03 fails these checks: review_coverage"):
+        trading.run(monthly_refresh, output, quarter, stop_on_alert=True)
+    stored = layers(trading.spark, output)
+    assert not stored["report"]
+    assert stored["checks"]["monthly_verdicts"] == [
+        ("2017-01", 100, 0, True, None),
+        ("2017-02", 100, 0, True, None),
+        ("2017-03", 75, 0, False, "review_coverage"),
+    ]
+
+
+def test_the_report_goes_only_through_the_latest_month_that_clears(shop, output):
+    shop.sellers(s1="AA")
+    for month, rejected in enumerate([0, 1, 2, 3], 1):
+        shop.order(f"2017-0{month}-10", 100, *[0] * rejected, scores=[4])
+    spring, lenient = days("2016-12-01", "2017-04-30"), Thresholds(300, 3)
+    assert rows(shop.run(monitored_publication, output, spring, thresholds=lenient)) == [
+        ("2016-12", None, 0, False, None, None),
+        ("2017-01", 100, 0, True, "2017-01", 100),
+        ("2017-02", 100, 0, True, "2017-02", 200),
+        ("2017-03", 100, 0, True, "2017-03", 300),
+        ("2017-04", 100, 1, False, "2017-03", 300),
+    ]
+    stored = layers(shop.spark, output)
+    assert stored["checks"]["monthly_verdicts"][-1][4] == "rising_rejected_order_items"
+    assert stored["report"]["category_matrix"][-1] == (True, None, 300, 0.5, 1)
+    assert stored["report"]["seller_watchlist"][-1] == ("s1", "AA", 3, 4, 0, 300)
+
+    shop.rows["raw_reviews"].clear()
+    assert set(rows(shop.run(monitored_publication, output, spring), "report_month")) == {(None,)}
+    assert layers(shop.spark, output)["report"] == stored["report"]
