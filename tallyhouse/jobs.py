@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.analysis import queries as analysis
 from tallyhouse.measures import queries as measures
-from tallyhouse.plans import build, load, publish, refresh, updates
+from tallyhouse.plans import build, load, new_months, publish, refresh, updates
 from tallyhouse.quality import log
 from tallyhouse.quality import queries as quality
 from tallyhouse.report import queries as report
@@ -41,7 +41,7 @@ def _is_job(signature: inspect.Signature) -> bool:
 JOB_GROUPS = {
     "Loading and building": jobs_in(load, build),
     "Publishing": jobs_in(refresh, publish),
-    "Keeping current": jobs_in(updates, order_status, category_revenue, seller_scores),
+    "Keeping current": jobs_in(updates, new_months, order_status, category_revenue, seller_scores),
     "Business questions": jobs_in(analysis),
     "Measures under saved slicer settings": jobs_in(measures),
     "Report visuals and summaries": jobs_in(report),

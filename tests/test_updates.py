@@ -5,14 +5,20 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.definitions import sql_definitions
+from tallyhouse.operators.keys import KeyViolation
 from tallyhouse.plans import updates
 from tallyhouse.plans.build import WAREHOUSE, build_warehouse
+from tallyhouse.plans.new_months import warehouse_new_months_load
+from tallyhouse.quality.reconciliation import ReconciliationError
 from tallyhouse.sources.tables import TableArea
 from tallyhouse.warehouse import star
 from tallyhouse.warehouse.staging import CleaningOptions
+from tallyhouse.warehouse.versions import LATER_EXPORTS
 from tests.comparison import assert_matches_sql, rows, snapshot
 from tests.failures import stopped_at_publication
+from tests.marketplace import days
 from tests.messy import fill_messily
+from tests.shuffles import largest_shuffle
 
 
 def export(shop, order, at, bought, customer=None, delivered=None):
@@ -110,3 +116,73 @@ def test_a_correction_moves_an_order_to_another_month_and_person(shop, output):
         ("2017-04", 0, 10, 0, 1, True),
         ("2017-06", 5, 5, 1, 1, False),
     ]
+
+
+def test_a_batch_of_one_order_rewrites_one_partition_of_each_table(shop, output):
+    for number in range(600):
+        order = shop.order(f"2017-{number % 12 + 1:02d}-01", 10, 20)
+    shop.run(build_warehouse, output)
+    shop.run(updates.keep_current, output)
+    area = TableArea(shop.spark, output).area(WAREHOUSE)
+    names = updates.ORDERS, updates.LINES, updates.CUSTOMERS
+    before = {name: set(area.folders(name)) for name in names}
+
+    export(shop, order, "2018-01-01", "2017-12-02")
+    # Of all 1,200 lines, it has reason to shuffle only the 100 of the month that it rewrites.
+    assert largest_shuffle(shop.spark, lambda: shop.run(updates.keep_current, output)) <= 100
+    assert [len(before[name] - set(area.folders(name))) for name in names] == [1, 1, 1]
+
+
+def test_further_months_in_pieces_with_stops_equal_a_rebuild(shop, tmp_path, output):
+    fill_messily(shop)
+    later = {name: shop.rows[name] for name in LATER_EXPORTS}
+    with stopped_at_publication(2):
+        shop.run(warehouse_new_months_load, output)
+    for last_digits in ("01234", "56789", "34567"):
+        shop.rows |= {name: [r for r in later[name] if r[0][-1] in last_digits] for name in later}
+        shop.run(warehouse_new_months_load, output)
+
+    for name, (raw_name, _) in LATER_EXPORTS.items():
+        replaced = {row[0] for row in later[name]}
+        shop.rows[raw_name] = [r for r in shop.rows[raw_name] if r[0] not in replaced] + later[name]
+    rebuilt = str(tmp_path / "rebuilt")
+    shop.run(build_warehouse, rebuilt, days("2016-01-01", "2019-12-31"))
+    areas = (TableArea(shop.spark, folder).area(WAREHOUSE) for folder in (output, rebuilt))
+    merged, expected = map(snapshot, areas)
+    assert {name: merged[name] for name in star.TABLES} == expected
+
+
+def test_further_months_replace_lines_and_quarantine_bad_rows(shop, output):
+    shop.order("2018-11-05", 7, person="ann")
+    again = shop.order("2018-12-30", 10, 20, person="bob", status="shipped")
+    shop.add("later_orders", again, f"c-{again}", "delivered", "2018-12-30")
+    shop.add("later_orders", "new", "c-new", "delivered", "2019-01-31")
+    shop.add("later_orders", "bad", "c-new", "delivered", "2019-02-10", None, "2019-02-01")
+    shop.add("later_customers", "c-new", "ann")
+    for order, price in [(again, 15), (again, 0), ("new", 5), ("bad", 9)]:
+        shop.add("later_order_items", order, 1, "lamp", "s1", price)
+    assert rows(shop.run(warehouse_new_months_load, output)) == [
+        ("2018-11", 1, 1, 7, 1, 1, False),
+        ("2018-12", 1, 1, 15, 1, 1, True),
+        ("2019-01", 1, 1, 5, 1, 0, True),
+    ]
+    stored = snapshot(TableArea(shop.spark, output).area(WAREHOUSE))
+    assert stored[star.REJECTED_LATER_LINES] == [(again, 1, 0, "non_positive_price")]
+    assert stored[star.REJECTED_LATER_ORDERS][0][::3] == ("bad", "delivered_before_purchase")
+
+
+def test_further_months_that_fail_a_check_are_not_published(shop, output, monkeypatch):
+    order = shop.order("2018-11-05", 7)
+    shop.run(warehouse_new_months_load, output)
+    area = TableArea(shop.spark, output).area(WAREHOUSE)
+    before = snapshot(area)
+    shop.rows["later_orders"] = [(order, f"c-{order}", "delivered", "2018-12-01")] * 2
+    with pytest.raises(KeyViolation):
+        shop.run(warehouse_new_months_load, output)
+
+    shop.rows["later_orders"].pop()
+    join = star.fact_order_items
+    monkeypatch.setattr(star, "fact_order_items", lambda *tables: join(*tables).limit(0))
+    with pytest.raises(ReconciliationError, match="lines by -1, revenue by -7.00"):
+        shop.run(warehouse_new_months_load, output)
+    assert snapshot(area) == before
