@@ -10,7 +10,8 @@ from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.scratch import materialise, workspace
 from tallyhouse.sources.tables import TableArea, Update
 
-BatchStep = Callable[[DataFrame, Update], None]
+# Takes a batch, the update to write to, and a workspace that lasts until it is published.
+BatchStep = Callable[[DataFrame, Update, str], None]
 
 
 def catch_up(stream: DataFrame, area: TableArea, step: BatchStep) -> Tables:
@@ -23,8 +24,8 @@ def catch_up(stream: DataFrame, area: TableArea, step: BatchStep) -> Tables:
 
     def apply(batch: DataFrame, run_id: str | None = None) -> None:
         if not area.published_by(run_id):
-            with area.update(run_id) as update:
-                step(batch, update)
+            with workspace(area.spark) as folder, area.update(run_id) as update:
+                step(batch, update, folder)
 
     query = (
         stream.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))

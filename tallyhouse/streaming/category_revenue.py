@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.raw import stream_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.sources.tables import Update
@@ -21,15 +22,14 @@ QUARANTINE = "order_items_rejected"
 
 
 def apply_lines(
-    delivered: DataFrame, products: DataFrame, batch: DataFrame, update: Update
+    delivered: DataFrame, products: DataFrame, batch: DataFrame, update: Update, folder: str
 ) -> None:
     """Quarantine a batch's badly priced lines and add its sales to the stored totals.
 
     A line counts by what is known of its order and product when it arrives.
     """
     sales = (
-        clean_order_items(batch)
-        .join(delivered, "order_id")
+        salted_join(clean_order_items(batch), delivered, "order_id")
         .join(products, "product_id", "left")
         .groupBy("month", "category")
         .agg(

@@ -3,38 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import year_month
 from tallyhouse.functions.orders import delivered_before_purchase, delivery_days, late_flag
-from tallyhouse.operators.merging import not_yet_in, rows_for
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.raw import stream_raw
-from tallyhouse.sources.scratch import materialise, output_area, workspace
+from tallyhouse.sources.scratch import materialise, output_area
 from tallyhouse.sources.tables import Update
-from tallyhouse.sources.upserts import upsert
+from tallyhouse.sources.upserts import BUCKET, from_buckets, upsert_buckets, with_bucket
 from tallyhouse.streaming.batches import catch_up
-from tallyhouse.warehouse.star import PURCHASE_MONTH
 
 STATUS = "order_status"
 SEEN = "exports_seen"
 EXPORT = ["order_id", "exported_at"]
 
 
-def apply_exports(batch: DataFrame, update: Update) -> None:
-    """Fold a batch into the table of one row per order, rewriting only the months it touches."""
+def apply_exports(batch: DataFrame, update: Update, folder: str) -> None:
+    """Fold a batch into the table of one row per order, using only the buckets that it touches."""
     stored, arrivals = update.previous, _outcomes(batch).distinct()
     if STATUS not in stored:
-        update.replace(SEEN, arrivals.select(*EXPORT))
-        update.replace(STATUS, _latest(arrivals), partition_by=PURCHASE_MONTH)
+        update.replace(SEEN, with_bucket(arrivals.select(*EXPORT), "order_id"), BUCKET)
+        update.replace(STATUS, with_bucket(_latest(arrivals), "order_id"), BUCKET)
         return
-    arrivals = not_yet_in(stored[SEEN], arrivals, EXPORT)
-    update.append(SEEN, arrivals.select(*EXPORT))
-    known = rows_for(stored[STATUS], arrivals, ["order_id"])
-    with workspace(batch.sparkSession) as folder:
-        states = materialise(known.unionByName(arrivals), folder)
-        orders = states.select("order_id").distinct()
-        upsert(update, STATUS, orders, _latest(states), states.select(PURCHASE_MONTH))
-        # The write reads from the workspace, which must outlive it.
-        update.wait()
+    seen = from_buckets(stored[SEEN], batch, "order_id")
+    arrivals = materialise(arrivals.join(seen, EXPORT, "left_anti"), folder)
+    update.append(SEEN, with_bucket(arrivals.select(*EXPORT), "order_id"))
+    states = from_buckets(stored[STATUS], arrivals, "order_id").unionByName(arrivals)
+    upsert_buckets(update, STATUS, arrivals.select("order_id").distinct(), _latest(states))
 
 
 def stream_order_status(
@@ -46,7 +39,7 @@ def stream_order_status(
     """Take in the new files of order updates, and return every order's latest state."""
     exports = stream_raw(spark, data_dir, "raw_order_updates", files_per_batch)
     area = output_area(spark, output_dir).area("streams/order_status")
-    return catch_up(exports, area, apply_exports)[STATUS].drop(PURCHASE_MONTH)
+    return catch_up(exports, area, apply_exports)[STATUS].drop(BUCKET)
 
 
 def _outcomes(exports: DataFrame) -> DataFrame:
@@ -57,7 +50,6 @@ def _outcomes(exports: DataFrame) -> DataFrame:
         rejected.alias("is_rejected"),
         F.when(~rejected, late_flag()).alias("is_late"),
         F.when(~rejected, delivery_days()).alias("delivery_days"),
-        year_month(F.to_date("order_purchase_timestamp")).alias(PURCHASE_MONTH),
         F.expr("1L AS exports_seen"),
     )
 

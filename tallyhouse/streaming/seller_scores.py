@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import union_all
 from tallyhouse.rules import THRESHOLDS
 from tallyhouse.sources.raw import stream_raw
-from tallyhouse.sources.scratch import output_area
+from tallyhouse.sources.scratch import materialise, output_area
 from tallyhouse.sources.tables import Update
-from tallyhouse.streaming.batches import add_up, catch_up, static_side
-from tallyhouse.warehouse.model import open_warehouse
+from tallyhouse.sources.upserts import BUCKET, from_buckets, upsert_buckets, with_bucket
+from tallyhouse.streaming.batches import add_up, catch_up
+from tallyhouse.warehouse.model import Warehouse, open_warehouse
 from tallyhouse.warehouse.reviews import mean_score, review_bundles, review_totals
 from tallyhouse.warehouse.staging import clean_reviews, rejected_reviews
 
@@ -21,28 +22,36 @@ QUARANTINE = "reviews_rejected"
 FIGURES = ("review_rows", "score_sum", "review_count")
 
 
-def apply_reviews(seller_orders: DataFrame, batch: DataFrame, update: Update) -> None:
+def apply_reviews(warehouse: Warehouse, batch: DataFrame, update: Update, folder: str) -> None:
     """Quarantine a batch's invalid scores and add its reviews to the stored seller figures.
 
     A review id may have been counted in an earlier batch. The batch therefore adds the figures of
     itself together with the earlier rows of its ids, less the figures of those earlier rows alone.
+    Sellers are found only for the orders of these rows, and only their buckets are rewritten.
     """
+    stored, arrivals = update.previous, clean_reviews(batch)
+    update.append(QUARANTINE, rejected_reviews(batch).hint("rebalance"))
+    in_play = arrivals.withColumn("is_new", F.lit(True))
+    if ACCEPTED in stored:
+        earlier = from_buckets(stored[ACCEPTED], arrivals, "review_id")
+        in_play = materialise(union_all([in_play, earlier]), folder)
+    baskets = warehouse.only_orders(in_play, folder).baskets(None, "seller_id")
+    seller_orders = materialise(baskets.select("order_id", "seller_id"), folder)
 
     def figures(reviews: DataFrame) -> DataFrame:
         held = seller_orders.join(review_bundles(reviews), "order_id")
         return review_totals(held, ["seller_id"]).select("seller_id", *FIGURES)
 
-    stored, arrivals = update.previous, clean_reviews(batch)
-    update.append(ACCEPTED, arrivals)
-    update.append(QUARANTINE, rejected_reviews(batch).hint("rebalance"))
     if SCORES not in stored:
-        update.replace(SCORES, figures(arrivals))
+        update.replace(ACCEPTED, with_bucket(arrivals, "review_id"), BUCKET)
+        update.replace(SCORES, with_bucket(figures(arrivals), "seller_id"), BUCKET)
         return
-    ids = arrivals.select("review_id").distinct()
-    earlier = lookup(stored[ACCEPTED], ids, "review_id", "left_semi")
-    counted = figures(earlier).withColumns({name: -F.col(name) for name in FIGURES})
-    additions = figures(earlier.unionByName(arrivals)).unionByName(counted)
-    update.replace(SCORES, add_up(stored[SCORES], additions, ["seller_id"]))
+    update.append(ACCEPTED, with_bucket(arrivals, "review_id"))
+    counted = figures(in_play.where("is_new IS NULL"))
+    taken_back = counted.withColumns({name: -F.col(name) for name in FIGURES})
+    additions = materialise(figures(in_play).unionByName(taken_back), folder)
+    scores = add_up(from_buckets(stored[SCORES], additions, "seller_id"), additions, ["seller_id"])
+    upsert_buckets(update, SCORES, additions.select("seller_id").distinct(), scores)
 
 
 def stream_seller_scores(
@@ -57,9 +66,7 @@ def stream_seller_scores(
     """
     reviews = stream_raw(spark, data_dir, "raw_reviews", files_per_batch)
     area = output_area(spark, output_dir).area("streams/seller_scores")
-    baskets = open_warehouse(spark, data_dir).baskets(None, "seller_id")
-    with static_side(baskets.select("order_id", "seller_id"), files_per_batch) as seller_orders:
-        step = partial(apply_reviews, seller_orders)
-        scores = catch_up(reviews.drop("review_comment_message"), area, step)[SCORES]
+    step = partial(apply_reviews, open_warehouse(spark, data_dir))
+    scores = catch_up(reviews.drop("review_comment_message"), area, step)[SCORES]
     score = mean_score(THRESHOLDS.seller_reviews).alias("avg_review_score")
     return scores.select("seller_id", "review_rows", "review_count", score)

@@ -11,6 +11,8 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.sources.tables import TableArea
 from tests.comparison import ask, assert_matches_sql
 from tests.failures import stopped_at_publication
+from tests.marketplace import Line, write_rows
+from tests.shuffles import largest_shuffle
 
 FILES = 4
 
@@ -59,3 +61,18 @@ def test_files_arriving_across_stops(spark, messy, tmp_path, output, name, table
 def test_a_mistyped_folder_is_not_taken_for_an_empty_stream(spark, output):
     with pytest.raises(FileNotFoundError):
         JOBS["stream_order_status"](spark, output)
+
+
+def test_one_more_review_costs_what_one_review_costs(shop, output):
+    for number in range(300):
+        order = shop.order("2017-03-01", Line(10, seller=f"s{number}"), scores=[5])
+    arrivals = shop.folder / "raw_reviews.parquet"
+    write_rows("raw_reviews", shop.rows.pop("raw_reviews"), arrivals / "0.parquet")
+    job = JOBS["stream_seller_scores"]
+    area = TableArea(shop.spark, f"{output}/streams/seller_scores")
+    shop.run(job, output)
+    before = set(area.folders("seller_scores"))
+
+    write_rows("raw_reviews", [("late", order, 1)], arrivals / "1.parquet")
+    assert largest_shuffle(shop.spark, lambda: shop.run(job, output)) < 30
+    assert len(before - set(area.folders("seller_scores"))) == 1
