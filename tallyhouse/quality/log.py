@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count
 from tallyhouse.operators.joins import union_all
-from tallyhouse.quality import queries
-from tallyhouse.sources.lazy import LazyTables
-from tallyhouse.sources.scratch import output_area
+from tallyhouse.quality import exports, gaps, monitoring, queries, reconciliation
+from tallyhouse.sources.lazy import LazyTables, with_tables
+from tallyhouse.sources.raw import read_raw
+from tallyhouse.sources.scratch import materialise, output_area, workspace
+from tallyhouse.warehouse import star
+from tallyhouse.warehouse.model import LiveWarehouse, Warehouse
+from tallyhouse.warehouse.staging import stage
 
 QUALITY = "quality"
 
@@ -31,15 +35,40 @@ FINDINGS = {
 def data_quality_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the results of the routine checks of a load, and count the findings in each."""
-    checks = {check.__name__: partial(check, spark, data_dir) for check in FINDINGS}
-    with output_area(spark, output_dir).area(QUALITY).update() as update:
+    """Store the results of the routine checks of a load, and count the findings in each.
+
+    Orders meet their customers, and lines their orders, once for all the checks.
+    """
+    raw, area = read_raw(spark, data_dir), output_area(spark, output_dir).area(QUALITY)
+    staged = stage(raw)
+    with workspace(spark) as folder, area.update() as update:
+        warehouse = _with_facts_written(LiveWarehouse(spark, staged), folder)
+        checks = {
+            "post_load_monitoring": partial(monitoring.load_checks, raw, staged, warehouse),
+            "dq_key_uniqueness": partial(exports.key_uniqueness, raw),
+            "dq_duplicate_order_lines": partial(exports.duplicate_lines, staged["order_items"]),
+            "dq_status_values": partial(exports.status_values, raw),
+            "dq_rejection_trend": partial(exports.rejection_trend, raw),
+            "dq_load_recon": partial(reconciliation.load_counts, raw, warehouse),
+            "dq_orphan_keys": partial(reconciliation.orphans, raw, staged, warehouse),
+            "dq_month_completeness": partial(gaps.month_completeness, warehouse),
+            "dq_coverage_monitor": partial(gaps.coverage_by_month, warehouse),
+            "dq_category_gaps": partial(gaps.category_gaps, raw, warehouse),
+        }
         update.replace_all(LazyTables(checks))
     return union_all(
-        update.read(name).select(
-            F.lit(name).alias("check_name"),
+        update.read(check.__name__).select(
+            F.lit(check.__name__).alias("check_name"),
             row_count("row_count"),
             F.count_if(F.expr(is_finding)).alias("findings"),
         )
-        for name, is_finding in zip(checks, FINDINGS.values())
+        for check, is_finding in FINDINGS.items()
     )
+
+
+def _with_facts_written(live: LiveWarehouse, folder: str) -> Warehouse:
+    """No key is enforced here, since the checks are there to find the broken ones."""
+    orders = materialise(live.tables["fact_orders"], folder)
+    lines = materialise(star.fact_order_items(live.staged["order_items"], orders), folder)
+    tables = with_tables(live.tables, fact_orders=orders, fact_order_items=lines)
+    return Warehouse(live.spark, tables)

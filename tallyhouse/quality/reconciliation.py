@@ -12,7 +12,7 @@ from tallyhouse.functions.orders import (
     is_cancelled,
     is_delivered,
 )
-from tallyhouse.operators.joins import side_by_side, union_all
+from tallyhouse.operators.joins import lookup, side_by_side, union_all
 from tallyhouse.operators.keys import key_violations
 from tallyhouse.operators.totals import with_empty_groups
 from tallyhouse.sources.lazy import Tables
@@ -27,6 +27,16 @@ JOINED_INTO = {
     "customers": "dim_customer",
 }
 
+# The references of the star schema, named by the rows that refer and by what they refer to.
+RELATIONSHIPS = (
+    "order_customer",
+    "order_date",
+    "line_order",
+    "line_product",
+    "line_seller",
+    "review_order",
+)
+
 
 class ReconciliationError(ValueError):
     """Two figures that must agree do not, so the table at hand must not be published."""
@@ -104,28 +114,55 @@ def revenue_bridge(raw: Tables) -> DataFrame:
 def orphans(raw: Tables, staged: Tables, warehouse: Warehouse) -> DataFrame:
     """For each relationship of the star, the rows whose key finds nothing on the other side.
 
-    Rows are counted per key before the join, so a hot key arrives as a single row.
+    Lines and reviews are read once and meet the orders together. All references are then counted
+    per key before they look for their targets, so a hot key arrives as a single row.
     """
-    orders, lines = warehouse.tables["fact_orders"], warehouse.tables["fact_order_items"]
-    relationships = {
-        "order_customer": (staged["orders"], "customer_id", raw["raw_customers"]),
-        "order_date": (orders, DATE.key, warehouse.dimension(DATE)),
-        "line_order": (staged["order_items"], "order_id", orders),
-        "line_product": (lines, "product_id", raw["raw_products"]),
-        "line_seller": (lines, "seller_id", raw["raw_sellers"]),
-        "review_order": (staged["reviews"], "order_id", orders),
-    }
-    return union_all(
-        rows.groupBy(key)
+    orders = warehouse.tables["fact_orders"]
+    details = union_all(
+        [
+            staged["order_items"].selectExpr("order_id", "product_id", "seller_id", "true is_line"),
+            staged["reviews"].selectExpr("order_id", "false AS is_line"),
+        ]
+    )
+    matched = lookup(details, orders.selectExpr("order_id", "true AS met"), "order_id")
+    # A reference that is known to have its target needs no key, and so takes no room in a shuffle.
+    of_details = matched.selectExpr(
+        """stack(3,
+            if(is_line, 'line_order', 'review_order'), if(met, NULL, order_id), met,
+            if(is_line AND met, 'line_product', NULL), product_id, NULL,
+            if(is_line AND met, 'line_seller', NULL), seller_id, NULL
+        ) AS (relationship, key, met)"""
+    )
+
+    def keyed(relationship: str, rows: DataFrame, key: str) -> DataFrame:
+        return rows.selectExpr(f"'{relationship}' AS relationship", f"string({key}) AS key")
+
+    references = [
+        keyed("order_customer", staged["orders"], "customer_id"),
+        keyed("order_date", orders, DATE.key),
+        of_details.where("relationship IS NOT NULL"),
+    ]
+    targets = [
+        keyed("order_customer", raw["raw_customers"], "customer_id"),
+        keyed("order_date", warehouse.dimension(DATE), DATE.key),
+        keyed("line_product", raw["raw_products"], "product_id"),
+        keyed("line_seller", raw["raw_sellers"], "seller_id"),
+    ]
+    keys = (
+        union_all(references)
+        .groupBy("relationship", "key", "met")
         .agg(row_count("copies"))
-        .join(target.selectExpr(key, "true AS found"), key, "left")
-        .selectExpr(
-            f"'{name}' AS relationship",
-            "coalesce(sum(copies), 0) AS checked_rows",
-            "coalesce(sum(copies) FILTER (WHERE found IS NULL), 0) AS orphan_rows",
-            "count_if(found IS NULL) AS orphan_keys",
+        .join(union_all(targets).withColumn("found", F.lit(True)), ["relationship", "key"], "left")
+        .selectExpr("relationship", "copies", "if(met OR found, NULL, copies) AS orphans")
+    )
+    return (
+        with_empty_groups(keys, "relationship", RELATIONSHIPS)
+        .groupBy("relationship")
+        .agg(
+            sum_or_zero("copies").alias("checked_rows"),
+            sum_or_zero("orphans").alias("orphan_rows"),
+            F.count("orphans").alias("orphan_keys"),
         )
-        for name, (rows, key, target) in relationships.items()
     )
 
 
