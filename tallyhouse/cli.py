@@ -6,9 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOB_GROUPS, JOBS
 from tallyhouse.measures import MEASURES, ScopeError, Selection, evaluate, formatted
@@ -18,10 +20,11 @@ from tallyhouse.operators.keys import KeyViolation
 from tallyhouse.period import Period
 from tallyhouse.plans.load import load_csv_exports
 from tallyhouse.quality.reconciliation import ReconciliationError
+from tallyhouse.rules import Thresholds
 from tallyhouse.session import build_session
 from tallyhouse.sources.csv_exports import CsvLayout, write_export
 from tallyhouse.sources.tables import TableArea
-from tallyhouse.studies.retention import ARMS_TABLE, trial_readout
+from tallyhouse.studies.retention import ASSIGNMENTS, TrialConflict, trial_readout
 from tallyhouse.warehouse.model import open_warehouse
 from tallyhouse.warehouse.staging import CleaningOptions
 
@@ -36,7 +39,12 @@ JOB_OPTIONS = (
     "files_per_batch",
     "recent",
     "seed",
+    "trial_id",
+    "coverage_baseline",
+    "stop_on_alert",
+    "count",
 )
+THRESHOLD_OPTIONS = tuple(limit.name for limit in fields(Thresholds))
 
 
 class UsageError(ValueError):
@@ -55,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = _sorted(args.action(build_session(), args), args.order_by)
-    except (UsageError, ScopeError, FileNotFoundError) as error:
+    except (UsageError, ScopeError, TrialConflict, FileNotFoundError) as error:
         parser.error(str(error))
     except AnalysisException as error:
         # A missing input or a mistake in a query. The further lines only show Spark's plan.
@@ -85,7 +93,7 @@ def catalogue() -> str:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    layout = CsvLayout(args.extra_columns, dict(args.file))
+    layout = CsvLayout(args.extra_columns, dict(args.file), args.single_line)
     return load_csv_exports(spark, args.data, args.output_dir, layout=layout)
 
 
@@ -95,6 +103,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = _given(args, JOB_OPTIONS)
     if args.cleaning:
         options["cleaning"] = CleaningOptions(**dict.fromkeys(args.cleaning, True))
+    if limits := _given(args, THRESHOLD_OPTIONS):
+        options["thresholds"] = Thresholds(**limits)
     slicers = _given(args, SELECTION_OPTIONS)
     options |= {"selection": Selection(**slicers)} if "selection" in accepted else slicers
     if refused := [f"--{name.replace('_', '-')}" for name in options if name not in accepted]:
@@ -113,9 +123,13 @@ def _measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _readout(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stored = TableArea(spark, args.trial).tables()
-    if ARMS_TABLE not in stored:
+    if ASSIGNMENTS not in stored:
         raise FileNotFoundError(f"{args.trial} holds no trial; run retention_test_groups first")
-    return trial_readout(open_warehouse(spark, args.data), stored[ARMS_TABLE], args.period)
+    members = stored[ASSIGNMENTS]
+    if args.period:
+        days = {"start_date": F.lit(args.period.start), "end_date": F.lit(args.period.end)}
+        members = members.withColumns(days)
+    return trial_readout(open_warehouse(spark, args.data), members)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -190,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output-dir", required=True, metavar="DIR", help="where to keep tables")
     load.add_argument("--extra-columns", action="store_true", help="ignore undeclared columns")
     load.add_argument("--file", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"))
+    load.add_argument("--single-line", nargs="+", default=[], metavar="TABLE", help="split these")
 
     run = commands.add_parser("run", parents=[sliced], help="run a job")
     run.set_defaults(action=_run)
@@ -201,6 +216,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files-per-batch", type=int, metavar="N", help="size of a stream's batches")
     run.add_argument("--recent", type=_period, metavar="FIRST:LAST", help="whom a trial takes in")
     run.add_argument("--seed", help="a name that decides who gets which arm of a trial")
+    run.add_argument("--trial-id", type=int, metavar="N", help="the id to store a trial under")
+    run.add_argument("--coverage-baseline", type=Decimal, metavar="PCT", help="least coverage")
+    run.add_argument("--stop-on-alert", action="store_const", const=True, help="hold the report")
+    run.add_argument("--count", type=int, metavar="N", help="the length of a watchlist")
+    for limit in THRESHOLD_OPTIONS:
+        run.add_argument(f"--{limit.replace('_', '-')}", type=int, help="hide figures below this")
     departures = [option.name for option in fields(CleaningOptions)]
     run.add_argument("--cleaning", nargs="+", choices=departures, help="optional staging rules")
 
@@ -210,10 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("--by", nargs="+", default=[], choices=GROUPING_COLUMNS, metavar="COLUMN")
     measure.add_argument("--totals", action="store_true", help="add subtotals and a grand total")
 
-    readout = commands.add_parser("readout", parents=[common], help="compare a trial's two arms")
+    readout = commands.add_parser("readout", parents=[common], help="compare trials' two arms")
     readout.set_defaults(action=_readout)
     readout.add_argument("--trial", required=True, metavar="DIR", help="where the arms are stored")
-    readout.add_argument("--period", required=True, type=_period, metavar="FIRST:LAST")
+    readout.add_argument("--period", type=_period, metavar="FIRST:LAST", help="other days to count")
 
     sql = commands.add_parser("sql", parents=[common], help="query the tables of a folder")
     sql.set_defaults(action=_sql)

@@ -1,26 +1,20 @@
 """Reproducible k-means for points with few coordinates.
 
 One random start often ends in a poor optimum, and Spark's own seeding changes with the
-partitioning. Here many starts are tried on a small grid summary of the points, and only the best
-is refined on all of them.
+partitioning. Here many k-means++ starts are drawn by hash and refined side by side, so that one
+pass over all the points serves them all. Only centres ever reach the driver.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count
+STARTS = 24
+MOST_PASSES = 1_000
 
-# The summary uses the finest of these grids, in cells per standard deviation, that is small enough.
-GRIDS = [4.0**power for power in range(-10, 21)]
-SUMMARY_CELLS = 2048
-
-STARTS = 40
-MOST_PASSES = 300
-
-# Refinement ends once at most this share of the points would still change cluster.
+# A start has settled once at most this share of the points would still change cluster.
 SETTLED_SHARE = 0.001
 
 # Means are cut to this many decimals, so that the order of summation cannot change a result.
@@ -31,101 +25,89 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """Add each point's ``cluster``, numbered from 1 by the falling mean of the first column.
 
     Each column is first divided by its standard deviation. There are fewer than ``k`` clusters
-    only with fewer distinct points. ``points`` is read several times and should be materialised.
+    only with fewer distinct points. ``points`` is read many times and should be materialised.
+
+    Raises:
+        ArithmeticError: The clusters have not settled after ``MOST_PASSES``.
     """
     spreads = (F.struct(F.min(name), F.max(name), F.stddev_pop(name)) for name in columns)
     count, *ranges = points.agg(F.count("*"), *spreads).first()
     if count == 0:
         return points.withColumn("cluster", F.lit(1))
     axes = [
-        (F.col(name) - low) / (float(f"{deviation:.9g}") if low < high else 1.0)
+        (F.col(name) - low) / (_nine_digits(deviation) if low < high else 1.0)
         for name, (low, high, deviation) in zip(columns, ranges)
     ]
+    scaled = points.withColumn("point", F.array(*axes))
 
-    centres = _best_start(*_grid_summary(points, axes, count), k)
-    means, _ = _refine(points, axes, centres, centres)
-    for _ in range(MOST_PASSES):
-        if np.allclose(means, centres, rtol=0, atol=10.0 ** (1 - DECIMALS)):
-            break
-        next_means, moved = _refine(points, axes, means, centres)
-        if moved <= SETTLED_SHARE * count:
-            break
-        centres, means = means, next_means
-
+    centres, means = _best_start(scaled, _seeds(scaled, k), SETTLED_SHARE * count)
     falling = sorted(range(len(means)), key=lambda index: (-means[index][0], *means[index][1:]))
     numbers = F.lit([falling.index(index) + 1 for index in range(len(means))])
-    return points.withColumn("cluster", F.get(numbers, _nearest(axes, centres)))
+    placed = _with_nearest(scaled.withColumn("start", F.lit(0)), "nearest", {0: centres})
+    return placed.select(*points.columns, numbers[F.col("nearest.index")].alias("cluster"))
 
 
-def _nearest(axes: Sequence[Column], centres: np.ndarray) -> Column:
-    """The index of the closest centre."""
-    distances = F.array(
-        *(sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres.tolist())
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _seeds(points: DataFrame, k: int) -> dict[int, np.ndarray]:
+    """Draw each further centre with a chance in proportion to its squared distance from the rest.
 
-
-def _refine(
-    points: DataFrame, axes: Sequence[Column], centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """The mean of each centre's points, and how many have moved since the ``earlier`` centres."""
-    nearest = _nearest(axes, centres)
-    mean = F.array(*(F.avg(axis) for axis in axes))
-    clusters = points.groupBy(nearest).agg(mean, F.count_if(nearest != _nearest(axes, earlier)))
-    means, moved = centres.copy(), 0
-    for index, position, arrivals in clusters.collect():
-        means[index] = position
-        moved += arrivals
-    return means.round(DECIMALS), moved
-
-
-def _grid_summary(
-    points: DataFrame, axes: Sequence[Column], count: int
+    Every point runs an exponential race at that rate, which takes only an aggregate.
+    """
+    seeds = {}
+    for step in range(k):
+        runners, rate = _for_starts(points, range(STARTS)), F.lit(1.0)
+        if seeds:
+            runners, rate = _with_nearest(runners, "nearest", seeds), F.col("nearest.distance")
+        time = -F.log(F.xxhash64("start", F.lit(step), "point") / 2.0**64 + 0.5) / rate
+        winners = runners.where(rate > 0).groupBy("start").agg(F.min_by("point", time))
+        seeds |= {start: np.array([*seeds.get(start, ()), at]) for start, at in winners.collect()}
+    return seeds
+
+
+def _best_start(
+    points: DataFrame, centres: Mapping[int, np.ndarray], may_move: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mean position and the number of points of each occupied cell."""
-
-    def cell(grid: Column | float) -> Column:
-        return F.array(*(F.floor(axis * grid) for axis in axes))
-
-    grid = GRIDS[-1]
-    if count > SUMMARY_CELLS:
-        sizes = (
-            points.withColumn("grid", F.explode(F.lit(GRIDS)))
-            .groupBy("grid")
-            .agg(F.approx_count_distinct(F.xxhash64(cell(F.col("grid")))).alias("cells"))
-        )
-        grid = sizes.where(F.col("cells") <= SUMMARY_CELLS).agg(F.max("grid")).first()[0]
-    mean = F.array(*(F.avg(axis) for axis in axes))
-    cells = points.groupBy(cell(grid)).agg(mean.alias("mean"), row_count("points"))
-    rows = sorted(cells.collect())
-    positions = np.array([row.mean for row in rows]).round(DECIMALS)
-    return positions, np.array([row.points for row in rows], float)
-
-
-def _best_start(positions: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The cheapest centres that Lloyd's method finds for the summary from k-means++ seeds."""
-    distinct = np.unique(positions, axis=0)
-    if len(distinct) <= k:
-        return distinct
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis[:, None] - at) ** 2 for axis, at in zip(positions.T, centres.T))
-
-    random = np.random.default_rng(0)
-    results = []
-    for _ in range(STARTS):
-        seeds, chances = [], weights
-        while len(seeds) < k:
-            seeds.append(random.choice(len(positions), p=chances / chances.sum()))
-            chances = weights * distances(positions[seeds]).min(axis=1)
-        centres, members = positions[seeds], None
-        for _ in range(MOST_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            if np.array_equal(nearest, members):
-                break
-            members = nearest
-            shares = (members == np.arange(k)[:, None]) * weights
-            sizes = shares.sum(axis=1, keepdims=True)
-            centres = np.divide(shares @ positions, sizes, out=centres, where=sizes > 0)
-        results.append((weights @ distances(centres).min(axis=1), centres))
-    return min(results, key=lambda result: result[0])[1].round(DECIMALS)
+    """Run Lloyd's method from every start. Returns the cheapest centres and their points' means."""
+    earlier, settled = centres, []
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(centres[0].shape[1])))
+    for number in range(MOST_PASSES):
+        placed = _with_nearest(_for_starts(points, centres), "before", earlier)
+        clusters = _with_nearest(placed, "now", centres).groupBy("start", "now.index")
+        figures = mean, F.sum("now.distance"), F.expr("count_if(now.index != before.index)")
+        means = {start: own.copy() for start, own in centres.items()}
+        totals = {start: np.zeros(3) for start in centres}
+        for start, index, position, cost, moved in clusters.agg(*figures).collect():
+            means[start][index] = np.round(position, DECIMALS)
+            totals[start] += 1, cost, moved
+        for start, (filled, cost, moved) in totals.items():
+            if number and moved <= may_move:
+                settled.append((-filled, _nine_digits(cost), start, earlier[start], centres[start]))
+                del means[start]
+        if not means:
+            return min(settled)[3:]
+        earlier, centres = centres, means
+    raise ArithmeticError(f"the clusters did not settle in {MOST_PASSES} passes")
+
+
+def _for_starts(points: DataFrame, starts: Iterable[int]) -> DataFrame:
+    return points.select("point", F.explode(F.lit(np.array(list(starts), np.int32))).alias("start"))
+
+
+def _with_nearest(points: DataFrame, name: str, centres: Mapping[int, np.ndarray]) -> DataFrame:
+    """Add the squared ``distance`` and the ``index`` of the closest centre of each row's start."""
+    k, axes = next(iter(centres.values())).shape
+    table = np.zeros((STARTS, k, axes))
+    table[list(centres)] = list(centres.values())
+
+    def option(index: int) -> str:
+        first = f"(start * {k} + {index}) * {axes}"
+        squares = (f"pow(point[{axis}] - centres[{first} + {axis}], 2)" for axis in range(axes))
+        return f"struct({' + '.join(squares)} AS distance, {index} AS index)"
+
+    # As one array, the centres are data to the compiled code, which every pass can then reuse.
+    values = F.expr(f"array({', '.join(f'{value!r}D' for value in table.ravel().tolist())})")
+    nearest = F.expr(f"array_min(array({', '.join(map(option, range(k)))}))")
+    return points.withColumn("centres", values).withColumn(name, nearest)
+
+
+def _nine_digits(value: float) -> float:
+    return float(f"{value:.9g}")

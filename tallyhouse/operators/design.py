@@ -1,67 +1,129 @@
-"""Sums over the rows of a sparse design matrix, from which small models are solved exactly.
+"""A sparse design matrix whose rows stay distributed, and the linear systems that it defines.
 
-The rows stay distributed. All that is ever collected is a matrix whose size depends on the
-number of model terms, which is checked first.
+There may be any number of terms. The driver holds only vectors with one number per term, and a
+square block of fixed size.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import sums
 
-# A square matrix of this many terms takes 128 MB.
-MOST_TERMS = 4096
+# The leading terms are preconditioned together and all others singly. This decides only how many
+# passes a solution takes.
+BLOCK_TERMS = 256
 
-# How many cells of the design matrix a task holds in dense form at a time.
-CELLS_PER_BLOCK = 2_000_000
+MOST_PASSES = 5_000
 
-Kernel = Callable[[np.ndarray, Mapping[str, np.ndarray]], np.ndarray]
+# A residual of this squared size is rounding noise, whatever the right-hand side was.
+NEGLIGIBLE = 1e-22
 
+# Eigenvalues of the scaled block below this share of 1 are rounding noise.
+RANK_TOLERANCE = 1e-12
 
-def term_totals(frame: DataFrame, term: str, *aggregates: Column) -> list[Row]:
-    """One aggregated row per model term, in a fixed order. Fails if there are too many terms."""
-    rows = frame.groupBy(term).agg(*aggregates).orderBy(term).take(MOST_TERMS + 1)
-    if len(rows) > MOST_TERMS:
-        raise ValueError(f"a model can have {MOST_TERMS} terms, but {term} has more values")
-    return rows
+Kernel = Callable[[SimpleNamespace], np.ndarray]
 
 
-def sum_over_rows(
-    rows: DataFrame, terms: Sequence[str | None], kernel: Kernel, shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up what ``kernel`` returns for every block of rows.
+@dataclass(frozen=True)
+class Design:
+    """A matrix with a column for each of ``terms``, of which the most frequent should come first.
 
-    Args:
-        rows: Has ``entries``, an array of ``(term, value)`` structs, and any numeric columns.
-        terms: The design matrix's columns. Null is a term like any other.
-        kernel: Takes a dense block and the other columns by name. Define it inside a function,
-            so that it travels to the executors by value and they do not need this package.
-        shape: The shape of the kernel's result.
+    ``rows`` has ``entries``, an array of ``(term, value)`` structs, and any numeric columns. It is
+    read once per pass and should be materialised. Null is a term like any other.
+
+    A kernel gets a batch of rows, with the numeric columns as attributes, ``times(vector)`` for a
+    value per row and ``transposed(values)`` for a sum per term. Define it inside a function, so
+    that it travels to the executors by value and they do not need this package.
     """
-    others = [name for name in rows.columns if name != "entries"]
-    block_rows = CELLS_PER_BLOCK // max(len(terms), 1)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(terms, pa.string())
-        total = np.zeros(shape)
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                block = batch.slice(start, block_rows)
-                entries = block["entries"].flatten()
-                row = np.repeat(np.arange(block.num_rows), block["entries"].value_lengths())
-                column = pc.index_in(entries.field("term"), known, skip_nulls=False)
-                design = np.zeros((block.num_rows, len(terms)))
-                design[row, column.to_numpy()] = entries.field("value").to_numpy()
-                total += kernel(design, {name: np.asarray(block[name], float) for name in others})
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
-
-    partial = rows.mapInArrow(partial_sums, "cell bigint, value double")
-    summed = partial.groupBy("cell").agg(*sums("value")).toArrow()
-    result = np.zeros(shape)
-    result.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
-    return result
+
+    rows: DataFrame
+    terms: Sequence[str | None]
+
+    def total(self, kernel: Kernel, size: int) -> np.ndarray:
+        """Add up the ``size`` numbers that ``kernel`` returns for every batch."""
+        terms = pa.array(self.terms, pa.string())
+        others = [name for name in self.rows.columns if name != "entries"]
+
+        def unpack(batch: pa.RecordBatch) -> SimpleNamespace:
+            entries = batch["entries"].flatten()
+            row = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths())
+            column = pc.index_in(entries.field("term"), terms, skip_nulls=False).to_numpy()
+            value = np.asarray(entries.field("value"), float)
+            return SimpleNamespace(
+                cells=(row, column, value),
+                times=lambda vector: np.bincount(row, value * vector[column], len(batch)),
+                transposed=lambda values: np.bincount(column, value * values[row], len(terms)),
+                **{name: np.asarray(batch[name], float) for name in others},
+            )
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((kernel(unpack(batch)) for batch in batches), np.zeros(size))
+            cells = np.flatnonzero(total)
+            yield pa.record_batch({"cell": cells, "value": total[cells]})
+
+        partial = self.rows.mapInArrow(partial_sums, "cell bigint, value double")
+        summed = partial.groupBy("cell").agg(*sums("value")).toArrow()
+        result = np.zeros(size)
+        result[summed["cell"].to_numpy()] = summed["value"].to_numpy()
+        return result
+
+    def solve(
+        self, diagonal: np.ndarray, row_weights: Kernel, side: np.ndarray, tolerance: float = 1e-11
+    ) -> np.ndarray:
+        """Solve ``(diag(diagonal) + X' diag(row_weights) X) x = side`` by conjugate gradients.
+
+        The matrix must have no negative eigenvalue. If it is singular, this gives one solution.
+        """
+
+        def product(vector: np.ndarray) -> np.ndarray:
+            def kernel(batch: SimpleNamespace) -> np.ndarray:
+                return batch.transposed(row_weights(batch) * batch.times(vector))
+
+            return diagonal * vector + self.total(kernel, len(side))
+
+        precondition = self._preconditioner(diagonal, row_weights)
+        solution, residual, direction = np.zeros(len(side)), side, precondition(side)
+        error = residual @ direction
+        good_enough = max(tolerance**2 * error, NEGLIGIBLE)
+        for _ in range(MOST_PASSES):
+            if error <= good_enough:
+                return solution
+            image = product(direction)
+            step = error / (direction @ image)
+            solution, residual = solution + step * direction, residual - step * image
+            guess = precondition(residual)
+            direction, error = guess + (residual @ guess) / error * direction, residual @ guess
+        raise ArithmeticError(f"the system was not solved in {MOST_PASSES} passes")
+
+    def _preconditioner(
+        self, diagonal: np.ndarray, row_weights: Kernel
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """The inverse of the matrix's leading block, and of the rest of its diagonal."""
+        size, lead = len(diagonal), min(len(diagonal), BLOCK_TERMS)
+
+        def kernel(batch: SimpleNamespace) -> np.ndarray:
+            (row, column, value), weights = batch.cells, row_weights(batch)
+            dense, leads = np.zeros((len(weights), lead)), column < lead
+            dense[row[leads], column[leads]] = value[leads]
+            squares = np.bincount(column, weights[row] * value**2, size)
+            return np.concatenate([squares, ((dense.T * weights) @ dense).ravel()])
+
+        squares, block = np.split(self.total(kernel, size + lead**2), [size])
+        scale = 1 / np.sqrt(diagonal + abs(squares))
+        block = block.reshape(lead, lead) + np.diag(diagonal[:lead])
+        strengths, directions = np.linalg.eigh(block * np.outer(scale[:lead], scale[:lead]))
+        strengths = np.append(strengths, ((diagonal + squares) * scale**2)[lead:])
+        inverse = np.divide(1, strengths, out=np.zeros(size), where=strengths > RANK_TOLERANCE)
+
+        def apply(vector: np.ndarray) -> np.ndarray:
+            scaled = vector * scale
+            solved = np.append(directions.T @ scaled[:lead], scaled[lead:]) * inverse
+            return np.append(directions @ solved[:lead], solved[lead:]) * scale
+
+        return apply

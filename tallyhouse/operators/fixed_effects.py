@@ -1,17 +1,18 @@
-"""Least squares with one effect per ``group`` and one per ``level``, solved without iterating.
+"""Least squares with one effect per ``group``, such as a seller, and one per ``level``.
 
-There may be any number of groups, such as sellers, but only a few levels, such as states. Given
-everything else, a group's effect is simply the mean of what is left unexplained in that group.
-Putting this into the normal equations removes the groups from them: from each cross product of
-two columns, the part that lies between groups is subtracted. Spark sums those parts, and what
-remains is a small system with one equation per level.
+Given everything else, a group's effect is simply the mean of what is left unexplained in that
+group. Putting this into the normal equations removes the groups from them: from each cross product
+of two columns, the part that lies between groups is subtracted. What remains is a sparse system
+with one equation per level, which conjugate gradients solve in passes over the groups.
 
 Observations come as *cells*: one row per group and level, with their number as ``weight`` and the
 sums of their values. Cells are read more than once and should be materialised.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sums
-from tallyhouse.operators.design import sum_over_rows, term_totals
+from tallyhouse.operators.design import Design
 from tallyhouse.operators.joins import lookup
-
-# Eigenvalues of the scaled level system lie between 0 and 1; below this they are rounding noise.
-RANK_TOLERANCE = 1e-12
+from tallyhouse.sources.scratch import materialise, workspace
 
 
 @dataclass(frozen=True)
@@ -48,15 +47,21 @@ def flag_effects(cells: DataFrame) -> FlagEffects:
     size = len(levels)
     count, flagged, outcome, flagged_outcome = (total.sum() for total in totals.values())
     products = np.array([flagged, flagged_outcome])
-    between = _between_groups(cells, levels, ["flag", "outcome"], penalty=0)
+
+    def between_groups(batch: SimpleNamespace) -> np.ndarray:
+        flag_mean, outcome_mean = batch.flag / batch.weight, batch.outcome / batch.weight
+        with_flag = [batch.flag @ flag_mean, batch.flag @ outcome_mean]
+        return np.concatenate([with_flag, *map(batch.transposed, (flag_mean, outcome_mean))])
+
+    with _groups(cells, levels, ["flag", "outcome"]) as groups:
+        between = groups.total(between_groups, 2 + 2 * size)
+        sides = np.array([totals["flag"], totals["outcome"]]) - between[2:].reshape(2, size)
+        # Level effects are determined only up to a constant, which has no effect on the products.
+        of_flag = groups.solve(totals["weight"], lambda batch: -1 / batch.weight, sides[0])
 
     after_mean = products - flagged * np.array([flagged, outcome]) / count
-    after_groups = products - between[size, size:]
-    after_levels = after_groups - _explained_by_levels(
-        system=np.diag(totals["weight"]) - between[:size, :size],
-        sides=np.column_stack([totals["flag"], totals["outcome"]]) - between[:size, size:],
-        weights=totals["weight"],
-    )
+    after_groups = products - between[:2]
+    after_levels = after_groups - sides @ of_flag
 
     def coefficient(with_itself: float, with_outcome: float) -> float | None:
         # What the controls leave of a 0/1 flag is either nothing or at least 1 / (2 * size).
@@ -75,19 +80,25 @@ def shrunk_group_means(cells: DataFrame, penalty: float) -> DataFrame:
     if penalty <= 0:
         raise ValueError("the penalty must be positive, or the effects are not unique")
     levels, totals = _level_totals(cells, ["weight", "outcome"])
-    size = len(levels)
     mean = float(totals["outcome"].sum() / totals["weight"].sum()) if levels else 0.0
     centred = cells.withColumn("excess", F.col("outcome") - mean * F.col("weight"))
 
-    between = _between_groups(centred, levels, ["excess"], penalty)
-    system = np.diag(totals["weight"] + penalty) - between[:size, :size]
-    side = totals["outcome"] - mean * totals["weight"] - between[:size, size]
-    effects = {"level": pa.array(levels, pa.string()), "effect": np.linalg.solve(system, side)}
-    level_effects = cells.sparkSession.createDataFrame(pa.table(effects))
+    def between_groups(batch: SimpleNamespace) -> np.ndarray:
+        return batch.transposed(batch.excess / (batch.weight + penalty))
+
+    with _groups(centred, levels, ["excess"]) as groups:
+        excess = totals["outcome"] - mean * totals["weight"]
+        effects = groups.solve(
+            diagonal=totals["weight"] + penalty,
+            row_weights=lambda batch: -1 / (batch.weight + penalty),
+            side=excess - groups.total(between_groups, len(levels)),
+        )
+    table = pa.table({"level": pa.array(levels, pa.string()), "effect": effects})
+    level_effects = cells.sparkSession.createDataFrame(table)
 
     own_effect = F.expr("sum(excess - weight * effect)") / (F.sum("weight") + penalty)
     return (
-        lookup(centred, F.broadcast(level_effects), "level")
+        lookup(centred, level_effects, "level")
         .groupBy("group")
         .agg(*sums("weight", "outcome"), (own_effect + mean).alias("adjusted"))
     )
@@ -96,37 +107,20 @@ def shrunk_group_means(cells: DataFrame, penalty: float) -> DataFrame:
 def _level_totals(
     cells: DataFrame, columns: Sequence[str]
 ) -> tuple[list[str | None], dict[str, np.ndarray]]:
-    """The levels, whose number is checked, and each column's sums in their order."""
-    rows = term_totals(cells, "level", *sums(*columns))
-    totals = {name: np.array([row[name] for row in rows], float) for name in columns}
-    return [row["level"] for row in rows], totals
+    """The levels, heaviest first, and each column's sums in their order."""
+    totals = cells.groupBy("level").agg(*sums(*columns)).toArrow()
+    totals = totals.sort_by([("weight", "descending"), ("level", "ascending")])
+    return totals["level"].to_pylist(), {name: np.array(totals[name], float) for name in columns}
 
 
-def _between_groups(
-    cells: DataFrame, levels: Sequence[str | None], columns: Sequence[str], penalty: float
-) -> np.ndarray:
-    """The part of the cross products of the levels, then ``columns``, that lies between groups."""
+@contextmanager
+def _groups(
+    cells: DataFrame, levels: Sequence[str | None], columns: Sequence[str]
+) -> Iterator[Design]:
+    """One row per group, with its weight on each level and its sums of ``columns``."""
     entry = F.struct(F.col("level").alias("term"), F.col("weight").alias("value"))
     groups = cells.groupBy("group").agg(
         F.collect_list(entry).alias("entries"), *sums("weight", *columns)
     )
-
-    def cross_products(design: np.ndarray, totals: Mapping[str, np.ndarray]) -> np.ndarray:
-        wide = np.column_stack([design, *(totals[name] for name in columns)])
-        return (wide.T / (totals["weight"] + penalty)) @ wide
-
-    width = len(levels) + len(columns)
-    return sum_over_rows(groups.drop("group"), levels, cross_products, (width, width))
-
-
-def _explained_by_levels(system: np.ndarray, sides: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """What the levels account for of the first side's cross products with each of the ``sides``.
-
-    Level effects are only determined up to a constant per connected set of levels, so the system
-    is singular, and is inverted only in the directions that it determines.
-    """
-    scale = np.sqrt(weights)
-    strengths, directions = np.linalg.eigh(system / np.outer(scale, scale))
-    determined = strengths > RANK_TOLERANCE
-    projected = directions[:, determined].T @ (sides / scale[:, None])
-    return (projected[:, 0] / strengths[determined]) @ projected
+    with workspace(cells.sparkSession) as folder:
+        yield Design(materialise(groups.drop("group"), folder), levels)

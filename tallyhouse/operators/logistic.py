@@ -1,17 +1,22 @@
-"""Penalised logistic regression by Newton's method.
+"""Penalised logistic regression by Newton's method, with each step found by conjugate gradients.
 
-With a few hundred terms, Newton's method reaches the optimum to full precision in under ten
-passes over the examples, where a gradient method needs a hundred or more.
+This reaches the optimum to full precision in a few steps, where a gradient method needs a hundred
+or more passes and still stops short.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.design import sum_over_rows
+from tallyhouse.operators.design import Design
 
-MOST_PASSES = 200
+MOST_STEPS = 200
+
+# How exactly each step is solved. The next one makes up for what it misses.
+STEP_TOLERANCE = 1e-4
 
 # A step that promises to lower the loss by less than this share of it is the last. Near the optimum
 # each step squares the error, so any further one would be negligible.
@@ -30,41 +35,44 @@ def fit_logistic(
     ``hits``. They should be materialised. ``base_rate`` is the overall share of hits, strictly
     between 0 and 1. The intercept is fitted without a penalty.
     """
-    ridge = np.append(np.full(len(terms), penalty), 0.0)
-    trial = np.append(np.zeros(len(terms)), np.log(base_rate / (1 - base_rate)))
+    with_intercept = F.expr("array_append(entries, struct(string(NULL) AS term, 1D AS value))")
+    design = Design(examples.withColumn("entries", with_intercept), [None, *terms])
+    ridge = np.append(0.0, np.full(len(terms), penalty))
+    trial = np.append(np.log(base_rate / (1 - base_rate)), np.zeros(len(terms)))
     best, best_loss = trial, np.inf
-    for _ in range(MOST_PASSES):
-        loss, gradient, curvature = _log_loss(examples, terms, trial)
+    for _ in range(MOST_STEPS):
+        loss, gradient = _log_loss(design, trial)
         loss += ridge @ trial**2 / 2
         if loss > best_loss * (1 + LOSS_NOISE):
             # The step went too far, so try half of it.
             trial = (trial + best) / 2
             continue
         slope = gradient + ridge * trial
-        step = np.linalg.solve(curvature + np.diag(ridge), slope)
+        step = _newton_step(design, trial, ridge, slope)
         best, best_loss, trial = trial, loss, trial - step
         if slope @ step < FINAL_GAIN * loss:
-            return trial[:-1]
-    raise ArithmeticError(f"the logistic model did not converge in {MOST_PASSES} passes")
+            return trial[1:]
+    raise ArithmeticError(f"the logistic model did not converge in {MOST_STEPS} steps")
 
 
-def _log_loss(
-    examples: DataFrame, terms: Sequence[str], weights: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed loss with its first and second derivatives. The intercept comes last."""
-    size = len(weights)
+def _log_loss(design: Design, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss and its gradient."""
 
-    def derivatives(design: np.ndarray, columns: Mapping[str, np.ndarray]) -> np.ndarray:
-        cases, hits = columns["cases"], columns["hits"]
-        wide = np.column_stack([design, np.ones(len(design))])
-        margin = wide @ weights
+    def kernel(batch: SimpleNamespace) -> np.ndarray:
+        margin = batch.times(weights)
         softplus = np.logaddexp(0, margin)
-        chance = np.exp(margin - softplus)
-        loss = (cases * softplus - hits * margin).sum()
-        gradient = wide.T @ (cases * chance - hits)
-        weighted = wide * np.sqrt(cases * chance * (1 - chance))[:, None]
-        curvature = weighted.T @ weighted
-        return np.concatenate([[loss], gradient, curvature.ravel()])
-
-    packed = sum_over_rows(examples, terms, derivatives, (1 + size + size * size,))
-    return packed[0], packed[1 : 1 + size], packed[1 + size :].reshape(size, size)
+        errors = batch.cases * np.exp(margin - softplus) - batch.hits
+        return np.append(batch.cases @ softplus - batch.hits @ margin, batch.transposed(errors))
+
+    packed = design.total(kernel, 1 + len(weights))
+    return packed[0], packed[1:]
+
+
+def _newton_step(
+    design: Design, weights: np.ndarray, ridge: np.ndarray, slope: np.ndarray
+) -> np.ndarray:
+    def curvature(batch: SimpleNamespace) -> np.ndarray:
+        margin = batch.times(weights)
+        return batch.cases * np.exp(margin - 2 * np.logaddexp(0, margin))
+
+    return design.solve(ridge, curvature, slope, STEP_TOLERANCE)

@@ -8,6 +8,7 @@ too if it recurs, so that a new kind of failure does not go unseen.
 
 import re
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,19 +20,46 @@ from tallyhouse.functions.orders import has_valid_score
 from tallyhouse.functions.text import clauses
 from tallyhouse.operators.joins import lookup
 from tallyhouse.period import Period
+from tallyhouse.rules import THRESHOLDS, Thresholds
+from tallyhouse.sources.scratch import materialise, settle, workspace
 from tallyhouse.warehouse.model import Warehouse
 
-# English words and phrases that point to each kind of failure. The first kind that fits wins.
+
+class Cues(NamedTuple):
+    """Comma-separated words and phrases that name a failure, and those that only name its topic."""
+
+    faults: str
+    topics: str = ""
+
+
+# A clause goes to the theme with most points. A fault outweighs any two topics.
+FAULT_POINTS, TOPIC_POINTS = 3, 1
+
+# The everyday English for each kind of failure. Regular endings are matched as well.
 THEME_CUES = {
-    "communication": "answer, answered, contact, email, ignored, message, messages, phone, "
-    "replied, replies, reply, respond, response, rude, support, ticket",
-    "listing": "advertised, color, colour, described, description, different, listed, listing, "
-    "measures, misleading, photo, photos, picture, pictures, size",
-    "product": "bent, broke, broken, cracked, defective, faulty, finish, flimsy, fraying, leaks, "
-    "material, quality, scratched, stopped working, torn",
-    "fulfilment": "arrive, arrived, courier, delayed, delivered, delivery, incomplete, late, lost, "
-    "missed, missing, package, paid for, parcel, promised, received, sent, shipped, slow, "
-    "tracking, waiting",
+    "product": Cues(
+        "bent, break, broke, broken, chip, crack, damage, dead, defect, defective, dent, "
+        "didn't work, doesn't work, fall apart, faulty, fell apart, flimsy, leak, malfunction, "
+        "not work, poor quality, rust, scratch, shatter, stain, stopped work, torn, unusable",
+        "battery, build, cheap, fabric, material, quality, workmanship",
+    ),
+    "listing": Cues(
+        "advertise, counterfeit, describe, description, fake, listing, mislead, photo, picture, "
+        "too big, too large, too small",
+        "bigger, brand, color, colour, different, dimension, list, measure, model, size, smaller",
+    ),
+    "fulfilment": Cues(
+        "delay, incomplete, late, lost, missing, never arrive, never came, never receive, "
+        "not arrive, not deliver, not receive, overdue, wrong address, wrong item, wrong order, "
+        "wrong product",
+        "arrive, box, carrier, courier, deliver, delivery, dispatch, package, packaging, parcel, "
+        "receive, sent, shipment, shipped, shipping, slow, track, wait",
+    ),
+    "communication": Cues(
+        "answer, ignore, impolite, replied, replies, reply, respond, response, rude, unanswered, "
+        "unhelpful, unresponsive",
+        "call, chat, complaint, contact, customer service, email, message, support",
+    ),
 }
 OTHER_THEME = "other"
 
@@ -41,8 +69,13 @@ POOR_SCORE, GOOD_SCORE = 2, 4
 # A complaint is this many times as common in poor reviews as in good ones.
 LEAST_LIFT = 3
 
-# Without a cue word, it must also occur in this many poor reviews.
+# Without a cue, it must also occur in this many poor reviews, and say something: it needs two
+# words, and one that is not among these.
 FEWEST_UNCUED_MENTIONS = 3
+STOP_WORDS = (
+    "a all an and are as at be but by for from had has have i in is it me my no not of on or so "
+    "that the then there they this to too very was we were with you"
+).split()
 
 
 def review_clauses(raw_reviews: DataFrame) -> DataFrame:
@@ -58,36 +91,44 @@ def review_clauses(raw_reviews: DataFrame) -> DataFrame:
     )
 
 
-def recurring_complaints(raw_reviews: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
-    """The marketplace's complaint clauses with their ``theme`` and number of ``poor`` reviews."""
+def recurring_complaints(
+    raw_reviews: DataFrame, all_clauses: DataFrame, cues: Mapping[str, Cues] = THEME_CUES
+) -> DataFrame:
+    """The complaints among the :func:`review_clauses`, with ``theme`` and ``poor`` reviews."""
     counts = [
         F.count_if(F.col("review_score") <= POOR_SCORE).alias("poor"),
         F.count_if(F.col("review_score") >= GOOD_SCORE).alias("good"),
     ]
     written = raw_reviews.where(has_valid_score() & (F.col("review_comment_message") != ""))
     in_poor, in_good = ratio("poor", "overall.poor"), F.zeroifnull(ratio("good", "overall.good"))
+    words = F.split("clause", " ")
+    says_something = (F.size(words) > 1) & (F.size(F.array_except(words, F.lit(STOP_WORDS))) > 0)
+    recurs = (F.col("poor") >= FEWEST_UNCUED_MENTIONS) & says_something
     return (
-        review_clauses(raw_reviews)
-        .groupBy("clause")
+        all_clauses.groupBy("clause")
         .agg(*counts)
         .withColumn("overall", written.agg(F.struct(*counts)).scalar())
         .where((F.col("poor") > 0) & (in_poor >= LEAST_LIFT * in_good))
-        .select("clause", "poor", _theme(F.col("clause"), cues).alias("theme"))
-        .where((F.col("theme") != OTHER_THEME) | (F.col("poor") >= FEWEST_UNCUED_MENTIONS))
+        .select("clause", "poor", theme_of(F.col("clause"), cues).alias("theme"))
+        .where((F.col("theme") != OTHER_THEME) | recurs)
     )
 
 
-def order_complaints(raw_reviews: DataFrame, cues: Mapping[str, str] = THEME_CUES) -> DataFrame:
+def order_complaints(raw_reviews: DataFrame, cues: Mapping[str, Cues] = THEME_CUES) -> DataFrame:
     """One row per order and ``theme`` of its poor reviews, with the most widespread ``clause``.
 
     A complaint without a cue mostly adds detail to another, so it counts only if it stands alone.
     """
-    poor = review_clauses(raw_reviews).where(F.col("review_score") <= POOR_SCORE)
+    with workspace(raw_reviews.sparkSession) as folder:
+        all_clauses = materialise(review_clauses(raw_reviews), folder)
+        poor = all_clauses.where(F.col("review_score") <= POOR_SCORE)
+        complaints = settle(
+            lookup(poor, recurring_complaints(raw_reviews, all_clauses, cues), "clause", "inner")
+            .groupBy("order_id", "theme")
+            .agg(F.max_by("clause", F.struct("poor", "clause")).alias("clause"))
+        )
     return (
-        lookup(poor, recurring_complaints(raw_reviews, cues), "clause", "inner")
-        .groupBy("order_id", "theme")
-        .agg(F.max_by("clause", F.struct("poor", "clause")).alias("clause"))
-        .withColumn("themes", F.count("*").over(Window.partitionBy("order_id")))
+        complaints.withColumn("themes", F.count("*").over(Window.partitionBy("order_id")))
         .where((F.col("theme") != OTHER_THEME) | (F.col("themes") == 1))
         .drop("themes")
     )
@@ -97,8 +138,9 @@ def failure_themes(
     warehouse: Warehouse,
     raw_reviews: DataFrame,
     period: Period,
+    thresholds: Thresholds = THRESHOLDS,
     rated_below: float = 4.0,
-    cues: Mapping[str, str] = THEME_CUES,
+    cues: Mapping[str, Cues] = THEME_CUES,
 ) -> DataFrame:
     """One row per low-rated seller and theme on which its buyers complain.
 
@@ -115,7 +157,7 @@ def failure_themes(
         .agg(*sums("orders"), F.max_by("clause", F.struct("orders", "clause")).alias("clause"))
     )
     low_rated = (
-        rated(warehouse, period)
+        rated(warehouse, period, thresholds)
         .where(F.col("avg_review_score") < rated_below)
         .select("seller_id", "seller_state", "avg_review_score")
     )
@@ -130,9 +172,19 @@ def failure_themes(
     )
 
 
-def _theme(clause: Column, cues: Mapping[str, str]) -> Column:
-    fits = (
-        F.when(clause.rlike(rf"\b(?:{'|'.join(map(re.escape, words.split(', ')))})\b"), theme)
-        for theme, words in cues.items()
+def theme_of(clause: Column, cues: Mapping[str, Cues] = THEME_CUES) -> Column:
+    """The theme for which a lower-case clause scores most; of equals, the one listed first."""
+
+    def mentions(phrases: str) -> Column:
+        if not phrases:
+            return F.lit(0)
+        pattern = rf"\b(?:{'|'.join(map(re.escape, phrases.split(', ')))})(?:s|es|d|ed|ing)?\b"
+        return F.regexp_count(F.translate(clause, "’", "'"), F.lit(pattern))
+
+    points = [F.lit(0)]
+    points += [FAULT_POINTS * mentions(f) + TOPIC_POINTS * mentions(t) for f, t in cues.values()]
+    scores = (
+        F.struct(score.alias("points"), F.lit(-place).alias("order"), F.lit(theme).alias("theme"))
+        for place, (theme, score) in enumerate(zip([OTHER_THEME, *cues], points))
     )
-    return F.coalesce(*fits, F.lit(OTHER_THEME))
+    return F.array_max(F.array(*scores))["theme"]

@@ -1,15 +1,18 @@
 """The studies, ready to run on a folder of raw tables."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.period import Period
-from tallyhouse.rules import REPORTING_PERIOD
+from tallyhouse.rules import REPORTING_PERIOD, THRESHOLDS, Thresholds
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.sources.scratch import output_area
 from tallyhouse.studies import complaints, lateness, promises, retention, seller_quality
-from tallyhouse.warehouse.model import open_warehouse
+from tallyhouse.warehouse.model import LiveWarehouse, open_warehouse
+from tallyhouse.warehouse.staging import stage
+from tallyhouse.warehouse.versions import LATER_EXPORTS
 
 # The last three months of the reporting period, and the three before them.
 RECENT_PURCHASES = Period(date(2018, 5, 1), date(2018, 7, 31))
@@ -59,11 +62,16 @@ def seller_quality_clusters(
 
 
 def review_failure_themes(
-    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORTING_PERIOD,
+    thresholds: Thresholds = THRESHOLDS,
+    rated_below: float = 4.0,
+    cues: Mapping[str, complaints.Cues] = complaints.THEME_CUES,
 ) -> DataFrame:
     """Whether each low-rated seller fails on product, listing, fulfilment or communication."""
-    reviews = read_raw(spark, data_dir)["raw_reviews"]
-    return complaints.failure_themes(open_warehouse(spark, data_dir), reviews, period)
+    warehouse, reviews = open_warehouse(spark, data_dir), read_raw(spark, data_dir)["raw_reviews"]
+    return complaints.failure_themes(warehouse, reviews, period, thresholds, rated_below, cues)
 
 
 def repeat_purchase_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +86,25 @@ def retention_test_groups(
     output_dir: str | None = None,
     recent: Period = RECENT_PURCHASES,
     seed: str = "post-purchase engagement",
+    trial_id: int = 1,
+    follow_up_days: int = 90,
 ) -> DataFrame:
-    """Store and return a test or control arm for every recent one-time buyer."""
-    arms = retention.trial_arms(open_warehouse(spark, data_dir), recent, seed)
-    return output_area(spark, output_dir).area("trials").replace(retention.ARMS_TABLE, arms)
+    """Store a test or control arm for every recent one-time buyer, once, and return the arms.
+
+    A trial that is already stored under ``trial_id`` is returned as it is, never drawn again.
+    """
+    trial = retention.Trial(trial_id, seed, recent, follow_up_days)
+    area = output_area(spark, output_dir).area("trials")
+    members = retention.enrol(open_warehouse(spark, data_dir), trial, area)
+    return members.select("customer_unique_id", "customer_state", "arm")
+
+
+def retention_trial_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored trial's repeat rates in the later exports, with an interval for the lift."""
+    inputs = read_raw(spark, data_dir)
+    later = {raw_name: inputs[name] for name, (raw_name, _) in LATER_EXPORTS.items()}
+    warehouse = LiveWarehouse(spark, stage(later))
+    return retention.trial_readout(warehouse, inputs[retention.ASSIGNMENTS])
 
 
 def retention_trial_dry_run(
@@ -90,6 +113,8 @@ def retention_trial_dry_run(
     recent: Period = EARLIER_PURCHASES,
     seed: str = "dry run",
     follow_up_days: int = 90,
+    power: float = 0.8,
 ) -> DataFrame:
     """The repeat rate to expect in a retention trial, and the least lift that it could detect."""
-    return retention.trial_dry_run(open_warehouse(spark, data_dir), recent, seed, follow_up_days)
+    trial = retention.Trial(0, seed, recent, follow_up_days)
+    return retention.trial_dry_run(open_warehouse(spark, data_dir), trial, power)

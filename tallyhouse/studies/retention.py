@@ -1,34 +1,60 @@
 """What goes with a second purchase, and a controlled trial of bringing one about."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count
+from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.dates import within
-from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.numbers import ratio, sum_or_zero
 from tallyhouse.functions.orders import is_delivered
-from tallyhouse.operators.design import term_totals
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.operators.sampling import deal
 from tallyhouse.period import Period
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.scratch import materialise, workspace
+from tallyhouse.sources.tables import TableArea
 from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.model import Warehouse
 from tallyhouse.warehouse.staging import clean_orders, stage
 
 ARMS = ("test", "control")
-ARMS_TABLE = "retention_arms"
+ASSIGNMENTS = "trial_assignments"
 VALUE_TERM = "log_value"
 
 # How many standard errors to either side make a 95% confidence interval.
 NORMAL_95_PERCENT = 1.96
 
 
+class TrialConflict(ValueError):
+    """A trial's id is already taken by one with another name or other days."""
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A trial on the one-time buyers of the ``recent`` days. Its name seeds the draw of arms."""
+
+    trial_id: int
+    name: str
+    recent: Period
+    follow_up_days: int = 90
+
+    @property
+    def terms(self) -> dict[str, object]:
+        """What is stored with each of its members, including the purchase days that count."""
+        return {
+            "trial_name": self.name,
+            "start_date": self.recent.end + timedelta(1),
+            "end_date": self.recent.end + timedelta(self.follow_up_days),
+        }
+
+
 def first_order_examples(raw: Tables) -> DataFrame:
     """The ``entries`` that describe a first order, with its ``cases`` and those that were ``hits``.
 
@@ -82,12 +108,12 @@ def odds_of_buying_again(examples: DataFrame) -> DataFrame:
     spark = examples.sparkSession
     with workspace(spark) as folder:
         stored = materialise(examples, folder)
-        features = term_totals(
-            stored.select(F.inline("entries"), "cases", "hits"),
-            "term",
+        totals = stored.select(F.inline("entries"), "cases", "hits").groupBy("term")
+        totals = totals.agg(
             F.expr("sum(if(value != 0, cases, 0)) AS persons"),
             ratio("sum(hits)", "sum(cases)").alias("repeat_rate"),
         )
+        features = sorted(totals.collect(), key=lambda feature: (-feature.persons, feature.term))
         terms = [feature.term for feature in features]
         # Every example has the value term, so its repeat rate is everybody's.
         base_rate = next((row.repeat_rate for row in features if row.term == VALUE_TERM), 0.0)
@@ -102,50 +128,88 @@ def odds_of_buying_again(examples: DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.table(result))
 
 
-def trial_arms(
-    warehouse: Warehouse, recent: Period, seed: str, history: Period | None = None
-) -> DataFrame:
-    """Split the people whose only purchase in ``history`` is ``recent`` evenly within each state.
-
-    The same ``seed`` always gives the same arms; another trial should use another seed.
-    """
+def trial_arms(warehouse: Warehouse, trial: Trial, history: Period | None = None) -> DataFrame:
+    """Split the people whose only purchase in ``history`` is recent evenly within each state."""
     totals = {"orders": "count(revenue)", "bought": "max(if(revenue IS NULL, NULL, purchase_date))"}
     one_time_buyers = (
         warehouse.persons(history, totals, "revenue", "customer_state")
-        .where((F.col("orders") == 1) & within(recent, "bought"))
+        .where((F.col("orders") == 1) & within(trial.recent, "bought"))
         .select(CUSTOMER.key, "customer_state")
     )
-    return deal(one_time_buyers, ["customer_state"], CUSTOMER.key, ARMS, seed)
+    return deal(one_time_buyers, ["customer_state"], CUSTOMER.key, ARMS, trial.name).select(
+        F.lit(trial.trial_id).cast("bigint").alias("trial_id"),
+        *(F.lit(value).alias(name) for name, value in trial.terms.items()),
+        "*",
+    )
 
 
-def trial_readout(warehouse: Warehouse, arms: DataFrame, follow_up: Period) -> DataFrame:
-    """One row with each arm's share of people who bought during ``follow_up``, and the ``lift``.
+def enrol(warehouse: Warehouse, trial: Trial, area: TableArea) -> DataFrame:
+    """A trial's stored members. They are drawn only once, however the data changes later.
 
-    The lift is the test arm's rate minus the control arm's. If it is within its ``margin`` of 0,
-    chance alone would give such a difference more than one time in twenty.
+    Raises:
+        TrialConflict: The id was used for a different trial.
     """
-    buyers = warehouse.sold_baskets(follow_up).groupBy(CUSTOMER.key).agg(row_count("orders"))
-    came_back = F.col("orders").isNotNull().cast("int")
-    per_arm, variance = [], F.lit(0)
-    for arm in ARMS:
-        member, rate = F.col("arm") == arm, F.col(f"{arm}_rate")
-        per_arm.append(F.count_if(member).alias(f"{arm}_persons"))
-        per_arm.append(F.avg(F.when(member, came_back)).alias(f"{arm}_rate"))
-        variance += ratio(rate * (1 - rate), f"{arm}_persons")
+    is_own = F.col("trial_id") == trial.trial_id
+    with area.update() as update:
+        stored = update.previous.get(ASSIGNMENTS)
+        member = None if stored is None else stored.where(is_own).select(*trial.terms).first()
+        if member is None:
+            update.append(ASSIGNMENTS, trial_arms(warehouse, trial))
+        elif member.asDict() != trial.terms:
+            raise TrialConflict(
+                f"trial {trial.trial_id} is '{member.trial_name}', from {member.start_date} "
+                f"to {member.end_date}; give the new one another id"
+            )
+    return update.read(ASSIGNMENTS).where(is_own)
+
+
+def trial_readout(warehouse: Warehouse, assignments: DataFrame) -> DataFrame:
+    """Per trial, each arm's share of members who bought on their own measured days.
+
+    The ``lift`` is the test arm's rate minus the control arm's, and is significant if its 95%
+    interval leaves out 0. A row with any other arm makes nobody a member.
+    """
+    purchases = warehouse.sold_baskets().select(CUSTOMER.key, "purchase_date").distinct()
+    members = (
+        lookup(assignments.distinct(), purchases, CUSTOMER.key)
+        .groupBy("trial_id", "arm", CUSTOMER.key)
+        .agg(F.expr("any(purchase_date BETWEEN start_date AND end_date) AS repeats"))
+    )
+    counts = [
+        *(F.expr(f"count_if(arm = '{arm}') AS {arm}_persons") for arm in ARMS),
+        *(F.expr(f"count_if(arm = '{arm}' AND repeats) AS {arm}_repeaters") for arm in ARMS),
+    ]
+    margin = NORMAL_95_PERCENT * _standard_error()
     return (
-        arms.join(buyers, CUSTOMER.key, "left")
-        .agg(*per_arm)
+        members.groupBy("trial_id")
+        .agg(*counts)
+        .withColumns({f"{arm}_rate": ratio(f"{arm}_repeaters", f"{arm}_persons") for arm in ARMS})
         .withColumn("lift", F.col("test_rate") - F.col("control_rate"))
-        .withColumn("margin", NORMAL_95_PERCENT * F.sqrt(variance))
+        .withColumns({"lift_low": F.col("lift") - margin, "lift_high": F.col("lift") + margin})
+        .withColumn("is_significant", F.expr("lift_low > 0 OR lift_high < 0"))
     )
 
 
-def trial_dry_run(warehouse: Warehouse, recent: Period, seed: str, days: int) -> DataFrame:
-    """The :func:`trial_readout` of a trial placed in the past, in which nobody was contacted.
+def trial_dry_run(warehouse: Warehouse, trial: Trial, power: float = 0.8) -> DataFrame:
+    """One row for a trial placed in the past, in which nobody was contacted.
 
-    Arms are drawn from what was known when ``recent`` ended, and followed for some ``days``. The
-    rates show what to expect untreated, and the margin the least lift that such a trial can see.
+    Arms are drawn from what was known when its recent days ended, and the rates show what to
+    expect untreated. A measured lift counts as significant beyond the ``margin``. A true one must
+    be as large as ``detectable_lift`` to be found with the given ``power``.
     """
-    arms = trial_arms(warehouse, recent, seed, history=Period(date.min, recent.end))
-    follow_up = Period(recent.end + timedelta(1), recent.end + timedelta(days))
-    return trial_readout(warehouse, arms, follow_up)
+    arms = trial_arms(warehouse, trial, history=Period(date.min, trial.recent.end))
+    errors_needed = NORMAL_95_PERCENT + NormalDist().inv_cdf(power)
+    figures = []
+    for arm in ARMS:
+        figures += sum_or_zero(f"{arm}_persons").alias(f"{arm}_persons"), *sums(f"{arm}_rate")
+    return (
+        trial_readout(warehouse, arms)
+        .agg(*figures, *sums("lift"))
+        .withColumn("margin", NORMAL_95_PERCENT * _standard_error())
+        .withColumns({"power": F.lit(power), "detectable_lift": errors_needed * _standard_error()})
+    )
+
+
+def _standard_error() -> Column:
+    """That of the difference between the two arms' rates."""
+    return F.sqrt(sum(ratio(f"{arm}_rate * (1 - {arm}_rate)", f"{arm}_persons") for arm in ARMS))

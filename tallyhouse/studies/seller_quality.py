@@ -10,7 +10,7 @@ from tallyhouse.operators.clustering import k_means
 from tallyhouse.operators.fixed_effects import shrunk_group_means
 from tallyhouse.period import Period
 from tallyhouse.rules import THRESHOLDS, Thresholds
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import materialise, settle, workspace
 from tallyhouse.warehouse.model import Warehouse
 
 
@@ -27,7 +27,9 @@ def adjusted_delivery_days(
         .groupBy(F.col("seller_id").alias("group"), F.col("customer_state").alias("level"))
         .agg(row_count("weight"), F.sum("delivery_days").alias("outcome"))
     )
-    return shrunk_group_means(materialise(cells), shrinkage).select(
+    with workspace(warehouse.spark) as folder:
+        sellers = settle(shrunk_group_means(materialise(cells, folder), shrinkage))
+    return sellers.select(
         F.col("group").alias("seller_id"),
         F.col("weight").alias("orders"),
         ratio("outcome", "weight").alias("avg_delivery_days"),
@@ -46,4 +48,5 @@ def clusters(
         .select("seller_id", "avg_review_score", "avg_delivery_days")
         .dropna()
     )
-    return k_means(materialise(sellers), ["avg_review_score", "avg_delivery_days"], count)
+    with workspace(warehouse.spark) as folder:
+        return settle(k_means(materialise(sellers, folder), sellers.columns[1:], count))

@@ -73,7 +73,7 @@ def test_a_trial_is_drawn_and_later_read_out(spark, shop, tmp_path, output):
     options = ["--output-dir", output, "--recent", "2019-01-01:2019-01-31", "--seed", "winter"]
     assert main(["run", "retention_test_groups", "--data", shop.save(), *options]) == 0
 
-    arms = TableArea(spark, f"{output}/trials").tables()["retention_arms"]
+    arms = TableArea(spark, f"{output}/trials").tables()["trial_assignments"]
     shop.order("2019-02-10", 10, person=arms.where("arm = 'test'").first().customer_unique_id)
     trial = ["--trial", f"{output}/trials", "--period", "2019-02-01:2019-04-30"]
     saved = str(tmp_path / "saved")
@@ -81,6 +81,14 @@ def test_a_trial_is_drawn_and_later_read_out(spark, shop, tmp_path, output):
     assert rows(spark.read.parquet(saved), "test_rate", "control_rate") == [(1, 0)]
 
 
+def test_thresholds_are_options(spark, shop, output):
+    shop.sellers(s1="AA")
+    shop.order("2017-01-10", 10, scores=[2])
+    options = ["--data", shop.save(), "--seller-reviews", "1", "--save-parquet", output]
+    assert main(["run", "worst_sellers", *options]) == 0
+    assert rows(spark.read.parquet(output), "seller_id") == [("s1",)]
+
+
 def test_a_verdict_can_stop_a_scheduler(data):
     assert main(["run", "dq_key_uniqueness", *data, "--fail-if", "NOT passed"]) == 0
     assert main(["run", "dq_status_values", *data, "--fail-if", "missed_by_filters"]) == 1

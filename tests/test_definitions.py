@@ -35,11 +35,11 @@ WITHOUT_DEFINITION = {
     "seller_quality_clusters",
 }
 
-# The jobs that can read a stored warehouse. Distances need postcodes, which only exports have.
+# The jobs that can read a stored warehouse. Postcodes and later exports are not in it.
 ON_WAREHOUSE = set(jobs_in(analysis, measures, report, publish, studies))
 ON_WAREHOUSE |= {"dq_customer_counts", "dq_review_weighting", "dq_shared_orders"}
 ON_WAREHOUSE |= {"dq_coverage_monitor", "dq_month_completeness", "dq_warehouse_keys"}
-ON_WAREHOUSE -= {*WITHOUT_DEFINITION, "delivery_by_distance"}
+ON_WAREHOUSE -= {*WITHOUT_DEFINITION, "delivery_by_distance", "retention_trial_readout"}
 
 CASES = [(data, job) for data in ("sample", "messy", "empty") for job in DEFINITIONS]
 CASES += [("messy_warehouse", job) for job in sorted(ON_WAREHOUSE)]

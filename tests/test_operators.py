@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,13 +18,15 @@ from tallyhouse.functions.columns import row_count, sums
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.numbers import rounded_ratio
 from tallyhouse.functions.text import clauses
-from tallyhouse.operators import design
+from tallyhouse.operators import clustering
 from tallyhouse.operators.clustering import k_means
-from tallyhouse.operators.fixed_effects import flag_effects
+from tallyhouse.operators.fixed_effects import flag_effects, shrunk_group_means
 from tallyhouse.operators.joins import lookup, side_by_side
+from tallyhouse.operators.logistic import fit_logistic
 from tallyhouse.operators.quantiles import exact_median
 from tallyhouse.operators.sampling import deal
 from tallyhouse.period import add_months, first_day, last_day, month_of
+from tallyhouse.sources.scratch import materialise
 from tallyhouse.warehouse.reviews import review_bundles, review_totals, with_bundles
 from tests.comparison import assert_same_rows, rows
 
@@ -115,7 +118,8 @@ def test_distinct_reviews_are_exact_however_many_orders_count_as_crowded(spark,
 
     table = spark.createDataFrame(reviews, "review_id int, order_id int, review_score int")
     holders = spark.createDataFrame(list(held), "holder int, order_id int")
-    totals = review_totals(with_bundles(holders, review_bundles(table, crowded_above)), ["holder"])
+    bundles = review_bundles(table, crowded_above=crowded_above)
+    totals = review_totals(with_bundles(holders, bundles), ["holder"])
     assert rows(totals, "holder", "review_rows", "score_sum", "review_count") == [
         (group, len(own), sum(score for _, score in own) or None, len(dict(own)))
         for group, own in sorted(expected.items())
@@ -123,7 +127,8 @@ def test_distinct_reviews_are_exact_however_many_orders_count_as_crowded(spark,
 
 
 def cluster(spark, points, k):
-    frame = spark.createDataFrame([(n, *map(float, p)) for n, p in enumerate(points)], list("nxy"))
+    numbered = [(n, *map(float, point)) for n, point in enumerate(points)]
+    frame = materialise(spark.createDataFrame(numbered, list("nxy")))
     return np.array([row[1] for row in rows(k_means(frame, ["x", "y"], k), "n", "cluster")])
 
 
@@ -145,6 +150,22 @@ def test_clusters_of_many_points_find_a_small_distant_group(spark):
     assert (cluster(spark, points, 4) == np.repeat([1, 2, 3, 4], sizes)).all()
 
 
+@pytest.mark.parametrize("size", [200, 20_000])
+def test_points_lie_nearest_their_own_mean_at_any_size(spark, size):
+    points = np.random.default_rng(5).random((size, 2))
+    labels, scaled = cluster(spark, points, 4), points / points.std(axis=0)
+    means = np.array([scaled[labels == number].mean(axis=0) for number in (1, 2, 3, 4)])
+    nearest = np.linalg.norm(scaled[:, None] - means, axis=2).argmin(axis=1) + 1
+    assert (nearest == labels).mean() >= 0.999
+    assert cost(points, labels) <= 1.001 * cost(points, (points > 0.5) @ [1, 2])
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MOST_PASSES", 2)
+    with pytest.raises(ArithmeticError):
+        cluster(spark, np.random.default_rng(5).random((200, 2)), 4)
+
+
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert cluster(spark, [(1, 7), (2, 7), (1, 7)], 4).tolist() == [2, 1, 2]
 
@@ -168,6 +189,52 @@ def test_a_flag_has_an_effect_exactly_when_the_controls_leave_it_free(spark, see
     assert astuple(flag_effects(cells)) == pytest.approx((len(flag), *expected))
 
 
-def test_a_model_with_too_many_terms_fails_instead_of_dropping_any(spark):
-    with pytest.raises(ValueError, match="more values"):
-        design.term_totals(spark.range(design.MOST_TERMS + 1), "id", row_count("rows"))
+@pytest.fixture(scope="module")
+def many_levels():
+    """Observations on 5,000 levels, far more than the solver treats as one block."""
+    random, size = np.random.default_rng(6), 30_000
+    columns = {"group": 40, "flag": 2, "outcome": 6}
+    observed = pd.DataFrame({name: random.integers(0, top, size) for name, top in columns.items()})
+    return observed.assign(level=(np.arange(size) % 5_000).astype(str))
+
+
+def test_least_squares_on_many_levels_match_the_direct_solutions(spark, many_levels):
+    cells = materialise(
+        spark.createDataFrame(many_levels.eval("flagged_outcome = flag * outcome"))
+        .groupBy("group", "level")
+        .agg(row_count("weight"), *sums("flag", "outcome", "flagged_outcome"))
+    )
+    groups = np.eye(40)[many_levels.group]
+    outcome = many_levels.outcome - many_levels.outcome.mean()
+
+    def without_levels(columns, penalty):
+        """Taking out the levels instead of the groups leaves a small, dense problem."""
+        totals = pd.DataFrame(columns).groupby(many_levels.level).transform("sum").to_numpy()
+        return columns - totals / (6 + penalty)
+
+    left = without_levels(np.column_stack([many_levels.flag, groups]), 0)
+    direct = np.linalg.lstsq(left, outcome)[0][0]
+    assert flag_effects(cells).within_groups_and_levels == pytest.approx(direct, abs=1e-9)
+
+    left = without_levels(groups, 20)
+    effects = np.linalg.solve(left.T @ groups + 20 * np.eye(40), left.T @ outcome)
+    adjusted = [value for _, value in rows(shrunk_group_means(cells, 20), "group", "adjusted")]
+    assert adjusted == pytest.approx(effects + many_levels.outcome.mean(), abs=1e-9)
+
+
+def test_a_logistic_model_on_many_levels_reaches_its_optimum(spark, many_levels):
+    examples = spark.createDataFrame(many_levels).selectExpr(
+        "array(struct(level AS term, 1D AS value), struct('x' AS term, double(outcome) AS value)) "
+        "AS entries",
+        "1 AS cases",
+        "flag AS hits",
+    )
+    terms = ["x", *map(str, range(5_000))]
+    slope, *of_levels = fit_logistic(materialise(examples), terms, many_levels.flag.mean())
+    level, intercept = many_levels.level.astype(int), 0.0
+    margins = slope * many_levels.outcome + np.array(of_levels)[level]
+    for _ in range(100):
+        errors = 1 / (1 + np.exp(-margins - intercept)) - many_levels.flag
+        intercept -= 4 * errors.mean()
+    assert np.bincount(level, errors) + of_levels == pytest.approx(0, abs=1e-6)
+    assert errors @ many_levels.outcome + slope == pytest.approx(0, abs=1e-6)

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tallyhouse import TableArea
 from tallyhouse.studies import queries
-from tallyhouse.studies.retention import trial_readout
+from tallyhouse.studies.complaints import Cues, theme_of
+from tallyhouse.studies.retention import ASSIGNMENTS, TrialConflict, trial_readout
 from tests.comparison import ask, assert_same_rows, rows
 from tests.marketplace import Line, days
 
@@ -145,16 +147,45 @@ def test_trial_arms_are_even_within_each_state_and_unrelated_to_the_buyer(spark,
     assert rows(queries.retention_test_groups(spark, sample, seed="another trial")) != result
 
 
-def test_a_trial_is_read_out_from_purchases_in_the_follow_up(shop):
+def test_a_trial_is_read_out_from_purchases_in_the_follow_up(shop, output):
     for number in range(8):
         shop.order("2018-06-01", 10, person=f"buyer {number}")
-    arms = shop.run(queries.retention_test_groups)
+    arms = shop.run(queries.retention_test_groups, output)
     tested = [person for person, _, arm in rows(arms) if arm == "test"]
     for person in (tested[0], tested[0], tested[1]):
         shop.order("2018-09-01", 10, person=person)
     shop.order("2018-09-01", 10, person=tested[2], status="canceled")
-    readout = trial_readout(shop.warehouse(), arms, days("2018-08-01", "2018-10-31"))
-    assert rows(readout) == [(4, 0.5, 4, 0, 0.5, approx(0.49))]
+    members = TableArea(shop.spark, output).area("trials").tables()[ASSIGNMENTS]
+    readout = trial_readout(shop.warehouse(), members)
+    assert rows(readout) == [(1, 4, 4, 2, 0, 0.5, 0, 0.5, approx(0.01), approx(0.99), True)]
+
+
+def test_stored_arms_survive_a_rerun_on_newer_data(shop, output):
+    for number in range(40):
+        shop.order("2018-06-01", 10)
+    drawn = rows(shop.run(queries.retention_test_groups, output))
+    del shop.rows["raw_orders"][::7]
+    assert rows(shop.run(queries.retention_test_groups, output)) == drawn
+    with pytest.raises(TrialConflict, match="another id"):
+        shop.run(queries.retention_test_groups, output, seed="autumn")
+    assert shop.run(queries.retention_test_groups, output, seed="autumn", trial_id=2).count() == 34
+    assert rows(shop.run(queries.retention_test_groups, output)) == drawn
+
+
+def test_the_readout_finds_a_planted_lift_and_no_other(shop):
+    for number in range(400):
+        window = "2018-10-01", "2018-10-31", f"u{number}", None
+        shop.add("trial_assignments", 1, "works", *window, ("test", "control")[number // 200])
+        shop.add("trial_assignments", 2, "idle", *window, ("test", "control")[number % 2])
+        bought = "2018-10-31 23:59" if number < 60 or number >= 380 else "2018-11-01"
+        shop.add("later_orders", f"o{number}", f"c{number}", "delivered", bought)
+        shop.add("later_customers", f"c{number}", f"u{number}")
+        shop.add("later_order_items", f"o{number}", 1, "lamp", "s1", 10)
+    readout = shop.run(queries.retention_trial_readout)
+    assert rows(readout, "trial_id", "test_rate", "control_rate", "is_significant") == [
+        (1, 0.3, 0.1, True),
+        (2, 0.2, 0.2, False),
+    ]
 
 
 def test_a_dry_run_draws_its_arms_without_knowing_who_came_back(shop):
@@ -168,6 +199,8 @@ def test_a_dry_run_draws_its_arms_without_knowing_who_came_back(shop):
     readout = shop.run(queries.retention_trial_dry_run).first()
     assert (readout.test_persons, readout.control_persons) == (2, 2)
     assert sorted([readout.test_rate, readout.control_rate]) == [0, 0.5]
+    error = math.sqrt(0.5 * 0.5 / 2)
+    assert readout[-3:] == approx((1.96 * error, 0.8, (1.96 + 0.8416) * error), abs=1e-4)
 
 
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
@@ -203,14 +236,18 @@ def test_longer_promises_are_told_from_faster_deliveries(shop):
         ship(shop, bought, took, promised)
     padded = shop.run(queries.delivery_promise_trend).where("looks_padded")
     assert rows(padded, "year_month", "on_time_rate", "within_standard_rate") == [("2017-02", 1, 0)]
+    february = shop.run(queries.delivery_promise_trend, days("2017-02-01", "2017-02-28"))
+    assert rows(february) == rows(padded)
 
 
 def test_a_proposed_promise_never_sees_the_months_that_it_is_tried_on(shop):
     shop.sellers(near="AA", far="BB")
     for took in range(1, 21):
-        ship(shop, "2018-04-30", took, 30)
+        ship(shop, "2018-03-01", took, 30)
     for _ in range(10):
-        ship(shop, "2018-04-30", 40, 30, seller="far")
+        ship(shop, "2018-03-01", 40, 30, seller="far")
+        # Bought before the trial, but still under way when it began.
+        ship(shop, "2018-04-01", 30, 30)
     ship(shop, "2018-05-01", 18, 30)
     ship(shop, "2018-05-01", 25, 30)
     ship(shop, "2018-05-01", 35, 30, seller="far")
@@ -229,6 +266,7 @@ def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
         ("fragile", 2, "Hello, " * 5_000 + "and NO  reply", 5),
         ("smelly", 1, "Hello. Smells of fish", 20),
         ("smelly", 1, "my cat sneezed", 1),
+        ("smelly", 1, "The. Large, it was", 5),
         ("liked", 5, "Hello, delivery was quick", 40),
         ("liked", 1, "Hello, arrived late", 3),
         ("small", 1, "It broke at once", 19),
@@ -244,6 +282,27 @@ def test_complaints_are_told_from_filler_and_sorted_by_failure(shop):
         ("fragile", "product", 1, 15, 0.75, "it broke at once"),
         ("smelly", "other", 1, 20, 1.0, "smells of fish"),
     ]
+    own = shop.run(queries.review_failure_themes, cues={"odour": Cues("smell, stink")})
+    assert rows(own, "seller_id", "theme") == [("fragile", "other"), ("smelly", "odour")]
+
+
+def test_themes_follow_everyday_wording(spark):
+    # Made up for this test.
+    expected = {
+        "damaged": "product",
+        "it does not work": "product",
+        "the kettle doesn’t work": "product",
+        "my phone arrived broken": "product",
+        "wrong item": "fulfilment",
+        "the parcel never arrived": "fulfilment",
+        "two screws were missing": "fulfilment",
+        "nothing like the pictures": "listing",
+        "the box said leather but it is fake": "listing",
+        "they ignored my messages about the delivery": "communication",
+        "i would not buy it again": "other",
+    }
+    clauses = spark.createDataFrame(list(expected), "string")
+    assert dict(clauses.select("value", theme_of(clauses.value)).collect()) == expected
 
 
 @pytest.mark.parametrize(
