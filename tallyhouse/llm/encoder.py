@@ -55,7 +55,8 @@ class Encoder:
         common = self._encode_together(words.dictionary.filter(is_common))
         others = self._encode_each(words.dictionary.filter(pc.invert(is_common)))
         places = pc.sort_indices(pc.array_sort_indices(is_common, order="descending"))
-        id_bounds, ids = _flatten(pa.concat_arrays([common, others]).take(places).take(words.indices))
+        of_distinct = pa.concat_arrays([common, others]).take(places)
+        id_bounds, ids = _flatten(of_distinct.take(words.indices))
         return _cut(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:

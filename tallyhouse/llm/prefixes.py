@@ -1,4 +1,4 @@
-"""Signatures from token-combination prefixes, after Wang, Xiao, Qin, Wang, Zhang and Ishikawa (2016).
+"""Signatures from token-combination prefixes, after Wang et al. (2016).
 
 The tokens of a set are ordered from rare to frequent and fall into classes. In class 1 each token
 is a signature; in class k, each combination of k tokens is, since frequent tokens say little one
@@ -62,13 +62,15 @@ class PrefixScheme:
         lowest, highest = self._tier(least_overlap), self._tier(sets.sizes)
         for step in range((highest - lowest).max(initial=0) + 1):
             groups = self._groups(lowest + step)
-            needed = np.where(lowest + step <= highest, sets.sizes - least_overlap + 1, 0)
-            # Most prefixes end among the rare tokens, and need no extension.
-            last = order[np.minimum(sets.starts + needed - 1, len(order) - 1)[sets.sizes > 0]]
-            is_extended = np.zeros(len(needed), bool)
-            is_extended[sets.sizes > 0] = frequency[last] > min(self.class_limits, default=0)
-            lengths = np.minimum(needed + is_extended * groups * self._slack, sets.sizes)
-            owner, position = _enumerate(np.where(needed > 0, lengths, 0))
+            in_tier = (lowest + step <= highest) & (sets.sizes > 0)
+            needed = np.where(in_tier, sets.sizes - least_overlap + 1, 0)
+            # A prefix that would end on a rare token needs no extension, as most do not.
+            (takes_part,) = np.nonzero(needed)
+            last_count = frequency[order[(sets.starts + needed - 1)[takes_part]]]
+            extended = takes_part[last_count > min(self.class_limits, default=0)]
+            lengths = needed.copy()
+            lengths[extended] += groups[extended] * self._slack
+            owner, position = _enumerate(np.minimum(lengths, sets.sizes))
             chosen = order[sets.starts[owner] + position]
             yield from self._combine(
                 owner, sets.hashes[chosen], frequency[chosen], sets.sizes, needed, groups
@@ -84,8 +86,10 @@ class PrefixScheme:
         return (np.frexp(np.maximum(sizes, 1))[1].astype(np.int64) - 1) // 2
 
     def _groups(self, tier: np.ndarray) -> np.ndarray:
-        """About one group for each token that may be missing, but no more than the smallest set
-        of the tier can afford. With none, all tokens are taken singly."""
+        """About one group for each token that may be missing. With none, all are taken singly.
+
+        There are never so many that the smallest set of the tier could run out of tokens.
+        """
         least_size = 4**tier
         affordable = (least_size * self.percent // 100 - 1) // max(self._slack, 1)
         return np.clip(1 + 2 * least_size * (100 - self.percent) // 100, 0, affordable.clip(0))
@@ -135,7 +139,7 @@ def _rarest_first(sets: ShingleSets, frequency: np.ndarray) -> np.ndarray:
 
 
 def _enumerate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index as often as its count says, and beside it the numbers from 0 to below the count."""
+    """Each index as often as its count says, and beside it the number of the repeat, from 0."""
     index = np.repeat(np.arange(len(counts)), counts)
     return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
 

@@ -8,11 +8,9 @@ import numpy as np
 
 from tallyhouse.llm.shingles import ShingleSets, is_run_start
 
+# So few ones add up exactly in single precision.
 SHINGLES_PER_PRODUCT = 2048
 
-# A set's few thousand ones are added exactly in single precision, and the sums kept as integers.
-PRODUCT_TYPE = np.float32
-
 
 def similar_matrix(sets: ShingleSets, percent: int) -> np.ndarray:
     """Whether each two different sets have at least ``percent`` of their union in common."""
@@ -25,11 +23,11 @@ def similar_matrix(sets: ShingleSets, percent: int) -> np.ndarray:
     overlap = np.zeros((count, count), np.int32)
     starts = np.flatnonzero(is_run_start(columns // SHINGLES_PER_PRODUCT))
     for start, end in zip(starts, [*starts[1:], len(columns)]):
-        holds = np.zeros((count, columns[end - 1] - columns[start] + 1), PRODUCT_TYPE)
+        holds = np.zeros((count, columns[end - 1] - columns[start] + 1), np.float32)
         holds[rows[start:end], columns[start:end] - columns[start]] = 1
         overlap += (holds @ holds.T).astype(np.int32)
     np.fill_diagonal(overlap, 0)
-    return overlap * np.int64(100 + percent) >= np.add.outer(*[sets.sizes * percent] * 2)
+    return overlap * np.int64(100 + percent) >= percent * np.add.outer(sets.sizes, sets.sizes)
 
 
 def spanning_pairs(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,6 +32,8 @@ VARIABLE_FORMS = {
 }
 RARE, SIMILAR = "*", "~"
 
+NODE = ("host", "template")
+BRANCH = (*NODE, "segment")
 COUNTS = ("n_urls", "n_labelled", "n_bad")
 VERDICT = ("host", "path", "rule", "verdict", "template", "purity")
 
@@ -56,7 +58,7 @@ class TemplateTree:
     depth: int = 4
     # A branch with fewer addresses is rare.
     min_support: int = 5
-    # A branch differs if its share of bad pages is off by this much, and by this many standard errors.
+    # A branch differs if its share of bad pages is off by so much, and by so many standard errors.
     min_difference: float = 0.1
     min_z_score: float = 2.5
     # How many labels the rest of the host is worth to a template, and the corpus to a host.
@@ -114,30 +116,29 @@ def _fold(shapes: DataFrame, tree: TemplateTree, work: str) -> DataFrame:
     """Give each shape its ``template``, one level after the other."""
     levels = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
     shapes = shapes.withColumn("template", F.lit(""))
-    node = ["host", "template"]
     for level in range(levels):
         stepped = shapes.withColumn("segment", F.get("shape", level))
-        branches = stepped.where("segment IS NOT NULL").groupBy(*node, "segment").agg(*sums(*COUNTS))
+        branches = stepped.where("segment IS NOT NULL").groupBy(*BRANCH).agg(*sums(*COUNTS))
         frequent = materialise(branches.where(F.col("n_urls") >= tree.min_support), work)
-        named = salted_join(stepped, _branch_names(frequent, node, tree), [*node, "segment"], "left")
+        named = salted_join(stepped, _branch_names(frequent, tree), BRANCH, "left")
         step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit(RARE)))
         longer = named.withColumn("template", F.concat_ws("/", "template", step))
         shapes = materialise(longer.drop("segment", "name"), work)
     return shapes.replace("", "/", "template")
 
 
-def _branch_names(branches: DataFrame, node: list[str], tree: TemplateTree) -> DataFrame:
+def _branch_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """The name under which each frequent branch goes on."""
     rate = F.try_divide("n_bad", "n_labelled")
     # Rounded rates take few values, so that the median needs little memory however many there are.
-    siblings = branches.groupBy(*node).agg(
+    siblings = branches.groupBy(*NODE).agg(
         F.median(F.round(rate, 2)).alias("typical"), row_count("n_siblings")
     )
     gap, between = F.abs(rate - F.col("typical")), (rate + F.col("typical")) / 2
     error = F.sqrt(F.try_divide(between * (1 - between), "n_labelled"))
     differs = (gap >= tree.min_difference) & (gap >= tree.min_z_score * error)
     name = F.when(differs | (F.col("n_siblings") == 1), F.col("segment")).otherwise(SIMILAR)
-    return salted_join(branches, siblings, node).select(*node, "segment", name.alias("name"))
+    return salted_join(branches, siblings, NODE).select(*BRANCH, name.alias("name"))
 
 
 def _with_purity(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -149,11 +150,11 @@ def _with_purity(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     corpus = shapes.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()[0] or 0.0
     hosts = shapes.groupBy("host").agg(*summed({"all_bad": "n_bad", "all_labelled": "n_labelled"}))
     rest_of_host = smoothed("all_bad - n_bad", "all_labelled - n_labelled", corpus)
-    templates = shapes.groupBy("host", "template").agg(*sums(*COUNTS))
+    templates = shapes.groupBy(*NODE).agg(*sums(*COUNTS))
     purity = salted_join(templates, hosts, "host").select(
-        "host", "template", smoothed("n_bad", "n_labelled", rest_of_host).alias("purity")
+        *NODE, smoothed("n_bad", "n_labelled", rest_of_host).alias("purity")
     )
-    return salted_join(shapes.drop(*COUNTS), purity, ["host", "template"])
+    return salted_join(shapes.drop(*COUNTS), purity, NODE)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
