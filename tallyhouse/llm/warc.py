@@ -31,7 +31,9 @@ BATCH_BYTES = 8 << 20
 MIN_REVISIT_BYTES = 1000
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 NO_ADDRESS = "about:blank"
 
 RECORD = pa.schema(

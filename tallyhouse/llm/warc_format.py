@@ -12,6 +12,8 @@ VERSION_START = b"WARC/"
 BLANK_LINE = b"\r\n\r\n"
 REQUIRED_FIELDS = {"warc-type", "warc-record-id", "content-length"}
 
+# How much is fetched from the store at a time, and how much of that is scanned or inflated.
+FETCH_BYTES = 1 << 21
 READ_BYTES = 1 << 14
 
 # An archive inside a payload can show through where it was stored without compression. Such a
@@ -34,26 +36,41 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """The block without its HTTP header. Transfer and content encodings are left as they are."""
+        """The block without its HTTP header. Transfer and content encodings are not undone."""
         is_http = self.fields.get("content-type", "").startswith("application/http")
         return self.block.partition(BLANK_LINE)[2] if is_http else self.block
 
 
+class _ReadAhead:
+    """Serves small reads from large ones, since each read of a remote store is a request."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.size = file.size()
+        self._file, self._start, self._data = file, 0, b""
+
+    def read_at(self, count: int, offset: int) -> bytes:
+        if offset < self._start or min(offset + count, self.size) > self._start + len(self._data):
+            self._start, self._data = offset, self._file.read_at(FETCH_BYTES, offset)
+        return self._data[offset - self._start : offset - self._start + count]
+
+
 def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record as one gzip member. Null fields are left out; line breaks are percent-encoded."""
     fields = {**fields, "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    header = "\r\n".join(["WARC/1.1", *(x.replace("\r", "%0D").replace("\n", "%0A") for x in lines)])
+    unbroken = (line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
+    header = "\r\n".join(["WARC/1.1", *unbroken])
     packer = zlib.compressobj(wbits=GZIP_FORMAT)
     return packer.compress(header.encode() + BLANK_LINE + block + BLANK_LINE) + packer.flush()
 
 
-def records_starting_in(file: pa.NativeFile, start: int, end: int) -> Iterator[Record]:
+def records_starting_in(archive: pa.NativeFile, start: int, end: int) -> Iterator[Record]:
     """The records whose first byte lies from ``start`` to just before ``end``.
 
     Reading goes on a little beyond the range. Damage just after it is thus reported here, where
     the next range would take the records before the damage for a payload's and pass them over.
     """
+    file = _ReadAhead(archive)
     position = _first_record(file, start, end) if start else 0
     if position is None:
         return
@@ -62,11 +79,11 @@ def records_starting_in(file: pa.NativeFile, start: int, end: int) -> Iterator[R
             break
         position = record.end
         yield record
-    if position < min(end, file.size()) or not _is_files_own(file, position):
+    if position < min(end, file.size) or not _is_files_own(file, position):
         raise DamagedArchive(f"no valid record follows, at or shortly after byte {position}")
 
 
-def _first_record(file: pa.NativeFile, start: int, end: int) -> int | None:
+def _first_record(file: _ReadAhead, start: int, end: int) -> int | None:
     for offset in range(start, end, READ_BYTES):
         chunk = file.read_at(min(READ_BYTES, end - offset) + len(GZIP_MAGIC) - 1, offset)
         found = -1
@@ -76,12 +93,12 @@ def _first_record(file: pa.NativeFile, start: int, end: int) -> int | None:
     return None
 
 
-def _is_files_own(file: pa.NativeFile, offset: int) -> bool:
-    goal = min(offset + LONGEST_STORED_BLOCK + 1, file.size())
+def _is_files_own(file: _ReadAhead, offset: int) -> bool:
+    goal = min(offset + LONGEST_STORED_BLOCK + 1, file.size)
     return offset == goal or any(record.end >= goal for record in _run_from(file, offset))
 
 
-def _run_from(file: pa.NativeFile, offset: int) -> Iterator[Record]:
+def _run_from(file: _ReadAhead, offset: int) -> Iterator[Record]:
     """The records that follow one another from ``offset``, up to anything that is not one."""
     unread = b""
     while True:
