@@ -1,6 +1,6 @@
 """Conventions that the corpus operators share."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` cuts at.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# What a task does to its rows.
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet`` of an input folder."""
@@ -23,6 +26,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def texts_of(documents: DataFrame) -> DataFrame:
+    """Just the ``doc_id`` and the ``text``, which is never null."""
+    return documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+
+
 def whole_row(frame: DataFrame, *without: str) -> Column:
     """A frame's columns as one struct, in which no name can clash with a working column."""
     names = [name.replace("`", "``") for name in frame.columns if name.lower() not in without]

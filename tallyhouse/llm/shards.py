@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import storage
 from tallyhouse.llm.encoder import ID_TYPE
 from tallyhouse.llm.feistel import FeistelPermutation
+from tallyhouse.llm.frames import BatchMap, texts_of
 from tallyhouse.llm.packing import Evolution, pack, without_ids
-from tallyhouse.llm.tokens import SEQUENCE_LENGTH, Vocabulary, token_pieces
+from tallyhouse.llm.tokens import SEQUENCE_LENGTH, Vocabulary, piece_encoder, token_pieces
 from tallyhouse.sources.scratch import materialise, workspace
 
 SEQUENCES_PER_READ = 512
@@ -76,12 +77,17 @@ def write_shards(
     rows are written like any others, other columns are ignored, and no rows give no shards.
     """
     storage.require_unused(folder)
-    pieces = token_pieces(documents, vocabulary, layout.sequence_length)
-    with workspace(documents.sparkSession) as work:
-        pieces = pieces if rereadable else materialise(pieces, work)
+    spark, length = documents.sparkSession, layout.sequence_length
+    pieces = token_pieces(documents, vocabulary, length)
+    with workspace(spark) as work:
+        if rereadable:
+            source, to_pieces = texts_of(documents), piece_encoder(spark, vocabulary, length)
+        else:
+            pieces = materialise(pieces, work)
+            source, to_pieces = pieces.select("ids"), iter
         whereabouts = {"origin": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
         located = without_ids(pieces).withColumns(whereabouts)
-        placed = pack(located, layout.sequence_length, evolution)
+        placed = pack(located, length, evolution)
         layout = replace(
             layout,
             n_sequences=placed.agg(F.max("sequence_id") + 1).first()[0] or 0,
@@ -89,7 +95,7 @@ def write_shards(
         )
         _write_index(placed, folder, layout)
         if layout.n_shards:
-            _write_files(_with_positions(pieces, folder, layout), folder, layout)
+            _write_files(_with_positions(source, to_pieces, folder, layout), folder, layout)
     with storage.create_file(f"{folder}/manifest.json") as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())
     return layout
@@ -144,7 +150,9 @@ def _write_index(placed: DataFrame, folder: str, layout: ShardLayout) -> None:
     index.write.partitionBy("origin").parquet(f"{folder}/index")
 
 
-def _with_positions(pieces: DataFrame, folder: str, layout: ShardLayout) -> DataFrame:
+def _with_positions(
+    source: DataFrame, to_pieces: BatchMap, folder: str, layout: ShardLayout
+) -> DataFrame:
     """The stored form of each piece's ids, with their position in the whole run of sequences.
 
     Each task reads its own part of the index, since a join would shuffle all ids a second time.
@@ -154,7 +162,7 @@ def _with_positions(pieces: DataFrame, folder: str, layout: ShardLayout) -> Data
         own_part = f"{folder}/index/origin={TaskContext.get().partitionId()}"
         index = storage.read_numbers(own_part, ["row", "ids_crc32", "slot", "offset"])
         index = index.sort_by("row")
-        for batch in batches:
+        for batch in to_pieces(batches):
             places, index = index[: len(batch)], index[len(batch) :]
             pieces = batch["ids"].to_pylist()
             if list(map(zlib.crc32, pieces)) != places["ids_crc32"].to_pylist():
@@ -165,7 +173,7 @@ def _with_positions(pieces: DataFrame, folder: str, layout: ShardLayout) -> Data
         if len(index):
             raise RuntimeError("documents went missing between two reads")
 
-    return pieces.select("ids").mapInArrow(locate, "position long, ids binary")
+    return source.mapInArrow(locate, "position long, ids binary")
 
 
 def _write_files(fragments: DataFrame, folder: str, layout: ShardLayout) -> None:

@@ -7,19 +7,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.encoder import ID_TYPE, Encoder
-from tallyhouse.llm.frames import as_batch, or_empty, text_batches
+from tallyhouse.llm.frames import BatchMap, as_batch, text_batches, texts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 2048
 
 # How much text a task encodes at once. Larger batches repeat more words, but need more memory.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 6 << 20
 
 PIECE = pa.schema(
     {
@@ -32,6 +31,11 @@ PIECE = pa.schema(
 )
 
 
+def vocabulary_path(name: str) -> str:
+    """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and how documents are written in its ids.
@@ -46,8 +50,7 @@ class Vocabulary:
 
     def definition(self) -> str:
         """The content of the file."""
-        path = self.path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        return Path(path).read_text("utf-8")
+        return Path(self.path or vocabulary_path(DEFAULT_VOCABULARY)).read_text("utf-8")
 
     def size(self) -> int:
         """One more than the greatest id that a document can hold."""
@@ -64,7 +67,13 @@ def token_pieces(
     can be shorter than ``max_length``. A null or empty text gives one piece with just the end id.
     Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(vocabulary.definition())
+    encode = piece_encoder(documents.sparkSession, vocabulary, max_length)
+    return texts_of(documents).mapInArrow(encode, from_arrow_schema(PIECE))
+
+
+def piece_encoder(spark: SparkSession, vocabulary: Vocabulary, max_length: int) -> BatchMap:
+    """What a task of ``token_pieces`` does, for one that goes on to do more with the pieces."""
+    definition = spark.sparkContext.broadcast(vocabulary.definition())
     end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +87,7 @@ def token_pieces(
             ]
             yield as_batch(pieces, PIECE)
 
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(encode, from_arrow_schema(PIECE))
+    return encode
 
 
 def _pieces(ids: bytes, max_length: int) -> Iterator[tuple[int, int, int, bytes]]:
