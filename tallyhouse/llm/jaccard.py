@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count
 from tallyhouse.llm.components import component_roots
-from tallyhouse.llm.frames import or_empty, text_batches
+from tallyhouse.llm.frames import text_batches, texts_of
 from tallyhouse.llm.prefixes import COUNT_CELLS, PrefixScheme, cells_of
 from tallyhouse.llm.shingles import shingle_sets
 from tallyhouse.llm.tiles import similar_matrix, spanning_pairs
@@ -115,7 +115,7 @@ class _SelfJoin:
 
     def __init__(self, documents: DataFrame, similarity: Similarity, work: str):
         self.similarity, self.work = similarity, work
-        self.texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+        self.texts = texts_of(documents)
         columns = "doc_id long, n_shingles long, digest binary, slice long, counts binary"
         census = self.texts.mapInArrow(partial(_take_census, similarity.words), columns)
         census = materialise(census, work)
@@ -166,15 +166,15 @@ class _SelfJoin:
         The holders of a signature are sorted by size, and a new run starts at one that is beyond
         the reach of all before it. A crowded signature is one run, found by an aggregate.
         """
-        signatures = self._signatures().withColumn("member", F.struct("size", "doc_id"))
-        alone = F.when(F.col("is_crowded"), F.col("doc_id"))
-        holders = Window.partitionBy("signature", alone).orderBy("size", "doc_id")
+        signatures = self._signatures().withColumn("alone", F.expr("if(is_crowded, doc_id, NULL)"))
+        member = F.struct("size", "doc_id").alias("member")
+        holders = Window.partitionBy("signature", "alone").orderBy("size", "doc_id")
         up_to = partial(holders.rowsBetween, Window.unboundedPreceding)
         starts_run = F.col("size") > F.coalesce(F.max("reach").over(up_to(-1)), F.lit(0))
-        pivot = F.last(F.when(F.col("starts_run"), F.col("member")), True).over(up_to(0))
+        pivot = F.last(F.when(F.col("starts_run"), member), True).over(up_to(0))
         runs = signatures.withColumn("starts_run", starts_run).withColumn("pivot", pivot)
         crowd = F.when(F.col("is_crowded"), F.col("signature")).alias("crowd")
-        runs = runs.where("is_crowded OR NOT starts_run").select(crowd, "pivot", "member")
+        runs = runs.where("is_crowded OR NOT starts_run").select(crowd, "pivot", member)
         runs = materialise(runs, self.work)
 
         crowded = runs.where("crowd IS NOT NULL").drop("pivot")
