@@ -66,15 +66,16 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case, and texts are read
-    whole. A text with too few words is one shingle. A null text or one without words links with
-    nothing. A row without an id takes no part and has no component. Rows with the same id are all
-    returned, and are one node. Other columns are ignored, and no rows give no rows.
+    whole. A text with too few words is one shingle, and shingles are compared as 64-bit hashes.
+    A null text or one without words links with nothing. A row without an id takes no part and has
+    no component. Rows with the same id are all returned, and are one node. Other columns are
+    ignored, and no rows give no rows.
     """
     with workspace(documents.sparkSession) as work:
         join = _SelfJoin(documents, similarity, work)
         members = join.neighbourhoods()
-        links = materialise(join.verify(_ring_tiles(members)).union(join.aliases()).distinct(), work)
-        roots = component_roots(links, work)
+        links = join.verify(_ring_tiles(members)).union(join.aliases())
+        roots = component_roots(materialise(links.distinct(), work), work)
         large = members.where(F.col("blocks") > WHOLE_RING)
         if not large.isEmpty():
             further = join.verify(_open_tiles(_mark_settled(large, roots, work), work))
@@ -90,14 +91,15 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and the ``representative`` of each document's set.
 
-    A link is a ``high`` and a ``low`` representative. Near copies all link with each other, so
-    prefer ``near_duplicate_groups`` where groups will do. The odd cases are the same.
+    A link is a ``high`` and a ``low`` representative. Each document also gets ``n_links``, the
+    number of other rows that it links with, copies included. Near copies all link with each other,
+    so prefer ``near_duplicate_groups`` where groups will do. The odd cases are the same.
     """
     with workspace(documents.sparkSession) as work:
         join = _SelfJoin(documents, similarity, work)
         tiles = _open_tiles(join.neighbourhoods().withColumn("is_settled", F.lit(False)), work)
-        links = join.verify(tiles, every_link=True).distinct()
-        return settle(links), settle(join.classes.select("doc_id", "n_shingles", "representative"))
+        links = materialise(join.verify(tiles, every_link=True).distinct(), work)
+        return settle(links), settle(_with_link_counts(join.classes, links))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -124,7 +126,8 @@ class _SelfJoin:
 
     def aliases(self) -> DataFrame:
         """Links that make one node of rows with the same id but different texts."""
-        uses = self.classes.groupBy("doc_id").agg(F.min("representative").alias("low"), row_count("n"))
+        least = F.min("representative").alias("low")
+        uses = self.classes.groupBy("doc_id").agg(least, row_count("n"))
         repeated = salted_join(self.classes, uses.where("n > 1"), "doc_id")
         pairs = repeated.selectExpr("explode(array(doc_id, representative)) AS high", "low")
         return pairs.where("high > low")
@@ -227,12 +230,14 @@ def _take_census(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _total_counts(slices: DataFrame) -> np.ndarray:
     cells = COUNT_CELLS // COUNT_SLICES
 
-    def add_up(key: tuple, parts: pa.Table) -> pa.Table:
+    def add_up(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, np.int64)
-        for part in parts["counts"]:
+        for part in (part for batch in batches for part in batch["counts"]):
             total += np.frombuffer(pa.decompress(part.as_buffer(), 4 * cells, "zstd"), np.uint32)
         saturated = total.clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
-        return pa.table({"slice": key, "counts": [saturated.tobytes()]})
+        yield pa.record_batch({"slice": key, "counts": [saturated.tobytes()]})
 
     counts = np.zeros((COUNT_SLICES, cells), np.uint32)
     for number, total in slices.groupBy("slice").applyInArrow(add_up, slices.schema).collect():
@@ -248,6 +253,16 @@ def _with_representatives(census: DataFrame) -> DataFrame:
     )
 
 
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    sizes = classes.groupBy(F.col("representative").alias("partner")).agg(row_count("rows"))
+    both_ways = links.selectExpr("stack(2, high, low, low, high) AS (representative, partner)")
+    partners = both_ways.union(sizes.select("partner", "partner"))
+    reached = salted_join(partners, sizes, "partner", spread_by="representative")
+    counts = reached.groupBy("representative").agg((F.sum("rows") - 1).alias("n_links"))
+    counted = salted_join(classes, counts, "representative", "left", "doc_id")
+    return counted.select(*classes.columns, F.zeroifnull("n_links").alias("n_links"))
+
+
 def _blocks(weight: Column | str) -> Column:
     """How many blocks some members fill. Decimals add up alike in any order."""
     return F.ceil(F.sum(F.coalesce(weight, F.lit(0.0)).cast("decimal(10, 9)"))).cast("long")

@@ -1,6 +1,7 @@
 """The Jaccard join, against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -110,7 +111,10 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, families, similarity,
 def test_pairs_and_membership_lose_no_link(spark, families):
     links, membership = jaccard.similar_pairs(documents(spark, families), STRAINED)
     stands_for = dict(rows(membership, "doc_id", "representative"))
-    ends = (sorted(map(stands_for.get, link)) for link in all_links(families, STRAINED))
+    expected = all_links(families, STRAINED)
+    degrees = Counter(doc_id for link in expected for doc_id in link)
+    assert rows(membership, "doc_id", "n_links") == [(n, degrees[n]) for n in sorted(stands_for)]
+    ends = (sorted(map(stands_for.get, link)) for link in expected)
     assert rows(links) == sorted({(high, low) for low, high in ends if high != low})
 
 
