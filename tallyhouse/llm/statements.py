@@ -11,9 +11,11 @@ WITH texts AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
-        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS content
-    FROM texts
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+    ) AS content
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+    QUALIFY len(content) = 8
 ),
 repeated AS (
     SELECT doc_id, count(DISTINCT start + step) AS n_repeat_words
@@ -72,10 +74,11 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]
-    ) AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order) AS shingle
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY start)
+    QUALIFY start = 1 OR lead(word, 2) OVER in_order IS NOT NULL
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
