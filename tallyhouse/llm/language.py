@@ -96,6 +96,19 @@ def identify_language(rows: DataFrame, model: TextModel, fusion: Fusion = Fusion
         return settle(labelled.withColumn("kept", kept).select("row.*", *VERDICT))
 
 
+def keep_identified(documents: DataFrame, model: TextModel, fusion: Fusion = Fusion()) -> DataFrame:
+    """The documents that ``identify_language`` keeps, with the language found as their ``lang``.
+
+    A document declares nothing, and its ``source`` serves as its host. Other columns stay.
+    """
+    key = F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("key")
+    rows = documents.select(key, "text", F.col("source").alias("host"), F.lit("").alias("declared"))
+    kept = identify_language(rows, model, fusion).where("kept").select("key", "language").distinct()
+    found = salted_join(documents.select(whole_row(documents).alias("row"), key), kept, "key")
+    relabelled = F.col("row").withField("lang", F.col("language"))
+    return found.select(relabelled.alias("row")).select("row.*")
+
+
 def _score(rows: DataFrame, model: TextModel) -> DataFrame:
     """Each row's text evidence, and its declaration as the number of a language, or else 0."""
     shared = rows.sparkSession.sparkContext.broadcast(vars(model))
