@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import read_table, whole_row
 from tallyhouse.llm.jaccard import Similarity, drop_near_duplicates
-from tallyhouse.llm.language import identify_language
+from tallyhouse.llm.language import keep_identified
 from tallyhouse.llm.language_model import fit_text_model
 from tallyhouse.llm.mixing import MixTarget, mix_sources
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import clean_documents
-from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.scratch import materialise, settle, workspace
 
 NEAR_COPIES = Similarity(words=5, percent=80)
@@ -34,13 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The model learns from the labels of the folder's documents. A source serves as a host.
     """
-    key = F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("key")
-    evidence = docs.select(key, "text", F.col("source").alias("host"), F.lit("").alias("declared"))
-    verdicts = identify_language(evidence, fit_text_model(read_table(spark, sf_dir, "documents")))
-    kept = verdicts.where("kept").select("key", "language").distinct()
-    found = salted_join(docs.select(whole_row(docs).alias("row"), key), kept, "key")
-    relabelled = F.col("row").withField("lang", F.col("language"))
-    return found.select(relabelled.alias("row")).select("row.*")
+    return keep_identified(docs, fit_text_model(read_table(spark, sf_dir, "documents")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
