@@ -83,14 +83,14 @@ def read_export(
     declared = StructType.fromDDL(schema)
     reader = spark.read.options(
         **DIALECT,
-        lineSep=None if splittable else _line_end(spark, path),
-        multiLine=not splittable,
         mode="FAILFAST",
         enforceSchema=False,
         # Spark turns both an empty field and this text into null. Left at its default of "",
         # it would take quoted empty text with it.
         nullValue=uuid4().hex,
     )
+    if not splittable:
+        reader = reader.options(multiLine=True, lineSep=_line_end(spark, path))
     header = reader.csv(path).columns if layout.extra_columns else declared.names
     as_text = StructType([StructField(name, StringType()) for name in header])
     return reader.schema(as_text).csv(path).select(*map(_typed, declared))

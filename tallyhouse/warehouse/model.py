@@ -187,7 +187,7 @@ class Warehouse:
 
     def _sums_by_order(self, period: Period | None) -> bool:
         """Whether an order's amounts are best taken from :meth:`orders` rather than from lines."""
-        return False
+        return set(AMOUNTS).issubset(self._fact("fact_orders", period).columns)
 
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         rows = self.tables[name]
@@ -227,9 +227,6 @@ class _WorkingCopy(Warehouse):
     def review_bundles(self, period: Period | None) -> DataFrame:
         return self._bundles if self._covers(period) else super().review_bundles(period)
 
-    def _sums_by_order(self, period: Period | None) -> bool:
-        return self._covers(period)
-
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         if self._covers(period):
             return _purchased_in(self._copies[name], period)

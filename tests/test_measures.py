@@ -12,7 +12,7 @@ from tallyhouse.measures import MEASURES, Measure, Scope, ScopeError, formatted
 from tallyhouse.measures.evaluation import GROUPING_COLUMNS
 from tallyhouse.measures.queries import measures_all_by_any_grouping, measures_period_shift
 from tallyhouse.period import last_day, month_of
-from tallyhouse.rules import Thresholds
+from tallyhouse.rules import CALENDAR, Thresholds
 from tallyhouse.sources.raw import read_raw
 from tests.comparison import assert_same_rows, records, rows
 from tests.marketplace import Line, days
@@ -166,7 +166,7 @@ def test_all_measures_under_one_setting(request, spark, brute_force, source, sel
 
 @pytest.mark.parametrize("by", [["customer_state"], ["category"]])
 def test_all_measures_under_every_saved_setting(spark, messy, brute_force, by):
-    result = measures_all_by_any_grouping(spark, messy, by=by).collect()
+    result = measures_all_by_any_grouping(spark, messy, by=by, calendar=CALENDAR).collect()
     for setting in read_raw(spark, messy)["report_selections"].collect():
         selection = Selection(Period(setting.start_date, setting.end_date), *setting[3:])
         own = [row for row in result if row.selection_id == setting.selection_id]
