@@ -1,6 +1,5 @@
 """The likelihood of a text in each language, from hashed byte n-grams."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +22,9 @@ UNSEEN_SHARE = 0.05
 # A model takes half a megabyte per language, and is broadcast.
 MAX_LANGUAGES = 512
 
+# So many times the wanted examples are drawn, since copies and chance leave fewer.
+OVERDRAW = 2
+
 # A long text is scored this many n-grams at a time.
 NGRAMS_PER_STEP = 1 << 15
 
@@ -60,9 +62,7 @@ def fit_text_model(labelled: DataFrame, examples_per_language: int = 500) -> Tex
     the undetermined class.
     """
     usable = labelled.select("lang", "text").where(~F.col("lang").isin("", UNDETERMINED))
-    examples = top_k_per_group(
-        usable.where("text != ''"), ["lang"], examples_per_language, F.xxhash64("text")
-    )
+    examples = _draw_examples(usable.where("text != ''"), examples_per_language)
 
     def count(key: tuple, group: pa.Table) -> pa.Table:
         counts = np.zeros(CELLS)
@@ -72,13 +72,22 @@ def fit_text_model(labelled: DataFrame, examples_per_language: int = 500) -> Tex
         return pa.table({"lang": key, "model": [np.log(ratios).astype("<f4").tobytes()]})
 
     models = examples.groupBy("lang").applyInArrow(count, "lang string, model binary")
-    found = models.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values; it should hold language codes")
+    found = sorted(models.collect())
     columns = [np.zeros(CELLS, np.float32), *(np.frombuffer(row.model, "<f4") for row in found)]
     return TextModel((UNDETERMINED, *(row.lang for row in found)), np.column_stack(columns))
 
 
+def _draw_examples(labelled: DataFrame, count: int) -> DataFrame:
+    """The texts with the least hashes. All but a few times as many go before any shuffle."""
+    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values; it should hold language codes")
+    lot = F.xxhash64("text")
+    chances = (F.when(F.col("lang") == lang, OVERDRAW * count / size) for lang, size in sizes)
+    drawn = labelled.where(lot / 2.0**64 + 0.5 <= F.coalesce(*chances, F.lit(0.0)))
+    return top_k_per_group(drawn.distinct(), ["lang"], count, lot)
+
+
 def ngram_cells(text: str) -> np.ndarray:
     """The hash cell of every n-gram of a text's words, in lower case and between single spaces."""
     words = b" ".join([b"", *text.lower().encode().translate(LETTERS_ONLY).split(), b""])
