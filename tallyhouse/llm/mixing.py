@@ -78,7 +78,9 @@ def mix_sources(
         sizes = materialise(keyed.drop("row"), work)
         totals = sizes.groupBy("source").agg(F.sum("tokens").alias("source_tokens"))
         budgets = source_budgets(materialise(totals, work), target)
-        schedule = settle(budgets.join(_last_documents(sizes, budgets, target, work), "source"))
+        schedule = budgets.join(_budget_ends(sizes, budgets, target, work), "source")
+        # Once written, its true size is known, and a small one spares the texts a shuffle.
+        schedule = settle(materialise(schedule, work))
 
     passes = salted_join(keyed, schedule, "source", spread_by="lot").withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), "full_passes"))
@@ -157,7 +159,7 @@ def _with_pass_order(rows: DataFrame, epoch: Column, target: MixTarget) -> DataF
     return ranked.withColumn("bucket", F.shiftright("block_rank", 64 - BUCKET_BITS))
 
 
-def _last_documents(sizes: DataFrame, budgets: DataFrame, target: MixTarget, work: str) -> DataFrame:
+def _budget_ends(sizes: DataFrame, budgets: DataFrame, target: MixTarget, work: str) -> DataFrame:
     """Where each source's budget ends: first in which bucket, then block, then document."""
     rows = salted_join(sizes, budgets, "source", spread_by="lot")
     ordered = _with_pass_order(rows, F.col("full_passes"), target)
