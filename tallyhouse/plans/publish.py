@@ -76,9 +76,11 @@ def write_report(
     selection: Selection,
     thresholds: Thresholds = THRESHOLDS,
     run_id: str | None = None,
+    clearance: Callable[[], object] | None = None,
 ) -> Tables:
     """Store one table per visual, and the notes. None is published unless revenue reconciles.
 
+    ``clearance`` is called last before publishing, and can call it off by raising.
     Nothing is written if the run ``run_id`` has already done so.
     """
     area = output.area(REPORT)
@@ -104,6 +106,8 @@ def write_report(
 
         cards, matrix = update.read("executive_cards"), update.read("category_matrix")
         reconcile_report(warehouse, selection, cards, matrix)
+        if clearance is not None:
+            clearance()
     return area.tables()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.revenue import headline, monthly_sales
+from tallyhouse.concurrency import JobPool
 from tallyhouse.functions.columns import row_count
 from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money
@@ -92,20 +93,23 @@ def monthly_refresh(
     log.info("building the warehouse")
     days = calendar or calendar_for(period)
     warehouse = write_warehouse(staged, output, days, run_id, require_growth)
-
-    log.info("recording the run's figures and verdicts")
     figures = _run_figures(staged, warehouse, period)
-    verdicts = monthly_verdicts(raw, staged, warehouse, period, coverage_baseline)
-    with checks.update() as update:
-        update.replace(VERDICTS, verdicts)
-        history = record_runs(update, {run: figures})
-    _raise_alerts(update.read(VERDICTS), stop_on_alert)
-
-    log.info("publishing the report for %s", period)
-    report = write_report(warehouse, output, Selection(period), thresholds, run_id)
+
+    def record_checks() -> DataFrame:
+        verdicts = monthly_verdicts(raw, staged, warehouse, period, coverage_baseline)
+        with checks.update() as update:
+            update.replace(VERDICTS, verdicts)
+            history = record_runs(update, {run: figures})
+        _raise_alerts(update.read(VERDICTS), stop_on_alert)
+        return history
+
+    log.info("recording the checks and preparing the report for %s", period)
+    with JobPool(spark) as pool:
+        checked = pool.submit(record_checks).result
+        report = write_report(warehouse, output, Selection(period), thresholds, run_id, checked)
     shown = figures.select(*REJECTION_TABLES, *HEADLINE_FIGURES).schema
     published = report["executive_cards"].selectExpr("total_revenue AS report_revenue")
-    return side_by_side([recorded_figures(history, run, shown), published])
+    return side_by_side([recorded_figures(checked(), run, shown), published])
 
 
 def monitored_publication(

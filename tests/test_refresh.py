@@ -114,8 +114,8 @@ def test_the_report_applies_each_slicer_where_it_belongs(trading, output):
 
 
 def test_a_report_that_does_not_reconcile_is_not_published(trading, output, monkeypatch):
-    def large_categories_only(warehouse, selection):
-        return pages.category_matrix(warehouse, selection).where(F.col("revenue") > 200)
+    def large_categories_only(*arguments):
+        return pages.category_matrix(*arguments).where(F.col("revenue") > 200)
 
     visuals = {"executive_cards": pages.executive_cards, "category_matrix": large_categories_only}
     monkeypatch.setattr(pages, "VISUALS", visuals)
