@@ -95,7 +95,9 @@ def pack(
         n_short, n_full = int(counts[:-1].sum()), int(counts[-1])
         pools = _Pools(counts[:-1], -(-n_short // evolution.pool_size))
         layouts = materialise(_search(spark, pools, capacity, evolution), work)
-        placed = ranked.join(_places(layouts, pools), "rank", "left").select(
+        # Spark would judge the places by the far smaller layouts, and broadcast a row per piece.
+        places = _places(layouts, pools).hint("merge")
+        placed = ranked.join(places, "rank", "left").select(
             "row.*",
             F.coalesce(F.col("sequence") + n_full, F.col("rank") - n_short).alias("sequence_id"),
             F.coalesce("offset", F.lit(0)).alias("offset"),
