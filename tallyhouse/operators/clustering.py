@@ -2,7 +2,7 @@
 
 One random start often ends in a poor optimum, and Spark's own seeding changes with the
 partitioning. Here many k-means++ starts are drawn by hash and refined side by side, so that one
-pass over all the points serves them all. Only centres ever reach the driver.
+pass over all the points serves them all. Only centres are ever collected.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -1,6 +1,6 @@
 """A sparse design matrix whose rows stay distributed, and the linear systems that it defines.
 
-There may be any number of terms. The driver holds only vectors with one number per term, and a
+There may be any number of terms. All that is collected is vectors with one number per term, and a
 square block of fixed size.
 """
 
