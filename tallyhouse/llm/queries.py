@@ -70,7 +70,9 @@ def training_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id")))
     contents = shards.read_index(spark, folder).groupBy("slot")
     contents = contents.agg(F.sum("length").alias("n_tokens"), in_order["doc_id"].alias("doc_ids"))
-    return packing.without_ids(shards.read_sequences(spark, folder)).join(contents, "slot")
+    # Spark would judge the sequences by the list of shards, and broadcast them all.
+    sequences = packing.without_ids(shards.read_sequences(spark, folder)).hint("merge")
+    return sequences.join(contents, "slot")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

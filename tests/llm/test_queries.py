@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.concurrency import JobPool
 from tallyhouse.jobs import jobs_in
 from tallyhouse.llm import queries, statements
-from tests.llm.corpus import assert_follows
+from tests.llm.corpus import assert_follows, plan_of
 
 JOBS = jobs_in(queries)
 STATEMENTS = {
@@ -29,3 +29,7 @@ def test_empty_tables_give_no_rows_in_the_usual_columns(spark, odd_corpus, empty
         some, none = (pool.submit(JOBS[name], spark, data) for data in (odd_corpus, empty_corpus))
     assert none.result().dtypes == some.result().dtypes
     assert none.result().collect() == [] != some.result().collect()
+
+
+def test_the_sequences_of_the_shards_are_not_broadcast(spark, odd_corpus):
+    assert "Broadcast" not in plan_of(queries.training_shards(spark, odd_corpus))
