@@ -16,6 +16,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame passes the check of its size by which Spark chooses a broadcast join."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return limit >= 0 and frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -50,12 +56,15 @@ def salted_join(
     less than an average partition. The counts decide only where rows meet, never which, so a
     cheaper frame with about the same keys can be ``counted`` instead.
 
-    There are at most as many hot cells as partitions. They are looked up in a subquery rather than
-    joined in, so that Spark still knows the size of ``table`` and broadcasts a small one.
+    There are at most as many hot cells as partitions, and they are looked up in a subquery.
     Rows are dealt to pieces by ``spread_by``, or else by their input partition, which spreads
     exact copies too. Either way a retried task sends each row to the same place.
+
+    A join that Spark does by broadcast shuffles no key, and so is spared the count.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
+    if fits_broadcast(table) or (how == "inner" and fits_broadcast(rows)):
+        return rows.join(table, names, how)
     partitions = shuffle_partitions(rows.sparkSession)
     # As text, keys of different numeric types fall into the same cell.
     as_text = [F.col(name).cast("string") for name in names]

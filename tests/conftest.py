@@ -46,6 +46,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure: Callable[[dict[str, str]], None]) -> None:
+    """Make small tables take the shuffled and salted joins of large ones."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def shop(spark: SparkSession, tmp_path: Path) -> Marketplace:
     """A marketplace without rows, for the test to fill."""

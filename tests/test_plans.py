@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse import Selection, TableArea, open_warehouse
 from tallyhouse.analysis import queries as analysis
-from tallyhouse.jobs import jobs_in
+from tallyhouse.definitions import sql_definitions
+from tallyhouse.jobs import JOBS, jobs_in
 from tallyhouse.measures import queries as measures
 from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.operators.merging import not_yet_in
@@ -22,7 +23,7 @@ from tallyhouse.studies import queries as studies
 from tallyhouse.warehouse import model
 from tallyhouse.warehouse.reviews import review_bundles, review_totals, with_bundles
 from tallyhouse.warehouse.staging import stage
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 from tests.marketplace import days
 
 # Jobs that return a stored table, a checkpoint or a model's coefficients have no plan left to see.
@@ -131,6 +132,31 @@ def test_salting_spreads_exact_copies_by_itself_and_changes_no_row(spark, config
         assert rows(salted_join(hot, table, "key", how)) == rows(hot.join(table, "key", how))
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "n_table", "how", "is_salted"),
+    [
+        (10_000, 10, "left", False),
+        (10, 10_000, "inner", False),
+        (10, 10_000, "left", True),
+        (10_000, 10_000, "inner", True),
+    ],
+)
+def test_keys_are_counted_exactly_where_they_are_shuffled(
+    spark, configure, plan, n_rows, n_table, how, is_salted
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    text = plan(salted_join(spark.range(n_rows), spark.range(n_table), "id", how))
+    assert ("_salt" in text) == ("BroadcastHashJoin" not in text) == is_salted
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "job", ["dim_customer", "fact_order_items", "product_movers", "stream_category_revenue"]
+)
+def test_jobs_follow_their_definitions_through_salted_joins(spark, messy, job):
+    assert_matches_sql(JOBS[job](spark, messy), messy, sql_definitions()[job])
+
+
 def test_a_small_batch_narrows_a_large_table_before_any_shuffle(spark, configure, plan):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     fresh = not_yet_in(spark.range(100_000), spark.range(99_999, 100_001), ["id"])
