@@ -26,6 +26,9 @@ from tallyhouse.llm.shingles import ShingleSets, is_run_start
 # The larger the corpus, the more tokens are thus taken for frequent and combined.
 COUNT_CELLS = 1 << 22
 
+# About how many combinations one token of a prefix may take part in. No result depends on it.
+COMBINATIONS_PER_TOKEN = 128
+
 
 class Signatures(NamedTuple):
     """One entry for each signature of each set."""
@@ -67,7 +70,7 @@ class PrefixScheme:
             # A prefix that would end on a rare token needs no extension, as most do not.
             (takes_part,) = np.nonzero(needed)
             last_count = frequency[order[(sets.starts + needed - 1)[takes_part]]]
-            extended = takes_part[last_count > min(self.class_limits, default=0)]
+            extended = takes_part[last_count > min(self._limits, default=0)]
             lengths = needed.copy()
             lengths[extended] += groups[extended] * self._slack
             owner, position = _enumerate(np.minimum(lengths, sets.sizes))
@@ -76,10 +79,23 @@ class PrefixScheme:
                 owner, sets.hashes[chosen], frequency[chosen], sets.sizes, needed, groups
             )
 
+    @property
+    def _limits(self) -> tuple[int, ...]:
+        """The limits of as many classes as the threshold can afford; the last takes in the rest.
+
+        A low threshold makes prefixes long and leaves room for few groups. Their combinations
+        would explode unless they were of fewer tokens.
+        """
+        for k in range(len(self.class_limits) + 1, 1, -1):
+            fullest_group = 400 * (100 - self.percent) * math.comb(k, 2) / self.percent**2
+            if fullest_group ** (k - 1) <= COMBINATIONS_PER_TOKEN:
+                return self.class_limits[: k - 1]
+        return ()
+
     @property
     def _slack(self) -> int:
         """How many tokens prove nothing, over one group of each class."""
-        return math.comb(len(self.class_limits) + 1, 2)
+        return math.comb(len(self._limits) + 1, 2)
 
     def _tier(self, sizes: np.ndarray) -> np.ndarray:
         """Sets whose sizes have the same number of digits in base 4 use the same groups."""
@@ -104,9 +120,9 @@ class PrefixScheme:
         groups: np.ndarray,
     ) -> Iterator[Signatures]:
         """Cut each set's leading tokens down to its prefix, and combine them within groups."""
-        arity = np.where(groups[owner] > 0, np.searchsorted(self.class_limits, frequency) + 1, 1)
+        arity = np.where(groups[owner] > 0, np.searchsorted(self._limits, frequency) + 1, 1)
         group = (token >> np.uint64(32)).astype(np.int64) % np.maximum(groups[owner], 1)
-        classes, widest = len(self.class_limits) + 2, groups.max(initial=0) + 1
+        classes, widest = len(self._limits) + 2, groups.max(initial=0) + 1
         key = (owner * classes + arity) * widest + np.where(arity > 1, group, 0)
         by_group = np.argsort(key, kind="stable")
         place, earlier = np.empty_like(by_group), np.empty_like(by_group)

@@ -18,6 +18,8 @@ from tallyhouse.llm.shingles import ShingleSets
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words
 
+pytestmark = pytest.mark.usefixtures("no_broadcasts")
+
 # Low limits and small blocks, so that a small corpus has combinations, rings and open tiles.
 STRAINED = Similarity(words=2, percent=70, class_limits=(2, 12), block_documents=8)
 RANDOM_COUNTS = np.random.default_rng(0).integers(1, 10, COUNT_CELLS).astype(np.uint32)
@@ -83,6 +85,15 @@ def test_barely_similar_sets_share_a_signature_within_reach(common, percent, spl
     assert usable[0] & usable[2]
 
 
+@pytest.mark.parametrize("percent", [5, 30, 50, 65, 80, 90, 100])
+def test_signatures_stay_in_proportion_to_the_set_at_any_threshold(percent):
+    # The largest set that must still meet partners of the tier below 256 tokens.
+    size = 255 * 100 // percent
+    sets = ShingleSets(np.sort(scramble(np.arange(size, dtype=np.uint64))), np.array([size]))
+    found = PrefixScheme(percent, (0, 0, 0)).signatures(sets, RANDOM_COUNTS)
+    assert 0 < sum(len(part.value) for part in found) < 25 * size
+
+
 def test_combinations_keep_apart_sets_that_only_share_frequent_tokens():
     draw = np.random.default_rng(0)
     vocabulary = scramble(np.arange(3000, dtype=np.uint64))
