@@ -17,15 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyhouse.functions.columns import row_count
 from tallyhouse.llm import chatml
 from tallyhouse.llm.chatml import Turn
 from tallyhouse.llm.frames import as_batch, or_empty
+from tallyhouse.operators.joins import salted_join
 
 Template = Callable[[Sequence[Turn]], str]
 
 # Two texts of one character that no template has reason to treat differently.
 STAND_INS = ("x", "y")
 
+# What stands in for the earlier turns when a later part of a conversation is rendered.
+LEAD_IN = (("user", "x"), ("assistant", "y"))
+
 # The work grows with the square of the turns that are rendered together.
 TURNS_PER_PART = 128
 BATCH_CHARS = 4 << 20
@@ -70,9 +75,9 @@ def format_chats(
     """Format the ``role`` and ``text`` of each ``conv_id`` in the order of ``turn``.
 
     Returns the columns of ``FORMATTED``. The loss mask is the texts of the ``turns`` with ``loss``.
-    Turns are numbered from 0, and every ``turns_per_part`` numbers, or rows with one number, begin
-    a part that is rendered by itself. An endless conversation is thus spread over many tasks.
-    Its parts follow each other by ``first_turn``, nulls last, and then by ``part``.
+    A conversation of up to ``turns_per_part`` turns is one row, however they are numbered. A longer
+    one is spread over tasks in parts of at most that many, which ``render_continuation`` fits
+    together. They follow each other by ``first_turn``, nulls last, and then by ``part``.
 
     A null role or text is empty, and long texts are kept whole. Null turns come last, ties go by
     role and text, and repeated rows are repeated turns. Rows without ``conv_id`` form one
@@ -80,7 +85,6 @@ def format_chats(
     """
     rows = conversations.select(
         F.col("conv_id").cast("long"),
-        F.expr(f"turn div {turns_per_part}").alias("block"),
         F.col("turn").cast("long"),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
@@ -88,7 +92,8 @@ def format_chats(
 
     def format_part(number: int, part: list[dict]) -> tuple:
         turns = [(row["role"], row["text"]) for row in part]
-        text, spans, rewrites_history = render_with_spans(turns, template)
+        render = render_with_spans if number == part[0]["block"] == 0 else render_continuation
+        text, spans, rewrites_history = render(turns, template)
         marked = [(role, role in loss_roles, *span) for (role, _), span in zip(turns, spans)]
         return part[0]["conv_id"], part[0]["turn"], number, text, marked, rewrites_history
 
@@ -102,9 +107,9 @@ def format_chats(
                 done, size = [], 0
         yield as_batch(done, FORMATTED)
 
-    order = ("conv_id", "block", "turn", "role", "text")
-    in_order = rows.repartition("conv_id", "block").sortWithinPartitions(*order)
-    return in_order.mapInArrow(format_all, from_arrow_schema(FORMATTED))
+    blocks = _with_blocks(rows, turns_per_part).repartition("conv_id", "block")
+    order = ("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
+    return blocks.sortWithinPartitions(*order).mapInArrow(format_all, from_arrow_schema(FORMATTED))
 
 
 def render_with_spans(turns: Sequence[Turn], template: Template) -> Rendering:
@@ -126,6 +131,43 @@ def render_with_spans(turns: Sequence[Turn], template: Template) -> Rendering:
     return Rendering(output, spans, rewrites_history)
 
 
+def render_continuation(turns: Sequence[Turn], template: Template) -> Rendering:
+    """Render what some turns add to a conversation that has begun, and so without any preamble.
+
+    A template that rewrites history adds nothing that could be appended. With it, the turns are
+    rendered as a conversation of their own.
+    """
+    # Some templates insist that user and assistant take turns.
+    lead_in = LEAD_IN[:-1] if turns[0][0] == LEAD_IN[-1][0] else LEAD_IN
+    text, spans, rewrites_history = render_with_spans([*lead_in, *turns], template)
+    if rewrites_history:
+        return render_with_spans(turns, template)._replace(rewrites_history=True)
+    own = spans[len(lead_in) :]
+    cut = own[0].start
+    return Rendering(text[cut:], [Span(*(at - cut for at in span)) for span in own], False)
+
+
+def _with_blocks(turns: DataFrame, size: int) -> DataFrame:
+    """Cut long conversations into blocks of turn numbers. Each conversation begins with block 0.
+
+    Turns with low numbers belong there in any case, so only the others need their conversation's
+    length. The null turns that end a long conversation have a null block.
+    """
+    # As a field of a struct, a null id matches itself in a join.
+    keyed = turns.withColumns(
+        {"key": F.struct("conv_id"), "block": F.expr(f"if(turn < 0, 0, turn div {size})")}
+    )
+    is_later = F.expr(f"turn >= {size} OR turn IS NULL")
+    extents = keyed.groupBy("key").agg(
+        row_count("n_turns"), F.min("block").alias("least"), F.bool_or(is_later).alias("goes_on")
+    )
+    later = salted_join(keyed.where(is_later), extents.where("goes_on"), "key").withColumn(
+        "block", F.expr(f"if(n_turns <= {size} OR least IS NULL, 0, block - least)")
+    )
+    columns = (*turns.columns, "block")
+    return keyed.where(~is_later).select(*columns).union(later.select(*columns))
+
+
 def _locate_text(
     turns: Sequence[Turn], index: int, output: str, template: Template
 ) -> tuple[int, int]:

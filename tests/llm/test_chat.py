@@ -2,12 +2,13 @@
 
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import chatml
-from tallyhouse.llm.chat import format_chats, render_with_spans
+from tallyhouse.llm.chat import format_chats, render_continuation, render_with_spans
 from tests.llm.corpus import prose, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -64,10 +65,10 @@ def test_odd_rows(spark):
     turns = [(1, None, "user", "last"), (1, 0, None, None), *[(1, 2, "assistant", "b")] * 2]
     turns += [(1, 2, "assistant", "a"), (None, 0, "assistant", long)]
     parts = format_chats(with_clashes(spark.createDataFrame(turns, TURNS), "block"))
-    alone, first, last = parts.orderBy("conv_id", F.asc_nulls_last("first_turn")).collect()
+    alone, whole = parts.orderBy("conv_id").collect()
     answers = [("assistant", text) for text in "abb"]
-    assert chatml.parse(first.text + last.text) == [("", ""), *answers, ("user", "last")]
-    assert [first.text[t.text_start : t.text_end] for t in first.turns if t.loss] == list("abb")
+    assert chatml.parse(whole.text) == [("", ""), *answers, ("user", "last")]
+    assert [whole.text[t.text_start : t.text_end] for t in whole.turns if t.loss] == list("abb")
     assert chatml.parse(alone.text) == [("assistant", long)]
     assert format_chats(spark.createDataFrame([], TURNS)).collect() == []
 
@@ -79,3 +80,44 @@ def test_an_endless_conversation_is_spread_in_bounded_parts(spark, configure):
     found = parts.withColumn("task", F.spark_partition_id()).orderBy("first_turn", "part").collect()
     assert "".join(part.text for part in found) == chatml.render([turn[2:] for turn in turns])
     assert max(len(part.turns) for part in found) == 16 and len({p.task for p in found}) > 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1g"])
+def test_parts_join_up_to_the_whole_rendering_under_any_numbering(
+    spark, output, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    roles = ("user", "assistant")
+
+    def strict(turns):
+        if any(role != roles[n % 2] for n, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate")
+        return "<s>Be brief." + "".join(f"[{role}]{text}</s>" for role, text in turns)
+
+    short = [range(5), range(3, 8), range(100, 600, 100), [7, 8, 9, None]]
+    long = [range(23), range(40, 63), range(-9, 14), range(7, 700, 30), [*range(11), None]]
+    numberings = {None: range(23), **dict(enumerate(short + long))}
+    given = [
+        (conv_id, turn, roles[n % 2], f"said {n}")
+        for conv_id, numbers in numberings.items()
+        for n, turn in enumerate(numbers)
+    ]
+    spark.createDataFrame(given[::-1], TURNS).write.parquet(output)
+    parts = format_chats(spark.read.parquet(output), strict, turns_per_part=5)
+    found = parts.orderBy(F.asc_nulls_last("first_turn"), "part").collect()
+    for conv_id, numbers in numberings.items():
+        turns = [turn[2:] for turn in given if turn[0] == conv_id]
+        own = [part for part in found if part.conv_id == conv_id]
+        masked = [p.text[t.text_start : t.text_end] for p in own for t in p.turns if t.loss]
+        assert "".join(part.text for part in own) == strict(turns)
+        assert masked == [text for _, text in turns[1::2]]
+        assert (len(own) == 1) == (numbers in short)
+
+
+def test_a_template_that_rewrites_history_is_not_continued():
+    def closes_the_conversation(turns):
+        return f"<s>{chatml.render(turns)}<eos>"
+
+    rendering = render_continuation(DIALOGUE[:1], closes_the_conversation)
+    assert rendering.text == closes_the_conversation(DIALOGUE[:1])
+    assert rendering.rewrites_history and texts_in(rendering) == ["x"]
