@@ -82,10 +82,12 @@ def write_archives(
             yield pa.record_batch({"file": [path]})
 
     with workspace(pages.sparkSession) as work:
-        large = payloads.where(F.length("payload") >= min_revisit_bytes)
+        digests = payloads.select("page_id", "digest", F.length("payload").alias("size"))
+        digests = materialise(digests, work)
+        large = digests.where(F.col("size") >= min_revisit_bytes)
         equal = large.groupBy("digest").agg(F.max("page_id").alias("original"), row_count("pages"))
         originals = materialise(equal.where("pages > 1").drop("pages"), work)
-        marked = salted_join(payloads, originals, "digest", "left")
+        marked = salted_join(payloads, originals, "digest", "left", counted=digests)
         marked.mapInArrow(write, "file string").write.format("noop").mode("append").save()
     with storage.create_file(f"{folder}/_SUCCESS"):
         pass
