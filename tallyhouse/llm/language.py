@@ -103,8 +103,10 @@ def keep_identified(documents: DataFrame, model: TextModel, fusion: Fusion = Fus
     """
     key = F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("key")
     rows = documents.select(key, "text", F.col("source").alias("host"), F.lit("").alias("declared"))
-    kept = identify_language(rows, model, fusion).where("kept").select("key", "language").distinct()
-    found = salted_join(documents.select(whole_row(documents).alias("row"), key), kept, "key")
+    judged = identify_language(rows, model, fusion)
+    kept = judged.where("kept").select("key", "language").distinct()
+    keyed = documents.select(whole_row(documents).alias("row"), key)
+    found = salted_join(keyed, kept, "key", counted=judged)
     relabelled = F.col("row").withField("lang", F.col("language"))
     return found.select(relabelled.alias("row")).select("row.*")
 

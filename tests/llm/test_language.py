@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import web
 from tallyhouse.llm.frames import read_table
-from tallyhouse.llm.language import Fusion, identify_language
+from tallyhouse.llm.language import Fusion, identify_language, keep_identified
 from tallyhouse.llm.language_model import fit_text_model
-from tests.comparison import rows
+from tests.comparison import in_order, rows
 from tests.llm.corpus import documents, prose, with_clashes
 
+pytestmark = pytest.mark.usefixtures("no_broadcasts")
+
 # A word that all three languages of the model have.
 SHARED = "taxi"
 
@@ -94,6 +96,14 @@ def test_odd_rows_and_unknown_languages(spark, model):
     assert set(rows(identify_language(clashing, untrained), "language", "kept")) == {("und", False)}
 
 
+def test_kept_documents_get_their_own_language_despite_null_and_repeated_ids(spark, model):
+    german, french = prose(40, 1, "de"), prose(40, 2, "fr")
+    given = [*[(1, german)] * 30, (1, french), (None, french, None, None), (2, None), (3, "123")]
+    kept = keep_identified(with_clashes(documents(spark, given), "language"), model)
+    expected = [*[(1, "de", "mine")] * 30, (1, "fr", "mine"), (None, "fr", "mine")]
+    assert rows(kept, "doc_id", "lang", "language") == in_order(expected)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     texts = read_table(spark, sample, "documents")
     model = fit_text_model(texts.where("doc_id % 2 = 0"))
