@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.llm.frames import whole_row
 from tallyhouse.llm.web import host_of, path_of
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import salted_join, union_all
 from tallyhouse.sources.scratch import materialise, settle, workspace
 
 # Segments that are variable by their form, with the wildcard for each. An extension is ignored.
@@ -33,7 +33,8 @@ VARIABLE_FORMS = {
 RARE, SIMILAR = "*", "~"
 
 NODE = ("host", "template")
-BRANCH = (*NODE, "segment")
+LEVEL = ("node", "level")
+BRANCH = (*LEVEL, "segment")
 COUNTS = ("n_urls", "n_labelled", "n_bad")
 VERDICT = ("host", "path", "rule", "verdict", "template", "purity")
 
@@ -54,8 +55,6 @@ class Rule:
 class TemplateTree:
     """How paths are generalised, and when a template is rejected."""
 
-    # The levels of the tree. The last one holds all that remains of a deeper path.
-    depth: int = 4
     # A branch with fewer addresses is rare.
     min_support: int = 5
     # A branch differs if its share of bad pages is off by so much, and by so many standard errors.
@@ -83,7 +82,7 @@ def judge_urls(
         whole_row(pages, *VERDICT).alias("row"),
         host_of("url").alias("host"),
         path_of("url").alias("path"),
-    ).withColumn("shape", _shape(F.col("path"), tree.depth))
+    ).withColumn("shape", _shape(F.col("path")))
     with workspace(pages.sparkSession) as work:
         urls = materialise(parsed, work)
         shapes = urls.groupBy("host", "shape").agg(
@@ -91,7 +90,7 @@ def judge_urls(
             F.count("row.is_bad").alias("n_labelled"),
             F.count_if("row.is_bad").alias("n_bad"),
         )
-        folded = _fold(materialise(shapes, work), tree, work)
+        folded = _fold(shapes, tree, work)
         templates = materialise(_with_purity(folded, tree), work)
         judged = salted_join(urls, templates, ["host", "shape"], spread_by="path")
         learnt = F.when(F.col("purity") >= tree.reject_from_purity, "block").otherwise("allow")
@@ -100,45 +99,77 @@ def judge_urls(
         return settle(judged.withColumns(verdicts).select("row.*", *VERDICT))
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """A path's segments with wildcards for the variable forms, in at most ``depth`` levels."""
+def _shape(path: Column) -> Column:
+    """A path's segments with wildcards for the variable forms."""
 
     def generalise(segment: Column) -> Column:
         forms = VARIABLE_FORMS.items()
         wildcards = (F.when(segment.rlike(rf"^{form}(\.\w+)?\z"), name) for name, form in forms)
         return F.coalesce(*wildcards, segment)
 
-    segments = F.transform(F.array_remove(F.split(path, "/"), ""), generalise)
-    return F.array_remove(F.split(F.array_join(segments, "/"), "/", depth), "")
+    return F.transform(F.array_remove(F.split(path, "/"), ""), generalise)
 
 
 def _fold(shapes: DataFrame, tree: TemplateTree, work: str) -> DataFrame:
-    """Give each shape its ``template``, one level after the other."""
-    levels = shapes.agg(F.max(F.size("shape"))).first()[0] or 0
-    shapes = shapes.withColumn("template", F.lit(""))
-    for level in range(levels):
-        stepped = shapes.withColumn("segment", F.get("shape", level))
-        branches = stepped.where("segment IS NOT NULL").groupBy(*BRANCH).agg(*sums(*COUNTS))
-        frequent = materialise(branches.where(F.col("n_urls") >= tree.min_support), work)
-        named = salted_join(stepped, _branch_names(frequent, tree), BRANCH, "left")
-        step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit(RARE)))
-        longer = named.withColumn("template", F.concat_ws("/", "template", step))
-        shapes = materialise(longer.drop("segment", "name"), work)
-    return shapes.replace("", "/", "template")
+    """Give each shape its ``template``, from one fork to the next until no segment is left."""
+    at_root = {"id": F.monotonically_increasing_id(), "template": F.lit(""), "rest": F.col("shape")}
+    passes = [materialise(shapes.withColumns(at_root), work)]
+    while not (unfinished := passes[-1].where("size(rest) > 0")).isEmpty():
+        advanced = unfinished.join(_names_up_to_fork(unfinished, tree, work), "id").withColumns(
+            {
+                "template": F.concat_ws("/", "template", "names"),
+                "rest": F.slice("rest", F.size("names") + 1, F.size("rest")),
+            }
+        )
+        passes.append(materialise(advanced.drop("names"), work))
+    finished = union_all(passes).where("size(rest) = 0")
+    return finished.drop("id", "rest").replace("", "/", "template")
+
+
+def _names_up_to_fork(shapes: DataFrame, tree: TemplateTree, work: str) -> DataFrame:
+    """The ``names`` of each shape's next segments, down to the level at which its node forks.
+
+    All levels below a node are named at once, as if its addresses stayed together. That holds up
+    to and including the first level at which those that go on get different names. So a path
+    takes a pass for each fork on it, not for each segment.
+    """
+    steps = shapes.select(
+        "id",
+        *COUNTS,
+        # A digest, so that a long template is not repeated for every segment.
+        F.unhex(F.sha2(F.concat(*NODE), 256)).alias("node"),
+        (F.size("rest") - 1).alias("last_level"),
+        F.posexplode("rest").alias("level", "segment"),
+    )
+    branches = steps.groupBy(*BRANCH).agg(*sums(*COUNTS))
+    frequent = materialise(branches.where(F.col("n_urls") >= tree.min_support), work)
+    named = salted_join(steps, _branch_names(frequent, tree), BRANCH, "left").fillna(RARE, "name")
+    named = materialise(named.select("id", *LEVEL, "last_level", "name"), work)
+    forks = (
+        named.where("level < last_level")
+        .groupBy(*LEVEL)
+        .agg((F.min("name") != F.max("name")).alias("is_fork"))
+        .where("is_fork")
+        .groupBy("node")
+        .agg(F.min("level").alias("fork"))
+    )
+    certain = salted_join(named, forks, "node", "left").where("fork IS NULL OR level <= fork")
+    in_order = F.sort_array(F.collect_list(F.struct("level", "name")))
+    return certain.groupBy("id").agg(in_order["name"].alias("names"))
 
 
 def _branch_names(branches: DataFrame, tree: TemplateTree) -> DataFrame:
     """The name under which each frequent branch goes on."""
     rate = F.try_divide("n_bad", "n_labelled")
     # Rounded rates take few values, so that the median needs little memory however many there are.
-    siblings = branches.groupBy(*NODE).agg(
+    siblings = branches.groupBy(*LEVEL).agg(
         F.median(F.round(rate, 2)).alias("typical"), row_count("n_siblings")
     )
     gap, between = F.abs(rate - F.col("typical")), (rate + F.col("typical")) / 2
     error = F.sqrt(F.try_divide(between * (1 - between), "n_labelled"))
     differs = (gap >= tree.min_difference) & (gap >= tree.min_z_score * error)
     name = F.when(differs | (F.col("n_siblings") == 1), F.col("segment")).otherwise(SIMILAR)
-    return salted_join(branches, siblings, NODE).select(*BRANCH, name.alias("name"))
+    return salted_join(branches, siblings, LEVEL).select(*BRANCH, name.alias("name"))
 
 
 def _with_purity(shapes: DataFrame, tree: TemplateTree) -> DataFrame:

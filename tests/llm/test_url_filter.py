@@ -46,6 +46,37 @@ def test_the_tree_merges_like_branches_and_rejects_impure_templates(spark):
     assert purity == pytest.approx((38 + 5 * rest_of_host) / (40 + 5))
 
 
+@pytest.mark.parametrize(
+    ("prefix", "folded"),
+    [("/2024/05/17", "/<number>" * 3), ("/x" * 500, "/x" * 500)],
+    ids=["date", "500 levels"],
+)
+def test_branches_are_told_apart_under_a_deep_prefix(spark, prefix, folded):
+    pages = [
+        *section(f"c.test{prefix}/{{slug}}/profile", 30, 1),
+        *section(f"c.test{prefix}/{{slug}}/login", 30, 30),
+    ]
+    assert rows(judge_urls(crawl(spark, pages)), "template", "verdict") == [
+        *[(f"{folded}/*/login", "block")] * 30,
+        *[(f"{folded}/*/profile", "allow")] * 30,
+    ]
+
+
+def test_levels_below_a_fork_count_only_their_own_branch(spark):
+    sections = {
+        "/a/b/c/d/shop/*/~": [
+            *section("a.test/a/b/c/d/shop/{slug}/view", 30, 0),
+            *section("a.test/a/b/c/d/shop/{slug}/print", 30, 0),
+        ],
+        "/a/b/c/d/shop/cart/add/<number>": section("a.test/a/b/c/d/shop/cart/add/{n}", 9, 9),
+        "/a/b/c/d/*/*/*": section("a.test/a/b/c/d/{slug}/cart/view", 4, 0),
+        "/a/*": section("a.test/a/{slug}", 3, 0),
+    }
+    expected = {url: template for template, pages in sections.items() for url, _ in pages}
+    judged = judge_urls(crawl(spark, [page for pages in sections.values() for page in pages]))
+    assert dict(rows(judged, "url", "template")) == expected
+
+
 def test_the_longest_rule_overrides_the_tree(spark):
     rules = [Rule("block", "test"), Rule("allow", "a.test", "/en/")]
     rules.append(Rule("block", "x.a.test", "/e"))
@@ -65,7 +96,7 @@ def test_odd_addresses_and_clashing_columns(spark):
     deep = "/2020-01-31/0123abcd89" + "/x" * 20_000
     pages = [(None, None), ("", None), ("a.test/x", None), *[(f"http://a.test{deep}", None)] * 2]
     given = with_clashes(crawl(spark, pages), "host", "shape")
-    judged = judge_urls(given, tree=TemplateTree(depth=3, min_support=2))
+    judged = judge_urls(given, tree=TemplateTree(min_support=2))
     assert rows(judged, "host", "path", "template", "verdict", "shape") == [
         *[("", "", "/", "allow", "mine")] * 3,
         *[("a.test", deep, "/<date>/<id>" + "/x" * 20_000, "allow", "mine")] * 2,
