@@ -10,6 +10,7 @@ located in the final output instead.
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,6 +54,9 @@ class Rendering(NamedTuple):
     rewrites_history: bool
 
 
+# The number of a part, its input rows and their rendering.
+Part = tuple[int, list[dict], Rendering]
+
 TURN_SPAN = {"role": pa.string(), "loss": pa.bool_(), **dict.fromkeys(Span._fields, pa.int64())}
 FORMATTED = pa.schema(
     {
@@ -71,13 +75,19 @@ def format_chats(
     template: Template = chatml.render,
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    independent_turns: bool = False,
 ) -> DataFrame:
     """Format the ``role`` and ``text`` of each ``conv_id`` in the order of ``turn``.
 
     Returns the columns of ``FORMATTED``. The loss mask is the texts of the ``turns`` with ``loss``.
     A conversation of up to ``turns_per_part`` turns is one row, however they are numbered. A longer
-    one is spread over tasks in parts of at most that many, which ``render_continuation`` fits
-    together. They follow each other by ``first_turn``, nulls last, and then by ``part``.
+    one comes in parts of at most that many, which join up to the rendering of the whole. They
+    follow each other by ``first_turn``, nulls last, and then by ``part``. Where history is
+    rewritten there are no borders between turns to cut at, and the conversation stays one row.
+
+    A template may look at any earlier turn, so one task renders all of a conversation. With
+    ``independent_turns`` the caller vouches that what a turn adds does not depend on the others.
+    The parts are then rendered in separate tasks, as they always are for ``chatml.render``.
 
     A null role or text is empty, and long texts are kept whole. Null turns come last, ties go by
     role and text, and repeated rows are repeated turns. Rows without ``conv_id`` form one
@@ -90,26 +100,29 @@ def format_chats(
         or_empty("text").alias("text"),
     )
 
-    def format_part(number: int, part: list[dict]) -> tuple:
-        turns = [(row["role"], row["text"]) for row in part]
-        render = render_with_spans if number == part[0]["block"] == 0 else render_continuation
-        text, spans, rewrites_history = render(turns, template)
-        marked = [(role, role in loss_roles, *span) for (role, _), span in zip(turns, spans)]
+    def as_row(number: int, part: list[dict], rendering: Rendering) -> tuple:
+        text, spans, rewrites_history = rendering
+        marked = [(row["role"], row["role"] in loss_roles, *span) for row, span in zip(part, spans)]
         return part[0]["conv_id"], part[0]["turn"], number, text, marked, rewrites_history
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, size = [], 0
-        for number, part in _parts(batches, turns_per_part):
-            done.append(format_part(number, part))
+        turns = (row for batch in batches for row in batch.to_pylist())
+        for number, part, rendering in render_parts(turns, template, turns_per_part):
+            done.append(as_row(number, part, rendering))
             size += sum(len(row["text"]) + 1 for row in part)
             if size >= BATCH_CHARS:
                 yield as_batch(done, FORMATTED)
                 done, size = [], 0
         yield as_batch(done, FORMATTED)
 
-    blocks = _with_blocks(rows, turns_per_part).repartition("conv_id", "block")
-    order = ("conv_id", "block", F.asc_nulls_last("turn"), "role", "text")
-    return blocks.sortWithinPartitions(*order).mapInArrow(format_all, from_arrow_schema(FORMATTED))
+    keys, render_parts = ("conv_id",), _render_together
+    if independent_turns or template is chatml.render:
+        rows = _with_blocks(rows, turns_per_part)
+        keys, render_parts = ("conv_id", "block"), _render_apart
+    order = (*keys, F.asc_nulls_last("turn"), "role", "text")
+    in_order = rows.repartition(*keys).sortWithinPartitions(*order)
+    return in_order.mapInArrow(format_all, from_arrow_schema(FORMATTED))
 
 
 def render_with_spans(turns: Sequence[Turn], template: Template) -> Rendering:
@@ -142,9 +155,13 @@ def render_continuation(turns: Sequence[Turn], template: Template) -> Rendering:
     text, spans, rewrites_history = render_with_spans([*lead_in, *turns], template)
     if rewrites_history:
         return render_with_spans(turns, template)._replace(rewrites_history=True)
-    own = spans[len(lead_in) :]
-    cut = own[0].start
-    return Rendering(text[cut:], [Span(*(at - cut for at in span)) for span in own], False)
+    return _excerpt(text, spans[len(lead_in) :])
+
+
+def _excerpt(text: str, spans: Sequence[Span]) -> Rendering:
+    """Some consecutive turns of an output in which history is not rewritten."""
+    start, end = spans[0].start, spans[-1].end
+    return Rendering(text[start:end], [Span(*(at - start for at in span)) for span in spans], False)
 
 
 def _with_blocks(turns: DataFrame, size: int) -> DataFrame:
@@ -187,7 +204,21 @@ def _shared_length(one: str, other: str) -> int:
     return bisect_left(lengths, True, key=lambda n: not one.startswith(other[: n + 1]))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, list[dict]]]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, block in groupby(rows, key=lambda row: (row["conv_id"], row["block"])):
-        yield from enumerate(iter(lambda: list(islice(block, size)), []))
+def _render_together(rows: Iterator[dict], template: Template, size: int) -> Iterator[Part]:
+    """Render each conversation as a whole, and only then cut it into parts."""
+    for _, group in groupby(rows, itemgetter("conv_id")):
+        own = list(group)
+        whole = render_with_spans([(row["role"], row["text"]) for row in own], template)
+        if whole.rewrites_history:
+            yield 0, own, whole
+            continue
+        for number, at in enumerate(range(0, len(own), size)):
+            yield number, own[at : at + size], _excerpt(whole.text, whole.spans[at : at + size])
+
+
+def _render_apart(rows: Iterator[dict], template: Template, size: int) -> Iterator[Part]:
+    """Cut each block into parts, and render them without the turns before them."""
+    for (_, block), own in groupby(rows, itemgetter("conv_id", "block")):
+        for number, part in enumerate(iter(lambda: list(islice(own, size)), [])):
+            render = render_with_spans if number == block == 0 else render_continuation
+            yield number, part, render([(row["role"], row["text"]) for row in part], template)

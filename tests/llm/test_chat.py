@@ -82,9 +82,10 @@ def test_an_endless_conversation_is_spread_in_bounded_parts(spark, configure):
     assert max(len(part.turns) for part in found) == 16 and len({p.task for p in found}) > 4
 
 
+@pytest.mark.parametrize("independent_turns", [False, True])
 @pytest.mark.parametrize("broadcast_limit", ["-1", "1g"])
 def test_parts_join_up_to_the_whole_rendering_under_any_numbering(
-    spark, output, configure, broadcast_limit
+    spark, output, configure, broadcast_limit, independent_turns
 ):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     roles = ("user", "assistant")
@@ -103,7 +104,8 @@ def test_parts_join_up_to_the_whole_rendering_under_any_numbering(
         for n, turn in enumerate(numbers)
     ]
     spark.createDataFrame(given[::-1], TURNS).write.parquet(output)
-    parts = format_chats(spark.read.parquet(output), strict, turns_per_part=5)
+    stored = spark.read.parquet(output)
+    parts = format_chats(stored, strict, turns_per_part=5, independent_turns=independent_turns)
     found = parts.orderBy(F.asc_nulls_last("first_turn"), "part").collect()
     for conv_id, numbers in numberings.items():
         turns = [turn[2:] for turn in given if turn[0] == conv_id]
@@ -114,6 +116,25 @@ def test_parts_join_up_to_the_whole_rendering_under_any_numbering(
         assert (len(own) == 1) == (numbers in short)
 
 
+@pytest.mark.parametrize("kind", ["numbers turns", "drops reasoning", "forgets late"])
+def test_a_long_conversation_is_rendered_behind_its_real_turns(spark, kind):
+    def template(turns):
+        if kind == "numbers turns":
+            return "".join(f"{n}. {role}: {text}\n" for n, (role, text) in enumerate(turns))
+        if kind == "forgets late":
+            return chatml.render(turns[-135:])
+        earlier = [(role, re.sub("<think>.*</think>", "", text)) for role, text in turns[:-1]]
+        return "<s>" + chatml.render([*earlier, turns[-1]])
+
+    turns = DIALOGUE * 35
+    given = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    parts = format_chats(given, template).orderBy("first_turn", "part").collect()
+    located = [p.text[t.text_start : t.text_end] for p in parts for t in p.turns]
+    assert "".join(part.text for part in parts) == template(turns)
+    assert located == texts_in(render_with_spans(turns, template))
+    assert {part.rewrites_history for part in parts} == {kind != "numbers turns"}
+
+
 def test_a_template_that_rewrites_history_is_not_continued():
     def closes_the_conversation(turns):
         return f"<s>{chatml.render(turns)}<eos>"
