@@ -22,7 +22,7 @@ UNSEEN_SHARE = 0.05
 # A model takes half a megabyte per language, and is broadcast.
 MAX_LANGUAGES = 512
 
-# So many times the wanted examples are drawn, since copies and chance leave fewer.
+# So many times the wanted examples are drawn, since chance and estimated counts may leave fewer.
 OVERDRAW = 2
 
 # A long text is scored this many n-grams at a time.
@@ -79,10 +79,11 @@ def fit_text_model(labelled: DataFrame, examples_per_language: int = 500) -> Tex
 
 def _draw_examples(labelled: DataFrame, count: int) -> DataFrame:
     """The texts with the least hashes. All but a few times as many go before any shuffle."""
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    lot = F.xxhash64("text")
+    # Copies share their lot, so they must count as one text.
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values; it should hold language codes")
-    lot = F.xxhash64("text")
     chances = (F.when(F.col("lang") == lang, OVERDRAW * count / size) for lang, size in sizes)
     drawn = labelled.where(lot / 2.0**64 + 0.5 <= F.coalesce(*chances, F.lit(0.0)))
     return top_k_per_group(drawn.distinct(), ["lang"], count, lot)

@@ -104,6 +104,16 @@ def test_kept_documents_get_their_own_language_despite_null_and_repeated_ids(spa
     assert rows(kept, "doc_id", "lang", "language") == in_order(expected)
 
 
+def test_copies_do_not_thin_out_the_examples_of_a_rare_language(spark):
+    texts = [(seed, prose(20, seed, "en"), "en") for seed in range(200)]
+    texts += [(seed, prose(20, seed, "fr"), "fr") for seed in range(12)]
+    copies = documents(spark, texts[-1:]).crossJoin(spark.range(20_000)).drop("id")
+    plain = fit_text_model(documents(spark, texts), 15)
+    flooded = fit_text_model(documents(spark, texts).union(copies), 15)
+    assert flooded.languages == plain.languages == ("und", "en", "fr")
+    assert np.array_equal(flooded.log_ratios, plain.log_ratios)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample):
     texts = read_table(spark, sample, "documents")
     model = fit_text_model(texts.where("doc_id % 2 = 0"))
