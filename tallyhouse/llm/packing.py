@@ -3,7 +3,8 @@
 The pieces are ranked by length and dealt in turn to pools of bounded size, so that every pool has
 the corpus's own mix of lengths. Each pool is searched by several islands of a grouping genetic
 algorithm. The islands run as separate groups, and between epochs a shuffle carries each island's
-best packing to the next one in a ring.
+best packing to the next one in a ring. The pieces of each pool's least-filled sequences are then
+dealt to fewer pools and packed again, until the last of them have met in one pool.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ PIECE_KEY = ("doc_id", "piece", "ids_crc32")
 # Numbering is split this many ways: the pieces of one length, and the sequences of all pools.
 NUMBERING_BUCKETS = 512
 
+# A pool hands on its least-filled bin, and the next ones while they hold this share of a pool.
+LOOSE_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -50,6 +54,10 @@ class _Pools:
         ranks = np.arange(pool, self.counts.sum(), self.number)
         return np.searchsorted(np.cumsum(self.counts), ranks, side="right")
 
+    def fewest_possible(self, capacity: int) -> int:
+        total = int(self.counts @ np.arange(len(self.counts)))
+        return max(-(-total // capacity), int(self.counts[capacity // 2 + 1 :].sum()))
+
 
 def pack_documents(
     documents: DataFrame,
@@ -94,10 +102,9 @@ def pack(
         # Pieces that fill a sequence by themselves rank last, and need no search.
         n_short, n_full = int(counts[:-1].sum()), int(counts[-1])
         pools = _Pools(counts[:-1], -(-n_short // evolution.pool_size))
-        layouts = materialise(_search(spark, pools, capacity, evolution), work)
+        places, _ = _arrange(spark, pools, capacity, evolution, work)
         # Spark would judge the places by the far smaller layouts, and broadcast a row per piece.
-        places = _places(layouts, pools).hint("merge")
-        placed = ranked.join(places, "rank", "left").select(
+        placed = ranked.join(places.hint("merge"), "rank", "left").select(
             "row.*",
             F.coalesce(F.col("sequence") + n_full, F.col("rank") - n_short).alias("sequence_id"),
             F.coalesce("offset", F.lit(0)).alias("offset"),
@@ -121,8 +128,35 @@ def _rank_by_length(items: DataFrame, counts: np.ndarray) -> DataFrame:
     return bucketed.select("row", (shorter + F.col("before") + in_bucket).alias("rank"))
 
 
+def _arrange(
+    spark: SparkSession, pools: _Pools, capacity: int, evolution: Evolution, work: str
+) -> tuple[DataFrame, int]:
+    """The ``sequence`` and ``offset`` of each ``rank``, and the number of sequences.
+
+    The loose bins of all pools are arranged anew, and give way if that takes fewer sequences.
+    """
+    layouts = materialise(_search(spark, pools, capacity, evolution), work)
+    n_bins, n_firm = (n or 0 for n in layouts.agg(F.sum("size"), F.sum("firm")).first())
+    if pools.number > 1 and n_bins > pools.fewest_possible(capacity):
+        pieces = _pieces(layouts, pools, "firm").where("bin >= firm")
+        loose = pieces.selectExpr("rank AS row", "int(length) AS length", "xxhash64(rank) AS lot")
+        counts = _count_lengths(loose, capacity)
+        # Pools must get fewer even where one bin holds most of a pool's pieces.
+        number = min(-(-int(counts.sum()) // evolution.pool_size), -(-pools.number // 2))
+        places, n_new = _arrange(spark, _Pools(counts, number), capacity, evolution, work)
+        if n_firm + n_new < n_bins:
+            moved = _rank_by_length(loose, counts).join(places.hint("merge"), "rank")
+            moved = moved.selectExpr("row AS rank", f"sequence + {n_firm} AS sequence", "offset")
+            firm = _places(layouts.withColumn("size", F.col("firm")), pools)
+            return firm.union(materialise(moved, work)), n_firm + n_new
+    return _places(layouts, pools), n_bins
+
+
 def _search(spark: SparkSession, pools: _Pools, capacity: int, evolution: Evolution) -> DataFrame:
-    """Each pool's number of bins, and the bin and offset of each of its pieces."""
+    """Each pool's number of bins, and the bin, offset and length of each of its pieces.
+
+    The fullest bins come first. So many of them are ``firm``, and the others are loose.
+    """
 
     def epoch(populations: DataFrame, number: int) -> DataFrame:
         def evolve(key: tuple, members: pa.Table) -> pa.Table:
@@ -140,9 +174,12 @@ def _search(spark: SparkSession, pools: _Pools, capacity: int, evolution: Evolut
         return islands.applyInArrow(evolve, "pool long, island long, packing array<long>")
 
     def lay_out(key: tuple, members: pa.Table) -> pa.Table:
-        best = min(_packings(members), key=np.max)
-        offsets = _offsets(best, pools.lengths(key[0].as_py()))
-        return pa.table({"pool": key, "size": [best.max() + 1], "bin": [best], "offset": [offsets]})
+        lengths = pools.lengths(key[0].as_py())
+        best = _fullest_first(min(_packings(members), key=np.max), lengths)
+        size = best.max() + 1
+        firm = size - _count_loose(best, lengths, capacity, LOOSE_SHARE * evolution.pool_size)
+        pieces = {"bin": [best], "offset": [_offsets(best, lengths)], "length": [lengths]}
+        return pa.table({"pool": key, "size": [size], "firm": [firm], **pieces})
 
     n_islands = pools.number * evolution.islands
     tasks = max(1, min(n_islands, shuffle_partitions(spark)))
@@ -151,7 +188,8 @@ def _search(spark: SparkSession, pools: _Pools, capacity: int, evolution: Evolut
     )
     for number in range(evolution.epochs):
         populations = epoch(populations, number)
-    schema = "pool long, size long, bin array<long>, offset array<long>"
+    per_piece = "bin array<long>, offset array<long>, length array<long>"
+    schema = f"pool long, size long, firm long, {per_piece}"
     return populations.groupBy("pool").applyInArrow(lay_out, schema)
 
 
@@ -160,6 +198,17 @@ def _packings(members: pa.Table) -> list[np.ndarray]:
     return sorted((one.values.to_numpy() for one in members["packing"]), key=np.ndarray.tobytes)
 
 
+def _fullest_first(packing: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    by_fill = np.argsort(-np.bincount(packing, lengths), kind="stable")
+    return np.argsort(by_fill)[packing]
+
+
+def _count_loose(packing: np.ndarray, lengths: np.ndarray, capacity: int, n_pieces: float) -> int:
+    """How many of the last bins hold at most ``n_pieces``: at least one, but no full one."""
+    within = (np.cumsum(np.bincount(packing)[::-1]) <= n_pieces).sum()
+    return min(max(within, 1), (np.bincount(packing, lengths) < capacity).sum())
+
+
 def _offsets(packing: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     by_bin = np.argsort(packing, kind="stable")
     before = np.cumsum(lengths[by_bin]) - lengths[by_bin]
@@ -169,15 +218,16 @@ def _offsets(packing: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _places(layouts: DataFrame, pools: _Pools) -> DataFrame:
-    """The ``sequence`` and ``offset`` of each ``rank``, with the pools' bins numbered through."""
+    """The ``sequence`` and ``offset`` of each ``rank`` in the first ``size`` bins of each pool."""
     bucketed = with_bucket_offsets(layouts, [], F.col("pool") % NUMBERING_BUCKETS, "size")
     in_bucket = F.sum("size").over(Window.partitionBy("bucket").orderBy("pool")) - F.col("size")
-    return (
-        bucketed.withColumn("first", F.col("before") + in_bucket)
-        .select("pool", "first", F.posexplode(F.arrays_zip("bin", "offset")).alias("turn", "place"))
-        .select(
-            (F.col("turn").cast("long") * pools.number + F.col("pool")).alias("rank"),
-            (F.col("first") + F.col("place.bin")).alias("sequence"),
-            "place.offset",
-        )
-    )
+    numbered = bucketed.withColumn("first", F.col("before") + in_bucket)
+    pieces = _pieces(numbered, pools, "first", "size").where("bin < size")
+    return pieces.selectExpr("rank", "first + bin AS sequence", "offset")
+
+
+def _pieces(layouts: DataFrame, pools: _Pools, *carried: str) -> DataFrame:
+    """The ``rank``, ``bin``, ``offset`` and ``length`` of each piece, with columns of its pool."""
+    places = F.posexplode(F.arrays_zip("bin", "offset", "length")).alias("turn", "place")
+    rank = F.col("turn").cast("long") * pools.number + F.col("pool")
+    return layouts.select("pool", *carried, places).select(rank.alias("rank"), *carried, "place.*")

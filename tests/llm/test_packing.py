@@ -92,6 +92,18 @@ def test_evolution_reaches_an_optimum_that_best_fit_misses(spark):
     assert rows(again) == rows(evolved)
 
 
+@pytest.mark.parametrize(
+    ("lengths", "pool_size", "fewest"),
+    [([25] * 136, 17, 34), ([5] * 16, 4, 1), ([40] * 32, 16, 16)],
+    ids=["a piece over in each pool", "pools smaller than a sequence", "nothing to gain"],
+)
+def test_part_filled_sequences_of_different_pools_are_joined(spark, lengths, pool_size, fewest):
+    pieces = pieces_of(spark, lengths)
+    placed = pack(pieces, 100, Evolution(pool_size=pool_size))
+    assert rows(placed, *pieces.columns) == rows(pieces)
+    assert count_sequences(placed, 100) == fewest
+
+
 def test_odd_documents_are_all_placed(spark):
     texts = [*enumerate(ODD_TEXTS), (None, "no id"), *[(20, prose(9, 1))] * 40]
     texts += [(21, prose(9000, 2)), (22, " a" * 63), (23, " a" * 64)]
