@@ -16,10 +16,11 @@ from tallyhouse.functions.numbers import (
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.quantiles import exact_median
+from tallyhouse.operators.sieve import blank_unwanted
 from tallyhouse.operators.totals import with_total_copy
 from tallyhouse.period import Period
 from tallyhouse.warehouse.buyers import active_persons, repeat_buyer
-from tallyhouse.warehouse.dimensions import AMOUNTS, CUSTOMER_HISTORY
+from tallyhouse.warehouse.dimensions import AMOUNTS, CUSTOMER, CUSTOMER_HISTORY
 from tallyhouse.warehouse.model import Warehouse
 
 # A quantile's rank is off by at most one part in this many.
@@ -72,13 +73,15 @@ def monthly_activity(warehouse: Warehouse) -> DataFrame:
     """Each month's orders and lines of any status, with its revenue and its active and new persons.
 
     The first month, in which everybody is new, and an unfinished last one are not ``in_trend``.
+    Only those who have reordered are looked up; anybody else is new in the month of their one sale.
     """
     sold = F.when(is_delivered(), F.col("revenue"))
-    is_new = (month_index("first_order_date") == F.col("month")).alias("is_new")
+    regulars = warehouse.dimension(CUSTOMER, *CUSTOMER_HISTORY).where("has_reordered")
+    is_new = ~F.col("has_reordered") | (month_index("first_order_date") == F.col("month"))
     is_inner = "month > min(month) OVER () AND max(latest) OVER () >= last_day(latest)"
     return (
-        warehouse.orders(None, *AMOUNTS, *CUSTOMER_HISTORY)
-        .groupBy("month", repeat_buyer(), is_new)
+        blank_unwanted(warehouse.orders(None, *AMOUNTS), regulars, CUSTOMER.key)
+        .groupBy("month", CUSTOMER.key)
         .agg(
             row_count("orders"),
             *sums("units"),
@@ -86,6 +89,9 @@ def monthly_activity(warehouse: Warehouse) -> DataFrame:
             F.count(sold).alias("sales"),
             F.max("purchase_date").alias("latest"),
         )
+        .join(regulars, CUSTOMER.key, "left")
+        .fillna({"has_reordered": False})
+        .select("*", repeat_buyer(), (is_new & F.isnotnull("month")).alias("is_new"))
         .groupBy("month")
         .agg(
             *sums("orders"),

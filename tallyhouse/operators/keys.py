@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import row_count
+from tallyhouse.operators.sieve import possible_repeats
 
 EXAMPLES_IN_MESSAGE = 3
 
@@ -20,7 +21,9 @@ def key_violations(table: DataFrame, key: str) -> DataFrame:
 
 def require_key(table: DataFrame, key: str) -> None:
     """Raise :class:`KeyViolation` unless ``key`` identifies every row."""
-    examples = key_violations(table, key).take(EXAMPLES_IN_MESSAGE)
+    values, is_null = table.select(key), F.isnull(key)
+    suspects = possible_repeats(values.where(~is_null), [key]).union(values.where(is_null))
+    examples = key_violations(suspects, key).take(EXAMPLES_IN_MESSAGE)
     if examples:
         found = ", ".join(f"{row.key_value!r} on {row.row_count} row(s)" for row in examples)
         raise KeyViolation(f"{key} must be unique and not null, but found {found}")

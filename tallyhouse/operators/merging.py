@@ -2,14 +2,24 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.sieve import sift
+
 
 def rows_for(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The ``stored`` rows whose keys occur in a batch.
 
     Narrow a table in this way before an outer or anti join against it. Those would shuffle all of
-    it, whereas here Spark can broadcast the keys of a small batch and just scan the table.
+    it, whereas here Spark can broadcast the keys of a small batch and just scan the table. With a
+    larger batch the table is sifted, so that little more than the wanted rows is shuffled.
     """
-    return stored.join(batch.select(*keys).distinct(), keys, "left_semi")
+    wanted = batch.select(*keys)
+    return likely_rows_for(stored, wanted, keys).join(wanted.distinct(), keys, "left_semi")
+
+
+def likely_rows_for(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The :func:`rows_for` a batch and perhaps others, which will do before an inner join to it."""
+    return stored if fits_broadcast(batch) else sift(stored, batch, keys)
 
 
 def not_yet_in(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -21,5 +31,10 @@ def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFra
     """``stored`` without its rows for ``keys``, plus ``rows``.
 
     That inserts, updates and, for a key without a new row, deletes. Doing it twice changes nothing.
+    Stored rows that are sure to stay are not shuffled.
     """
-    return stored.join(keys, keys.columns, "left_anti").unionByName(rows)
+    names = keys.columns
+    if fits_broadcast(keys):
+        return stored.join(keys, names, "left_anti").unionByName(rows)
+    spared = sift(stored, keys, names).join(keys, names, "left_anti")
+    return spared.unionByName(sift(stored, keys, names, "left_anti")).unionByName(rows)

@@ -15,7 +15,7 @@ from tallyhouse.quality.reconciliation import build_figures
 from tallyhouse.rules import CALENDAR
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
-from tallyhouse.sources.scratch import output_area
+from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import TableArea, Update
 from tallyhouse.sources.upserts import BUCKET, with_bucket
 from tallyhouse.warehouse import star
@@ -56,7 +56,9 @@ def write_star_table(update: Update, name: str, rows: DataFrame) -> None:
     if name == "fact_orders":
         update.withdraw(*star.KEPT_BY_MERGES)
     if name in star.STORED_BY_MONTH:
-        update.replace(name, star.with_purchase_month(rows), star.PURCHASE_MONTH, audit)
+        # The facts come evenly spread from a salted join, and are too large to shuffle twice.
+        by_month = star.with_purchase_month(rows)
+        update.replace(name, by_month, star.PURCHASE_MONTH, audit, rebalance=False)
     elif name == "dim_customer":
         update.replace(name, with_bucket(rows, star.KEYS[name]), BUCKET, audit)
     else:
@@ -78,10 +80,14 @@ def write_warehouse(
     area = output.area(WAREHOUSE)
     if not area.published_by(run_id):
         planned = star.star_tables(area.spark, staged, calendar)
-        with area.update(run_id) as update:
-            write_star_table(update, "fact_orders", planned["fact_orders"])
-            for name in ("dim_customer", "dim_product", "dim_seller", "dim_date", "fact_reviews"):
+        with workspace(area.spark) as folder, area.update(run_id) as update:
+            for name in ("dim_product", "dim_seller", "dim_date", "fact_reviews"):
                 write_star_table(update, name, planned[name])
+            # Orders meet their customers once, for both the order fact and the persons.
+            customers = staged["customers"].drop("customer_zip_code_prefix")
+            placed = materialise(star.with_customers(staged["orders"], customers), folder)
+            write_star_table(update, "fact_orders", star.order_fact_of(placed))
+            write_star_table(update, "dim_customer", star.persons_of(placed))
             # The lines join the written, checked orders rather than deriving them a second time.
             lines = star.fact_order_items(staged["order_items"], update.read("fact_orders"))
             write_star_table(update, "fact_order_items", lines)

@@ -15,7 +15,7 @@ from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.orders import IS_DELIVERED
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.keys import require_key
-from tallyhouse.operators.merging import rows_for
+from tallyhouse.operators.merging import likely_rows_for, rows_for
 from tallyhouse.period import Period
 from tallyhouse.plans.build import WAREHOUSE, write_star_table, write_warehouse
 from tallyhouse.plans.updates import LINES, ORDERS, replace_orders, valid_orders
@@ -109,11 +109,12 @@ def _validate(update: Update, changed: DataFrame, arriving: DataFrame, staged: T
         return [orders.selectExpr(f"{sign} AS orders"), lines.selectExpr(*of_lines)]
 
     before = [update.previous[name] for name in (ORDERS, LINES)]
+    items = likely_rows_for(staged["order_items"], arriving, ["order_id"])
     entries = [
         *signed(1, update.read(ORDERS), update.read(LINES)),
         *signed(-1, *before),
         *signed(1, *(rows_for(fact, changed, ["order_id"]) for fact in before)),
-        *signed(-1, arriving, staged["order_items"].join(arriving, "order_id")),
+        *signed(-1, arriving, items.join(arriving, "order_id")),
     ]
     figures = (sum_or_zero(F.col(name)).alias(name) for name in ("orders", "lines", "revenue"))
     gaps = union_all(entries).agg(*figures).first().asDict()

@@ -15,7 +15,7 @@ from tallyhouse.functions.numbers import money
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import side_by_side, union_all
 from tallyhouse.operators.keys import require_key
-from tallyhouse.operators.merging import replace_keys, rows_for
+from tallyhouse.operators.merging import likely_rows_for, replace_keys, rows_for
 from tallyhouse.plans.build import WAREHOUSE, write_star_table
 from tallyhouse.sources.lazy import Tables
 from tallyhouse.sources.raw import read_raw
@@ -94,7 +94,7 @@ def merge_exports(
 
 def valid_orders(cleaned: DataFrame, staged: Tables) -> DataFrame:
     """A batch of clean orders as rows of the stored order fact."""
-    customers = rows_for(staged["customers"], cleaned, ["customer_id"])
+    customers = likely_rows_for(staged["customers"], cleaned, ["customer_id"])
     return star.with_purchase_month(star.fact_orders(cleaned, customers))
 
 
@@ -111,19 +111,22 @@ def replace_orders(
     def touched(key: str) -> DataFrame:
         return leaving.select(key).union(arriving.select(key)).distinct()
 
-    stored, changed, months = update.previous, touched("order_id"), touched(PURCHASE_MONTH)
-    upsert(update, ORDERS, changed, arriving, months)
+    stored, months = update.previous, touched(PURCHASE_MONTH)
+    changed = materialise(touched("order_id"), folder)
+    upsert(update, ORDERS, changed, arriving, months, rebalance=False)
     if LINES in stored:
-        items = rows_for(staged["order_items"], arriving, ["order_id"])
+        items = likely_rows_for(staged["order_items"], arriving, ["order_id"])
         lines = star.with_purchase_month(star.fact_order_items(items, arriving))
-        upsert(update, LINES, changed, lines, months)
+        upsert(update, LINES, changed, lines, months, rebalance=False)
     if CUSTOMERS in stored:
-        earlier = rows_for(stored[ORDERS], touched(CUSTOMER.key), [CUSTOMER.key])
-        orders = materialise(replace_keys(earlier, changed, arriving), folder)
-        customers = rows_for(staged["customers"], orders, ["customer_id"])
+        buyers = materialise(touched(CUSTOMER.key), folder)
+        earlier = rows_for(stored[ORDERS], buyers, [CUSTOMER.key])
+        history = "order_id", "customer_id", "order_status", "purchase_date"
+        orders = materialise(replace_keys(earlier, changed, arriving).select(*history), folder)
+        customers = likely_rows_for(staged["customers"], orders, ["customer_id"])
         persons = materialise(_persons(orders, customers), folder)
         require_key(persons, CUSTOMER.key)
-        upsert_buckets(update, CUSTOMERS, touched(CUSTOMER.key), persons)
+        upsert_buckets(update, CUSTOMERS, buyers, persons)
     if MONTHLY_REVENUE in stored:
         orders = in_partitions(update.read(ORDERS), months)
         restated = _monthly_revenue(orders, rows_for(staged["order_items"], orders, ["order_id"]))

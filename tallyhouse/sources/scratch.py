@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.tables import TableArea
+from tallyhouse.sources.tables import CODEC, TableArea
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,7 +42,7 @@ def materialise(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_path(folder or shared_folder(spark))
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=CODEC)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -36,6 +36,9 @@ Audit = Callable[[DataFrame], None]
 
 WRITES = "_writes"
 
+# Tables consist largely of ids, which Parquet's default codec leaves as large as they are.
+CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -173,20 +176,24 @@ class Update:
         rows: DataFrame,
         partition_by: str | None = None,
         audit: Audit | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Make ``rows`` the table.
 
         ``partition_by`` names a text column that is never null or empty. ``audit`` sees the
-        written rows and can call off the whole update by raising.
+        written rows and can call off the whole update by raising. Without ``rebalance`` the rows
+        are not shuffled by partition, and each task writes a file to every partition that it meets.
         """
-        self._start(name, lambda: rows, partition_by, audit)
+        self._start(name, lambda: rows, partition_by, audit, rebalance=rebalance)
 
     def replace_all(self, tables: Tables) -> None:
         """Replace several tables, planning them side by side as well."""
         for name in tables:
             self._start(name, partial(tables.__getitem__, name))
 
-    def append(self, name: str, rows: DataFrame, dropped: Collection[str] = ()) -> None:
+    def append(
+        self, name: str, rows: DataFrame, dropped: Collection[str] = (), rebalance: bool = True
+    ) -> None:
         """Add rows to a table, created if need be, in place of any ``dropped`` partitions.
 
         The table's other files stay as they are.
@@ -197,7 +204,7 @@ class Update:
         table = self._before[name]
         kept = [path for path in table.folders if unquote(path.rpartition("=")[2]) not in dropped]
         fitted = partial(rows.to, StructType.fromJson(table.schema))
-        self._start(name, fitted, table.partition_column, kept=kept)
+        self._start(name, fitted, table.partition_column, kept=kept, rebalance=rebalance)
 
     def withdraw(self, *names: str) -> None:
         """Stop publishing the earlier versions of some tables, if any. Their files stay."""
@@ -224,6 +231,7 @@ class Update:
         partition_by: str | None = None,
         audit: Audit | None = None,
         kept: Collection[str] = (),
+        rebalance: bool = True,
     ) -> None:
         if name in self._writes:
             raise ValueError(f"{name} is written twice in one update")
@@ -232,12 +240,13 @@ class Update:
         def write() -> StoredTable:
             rows = plan()
             if partition_by is None:
-                rows.write.parquet(f"{path}/{folder}")
+                rows.write.parquet(f"{path}/{folder}", compression=CODEC)
                 added = [folder]
             else:
                 # Rebalancing gives each partition few files, yet splits a large one across tasks.
-                writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-                writer.parquet(f"{path}/{folder}")
+                dealt = rows.hint("rebalance", partition_by) if rebalance else rows
+                writer = dealt.write.partitionBy(partition_by)
+                writer.parquet(f"{path}/{folder}", compression=CODEC)
                 entries = self._area.files.names_in(f"{path}/{folder}")
                 added = [f"{folder}/{entry}" for entry in entries if "=" in entry]
             table = StoredTable(rows.schema.toNullable().jsonValue(), partition_by, [*kept, *added])

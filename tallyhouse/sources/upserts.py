@@ -11,15 +11,22 @@ BUCKET = "key_bucket"
 BUCKETS = 32
 
 
-def upsert(update: Update, name: str, keys: DataFrame, rows: DataFrame, touched: DataFrame) -> None:
+def upsert(
+    update: Update,
+    name: str,
+    keys: DataFrame,
+    rows: DataFrame,
+    touched: DataFrame,
+    rebalance: bool = True,
+) -> None:
     """Replace a table's rows for ``keys`` by ``rows``, rewriting only the ``touched`` partitions.
 
     ``touched`` has just the partition column, with its value for every row that leaves or arrives,
-    so a row may move between partitions.
+    so a row may move between partitions. ``rebalance`` is as for :meth:`Update.replace`.
     """
     if partitions := _values(touched):
         affected = update.previous[name].where(F.col(*touched.columns).isin(partitions))
-        update.append(name, replace_keys(affected, keys, rows), dropped=partitions)
+        update.append(name, replace_keys(affected, keys, rows), dropped=partitions, rebalance=rebalance)
 
 
 def in_partitions(table: DataFrame, wanted: DataFrame) -> DataFrame:

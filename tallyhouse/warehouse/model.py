@@ -85,8 +85,8 @@ class Warehouse:
 
     def orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
         """One row per order of any status. Its ``AMOUNTS``, if named, are null without lines."""
-        orders = self.describe(self._fact("fact_orders", period), attributes)
-        return _pick(self._with_totals(orders, period, attributes), attributes)
+        orders = self._with_totals(self._fact("fact_orders", period), period, attributes)
+        return _pick(self.describe(orders, attributes), attributes)
 
     def lines(self, period: Period | None = None, *attributes: str) -> DataFrame:
         """The ``AMOUNTS`` of the lines of orders of any status.

@@ -83,7 +83,12 @@ def with_customers(
 
 
 def dim_customer(orders: DataFrame, customers: DataFrame, *also: Column) -> DataFrame:
-    """One row per person with an order, beside any further aggregates of their orders.
+    """One row per person with an order, beside any further aggregates of their orders."""
+    return persons_of(with_customers(orders, customers), *also)
+
+
+def persons_of(placed: DataFrame, *also: Column) -> DataFrame:
+    """The :func:`dim_customer` of orders that have already met their customers.
 
     ``customer_id`` is issued anew for each order, so the grain is ``customer_unique_id``. The
     address is that of the latest order of any status; two orders on one day are told apart by id,
@@ -91,26 +96,27 @@ def dim_customer(orders: DataFrame, customers: DataFrame, *also: Column) -> Data
     """
     recency = F.struct("purchase_date", "order_id")
     delivered_purchase = F.when(is_delivered(), F.col("purchase_date"))
-    return (
-        with_customers(orders, customers)
-        .groupBy("customer_unique_id")
-        .agg(
-            F.max_by("customer_city", recency).alias("most_recent_customer_city"),
-            F.max_by("customer_state", recency).alias("most_recent_customer_state"),
-            F.min(delivered_purchase).alias("first_order_date"),
-            (F.count(delivered_purchase) > 1).alias("has_reordered"),
-            *also,
-        )
+    return placed.groupBy("customer_unique_id").agg(
+        F.max_by("customer_city", recency).alias("most_recent_customer_city"),
+        F.max_by("customer_state", recency).alias("most_recent_customer_state"),
+        F.min(delivered_purchase).alias("first_order_date"),
+        (F.count(delivered_purchase) > 1).alias("has_reordered"),
+        *also,
     )
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per order with a known customer. All statuses stay, for the cancellation rate.
+    """One row per order with a known customer. All statuses stay, for the cancellation rate."""
+    return order_fact_of(with_customers(orders, customers))
+
+
+def order_fact_of(placed: DataFrame) -> DataFrame:
+    """The :func:`fact_orders` of orders that have already met their customers.
 
     ``exported_at`` is the time of the later export that a row came from, and null for the first.
     """
     from_first_export = F.expr("CAST(NULL AS timestamp_ntz) AS exported_at")
-    return with_customers(orders, customers).select(
+    return placed.select(
         "order_id",
         "customer_id",
         "customer_unique_id",
@@ -122,7 +128,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "estimated_delivery_date",
         "is_late",
         "delivery_days",
-        "exported_at" if "exported_at" in orders.columns else from_first_export,
+        "exported_at" if "exported_at" in placed.columns else from_first_export,
     )
 
 
