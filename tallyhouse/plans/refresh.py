@@ -92,7 +92,7 @@ def monthly_refresh(
 
     log.info("building the warehouse")
     days = calendar or calendar_for(period)
-    warehouse = write_warehouse(staged, output, days, run_id, require_growth)
+    warehouse = write_warehouse(staged, output, days, run_id, require_growth).with_short_keys()
     figures = _run_figures(staged, warehouse, period)
 
     def record_checks() -> DataFrame:

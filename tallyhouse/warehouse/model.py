@@ -32,6 +32,7 @@ from tallyhouse.warehouse.dimensions import (
     Dimension,
 )
 from tallyhouse.warehouse.reviews import review_bundles, reviews_per_order
+from tallyhouse.warehouse.short_keys import with_short_keys
 from tallyhouse.warehouse.staging import stage
 
 
@@ -161,6 +162,13 @@ class Warehouse:
         facts = {name: rows_for(self.tables[name], wanted, ["order_id"]) for name in star.FACTS}
         return Warehouse(self.spark, with_tables(self.tables, **facts))
 
+    def with_short_keys(self, *shown: str) -> Warehouse:
+        """This stored warehouse with numbers for the ids of orders and persons, unless ``shown``.
+
+        That takes a pass over the ids, which pays off for a job that asks many questions.
+        """
+        return Warehouse(self.spark, with_short_keys(self.tables, shown))
+
     def prejoined(
         self,
         folder: str,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.merging import replace_keys, rows_for
-from tallyhouse.warehouse import star
+from tallyhouse.warehouse import short_keys, star
+from tallyhouse.warehouse.model import Warehouse
 from tests.comparison import rows
 from tests.shuffles import largest_shuffle
 
@@ -26,6 +27,24 @@ def customer_joins(monkeypatch):
     return joins
 
 
+@pytest.fixture
+def key_types(shop, monkeypatch):
+    """Run a job up to one of its steps, and give the types of the ids with which that works."""
+
+    def stop(*arguments, **_):
+        (warehouse,) = (given for given in arguments if isinstance(given, Warehouse))
+        raise InterruptedError(warehouse.lines().select("order_id", "customer_unique_id").dtypes)
+
+    def run(job: str, step: str) -> list[str]:
+        monkeypatch.setattr(f"tallyhouse.{step}", stop)
+        shop.order("2017-03-01", 10, scores=[5])
+        with pytest.raises(InterruptedError) as stopped:
+            shop.run(JOBS[job])
+        return [kind for _, kind in stopped.value.args[0]]
+
+    return run
+
+
 def test_a_batch_too_large_to_broadcast_leaves_the_stored_rows_unshuffled(spark):
     stored, batch = spark.range(20_000), spark.range(19_900, 20_100)
 
@@ -51,3 +70,17 @@ def test_a_build_joins_orders_to_customers_once(shop, customer_joins):
     shop.order("2017-03-01", 10)
     shop.run(JOBS["build_warehouse"])
     assert len(customer_joins) == 1
+
+
+def test_the_refresh_checks_and_reports_by_short_keys(key_types):
+    assert key_types("monthly_refresh", "plans.refresh.headline") == ["bigint", "bigint"]
+
+
+def test_ids_stay_as_they_are_if_two_share_a_hash(shop, monkeypatch):
+    for module in (sieve, short_keys):
+        monkeypatch.setattr(module, "key_hash", lambda keys: F.length(*keys).cast("long"))
+    shop.order("2017-03-01", 10, order_id="known", person="ann")
+    shop.add("raw_reviews", "r1", "stray", 1)
+    warehouse = Warehouse(shop.spark, shop.warehouse().tables).with_short_keys()
+    orders = warehouse.orders(None, "review_rows")
+    assert rows(orders, "order_id", "customer_unique_id", "review_rows") == [("known", 3, None)]
