@@ -62,7 +62,7 @@ def write_answers(
     """Answer every business question for the period, and store one table each."""
     area = output.area(ANSWERS)
     with workspace(warehouse.spark) as folder, area.update() as update:
-        joined = warehouse.prejoined(folder, period, (), line_attributes=["category"])
+        joined = warehouse.with_short_keys().prejoined(folder, period, (), ["category"])
         answers = {name: partial(answer, joined, period) for name, answer in QUESTIONS.items()}
         for name in ("category_mom_material", "worst_sellers"):
             answers[name] = partial(answers[name], thresholds)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.sieve import possible_repeats
 
 # An order with more review rows than this is crowded. The number has no effect on any result.
 CROWDED_ABOVE = 100
@@ -47,7 +48,8 @@ def review_bundles(
     is_crowded = F.expr(f"review_rows > {crowded_above} AND score_sum IS NOT NULL AS is_crowded")
     if orders is not None:
         per_order = per_order.join(orders, "order_id", "left_semi")
-    marked = lookup(reviews, per_order.select("order_id", is_crowded), "order_id", "inner")
+    suspects = possible_repeats(reviews, ["review_id"])
+    marked = lookup(suspects, per_order.select("order_id", is_crowded), "order_id", "inner")
     home = F.expr("sum(if(is_crowded, CAST(xxhash64(order_id) AS decimal(20)), NULL)) AS home")
     repeated_ids = marked.groupBy("review_id").agg(row_count("copies"), home).where("copies > 1")
     repeats = (

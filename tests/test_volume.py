@@ -84,3 +84,8 @@ def test_ids_stay_as_they_are_if_two_share_a_hash(shop, monkeypatch):
     warehouse = Warehouse(shop.spark, shop.warehouse().tables).with_short_keys()
     orders = warehouse.orders(None, "review_rows")
     assert rows(orders, "order_id", "customer_unique_id", "review_rows") == [("known", 3, None)]
+
+
+def test_the_business_questions_are_answered_by_short_keys(key_types):
+    step = "warehouse.model.Warehouse.prejoined"
+    assert key_types("business_query_pack", step) == ["bigint", "bigint"]
