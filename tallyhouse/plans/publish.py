@@ -87,7 +87,7 @@ def write_report(
     if area.published_by(run_id):
         return area.tables()
     with workspace(warehouse.spark) as folder, area.update(run_id) as update:
-        joined = warehouse.prejoined(
+        joined = warehouse.with_short_keys().prejoined(
             folder,
             selection.period,
             order_attributes=["year_month", "customer_state", *CUSTOMER_HISTORY],

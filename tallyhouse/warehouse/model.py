@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from datetime import timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tallyhouse.concurrency import JobPool
 from tallyhouse.functions.columns import sums
 from tallyhouse.functions.dates import month_index, within
 from tallyhouse.functions.orders import is_delivered
-from tallyhouse.operators.joins import lookup, salted_join
+from tallyhouse.operators.joins import lookup, salted_join, union_all
 from tallyhouse.operators.merging import rows_for
 from tallyhouse.period import Period, month_of, month_text
 from tallyhouse.sources.lazy import LazyTables, Tables, with_tables
@@ -235,6 +236,14 @@ class _WorkingCopy(Warehouse):
     def review_bundles(self, period: Period | None) -> DataFrame:
         return self._bundles if self._covers(period) else super().review_bundles(period)
 
+    def lines(self, period: Period | None = None, *attributes: str) -> DataFrame:
+        """For a comparison with earlier days, only those are joined anew."""
+        first = self._span.start
+        if period is None or not period.start < first <= period.end <= self._span.end:
+            return super().lines(period, *attributes)
+        earlier = super().lines(Period(period.start, first - timedelta(days=1)), *attributes)
+        return union_all([super().lines(Period(first, period.end), *attributes), earlier])
+
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         if self._covers(period):
             return _purchased_in(self._copies[name], period)

@@ -7,8 +7,9 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.operators import sieve
 from tallyhouse.operators.merging import replace_keys, rows_for
 from tallyhouse.warehouse import short_keys, star
-from tallyhouse.warehouse.model import Warehouse
+from tallyhouse.warehouse.model import Warehouse, open_warehouse
 from tests.comparison import rows
+from tests.marketplace import days
 from tests.shuffles import largest_shuffle
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -89,3 +90,18 @@ def test_ids_stay_as_they_are_if_two_share_a_hash(shop, monkeypatch):
 def test_the_business_questions_are_answered_by_short_keys(key_types):
     step = "warehouse.model.Warehouse.prejoined"
     assert key_types("business_query_pack", step) == ["bigint", "bigint"]
+
+
+def test_the_report_is_made_by_short_keys(key_types):
+    step = "warehouse.model.Warehouse.prejoined"
+    assert key_types("report_pack_refresh", step) == ["bigint", "bigint"]
+
+
+def test_a_comparison_joins_only_the_days_before_the_copy(spark, messy_warehouse, output, capsys):
+    warehouse = open_warehouse(spark, messy_warehouse)
+    copy = warehouse.prejoined(output, days("2017-03-15", "2017-12-31"), (), ["category"])
+    longer = days("2017-02-15", "2017-12-31")
+    found, expected = copy.lines(longer, "category"), warehouse.lines(longer, "category")
+    assert rows(found, *expected.columns) == rows(expected)
+    found.explain("formatted")
+    assert "<= 2017-03)" in capsys.readouterr().out
