@@ -281,6 +281,32 @@ class LiveWarehouse(Warehouse):
         staged = LazyTables({name: partial(narrowed, name) for name in self.staged})
         return LiveWarehouse(self.spark, with_tables(staged, orders=orders), self.calendar)
 
+    def prejoined(
+        self,
+        folder: str,
+        period: Period,
+        order_attributes: Collection[str],
+        line_attributes: Collection[str],
+    ) -> Warehouse:
+        """Derive the orders and persons once, and let the lines join the written orders.
+
+        Unless they are among the attributes, the ids of orders and persons become numbers, and
+        those of products are left behind.
+        """
+        attributes = [*order_attributes, *line_attributes]
+        source, items = self._with_orders_written(folder, attributes)
+        with JobPool(self.spark) as pool:
+            bundles = pool.submit(materialise, source.review_bundles(period), folder)
+            orders = source.orders(period, *attributes, *AMOUNTS, *REVIEW_TOTALS)
+            orders = materialise(orders, folder)
+            # Lines meet their products and sellers first, while they are still narrow.
+            described = source.describe(_with_amounts(items), line_attributes)
+            lines = salted_join(described, orders.drop(*AMOUNTS), "order_id", counted=items)
+            lines = materialise(_pick(lines, [*line_attributes, "seller_id", *AMOUNTS]), folder)
+        copy = _WorkingCopy(source, period, orders, lines, bundles.result())
+        copy.calendar = self.calendar
+        return copy
+
     def orders(self, period: Period | None = None, *attributes: str) -> DataFrame:
         """Join by order, then by customer, then by person, so that each key can be left behind."""
         placed = _purchased_in(self.staged["orders"], period)
@@ -325,6 +351,28 @@ class LiveWarehouse(Warehouse):
     def _sums_by_order(self, period: Period | None) -> bool:
         return True
 
+    def _with_orders_written(
+        self, folder: str, shown: Collection[str]
+    ) -> tuple[Warehouse, DataFrame]:
+        """The warehouse over written orders and persons, and the staged lines, with short keys."""
+        placed = star.with_customers(self.staged["orders"], self.staged["customers"])
+        placed = materialise(_pick(placed, [*CUSTOMER.attributes, *shown]), folder)
+        parts = with_tables(
+            self.tables,
+            fact_orders=placed.drop(*CUSTOMER.attributes),
+            fact_order_items=self.staged["order_items"],
+            dim_customer=materialise(star.persons_of(placed), folder),
+        )
+        parts = with_short_keys(parts, shown, star.FACTS)
+        orders, items = parts["fact_orders"], parts["fact_order_items"]
+        amounts = _with_amounts(items).groupBy("order_id").agg(*sums(*AMOUNTS))
+        tables = with_tables(
+            parts,
+            fact_orders=orders.join(amounts, "order_id", "left"),
+            fact_order_items=star.fact_order_items(items, orders),
+        )
+        return Warehouse(self.spark, tables), items
+
     def _per_person(self, orders: DataFrame, *aggregates: str) -> DataFrame:
         persons = star.dim_customer(orders, self.staged["customers"], *map(F.expr, aggregates))
         return persons.withColumnsRenamed(dict(CUSTOMER.renamed))

@@ -105,3 +105,14 @@ def test_a_comparison_joins_only_the_days_before_the_copy(spark, messy_warehouse
     assert rows(found, *expected.columns) == rows(expected)
     found.explain("formatted")
     assert "<= 2017-03)" in capsys.readouterr().out
+
+
+def test_prejoining_raw_tables_joins_customers_once(shop, output, customer_joins):
+    shop.products(lamp="lamps")
+    shop.order("2017-03-01", 10, 20, person="ann", state="AA")
+    shop.order("2018-03-01", 40, person="ann", state="BB")
+    period, wanted = days("2017-01-01", "2017-12-31"), ["customer_unique_id", "customer_state"]
+    copy = shop.warehouse().prejoined(output, period, wanted, [*wanted, "category"])
+    found = rows(copy.lines(period, *wanted, "category"), *wanted, "category", "revenue")
+    assert found == [("ann", "BB", "lamps", 10), ("ann", "BB", "lamps", 20)]
+    assert len(customer_joins) == 1
