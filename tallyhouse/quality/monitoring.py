@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import month_index, month_label
 from tallyhouse.functions.numbers import money, percentage, sum_or_zero
 from tallyhouse.functions.orders import is_delivered
 from tallyhouse.operators.joins import side_by_side, union_all
+from tallyhouse.operators.sieve import sift
 from tallyhouse.operators.totals import with_empty_groups
 from tallyhouse.period import Period
 from tallyhouse.quality.exports import sustained_rise
@@ -88,11 +89,11 @@ def monthly_verdicts(
 
 def _rising_rejections(raw: Tables, staged: Tables) -> DataFrame:
     """The ``month`` and name of each sustained ``rise``. Only rejected rows look up their order."""
+    rejections = rejection_log(staged)
     return (
-        rejection_log(staged)
-        .groupBy("source_table", "order_id")
+        rejections.groupBy("source_table", "order_id")
         .agg(row_count("rejected_rows"))
-        .join(raw["raw_orders"], "order_id")
+        .join(sift(raw["raw_orders"], rejections, ["order_id"]), "order_id")
         .groupBy("source_table", month_index("order_purchase_timestamp").alias("month"))
         .agg(*sums("rejected_rows"))
         .select("month", F.expr("'rising_rejected_' || source_table AS rise"), sustained_rise())
