@@ -15,7 +15,8 @@ from tallyhouse.functions.orders import (
     has_valid_score,
     normalised_status,
 )
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import side_by_side, union_all
+from tallyhouse.operators.sieve import possible_repeats
 from tallyhouse.sources.lazy import Tables
 
 # The stated grain of each export. The word before the point names the table.
@@ -49,7 +50,8 @@ def duplicate_lines(order_items: DataFrame) -> DataFrame:
     """
     key = ["order_id", "order_item_id"]
     return (
-        order_items.groupBy(*key, "product_id", "seller_id", "price", "freight_value")
+        possible_repeats(order_items, key)
+        .groupBy(*key, "product_id", "seller_id", "price", "freight_value")
         .agg(row_count("copies"))
         .groupBy(*key)
         .agg(
@@ -147,18 +149,25 @@ def payment_reconciliation(raw: Tables) -> DataFrame:
 
 
 def _key_profile(table: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
-    return (
-        table.groupBy(*columns)
+    """Only keys that may be repeated are grouped. Every other row is a distinct key."""
+    repeats = (
+        possible_repeats(table, columns)
+        .groupBy(*columns)
         .agg(row_count("copies"))
         .selectExpr(
-            f"'{name}' AS key_name",
-            "coalesce(sum(copies), 0) AS row_count",
-            "count(*) AS distinct_keys",
+            "coalesce(sum(copies - 1), 0) AS surplus_rows",
             "count_if(copies > 1) AS repeated_keys",
-            "coalesce(max(copies), 0) AS max_rows_per_key",
-            "count_if(copies > 1) = 0 AS passed",
+            "max(copies) AS most_copies",
         )
     )
+    return side_by_side([table.agg(row_count("row_count")), repeats]).selectExpr(
+        f"'{name}' AS key_name",
+        "row_count",
+        "row_count - surplus_rows AS distinct_keys",
+        "repeated_keys",
+        "coalesce(most_copies, least(row_count, 1)) AS max_rows_per_key",
+        "repeated_keys = 0 AS passed",
+    )
 
 
 def _verdicts(table: DataFrame, source: str, rejected: Column, key: str) -> DataFrame:

@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 
 def largest_shuffle(spark: SparkSession, job: Callable[[], object]) -> int:
     """Run a job, and return the most rows that any of its stages wrote to a shuffle."""
+    return max(stage.shuffleWriteRecords() for stage in _stages(spark, job))
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return the bytes that all its stages wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, job))
+
+
+def _stages(spark: SparkSession, job: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     job()
@@ -14,4 +23,4 @@ def largest_shuffle(spark: SparkSession, job: Callable[[], object]) -> int:
     planned = range(first, context.dagScheduler().nextStageId())
     # Spark soon forgets the stages that it skipped.
     known = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
-    return max(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [context.statusStore().lastStageAttempt(n) for n in known]
