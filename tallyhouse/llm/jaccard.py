@@ -27,6 +27,7 @@ from tallyhouse.llm.prefixes import COUNT_CELLS, PrefixScheme, cells_of
 from tallyhouse.llm.shingles import shingle_sets
 from tallyhouse.llm.tiles import similar_matrix, spanning_pairs
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.sieve import sift
 from tallyhouse.sources.scratch import materialise, settle, workspace
 
 BATCH_BYTES = 4 << 20
@@ -148,7 +149,10 @@ class _SelfJoin:
         members = materialise(members.select("pivot", "doc_id", weight.alias("weight")), self.work)
         sizes = members.groupBy("pivot").agg(_blocks("weight").alias("blocks"), row_count("n"))
         sized = salted_join(members, sizes.where("n > 1").drop("n"), "pivot", spread_by="doc_id")
-        return materialise(sized.join(self.texts, "doc_id").distinct(), self.work)
+        sized = materialise(sized, self.work)
+        # Most documents are nobody's candidate, and their texts stay out of the shuffle.
+        texts = sift(self.texts, sized, ["doc_id"])
+        return materialise(sized.join(texts, "doc_id").distinct(), self.work)
 
     def verify(self, tiles: DataFrame, every_link: bool = False) -> DataFrame:
         """The links within each tile, or just enough pairs to connect the same documents."""

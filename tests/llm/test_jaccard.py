@@ -17,6 +17,7 @@ from tallyhouse.llm.prefixes import COUNT_CELLS, PrefixScheme
 from tallyhouse.llm.shingles import ShingleSets
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words
+from tests.shuffles import shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -142,6 +143,18 @@ def test_a_crowd_of_close_copies_costs_linear_work(spark, monkeypatch):
     assert set(rows(groups, "component_id")) == {(0,)} and sum(shipped) == 2 * 1500
 
 
+def test_texts_that_are_no_candidates_are_not_shuffled(spark, output):
+    # Made up for the test: each text is one long word of random digits, which hardly compresses.
+    texts = [(n, random.Random(n).randbytes(10_000).hex()) for n in range(300)]
+    texts += [(300, prose(200, 1)), (301, prose(200, 1) + " again")]
+    join = jaccard._SelfJoin(documents(spark, texts), Similarity(), output)
+
+    def gather():
+        assert rows(join.neighbourhoods(), "doc_id") == [(300,), (301,)]
+
+    assert shuffled_bytes(spark, gather) < 500_000
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other, long = prose(50, 1), prose(50, 2), prose(150_000, 3)
     texts = [(None, one), (5, one), (5, one), (7, one), (7, other), (9, other), (3, None)]
