@@ -59,11 +59,11 @@ def headline(warehouse: Warehouse, period: Period) -> DataFrame:
 def monthly_sales(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Per numbered ``month`` with sales: ``revenue``, ``orders`` and the day of its first sale."""
     return (
-        warehouse.sold_baskets(period)
+        warehouse.sold_lines(period)
         .groupBy("month")
         .agg(
             money(F.sum("revenue")).alias("revenue"),
-            row_count("orders"),
+            warehouse.order_count(period).alias("orders"),
             F.min("purchase_date").alias("first_sale"),
         )
     )

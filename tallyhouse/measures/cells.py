@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sums
 from tallyhouse.measures.selection import AnySelection
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.warehouse.dimensions import AMOUNTS, LINE_COLUMNS, SELLER
 from tallyhouse.warehouse.model import Warehouse
 
@@ -115,7 +115,12 @@ class Cells:
         if line_groups := [f"by_{name}" for name in self.grouped if name in LINE_COLUMNS]:
             lines = self.label(lines)
             split_by += ["rolled_up", *line_groups]
-        return self.warehouse.to_baskets(lines, split_by, period, *wanted)
+        if not (line_groups and self._totals_are_of_whole_orders):
+            return self.warehouse.to_baskets(lines, split_by, period, *wanted)
+        is_split = self.is_split_by(LINE_COLUMNS)
+        parts = self.warehouse.to_baskets(lines.where(is_split), split_by, period, *wanted)
+        whole = self.warehouse.baskets(period, *(name for name in wanted if name not in of_lines))
+        return union_all([parts, self.label(whole).where(~is_split)])
 
     def sales(self, *attributes: str) -> DataFrame:
         """The selected lines of delivered orders.
@@ -130,6 +135,12 @@ class Cells:
         daily = self.warehouse.sold_lines(period, *keys).groupBy(*keys).agg(*sums(*AMOUNTS))
         return self.keep_lines(daily)
 
+    @property
+    def _totals_are_of_whole_orders(self) -> bool:
+        """Whether totals over all products and sellers can use the amounts that orders carry."""
+        keeps_all = self.sellers is None and set(self._filters.slicers).isdisjoint(LINE_COLUMNS)
+        return self.totals and keeps_all and self.warehouse.has_order_amounts(self.selection.period)
+
     @property
     def _filters(self) -> AnySelection:
         return self.selection.without(self.ignored)

@@ -42,6 +42,11 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _sift(rows, repeated_hashes(rows, keys), keys, "left_semi")
 
 
+def sure_singles(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows but the :func:`possible_repeats`. Each is the only one with its key."""
+    return _sift(rows, repeated_hashes(rows, keys), keys, "left_anti")
+
+
 def _sift(rows: DataFrame, hashes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     word, bits = _place(F.col("_hash"))
     sieve = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

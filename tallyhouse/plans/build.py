@@ -87,7 +87,7 @@ def write_warehouse(
             customers = staged["customers"].drop("customer_zip_code_prefix")
             placed = materialise(star.with_customers(staged["orders"], customers), folder)
             write_star_table(update, "fact_orders", star.order_fact_of(placed))
-            write_star_table(update, "dim_customer", star.persons_of(placed))
+            write_star_table(update, "dim_customer", star.persons_of_stored(placed))
             # The lines join the written, checked orders rather than deriving them a second time.
             lines = star.fact_order_items(staged["order_items"], update.read("fact_orders"))
             write_star_table(update, "fact_order_items", lines)

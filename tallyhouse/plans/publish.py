@@ -21,8 +21,9 @@ from tallyhouse.rules import REPORTING_PERIOD, THRESHOLDS, Thresholds
 from tallyhouse.sources.lazy import LazyTables, Tables
 from tallyhouse.sources.scratch import materialise, output_area, workspace
 from tallyhouse.sources.tables import TableArea
-from tallyhouse.warehouse.dimensions import CUSTOMER_HISTORY
+from tallyhouse.warehouse.dimensions import CUSTOMER_HISTORY, SELLER
 from tallyhouse.warehouse.model import LiveWarehouse, Warehouse, open_warehouse
+from tallyhouse.warehouse.short_keys import staged_with_short_keys
 
 ANSWERS = "answers"
 REPORT = "report"
@@ -86,12 +87,14 @@ def write_report(
     area = output.area(REPORT)
     if area.published_by(run_id):
         return area.tables()
+    # Without slicers the seller page needs no join, and reads the lines as they are stored.
+    sliced = [*selection.slicers, SELLER.key] if selection.slicers else []
     with workspace(warehouse.spark) as folder, area.update(run_id) as update:
         joined = warehouse.with_short_keys().prejoined(
             folder,
             selection.period,
             order_attributes=["year_month", "customer_state", *CUSTOMER_HISTORY],
-            line_attributes=["year_month", "category", *selection.slicers],
+            line_attributes=["year_month", "category", *sliced],
         )
         independent = {
             name: partial(visual, joined, selection)
@@ -166,10 +169,13 @@ def report_pack_refresh(
 
 @contextmanager
 def stored_warehouse(warehouse: Warehouse) -> Iterator[Warehouse]:
-    """A stored warehouse as it is. A live one is built in a workspace, and goes away with it."""
+    """A stored warehouse as it is. A live one is built in a workspace, and goes away with it.
+
+    In that one the ids of persons and products are numbers, so it is for jobs that show neither.
+    """
     if not isinstance(warehouse, LiveWarehouse):
         yield warehouse
         return
     with workspace(warehouse.spark) as folder:
         area = TableArea(warehouse.spark, folder)
-        yield write_warehouse(warehouse.staged, area, warehouse.calendar)
+        yield write_warehouse(staged_with_short_keys(warehouse.staged), area, warehouse.calendar)

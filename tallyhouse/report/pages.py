@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import row_count, sums
+from tallyhouse.functions.columns import sums
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.measures import MEASURES, Selection, evaluate
 from tallyhouse.measures.catalog import Measure
@@ -17,8 +17,7 @@ from tallyhouse.operators.totals import column_total
 from tallyhouse.period import last_day, month_of, month_text
 from tallyhouse.rules import THRESHOLDS, Thresholds
 from tallyhouse.sources.scratch import settle
-from tallyhouse.warehouse.buyers import active_persons, repeat_buyer, repeat_persons
-from tallyhouse.warehouse.dimensions import LINE_COLUMNS, SELLER
+from tallyhouse.warehouse.dimensions import CUSTOMER, LINE_COLUMNS, SELLER
 from tallyhouse.warehouse.model import Warehouse
 
 Visual = Callable[[Warehouse, Selection], DataFrame]
@@ -256,13 +255,13 @@ def notes(warehouse: Warehouse, selection: Selection) -> DataFrame:
 
     The lifetime repeat rate is here too, as that of any period depends on the period's length.
     """
-    lifetime_rate = ratio(repeat_persons("orders"), active_persons("orders"))
+    lifetime_rate = ratio(F.count_if("bought_again"), F.count("*"))
     labels = {name: getattr(selection, name) for name in SLICERS}
     labels["first_incomplete_month"] = _open_month(warehouse)
     return (
-        warehouse.sold_baskets(None, "has_reordered")
-        .groupBy(repeat_buyer())
-        .agg(row_count("orders"))
+        warehouse.sold_lines()
+        .groupBy(CUSTOMER.key)
+        .agg(F.expr("min(order_id) < max(order_id) AS bought_again"))
         .select(
             F.expr(f"DATE '{selection.period.start}' AS start_date"),
             F.expr(f"DATE '{selection.period.end}' AS end_date"),

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import rules
@@ -122,6 +122,14 @@ class Warehouse:
         """The :meth:`baskets` that count as revenue."""
         return self.baskets(period, *attributes).where(is_delivered())
 
+    def order_count(self, period: Period | None) -> Column:
+        """Counts the orders among :meth:`lines` without attributes, at no cost if it is dropped."""
+        return F.count("*") if self._sums_by_order(period) else F.count_distinct("order_id")
+
+    def has_order_amounts(self, period: Period | None) -> bool:
+        """Whether the period's orders carry their ``AMOUNTS``, so that no lines need summing."""
+        return set(AMOUNTS).issubset(self._fact("fact_orders", period).columns)
+
     def persons(
         self, period: Period | None, totals: Mapping[str, str], *attributes: str
     ) -> DataFrame:
@@ -180,23 +188,22 @@ class Warehouse:
         """This warehouse with the period's facts, and these attributes, written to a workspace.
 
         Orders also get their amounts and review totals. A job that asks dozens of questions then
-        pays for each join once. Questions that reach beyond the period read the facts themselves.
+        pays for each join once. Questions that reach beyond the period, or need other columns of
+        products or sellers, read the facts themselves.
         """
-        plans = [
-            lambda: self.orders(period, *order_attributes, *AMOUNTS, *REVIEW_TOTALS),
-            lambda: self.lines(period, *line_attributes, "product_id", "seller_id"),
-            lambda: self.review_bundles(period),
-        ]
         with JobPool(self.spark) as pool:
-            writes = pool.map(lambda plan: materialise(plan(), folder), plans)
+            lines = pool.submit(materialise, self.lines(period, *line_attributes), folder)
+            orders = self.orders(period, *order_attributes, *AMOUNTS, *REVIEW_TOTALS)
+            orders = materialise(orders, folder)
+            bundles = materialise(review_bundles(self.tables["fact_reviews"], orders), folder)
             calendar = self.calendar
-        copy = _WorkingCopy(self, period, *writes)
+        copy = _WorkingCopy(self, period, orders, lines.result(), bundles)
         copy.calendar = calendar
         return copy
 
     def _sums_by_order(self, period: Period | None) -> bool:
         """Whether an order's amounts are best taken from :meth:`orders` rather than from lines."""
-        return set(AMOUNTS).issubset(self._fact("fact_orders", period).columns)
+        return self.has_order_amounts(period)
 
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         rows = self.tables[name]
@@ -230,7 +237,7 @@ class _WorkingCopy(Warehouse):
         bundles: DataFrame,
     ):
         super().__init__(source.spark, source.tables)
-        self._span, self._bundles = span, bundles
+        self._source, self._span, self._bundles = source, span, bundles
         self._copies = {"fact_orders": orders, "fact_order_items": lines}
 
     def review_bundles(self, period: Period | None) -> DataFrame:
@@ -244,6 +251,14 @@ class _WorkingCopy(Warehouse):
         earlier = super().lines(Period(period.start, first - timedelta(days=1)), *attributes)
         return union_all([super().lines(Period(first, period.end), *attributes), earlier])
 
+    def described_lines(self, period: Period | None, *attributes: str) -> DataFrame:
+        """The copied lines if they have the named product and seller columns, else the source's."""
+        lines = super().described_lines(period, *attributes)
+        named = set(attributes).intersection(LINE_COLUMNS)
+        if named and named.issubset(lines.columns):
+            return lines
+        return self._source.described_lines(period, *attributes)
+
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         if self._covers(period):
             return _purchased_in(self._copies[name], period)

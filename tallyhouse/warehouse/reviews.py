@@ -20,6 +20,7 @@ from tallyhouse.functions.columns import row_count, summed, sums
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.sieve import possible_repeats
+from tallyhouse.warehouse.dimensions import REVIEW_TOTALS
 
 # An order with more review rows than this is crowded. The number has no effect on any result.
 CROWDED_ABOVE = 100
@@ -42,12 +43,11 @@ def review_bundles(
     A bundle of totals has ``review_rows`` and ``score_sum``. A bundle of repeated ids has their
     ``repeat_rows``, their number as ``repeat_ids`` and the hash of their ``home`` if they have
     one. Unless it is at home, it holds the single id ``away_id``.
+    Orders that bring their review totals must be distinct, and their reviews are not summed again.
     """
     # Spark computes the totals once only if all their uses have the same filters and columns.
-    per_order = reviews_per_order(reviews.where("order_id IS NOT NULL"))
+    per_order = _totals_of(reviews, orders)
     is_crowded = F.expr(f"review_rows > {crowded_above} AND score_sum IS NOT NULL AS is_crowded")
-    if orders is not None:
-        per_order = per_order.join(orders, "order_id", "left_semi")
     suspects = possible_repeats(reviews, ["review_id"])
     marked = lookup(suspects, per_order.select("order_id", is_crowded), "order_id", "inner")
     home = F.expr("sum(if(is_crowded, CAST(xxhash64(order_id) AS decimal(20)), NULL)) AS home")
@@ -102,3 +102,11 @@ def mean_score(min_reviews: int = 0) -> Column:
     """The mean over a group's review rows; null while it has under ``min_reviews`` distinct ids."""
     mean = ratio("score_sum", "review_rows")
     return F.when(F.col("review_count") >= min_reviews, mean) if min_reviews else mean
+
+
+def _totals_of(reviews: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """The review totals of all orders, or of these, which may carry them already."""
+    if orders is not None and set(REVIEW_TOTALS).issubset(orders.columns):
+        return orders.where("review_rows IS NOT NULL").select("order_id", *REVIEW_TOTALS)
+    totals = reviews_per_order(reviews.where("order_id IS NOT NULL"))
+    return totals if orders is None else totals.join(orders, "order_id", "left_semi")

@@ -1,19 +1,19 @@
-"""Numbers in place of the ids of orders and persons, for jobs that only join and count by them.
+"""Numbers in place of ids, for jobs that only join and count by them.
 
 These ids are long texts, and would make up most of every shuffle. One is swapped for its 64-bit
 hash only once all its values have been seen to get different hashes, so no result can change.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.sieve import key_hash, repeated_hashes
+from tallyhouse.operators.sieve import key_hash, possible_repeats, repeated_hashes
 from tallyhouse.sources.lazy import LazyTables, Tables
-from tallyhouse.warehouse.dimensions import CUSTOMER
+from tallyhouse.warehouse.dimensions import CUSTOMER, PRODUCT
 
 
 def with_short_keys(
@@ -29,10 +29,27 @@ def with_short_keys(
         "order_id": union_all(tables[name].select("order_id") for name in with_orders).distinct(),
         CUSTOMER.key: tables[CUSTOMER.table].select(CUSTOMER.key),
     }
+    return _shorten(tables, {key: values for key, values in ids.items() if key not in shown})
+
+
+def staged_with_short_keys(staged: Tables) -> Tables:
+    """The staging tables with short ids of persons and products, for a build that shows neither.
+
+    Order ids stay, as their spelling decides which of a person's orders on one day is the latest.
+    """
+    persons = staged["customers"].select(CUSTOMER.key)
+    products = union_all(staged[name].select(PRODUCT.key) for name in ("products", "order_items"))
+    # A person whose hash is on just one row cannot share it with another.
+    suspects = possible_repeats(persons, [CUSTOMER.key])
+    return _shorten(staged, {CUSTOMER.key: suspects.distinct(), PRODUCT.key: products.distinct()})
+
+
+def _shorten(tables: Tables, ids: Mapping[str, DataFrame]) -> Tables:
+    """Swap each key for its hash, unless two of its distinct ``ids`` have the same one."""
     hashes = {
         key: F.when(F.isnotnull(key), key_hash([key]))
         for key, values in ids.items()
-        if key not in shown and values.dtypes == [(key, "string")]
+        if values.dtypes == [(key, "string")]
         if repeated_hashes(values, [key]).isEmpty()
     }
 

@@ -7,8 +7,10 @@ from tallyhouse import rules
 from tallyhouse.functions.dates import date_key, year_month
 from tallyhouse.functions.orders import IS_DELIVERED, is_delivered
 from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.sieve import possible_repeats, sure_singles
 from tallyhouse.period import Period
 from tallyhouse.sources.lazy import LazyTables, Tables
+from tallyhouse.warehouse.dimensions import CUSTOMER
 from tallyhouse.warehouse.versions import LATER_EXPORTS
 
 FACTS = ("fact_orders", "fact_order_items", "fact_reviews")
@@ -105,6 +107,14 @@ def persons_of(placed: DataFrame, *also: Column) -> DataFrame:
     )
 
 
+def persons_of_stored(placed: DataFrame) -> DataFrame:
+    """The :func:`persons_of` orders that are cheap to read again. Sole orders are not shuffled."""
+    stored = {name: column for column, name in CUSTOMER.renamed.items()}
+    own = (f"{value} AS {stored.get(name, name)}" for name, value in FROM_SOLE_ORDER.items())
+    sole = sure_singles(placed, [CUSTOMER.key]).selectExpr(CUSTOMER.key, *own)
+    return persons_of(possible_repeats(placed, [CUSTOMER.key])).unionByName(sole)
+
+
 def fact_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order with a known customer. All statuses stay, for the cancellation rate."""
     return order_fact_of(with_customers(orders, customers))

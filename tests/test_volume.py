@@ -3,17 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analysis.revenue import monthly_sales
 from tallyhouse.jobs import JOBS
+from tallyhouse.measures import Selection, evaluate
 from tallyhouse.operators import sieve
 from tallyhouse.operators.merging import replace_keys, rows_for
+from tallyhouse.plans.publish import stored_warehouse
 from tallyhouse.quality.exports import duplicate_lines
 from tallyhouse.quality.monitoring import monthly_verdicts
+from tallyhouse.report import pages
 from tallyhouse.sources.raw import read_raw
 from tallyhouse.warehouse import short_keys, star
 from tallyhouse.warehouse.model import Warehouse, open_warehouse
 from tallyhouse.warehouse.staging import stage
 from tests.comparison import rows
-from tests.marketplace import days
+from tests.marketplace import Line, days
 from tests.shuffles import largest_shuffle, shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -50,6 +54,16 @@ def key_types(shop, monkeypatch):
     return run
 
 
+@pytest.fixture
+def busy(shop):
+    """The stored warehouse of 300 orders of a lamp and a rug. Ten persons have placed two."""
+    shop.products(lamp="lamps", rug="rugs")
+    for number in range(300):
+        shop.order("2017-03-01", 10, Line(20, "rug"), person=f"p{number % 290}", scores=[4])
+    with stored_warehouse(shop.warehouse()) as warehouse:
+        yield warehouse
+
+
 def test_a_batch_too_large_to_broadcast_leaves_the_stored_rows_unshuffled(spark):
     stored, batch = spark.range(20_000), spark.range(19_900, 20_100)
 
@@ -149,3 +163,70 @@ def test_lines_that_occur_once_are_shuffled_only_as_hashes(spark):
         assert rows(duplicate_lines(lines), "row_count", "distinct_versions") == [(2, 1)]
 
     assert shuffled_bytes(spark, check) < 16 * 20_000
+
+
+def test_a_temporary_warehouse_is_built_with_short_ids_of_persons_and_products(busy):
+    types = dict(busy.tables["fact_order_items"].dtypes)
+    assert (types["customer_unique_id"], types["product_id"]) == ("bigint", "bigint")
+    assert rows(pages.notes(busy, Selection()), "lifetime_repeat_purchase_rate") == [(10 / 290,)]
+
+
+def test_a_temporary_warehouse_keeps_ids_that_share_a_hash(shop, monkeypatch):
+    for module in (sieve, short_keys):
+        monkeypatch.setattr(module, "key_hash", lambda keys: F.length(*keys).cast("long"))
+    shop.products(lamp="lamps")
+    shop.order("2017-03-01", 10, person="ann")
+    shop.order("2017-03-01", Line(20, "sofa"), person="bob")
+    with stored_warehouse(shop.warehouse()) as warehouse:
+        lines = warehouse.lines(None, "product_id", "category")
+        found = rows(lines, "customer_unique_id", "product_id", "category")
+    assert found == [("ann", "lamp", "lamps"), ("bob", "sofa", None)]
+
+
+def test_sole_orders_are_shuffled_only_as_hashes_to_find_their_persons(spark):
+    placed = spark.range(20_020).selectExpr(
+        "md5('person' || id % 20000) AS customer_unique_id",
+        "md5('order' || id) AS order_id",
+        "if(id % 7 = 0, 'canceled', 'delivered') AS order_status",
+        "date_add(DATE '2017-01-01', int(id % 3 % 2)) AS purchase_date",
+        "'town' || id AS customer_city",
+        "if(id % 11 = 0, NULL, 'AA') AS customer_state",
+    )
+    expected = rows(star.persons_of(placed))
+
+    def derive():
+        assert rows(star.persons_of_stored(placed)) == expected
+
+    assert shuffled_bytes(spark, derive) < 16 * 20_000
+
+
+def test_monthly_revenue_shuffles_no_orders_unless_they_are_counted(spark, busy):
+    def total():
+        assert rows(monthly_sales(busy).select("revenue")) == [(9_000,)]
+
+    assert largest_shuffle(spark, total) < 20
+    assert rows(monthly_sales(busy), "revenue", "orders") == [(9_000, 300)]
+
+
+def test_the_total_over_categories_shuffles_no_line_again(spark, busy, output):
+    march = days("2017-03-01", "2017-03-31")
+    copy = busy.prejoined(output, march, (), ["category"])
+
+    def tabulate():
+        found = rows(pages.category_detail(copy, Selection(march)), "revenue", "orders", "category")
+        assert found == [(3_000, 300, "lamps"), (6_000, 300, "rugs"), (9_000, 300, None)]
+
+    assert largest_shuffle(spark, tabulate) <= 600
+
+
+def test_copied_lines_leave_their_ids_behind_and_lose_no_answer(spark, messy_warehouse, output):
+    warehouse, year = open_warehouse(spark, messy_warehouse), days("2017-01-01", "2017-12-31")
+    copy = warehouse.prejoined(output, year, (), ["category"])
+    assert {"product_id", "seller_id"}.isdisjoint(copy.described_lines(year, "category").columns)
+    measures = ["total_revenue", "total_orders", "active_customers", "seller_review_count"]
+    for by in (["year_month", "category"], ["category", "seller_id"], ["seller_state"]):
+        found, expected = (
+            evaluate(facts, Selection(year), measures, by, totals=True)
+            for facts in (copy, warehouse)
+        )
+        assert rows(found) == rows(expected)
